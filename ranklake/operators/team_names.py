@@ -82,9 +82,17 @@ def _groups(spellings: DataFrame, key: str) -> DataFrame:
 
 
 def _similar_names(names: DataFrame, rosters: DataFrame) -> DataFrame:
-    """Names one edit apart, and names two edits apart of which one is a player's usual team."""
-    usual = rosters.groupBy(PLAYER).agg(F.max_by(FOLDED, F.struct("count", FOLDED)).alias("usual"))
-    through_players = lookup(rosters, usual, [PLAYER]).select(FOLDED, "usual").where(F.col(FOLDED) != F.col("usual"))
+    """Names one edit apart, and a player's teams two edits from their usual or their largest team."""
+    main_teams = (
+        lookup(rosters, names, [FOLDED])
+        .groupBy(PLAYER)
+        .agg(F.array(*(F.max_by(FOLDED, F.struct(size, FOLDED)) for size in ("count", "players"))).alias("main"))
+    )
+    through_players = (
+        lookup(rosters, main_teams, [PLAYER])
+        .select(FOLDED, F.explode("main").alias("main"))
+        .where(F.col(FOLDED) != F.col("main"))
+    )
     through_spelling = one_edit_pairs(names.select(FOLDED), FOLDED).select(f"a.{FOLDED}", f"b.{FOLDED}")
     a, b = F.col("a"), F.col("b")
     similar = (

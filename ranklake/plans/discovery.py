@@ -30,8 +30,6 @@ def discover_raw_table(
     Keys that differ only in case become `Puntos`, `puntos_2` and so on. `text_fields` stay text whatever
     they hold, and are columns even if no line has them.
     """
-    if not StoragePath.of(spark, lake.raw).exists():
-        raise FileNotFoundError(f"no raw zone at {lake.raw}")
     profile = checkpoint(profile_fields(read_raw_lines(spark, lake.raw)))
     found = profile.where(~profile.is_partition).take(MAX_COLUMNS + 1)
     if len(found) > MAX_COLUMNS:

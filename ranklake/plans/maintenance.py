@@ -1,6 +1,8 @@
 """Repairing and tidying what a lake already holds."""
 
-from pyspark.sql import DataFrame
+import math
+
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from ranklake.functions.tiers import STANDARD_TIERS, Tiers
@@ -9,11 +11,13 @@ from ranklake.plans.etl import tiered_rows
 from ranklake.schema import DATE, TIER_KEY
 from ranklake.sources.datasets import cluster_by_key, dataset_layout, read_dataset, write_partitioned_parquet
 from ranklake.sources.filesystem import StoragePath
-from ranklake.sources.scratch import checkpoint
 from ranklake.sources.tables import small_table
 from ranklake.sources.zones import read_raw_lines, write_raw_partitioned
 
 OBJECT_BYTES = 64 * 2**20
+_COMPACTION_REPORT = (
+    f"{DATE} string, objects_before bigint, line_count bigint, byte_count bigint, objects_after bigint"
+)
 
 
 def dedup_raw_table(raw: DataFrame, output_path: str) -> DataFrame:
@@ -57,34 +61,35 @@ def compact_raw_zone(lines: DataFrame, output_path: str, object_bytes: int = OBJ
     differ raises an error. The source is never touched; point readers at the copy once this returns.
     """
     spark = lines.sparkSession
-    # Folder figures are one row per calendar day, so they may be collected.
-    before = {row[DATE]: row for row in _folder_figures(lines).collect()}
-    plan, tasks = [], 0
+    line_bytes = F.sum(F.octet_length("json_line") + 1)
+    before = _folder_figures(lines, line_bytes)
+    slots, tasks = [], 0
     for day, folder in before.items():
-        objects = -(-folder.byte_count // object_bytes)
-        plan.append((day, folder.objects, tasks, objects))
+        objects = math.ceil(folder.bytes / object_bytes)
+        slots.append((day, tasks, objects))
         tasks += objects
-    slots = small_table(spark, plan, f"{DATE} string, objects_before bigint, first_task int, tasks int")
 
     # Lines are dealt out by position, not by content, which may be the same for most of a folder.
-    position = F.xxhash64(F.monotonically_increasing_id())
-    dealt = lines.withColumn("position", position).join(F.broadcast(slots), DATE)
+    dealt = lines.withColumn("position", F.xxhash64(F.monotonically_increasing_id())).join(
+        F.broadcast(small_table(spark, slots, f"{DATE} string, first_task int, tasks int")), DATE
+    )
     task = (F.col("first_task") + F.pmod("position", "tasks")).cast("int")
     write_raw_partitioned(dealt.repartitionById(max(tasks, 1), task), output_path, mode="errorifexists")
 
-    after = checkpoint(_folder_figures(read_raw_lines(spark, output_path)))
-    copied = {row[DATE]: (row.line_count, row.byte_count) for row in after.collect()}
-    changed = [day for day, folder in before.items() if copied.get(day) != (folder.line_count, folder.byte_count)]
-    if changed:
-        raise RuntimeError(f"the compacted copy differs from its source on {', '.join(sorted(changed))}")
-    return after.join(slots, DATE).select(
-        DATE, "objects_before", "line_count", "byte_count", F.col("objects").alias("objects_after")
-    )
-
-
-def _folder_figures(lines: DataFrame) -> DataFrame:
-    return lines.groupBy(DATE).agg(
-        F.count_distinct("object_id").alias("objects"),
-        F.count("*").alias("line_count"),
-        F.sum(F.octet_length("json_line") + 1).alias("byte_count"),
+    after = _folder_figures(read_raw_lines(spark, output_path), F.max("object_bytes"))
+    report = []
+    for day, source in sorted(before.items()):
+        copy = after.get(day)
+        if copy is None or (copy.lines, copy.bytes) != (source.lines, source.bytes):
+            raise RuntimeError(f"the compacted copy of {day} differs from its source: {copy} against {source}")
+        report.append((day, source.objects, copy.lines, copy.bytes, copy.objects))
+    return small_table(spark, report, _COMPACTION_REPORT)
+
+
+def _folder_figures(lines: DataFrame, bytes_of_object: Column) -> dict[str, Row]:
+    """The `objects`, `lines` and `bytes` of each date. The calendar bounds their number."""
+    objects = lines.groupBy(DATE, "object_id").agg(F.count("*").alias("lines"), bytes_of_object.alias("bytes"))
+    folders = objects.groupBy(DATE).agg(
+        F.count("*").alias("objects"), F.sum("lines").alias("lines"), F.sum("bytes").alias("bytes")
     )
+    return {row[DATE]: row for row in folders.collect()}

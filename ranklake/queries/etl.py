@@ -120,25 +120,16 @@ def team_aggregation_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def register_processed_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows in each partition of the two processed tables, read by name."""
-    lake = _processed_lake(spark, data_dir)
-
-    def partitions(table: str, key: str) -> DataFrame:
-        counts = catalog.read_catalog_table(spark, lake.database, table).groupBy(key).count()
-        return counts.select(F.lit(table), key, "count").toDF("table_name", "partition_value", "row_count")
-
-    return partitions(TIER_TABLE, TIER).union(partitions(TEAM_TABLE, TEAM))
+    partitions = _partition_rows(spark, _processed_lake(spark, data_dir)).groupBy("table_name", "partition_value")
+    return partitions.agg(F.count("*").alias("row_count"))
 
 
 def batch_etl_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Records and points per tier and per team, after running the whole batch side on the raw zone."""
     lake = inputs.lake_with_raw_zone(spark, data_dir)
     etl.require_success(etl.run_batch_etl(spark, lake))
-
-    def summary(table: str, key: str, records: Column, points: str) -> DataFrame:
-        groups = catalog.read_catalog_table(spark, lake.database, table).groupBy(F.lit(table), key)
-        return groups.agg(records, F.sum(points)).toDF("table_name", "group_value", "records", "total_puntos")
-
-    return summary(TIER_TABLE, TIER, F.count("*"), POINTS).union(summary(TEAM_TABLE, TEAM, F.sum(TEAM_ROWS), TEAM_TOTAL))
+    groups = _partition_rows(spark, lake).groupBy("table_name", F.col("partition_value").alias("group_value"))
+    return groups.agg(F.sum("records").alias("records"), F.sum(POINTS).alias("total_puntos"))
 
 
 def batch_etl_restart(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -188,3 +179,14 @@ def _processed_lake(spark: SparkSession, data_dir: str) -> Lake:
     lake = inputs.lake_with_raw_table(spark, data_dir)
     etl.require_success(etl.run_jobs(spark, lake, inputs.RAW_PLAYERS))
     return lake
+
+
+def _partition_rows(spark: SparkSession, lake: Lake) -> DataFrame:
+    """Each row of both processed tables: its partition, and the raw records and points behind it."""
+    tiered = catalog.read_catalog_table(spark, lake.database, TIER_TABLE)
+    totals = etl.read_team_table(spark, lake.database)
+    return (
+        tiered.select(F.lit(TIER_TABLE), TIER, F.lit(1), POINTS)
+        .union(totals.select(F.lit(TEAM_TABLE), F.nullif(TEAM, F.lit("")), TEAM_ROWS, TEAM_TOTAL))
+        .toDF("table_name", "partition_value", "records", POINTS)
+    )

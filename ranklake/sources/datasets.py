@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ranklake.sources.filesystem import StoragePath
+from ranklake.sources.tables import load_tree
 
 # What Spark does with partition values: the characters it writes as %XX, and its folder for null and ''.
 _ESCAPED = r"""[\x01-\x1F"#%'*/:=?\\\x7F{\[\]^]"""
@@ -56,7 +57,7 @@ def dataset_layout(spark: SparkSession, path: str) -> tuple[StructType, list[str
 
 def read_dataset(spark: SparkSession, path: str) -> DataFrame:
     """A partitioned dataset by path, with its partition values as text."""
-    return spark.read.schema(dataset_layout(spark, path)[0]).parquet(path)
+    return load_tree(spark, path, "parquet", dataset_layout(spark, path)[0])
 
 
 def protect_key(rows: DataFrame, key: str) -> DataFrame:

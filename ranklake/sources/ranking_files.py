@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ranklake.functions.encoding import to_text
-from ranklake.sources.tables import BUFFER_MB, buffered_reader
+from ranklake.sources.tables import BUFFER_MB, buffered_reader, load_tree, small_table
 
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
@@ -18,13 +18,17 @@ def read_ranking_files(spark: SparkSession, path: str) -> DataFrame:
 
     A file in a folder named `file_id=<n>` gets that id, any other a hash of its path.
     """
-    return _describe(spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path))
+    files = load_tree(spark, path, "binaryFile", _BINARY_FILE_SCHEMA, recursiveFileLookup="true")
+    # Spark lists files of no bytes but gives them no row, and they must be reported like any bad file.
+    listed = small_table(spark, [(uri.replace(":///", ":/", 1),) for uri in files.inputFiles()], "uri string")
+    empty = listed.join(_with_uri(files), "uri", "left_anti").withColumn("content", F.lit(b""))
+    return _describe(_with_uri(files).unionByName(empty, allowMissingColumns=True))
 
 
 def watch_ranking_files(spark: SparkSession, path: str, buffer_mb: float = BUFFER_MB) -> DataFrame:
     """`read_ranking_files` as a stream of arriving files."""
     reader = buffered_reader(spark, buffer_mb).format("binaryFile").schema(_BINARY_FILE_SCHEMA)
-    return _describe(reader.option("recursiveFileLookup", True).load(path))
+    return _describe(_with_uri(reader.option("recursiveFileLookup", True).load(path)))
 
 
 def write_ranking_files(files: DataFrame, path: str) -> None:
@@ -33,11 +37,15 @@ def write_ranking_files(files: DataFrame, path: str) -> None:
     files.select("file_id", "file_text").repartition(tasks, "file_id").write.partitionBy("file_id").text(path)
 
 
+def _with_uri(files: DataFrame) -> DataFrame:
+    return files.select(F.col("_metadata.file_path").alias("uri"), "modificationTime", "content")
+
+
 def _describe(files: DataFrame) -> DataFrame:
-    given_id = F.regexp_extract("path", r"/file_id=(-?\d+)/[^/]*$", 1).try_cast("bigint")
+    given_id = F.regexp_extract("uri", r"/file_id=(-?\d+)/[^/]*$", 1).try_cast("bigint")
     return files.select(
-        F.coalesce(given_id, F.xxhash64("path")).alias("file_id"),
-        F.substring_index("path", "/", -1).alias("file_name"),
+        F.coalesce(given_id, F.xxhash64("uri")).alias("file_id"),
+        F.url_decode(F.replace(F.substring_index("uri", "/", -1), F.lit("+"), F.lit("%2B"))).alias("file_name"),
         F.col("modificationTime").cast("timestamp_ntz").alias("received_ts"),
         to_text(F.col("content")).alias("file_text"),
     )

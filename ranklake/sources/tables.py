@@ -9,7 +9,10 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
+from ranklake.session import default_settings
+
 BUFFER_MB = 64
+_LISTING_TASKS_PER_CORE = 2
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -26,6 +29,13 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
+def load_tree(spark: SparkSession, path: str, file_format: str, schema: StructType | str, **options: str) -> DataFrame:
+    """Read a folder of many folders. Spark would list each in a task of its own; here the tasks share them."""
+    tasks = str(_LISTING_TASKS_PER_CORE * spark.sparkContext.defaultParallelism)
+    with default_settings(spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": tasks}):
+        return spark.read.load(path, format=file_format, schema=schema, **options)
+
+
 def small_table(spark: SparkSession, rows: Sequence[tuple], schema: str) -> DataFrame:
     """A few rows from Python, such as a report. Passing them as Arrow starts no Python workers."""
     struct = StructType.fromDDL(schema)

@@ -7,7 +7,7 @@ from ranklake.schema import DATE, ENVELOPE_COLUMNS, ENVELOPE_SCHEMA
 from ranklake.sources.appends import addressed_line
 from ranklake.sources.filesystem import StoragePath
 from ranklake.sources.lake import ERRORS, RAW
-from ranklake.sources.tables import BUFFER_MB, buffered_reader, small_table
+from ranklake.sources.tables import BUFFER_MB, buffered_reader, load_tree, small_table
 
 _MICROSECONDS = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 # Records that come from ranking files also say where in which file they stood.
@@ -20,7 +20,7 @@ def read_folder(
     """The rows of a folder that jobs append to; none if nothing has been appended yet."""
     if not StoragePath.of(spark, path).exists():
         return small_table(spark, [], schema)
-    return spark.read.load(path, format=file_format, schema=schema, **options)
+    return load_tree(spark, path, file_format, schema, **options)
 
 
 def write_records(records: DataFrame, path: str) -> None:
@@ -45,13 +45,16 @@ def raw_line() -> Column:
 
 def write_raw_partitioned(lines: DataFrame, path: str, mode: str = "append") -> None:
     """Write each `json_line` to the folder of its `processing_date`."""
-    lines.select(DATE, "json_line").write.mode(mode).partitionBy(DATE).text(path)
+    # Readers drop a byte-order mark that opens a file, so lines that begin with one go last.
+    ordered = lines.select(DATE, "json_line").sortWithinPartitions(DATE, F.col("json_line").startswith("\ufeff"))
+    ordered.write.mode(mode).partitionBy(DATE).text(path)
 
 
 def read_raw_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Every `json_line` of a raw zone, with its folder's date and its file as `object_id`."""
-    lines = read_folder(spark, path, f"json_line string, {DATE} string", "text", lineSep="\n")
-    return lines.select(F.input_file_name().alias("object_id"), DATE, "json_line")
+    """Every `json_line` of a raw zone, with its folder's date and its file's `object_id` and `object_bytes`."""
+    lines = load_tree(spark, path, "text", f"json_line string, {DATE} string", lineSep="\n")
+    file = F.col("_metadata")
+    return lines.select(file["file_path"].alias("object_id"), file["file_size"].alias("object_bytes"), DATE, "json_line")
 
 
 def error_line() -> Column:
