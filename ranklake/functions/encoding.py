@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_PADDED_BASE64 = r"^[A-Za-z0-9+/]*+={0,2}\z"
+_PADDED_BASE64 = r"^[^=]*+={0,2}\z"
 _BASE64_RUN = "[A-Za-z0-9+/=]++"
 
 
@@ -14,14 +14,15 @@ def to_base64(text: Column) -> Column:
 
 def from_base64(text: Column, supply_padding: bool = False) -> Column:
     """The bytes of padded base64, ignoring characters outside its alphabet; null for anything else."""
-
-    def is_padded(symbols: Column) -> Column:
-        return (F.octet_length(symbols) % 4 == 0) & symbols.rlike(_PADDED_BASE64)
-
-    cleaned = F.array_join(F.regexp_extract_all(text, F.lit(_BASE64_RUN), 0), "")
+    symbols = F.array_join(F.regexp_extract_all(text, F.lit(_BASE64_RUN), 0), "")
     if supply_padding:
-        cleaned = F.concat(cleaned, F.repeat(F.lit("="), F.pmod(-F.octet_length(cleaned), F.lit(4))))
-    return F.unbase64(F.when(is_padded(text), text).when(is_padded(cleaned), cleaned))
+        symbols = F.concat(symbols, F.repeat(F.lit("="), F.pmod(-F.octet_length(symbols), F.lit(4))))
+    is_padded = (F.octet_length(symbols) % 4 == 0) & symbols.rlike(_PADDED_BASE64)
+    # Spark's own check is far cheaper than cleaning, but lets white space stand in for missing padding.
+    decoded = F.try_to_binary(text, F.lit("base64"))
+    padding = text.endswith("=").cast("int") + text.endswith("==").cast("int")
+    is_clean = (F.octet_length(decoded) + padding) / 3 == F.octet_length(text) / 4
+    return F.when(is_clean, decoded).when(is_padded, F.unbase64(symbols))
 
 
 def to_text(data: Column, latin1_fallback: bool = False) -> Column:

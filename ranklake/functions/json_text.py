@@ -17,7 +17,12 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _STRICT = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
-_STRING_BODY = r'(?:[^"\\]++|\\.)*+'
+_STRING_BODY = r'[^"\\]*+(?:\\.[^"\\]*+)*+'
+_STRING = f'"{_STRING_BODY}"'
+# A string and, if it is a key with a string value, that value's two quotes.
+_STRING_MEMBER = rf'({_STRING})(?:(\s*+:\s*+"){_STRING_BODY}("))?'
+# Found in every object with a value that is not a string, and in few others.
+_BARE_VALUE = r':\s*+[^"]'
 
 # For each type of value: the JSON before and after a seal of that type, and how to read the seal back.
 _SEALS = {
@@ -45,11 +50,6 @@ def _last_key_wins_sql(fields: str) -> str:
             map_entries(m), (e, i) -> NOT array_contains(slice(map_keys(m), i + 2, size(m)), e.key)))))[0]"""
 
 
-def _emptied_sql(text: str) -> str:
-    """Valid JSON with its keys intact and its string values emptied."""
-    return rf"""regexp_replace({text}, r'("{_STRING_BODY}"\s*+:)|("){_STRING_BODY}(")', '$1$2$3')"""
-
-
 def object_fields_sql(text: str) -> str:
     """`object_fields` as an SQL expression over the SQL expression `text`."""
     pair = _sealed_sql(text, "map<string,string>")
@@ -69,7 +69,7 @@ def is_json(column: str) -> Column:
 def array_elements(column: str) -> Column:
     """The JSON text of each element of a text that is exactly one strict JSON array; otherwise null."""
     values = F.expr(_sealed_sql(column, "array<string>")).getItem(0)
-    emptied = F.from_json(F.expr(_emptied_sql(column)), "array<string>")
+    emptied = F.from_json(F.regexp_replace(column, _STRING, '""'), "array<string>")
     return F.zip_with(
         values,
         emptied,
@@ -78,40 +78,50 @@ def array_elements(column: str) -> Column:
 
 
 def field_kinds(column: str) -> Column:
-    """Map each top-level key of a valid JSON object to the kind of its value, or to null for JSON null.
+    """The kinds of a valid JSON object's top-level values, by key, leaving out strings and nulls.
 
-    The kinds are string, boolean, array, object, integer (64 bits, no fraction or exponent) and number.
+    The kinds are boolean, array, object, integer (64 bits, no fraction or exponent) and number.
     """
-    emptied = F.expr(_last_key_wins_sql(f"from_json({_emptied_sql(column)}, 'map<string,string>')"))
-    return F.transform_values(emptied, lambda _, trace: _kind(trace))
+    emptied = f"regexp_replace({column}, r'{_STRING_MEMBER}', '$1$2$3')"
+    traces = F.expr(_last_key_wins_sql(f"from_json({emptied}, 'map<string,string>')"))
+    kinds = F.transform_values(F.map_filter(traces, lambda _, trace: trace != ""), lambda _, trace: _kind(trace))
+    return F.when(F.col(column).rlike(_BARE_VALUE), kinds).otherwise(F.create_map())
 
 
-def object_text(fields: Column, kinds: Column) -> Column:
-    """Write `fields` as one line of JSON. Keys without an entry in `kinds` are written as strings."""
+def object_text(fields: Column, kinds: Column, **replacements: Column) -> Column:
+    """Write `fields` as one line of JSON. Those without an entry in `kinds` are strings.
+
+    Each of the typed `replacements` takes the place of the field of its name; a null one removes it.
+    """
 
-    def is_bare(key: Column, value: Column) -> Column:
-        return value.isNotNull() & (F.coalesce(kinds[key], F.lit("string")) != "string")
+    def is_kept(key: Column) -> Column:
+        return ~key.isin(*replacements)
 
-    strings = F.to_json(F.map_filter(fields, lambda key, value: ~is_bare(key, value)))
+    strings = F.map_filter(fields, lambda key, _: is_kept(key) & kinds[key].isNull())
     others = F.transform(
-        F.map_entries(F.map_filter(fields, is_bare)),
-        lambda entry: F.concat(_quoted(entry["key"]), F.lit(":"), entry["value"]),
+        F.map_keys(kinds), lambda key: F.when(is_kept(key), F.concat(_quoted(key), F.lit(":"), fields[key]))
     )
-    members = F.array_remove(F.concat(F.array(F.btrim(strings, F.lit("{}"))), others), "")
-    return F.concat(F.lit("{"), F.array_join(members, ","), F.lit("}"))
+    typed = F.struct(*(value.alias(key) for key, value in replacements.items()))
+    members = F.concat(
+        F.array(_inside(F.to_json(strings))), others, F.array(_inside(F.to_json(typed, {"ignoreNullFields": "true"})))
+    )
+    return F.concat(F.lit("{"), F.array_join(F.array_remove(members, ""), ","), F.lit("}"))
 
 
 def _quoted(text: Column) -> Column:
-    return F.btrim(F.to_json(F.array(text)), F.lit("[]"))
+    return _inside(F.to_json(F.array(text)))
+
+
+def _inside(json: Column) -> Column:
+    """An array or object without its outer brackets."""
+    return F.regexp_extract(json, r"(?s)^.(.*).", 1)
 
 
 def _kind(trace: Column) -> Column:
     return (
-        F.when(trace == "", "string")
-        .when(trace.startswith("{"), "object")
+        F.when(trace.startswith("{"), "object")
         .when(trace.startswith("["), "array")
         .when(trace.isin("true", "false"), "boolean")
-        .when(trace.contains("."), "number")
-        .when(trace.try_cast("bigint").isNotNull(), "integer")
-        .when(trace.isNotNull(), "number")
+        .when(~trace.contains(".") & trace.try_cast("bigint").isNotNull(), "integer")
+        .otherwise("number")
     )

@@ -19,16 +19,16 @@ def profile_fields(lines: DataFrame) -> DataFrame:
 
     The folder's date replaces each line's own. `nested_schema` is the merged shape of arrays and objects.
     """
-    dated = set_field(_objects(lines), DATE, F.col(DATE))
-    kind, nested = F.col("kind"), F.col("kind").isin("array", "object")
+    kind, name = F.col("kind"), F.col("field_name")
+    nested_value = F.when(kind.isin("array", "object"), F.try_parse_json("value"))
     per_field = (
-        _field_values(dated)
-        .groupBy("field_name")
+        _field_values(lines, folder_date=True)
+        .groupBy(name)
         .agg(
             F.collect_set(kind).alias("kinds"),
             F.count(kind).alias("filled_lines"),
             F.size(F.collect_set(F.when(kind.isNotNull(), F.col(DATE)))).cast("bigint").alias("filled_dates"),
-            F.schema_of_variant_agg(F.try_parse_json(F.when(nested, F.col("value")))).alias("nested_schema"),
+            F.schema_of_variant_agg(nested_value).alias("nested_schema"),
         )
     )
 
@@ -48,7 +48,7 @@ def profile_fields(lines: DataFrame) -> DataFrame:
         field_type.alias("field_type"),
         "filled_lines",
         "filled_dates",
-        (F.col("field_name") == DATE).alias("is_partition"),
+        (name == DATE).alias("is_partition"),
         "nested_schema",
     )
 
@@ -56,13 +56,7 @@ def profile_fields(lines: DataFrame) -> DataFrame:
 def schema_drift(lines: DataFrame) -> DataFrame:
     """For each date and field: added, removed, retyped or the same, against the previous date with objects."""
     kind = F.when(F.col("kind") == "integer", "number").otherwise(F.col("kind"))
-    # Empty objects give a row too, since a date without any field still removes all of them.
-    daily = checkpoint(
-        _objects(lines)
-        .select(DATE, F.explode_outer("kinds").alias("field_name", "kind"))
-        .groupBy(DATE, "field_name", kind.alias("kind"))
-        .count()
-    )
+    daily = checkpoint(_field_values(lines).groupBy(DATE, "field_name", kind.alias("kind")).count())
     filled = (
         daily.where(F.col("kind").isNotNull())
         .groupBy(DATE, "field_name")
@@ -85,11 +79,12 @@ def schema_drift(lines: DataFrame) -> DataFrame:
     )
 
 
-def _objects(lines: DataFrame) -> DataFrame:
-    parsed = with_column_once(lines, "fields", object_fields("json_line")).where(F.col("fields").isNotNull())
-    return with_column_once(parsed, "kinds", field_kinds("json_line"))
-
-
-def _field_values(objects: DataFrame) -> DataFrame:
-    exploded = objects.select(DATE, "fields", F.explode_outer("kinds").alias("field_name", "kind"))
-    return exploded.withColumn("value", F.col("fields")[F.col("field_name")])
+def _field_values(lines: DataFrame, folder_date: bool = False) -> DataFrame:
+    """One row per top-level field of each object, and a row of nulls for an empty object."""
+    objects = with_column_once(lines, "fields", object_fields("json_line")).where(F.col("fields").isNotNull())
+    objects = objects.withColumn("kinds", field_kinds("json_line"))
+    if folder_date:
+        objects = set_field(objects, DATE, F.col(DATE))
+    values = objects.select(DATE, "kinds", F.explode_outer("fields").alias("field_name", "value"))
+    kind = F.coalesce(F.col("kinds")[F.col("field_name")], F.when(F.col("value").isNotNull(), "string"))
+    return values.withColumn("kind", kind)

@@ -4,7 +4,7 @@ Every step is stateless, runs in the JVM and works on batches and streams alike.
 nothing: it gets an `error_type`, and the first error stays.
 
 A `RecordTransform` takes envelopes and adds `fields`, `kinds` (see `ranklake.functions.json_text`),
-`error_type` and `processing_date`. `standard_transform` is the default; others usually start from it.
+`error_type`, `puntos` and `processing_date`. `standard_transform` is the default; others usually start from it.
 """
 
 from collections.abc import Callable, Sequence
@@ -42,7 +42,7 @@ def decode_records(envelopes: DataFrame, mend: bool = False) -> DataFrame:
 
     With `mend`, missing base64 padding is supplied and bytes that are not UTF-8 are read as Latin-1.
     """
-    unpacked = with_column_once(envelopes, "_bytes", from_base64(F.col("data_b64"), supply_padding=mend))
+    unpacked = envelopes.withColumn("_bytes", from_base64(F.col("data_b64"), supply_padding=mend))
     unpacked = unpacked.withColumn("_text", to_text(F.col("_bytes"), latin1_fallback=mend))
     error_type = (
         F.when(F.col("fields").isNotNull(), None)
@@ -60,39 +60,34 @@ def decode_records(envelopes: DataFrame, mend: bool = False) -> DataFrame:
     )
 
 
-def set_field(records: DataFrame, key: str, value: Column, kind: str = "string") -> DataFrame:
-    """Set a top-level field wherever `value` is not null. Values of other kinds than string are JSON text."""
-
-    def put(column: str, entry: Column) -> Column:
-        others = F.map_filter(column, lambda name, _: name != key)
-        return F.when(value.isNull(), F.col(column)).otherwise(F.map_concat(others, F.create_map(F.lit(key), entry)))
-
-    return records.withColumns({"fields": put("fields", value.cast("string")), "kinds": put("kinds", F.lit(kind))})
+def set_field(records: DataFrame, key: str, text: Column) -> DataFrame:
+    """Set a top-level field to a string."""
+    cleared = drop_fields(records.withColumn("_entry", F.create_map(F.lit(key), text)), key)
+    return cleared.withColumn("fields", F.map_concat("fields", "_entry")).drop("_entry")
 
 
 def drop_fields(records: DataFrame, *keys: str) -> DataFrame:
     """Remove top-level fields."""
-    return records.withColumn("fields", F.map_filter("fields", lambda key, _: ~key.isin(*keys)))
+    return records.withColumns({name: F.map_filter(name, lambda key, _: ~key.isin(*keys)) for name in ("fields", "kinds")})
 
 
-def normalize_points(records: DataFrame, key: str = POINTS_KEY) -> DataFrame:
-    """Turn the points field into a number, also added as `puntos`.
+def normalize_points(records: DataFrame) -> DataFrame:
+    """Read the points field into the number `puntos`.
 
     A record without the field passes. One whose field is null or unreadable fails as `bad_points`.
     """
-    read = with_column_once(records, POINTS, read_points(F.col("fields")[key]))
-    checked = reject(read, F.map_contains_key("fields", key) & F.col(POINTS).isNull(), "bad_points")
-    return set_field(checked, key, F.col(POINTS), "number")
+    read = with_column_once(records, POINTS, read_points(F.col("fields")[POINTS_KEY]))
+    return reject(read, F.col(POINTS).isNull() & F.map_contains_key("fields", POINTS_KEY), "bad_points")
 
 
 def stamp_processing_date(records: DataFrame, clock: Column | None = None) -> DataFrame:
-    """Set the field and the column `processing_date` to the day of `clock`.
+    """Set `processing_date` to the day of `clock`.
 
     The clock defaults to `arrival_ts`, so that a rerun files every record under the same date. Pass
     `current_timestamp()` for the day on which the batch runs.
     """
-    dated = records.withColumn(DATE, day_of(F.col("arrival_ts") if clock is None else clock))
-    return set_field(reject(dated, F.col(DATE).isNull(), "missing_date"), DATE, F.col(DATE))
+    day = (F.col("arrival_ts") if clock is None else clock).cast("date")
+    return reject(records.withColumn(DATE, day_of(day)), day.isNull(), "missing_date")
 
 
 def standard_transform(envelopes: DataFrame, clock: Column | None = None, mend: bool = False) -> DataFrame:
@@ -119,14 +114,16 @@ def route_records(records: DataFrame) -> DataFrame:
 
 
 def encode_records(records: DataFrame) -> DataFrame:
-    """Write each Ok record as `json_line`, and as base64 of that line into `data_b64`."""
-    # A conditional expression is not shared between its uses, so `kinds` is pinned before the condition.
-    pinned = with_column_once(records, "kinds", F.col("kinds"))
-    written = with_column_once(pinned, "json_line", F.when(is_ok(), object_text(F.col("fields"), F.col("kinds"))))
+    """Write each Ok record as `json_line`, and as base64 of that line into `data_b64`.
+
+    `puntos` and `processing_date` replace the payload's own points and date.
+    """
+    line = object_text(F.col("fields"), F.col("kinds"), **{POINTS_KEY: F.col(POINTS), DATE: F.col(DATE)})
+    written = with_column_once(records, "json_line", F.when(is_ok(), line))
     return written.withColumn("data_b64", F.coalesce(to_base64(F.concat("json_line", F.lit("\n"))), "data_b64"))
 
 
-def extract_partition_keys(records: DataFrame, keys: Sequence[str] = (DATE,)) -> DataFrame:
+def extract_partition_keys(records: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Lift top-level fields into the map `partition_keys`, which is null for failed records.
 
     A record is `routable` if none of the keys is null or empty.
@@ -142,7 +139,8 @@ def extract_partition_keys(records: DataFrame, keys: Sequence[str] = (DATE,)) ->
 
 def transform_records(envelopes: DataFrame, transform: RecordTransform = standard_transform) -> DataFrame:
     """Apply `transform` and finish its records: routed, encoded and keyed. Failed payloads stay unchanged."""
-    return extract_partition_keys(encode_records(route_records(transform(envelopes))))
+    finished = encode_records(route_records(transform(envelopes)))
+    return finished.withColumn("partition_keys", F.when(is_ok(), F.create_map(F.lit(DATE), DATE)))
 
 
 def checked_records(envelopes: DataFrame) -> DataFrame:
@@ -150,17 +148,13 @@ def checked_records(envelopes: DataFrame) -> DataFrame:
     return route_records(standard_transform(envelopes))
 
 
-def player_columns(fields: Column) -> list[Column]:
-    """The four player columns of a transformed object."""
-    return [
-        fields[ID_KEY].alias(PLAYER),
-        fields[NAME_KEY].alias(NAME),
-        fields[POINTS_KEY].try_cast("double").alias(POINTS),
-        fields[TEAM_KEY].alias(TEAM),
-    ]
+def player_columns() -> list[Column]:
+    """The four player columns of a transformed record; null if it failed."""
+    fields = F.col("fields")
+    values = {PLAYER: fields[ID_KEY], NAME: fields[NAME_KEY], POINTS: F.col(POINTS), TEAM: fields[TEAM_KEY]}
+    return [F.when(is_ok(), value).alias(name) for name, value in values.items()]
 
 
 def player_records(envelopes: DataFrame) -> DataFrame:
     """The Ok records as flat player rows, with `sequence_no`, `arrival_ts` and `processing_date`."""
-    passed = checked_records(envelopes).where(is_ok())
-    return passed.select("sequence_no", "arrival_ts", *player_columns(F.col("fields")), DATE)
+    return checked_records(envelopes).where(is_ok()).select("sequence_no", "arrival_ts", *player_columns(), DATE)

@@ -42,7 +42,7 @@ def replay_failed_records(failed: DataFrame, lake: Lake, replay_date: str) -> No
     logged = F.struct(
         *_IDENTITY,
         F.when(is_ok(), "recovered").otherwise("still_failed").alias("outcome"),
-        *player_columns(F.when(is_ok(), F.col("fields"))),
+        *player_columns(),
         F.when(is_ok(), F.col(DATE)).alias(DATE),
     )
     delivery = F.when(is_ok(), raw_line()).when(F.col("filed").isNull(), error_line())

@@ -4,11 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ranklake.functions.dates import day_of
-from ranklake.functions.json_text import object_fields
 from ranklake.operators import quality, records
 from ranklake.plans import replay
 from ranklake.queries import inputs
-from ranklake.schema import DATE, ID_KEY, PLAYER, POINTS, TEAM_KEY
+from ranklake.schema import DATE, ID_KEY, PLAYER, PLAYER_COLUMNS, POINTS, RAW_PLAYER_SCHEMA, TEAM_KEY
 from ranklake.sources import zones
 from ranklake.sources.lake import ERRORS, RAW, Lake
 from ranklake.streaming import delivery
@@ -41,7 +40,7 @@ def stamp_processing_date(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each decodable record, the date that it brought along and the date that replaces it."""
     decoded = records.decode_records(inputs.stream_records(spark, data_dir)).where(records.is_ok())
     stamped = records.stamp_processing_date(decoded.withColumn("sent_date", F.col("fields")[DATE]))
-    return stamped.select("sequence_no", "sent_date", F.col("fields")[DATE].alias(DATE))
+    return stamped.select("sequence_no", "sent_date", DATE)
 
 
 def route_records(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,7 +76,7 @@ def transform_records(spark: SparkSession, data_dir: str) -> DataFrame:
         "result",
         "data_b64",
         F.col("partition_keys")[DATE].alias(DATE),
-        *records.player_columns(F.when(records.is_ok(), F.col("fields"))),
+        *records.player_columns(),
     )
 
 
@@ -157,5 +156,6 @@ def _delivered_lake(spark: SparkSession, data_dir: str, **options) -> Lake:
 
 
 def _raw_zone(spark: SparkSession, lake: Lake) -> DataFrame:
-    lines = zones.read_raw_lines(spark, lake.raw).withColumn("fields", object_fields("json_line"))
-    return lines.select(DATE, *records.player_columns(F.col("fields")), "json_line")
+    player = F.from_json("json_line", RAW_PLAYER_SCHEMA)
+    lines = zones.read_raw_lines(spark, lake.raw).withColumn("player", player)
+    return lines.select(DATE, *(F.col("player")[name].alias(name) for name in PLAYER_COLUMNS), "json_line")

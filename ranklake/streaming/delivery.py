@@ -63,7 +63,7 @@ def classify_stream(
 
     This takes the place of delivery and the batch tier job, which write to the same folders.
     """
-    records = checked_records(envelopes).select(*ENVELOPE_COLUMNS, "error_type", *player_columns(F.col("fields")), DATE)
+    records = checked_records(envelopes).select(*ENVELOPE_COLUMNS, "error_type", *player_columns(), DATE)
 
     def write(batch: DataFrame, staged: Lake) -> None:
         with cached(batch):

@@ -82,7 +82,7 @@ def test_array_elements_agree_with_a_strict_parser(spark, documents):
 def test_integers_are_those_written_as_64_bit_integers(spark):
     text = '{"a": 9223372036854775807, "b": 9223372036854775808, "c": 1.0, "d": 1e3, "e": "1", "f": -0, "g": 1e999}'
     [kinds] = evaluate(spark, [text], json_text.field_kinds("value"))
-    assert [kinds[key] for key in "abcdefg"] == ["integer", "number", "number", "number", "string", "integer", "number"]
+    assert kinds == {"a": "integer", "b": "number", "c": "number", "d": "number", "f": "integer", "g": "number"}
 
 
 def test_read_points_agrees_with_float(spark):
