@@ -9,6 +9,7 @@ import math
 import sys
 from collections.abc import Sequence
 
+import numpy as np
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression
@@ -21,6 +22,7 @@ from ranklake.schema import MONTH, PLAYER, POINTS, TIER
 from ranklake.sources.scratch import checkpoint
 
 _REGULARIZATION = 1e-3
+_WEIGHT_DECIMALS = 6
 _MAX_LOG = math.floor(math.log(sys.float_info.max))
 
 
@@ -71,8 +73,10 @@ def _fit(
     estimator: LinearRegression | LogisticRegression, examples: DataFrame, features: Sequence[Column], label: Column
 ) -> Column:
     """The fitted linear function as an expression. Without any example it is 0."""
-    training = examples.select(array_to_vector(F.array(*features)).alias("features"), label.cast("double").alias("label"))
     if examples.isEmpty():
         return F.lit(0.0)
+    training = examples.select(array_to_vector(F.array(*features)), label.cast("double")).toDF("features", "label")
     model = estimator.setRegParam(_REGULARIZATION).fit(training)
-    return sum((feature * float(weight) for feature, weight in zip(features, model.coefficients)), F.lit(model.intercept))
+    # The last digits depend on the order in which tasks finish.
+    intercept, *weights = np.around([model.intercept, *model.coefficients], _WEIGHT_DECIMALS).tolist()
+    return sum((feature * weight for feature, weight in zip(features, weights)), F.lit(intercept))

@@ -17,6 +17,8 @@ from ranklake.sources.scratch import checkpoint
 # Ids that senders give to guests; they identify no one.
 PLACEHOLDER_IDS = ("", "0")
 
+_IDS_PER_BLOCK = 256
+
 
 def id_conflicts(players: DataFrame) -> DataFrame:
     """Ids used with several folded names: the commonest name, and on how many dates names clash."""
@@ -54,16 +56,21 @@ def duplicate_candidates(players: DataFrame) -> DataFrame:
     standings = current_standings(players).where(has_team()).select(PLAYER, TEAM, NAME)
     members = checkpoint(_with_folded_name(standings).where(F.col(NAME) != ""))
     names = members.groupBy(TEAM, NAME).count()
-    shared = names.where(F.col("count") > 1).select(TEAM, NAME, NAME, F.lit(0))
-    close = one_edit_pairs(names, NAME, by=[TEAM]).select(f"a.{TEAM}", f"a.{NAME}", f"b.{NAME}", F.lit(1))
-    pairs = (
-        shared.union(close)
-        .toDF(TEAM, "name_a", "name_b", "edits")
-        .join(members.toDF("a", TEAM, "name_a"), [TEAM, "name_a"])
-        .join(members.toDF("b", TEAM, "name_b"), [TEAM, "name_b"])
-        .where((F.col("edits") == 1) | (F.col("a") < F.col("b")))
+    equal = names.where(F.col("count") > 1).select(TEAM, NAME, NAME, "count")
+    close = one_edit_pairs(names, NAME, by=[TEAM]).select(f"a.{TEAM}", f"a.{NAME}", f"b.{NAME}", "b.count")
+    matches = checkpoint(equal.union(close).toDF(TEAM, "name_a", "name_b", "ids_b"))
+
+    # A name with many ids has very many pairs. They are listed in blocks, which spread over the tasks.
+    blocks = F.ceil(F.col("ids_b") / _IDS_PER_BLOCK)
+    left = matches.join(members.toDF("a", TEAM, "name_a"), [TEAM, "name_a"])
+    right = matches.join(members.toDF("b", TEAM, "name_b"), [TEAM, "name_b"])
+    pairs = left.withColumn("block", F.explode(F.sequence(F.lit(0), blocks - 1))).join(
+        right.withColumn("block", F.pmod(F.xxhash64("b"), blocks)).hint("merge"), [*matches.columns, "block"]
+    )
+    differ = F.col("name_a") != F.col("name_b")
+    return pairs.where(differ | (F.col("a") < F.col("b"))).select(
+        F.least("a", "b").alias("id_a"), F.greatest("a", "b").alias("id_b"), TEAM, differ.cast("int").alias("edits")
     )
-    return pairs.select(F.least("a", "b").alias("id_a"), F.greatest("a", "b").alias("id_b"), TEAM, "edits")
 
 
 def identity_clusters(players: DataFrame, placeholders: Sequence[str] = PLACEHOLDER_IDS) -> DataFrame:

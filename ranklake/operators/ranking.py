@@ -19,9 +19,14 @@ def final_ranking(rows: DataFrame, *scores: str, by: Sequence[str] = (), top: in
     Later `scores` break ties of earlier ones, and null scores come last. With `top`, only rows up to that
     place are returned, ties at the edge included.
     """
+    order = [F.desc_nulls_last(score) for score in scores]
+    if top is not None:
+        # A row outside the top of its own task is outside the top of all. Spark drops it before the shuffle.
+        local_place = F.rank().over(Window.partitionBy("_task", *by).orderBy(*order))
+        placed = rows.withColumn("_task", F.spark_partition_id()).withColumn("_place", local_place)
+        rows = placed.where(F.col("_place") <= top).drop("_task", "_place")
     # Scores are matched by value below, and a sum of doubles can differ when it is computed twice.
     rows = checkpoint(rows)
-    order = [F.desc_nulls_last(score) for score in scores]
     ties = rows.groupBy(*by, *scores).agg(F.count("*").alias("_tied"))
     if top is None:
         ladder = with_total_before(ties, "_ahead", "_tied", order, by)

@@ -1,35 +1,57 @@
-"""Finding texts that are one typing error apart, without comparing all pairs."""
+"""Finding texts that are one typing error apart, without comparing all pairs.
+
+Two different texts are one edit apart exactly if both consist of the same head and the same tail with at
+most one code point between them. So the pairs are an equi-join on (head, tail), in which every match is a
+result, and the work does not grow with the square of a group's size.
+
+A text of length n has 2n + 1 such cuts. To shuffle fewer, whole ranges of cuts are tried first, by the
+head and tail that lie outside the range, and only ranges shared with another text are taken apart.
+"""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ranklake.operators.joins import lookup
+
+_RANGES = 3
+
 
 def one_edit_pairs(texts: DataFrame, text: str, by: Sequence[str] = ()) -> DataFrame:
     """Each pair of rows of one group whose texts differ by one inserted, deleted or replaced code point.
 
-    The texts must be non-empty and distinct within a group. The two rows come once, as structs `a` and `b`.
-
-    Two texts differ by a replacement exactly if deleting the same position makes them equal, and by an
-    insertion if deleting any position of one gives the other. Both are equi-joins on the deletions, and
-    every match is a result, so the work does not grow with the square of a group's size.
+    The texts must be non-empty and distinct within a group. The two rows come as structs `a` and `b`,
+    with the lesser text in `a`.
     """
-    value, position, row = F.col(text), F.col("_position"), F.struct(*texts.columns).alias("row")
-    shortened = F.overlay(value, F.lit(""), position, F.lit(1))
-    deletions = texts.withColumn("_position", F.explode(F.sequence(F.lit(1), F.length(value)))).select(
-        F.xxhash64(*by, shortened).alias("signature"), position, row
+    row, kept, first, last = F.col("row"), F.col("kept"), F.col("first"), F.col("last")
+
+    def signature(head_length: Column, tail_length: Column) -> Column:
+        head, tail = F.left(row[text], head_length), F.right(row[text], tail_length)
+        return F.xxhash64(*(row[key] for key in by), kept, head, tail).alias("signature")
+
+    def range_start(part: Column) -> Column:
+        return F.floor((kept + 1) * part / _RANGES).cast("int")
+
+    ranges = (
+        texts.select(
+            F.struct(*texts.columns).alias("row"),
+            F.explode(F.array(F.length(text) - 1, F.length(text))).alias("kept"),
+        )
+        .withColumn("part", F.explode(F.lit(list(range(_RANGES)))))
+        .select(row, kept, range_start(F.col("part")).alias("first"), (range_start(F.col("part") + 1) - 1).alias("last"))
+        .where(first <= last)
+        .select("*", signature(first, kept - last))
+    )
+    shared = ranges.groupBy("signature").count().where(F.col("count") > 1)
+    cuts = (
+        lookup(ranges, shared, ["signature"])
+        .withColumn("cut", F.explode(F.sequence(first, last)))
+        .select(signature(F.col("cut"), kept - F.col("cut")), row)
     )
-    wholes = texts.select(F.xxhash64(*by, value).alias("signature"), row)
-
-    def matches(left: DataFrame, right: DataFrame, *keys: str) -> DataFrame:
-        return left.withColumnRenamed("row", "a").join(right.withColumnRenamed("row", "b"), list(keys)).select("a", "b")
-
     a, b = F.col("a"), F.col("b")
-    replaced = matches(deletions, deletions, "signature", "_position").where(a[text] < b[text])
-    inserted = matches(wholes, deletions, "signature").distinct()
     # Signatures are hashes, so a match is confirmed on the values.
-    confirmed = F.levenshtein(a[text], b[text]) == 1
+    confirmed = (a[text] < b[text]) & (F.levenshtein(a[text], b[text]) == 1)
     for key in by:
         confirmed &= a[key].eqNullSafe(b[key])
-    return replaced.union(inserted).where(confirmed)
+    return cuts.toDF("signature", "a").join(cuts.toDF("signature", "b"), "signature").where(confirmed).select(a, b).distinct()

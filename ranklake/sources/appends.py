@@ -6,6 +6,7 @@ and then move the files into place. A retry that finds the receipt only finishes
 """
 
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from urllib.parse import quote, unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -15,6 +16,7 @@ from ranklake.sources.filesystem import StoragePath
 from ranklake.sources.lake import Lake
 
 _FOLDER = "lake_folder"
+_PARALLEL_MOVES = 16
 
 
 class Appender:
@@ -48,11 +50,15 @@ class Appender:
                 self._move_in(self._staging / attempt)
 
     def _move_in(self, attempt: StoragePath) -> None:
-        for file in list(attempt.files()):
+        def move(file: str) -> None:
             addressed = file.startswith(f"{_FOLDER}=")
             target = unquote(file.removeprefix(f"{_FOLDER}=")) if addressed else file
             (attempt / file).move_to(self._root / target)
 
+        # On an object store a move is a copy within the store, so many are waited for at once.
+        with ThreadPoolExecutor(_PARALLEL_MOVES) as pool:
+            list(pool.map(move, list(attempt.files())))
+
 
 def addressed_line(folder: Column, line: Column) -> Column:
     """A line of text and the folder, relative to the lake's root, where it belongs."""

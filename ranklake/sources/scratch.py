@@ -6,23 +6,24 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ranklake.session import is_local
 from ranklake.sources.filesystem import OwnFolder, StoragePath
 
 
 def _shared_folder(spark: SparkSession) -> str:
-    """The session's folder under `spark.checkpoint.dir`. Only a local session may leave that unset."""
+    """The folder named by `spark.checkpoint.dir`. Only a local session may do without one."""
     context = spark.sparkContext
+    configured = spark.conf.get("spark.checkpoint.dir", None)
     if context.getCheckpointDir() is None:
-        configured = spark.conf.get("spark.checkpoint.dir", None)
-        if configured is None and context.master.split("[")[0] != "local":
+        if configured is None and not is_local(spark):
             raise ValueError("set spark.checkpoint.dir to a folder that every executor can reach")
         context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="ranklake-"))
-    return context.getCheckpointDir()
+    return configured or context.getCheckpointDir()
 
 
 def scratch_folder(spark: SparkSession, prefix: str) -> OwnFolder:
     """A new folder on shared storage."""
-    return StoragePath.of(spark, _shared_folder(spark)).new_folder(prefix)
+    return StoragePath.of(spark, _shared_folder(spark)).new_folder(f"ranklake-{prefix}")
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:

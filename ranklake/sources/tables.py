@@ -49,4 +49,5 @@ def buffered_reader(spark: SparkSession, buffer_mb: float = BUFFER_MB) -> DataSt
     Every task then writes objects of about that size at most, and throughput grows with the cluster.
     """
     batch_bytes = int(buffer_mb * 2**20) * spark.sparkContext.defaultParallelism
-    return spark.readStream.option("maxBytesPerTrigger", max(batch_bytes, 1))
+    # By default Spark skips a new file whose modification time is a week behind that of the newest.
+    return spark.readStream.options(maxBytesPerTrigger=max(batch_bytes, 1), maxFileAge="36500d")

@@ -76,8 +76,7 @@ def test_a_writer_prunes_only_its_own_versions(spark, lake):
 
 def test_scratch_space_is_inside_the_checkpoint_folder(spark):
     folder = str(scratch_folder(spark, "work"))
-    assert folder.startswith(spark.sparkContext.getCheckpointDir())
-    assert (spark.conf.get("spark.checkpoint.dir", None) or "") in folder
+    assert (spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()) in folder
 
 
 def test_default_settings_yield_to_the_owner_and_leave_no_trace(spark):
