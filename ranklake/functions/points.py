@@ -26,7 +26,7 @@ def finite(number: Column) -> Column:
 
 
 def read_points(text: Column) -> Column:
-    """Points as people write them, such as `21,922`; null if the text is not a finite number.
+    """Points as people write them, such as `12,345`; null if the text is not a finite number.
 
     Every comma is a thousands separator and the dot is the decimal point, so `7,5` is 75. Outer white
     space and underscores between digits are allowed.

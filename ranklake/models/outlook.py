@@ -38,7 +38,9 @@ def forecast_points(players: DataFrame, as_of_month: str, horizon: int = 3) -> D
     return months.where(F.col(MONTH) == as_of_month).select(PLAYER, POINTS, predicted.alias("predicted_puntos"))
 
 
-def predict_promotion(players: DataFrame, as_of_month: str, horizon: int = 3, tiers: Tiers = STANDARD_TIERS) -> DataFrame:
+def predict_promotion(
+    players: DataFrame, as_of_month: str, horizon: int = 3, tiers: Tiers = STANDARD_TIERS
+) -> DataFrame:
     """The probability that a player below the top tier is ranked in a higher one in `horizon` months."""
     points = F.col(POINTS)
     eligible = points.isNotNull() & tiers.next_bound(points).isNotNull()

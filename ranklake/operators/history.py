@@ -7,7 +7,7 @@ from ranklake.functions.dates import month_number, month_of
 from ranklake.functions.tiers import STANDARD_TIERS, Tiers
 from ranklake.operators.graphs import page_rank
 from ranklake.operators.joins import lookup
-from ranklake.operators.standings import day_points, day_records, has_team, player_timeline
+from ranklake.operators.standings import day_points, day_records, greatest_rows, has_team, player_timeline
 from ranklake.operators.tiers import classify_points
 from ranklake.schema import DATE, MONTH, PLAYER, POINTS, TEAM, TIER
 
@@ -90,10 +90,16 @@ def retention_cohorts(players: DataFrame) -> DataFrame:
     )
 
 
+def points_history(players: DataFrame, since: str) -> DataFrame:
+    """Each player's points on every day with points from `since` on, and on their last such day before it."""
+    recent_day = F.when(F.col(DATE) >= since, F.col(DATE)).alias("recent_day")
+    return greatest_rows(players.where(F.col(POINTS).isNotNull()), [DATE, POINTS], per=[recent_day]).drop("recent_day")
+
+
 def with_previous_points(records: DataFrame, history: DataFrame) -> DataFrame:
     """Add the player's last date and points before each record's day, and the change since.
 
-    `history` has one row per player and day. The as-of match is made once per player and day, so the
+    `history` comes from `points_history`. The as-of match is made once per player and day, so the
     many records of a hot id are never multiplied by its history.
     """
     earlier = history.select(PLAYER, F.col(DATE).alias("previous_date"), F.col(POINTS).alias("previous_puntos"))

@@ -42,7 +42,7 @@ def parse_files(files: DataFrame) -> DataFrame:
         .when(is_json("file_text"), "not_array")
         .otherwise("bad_json")
     )
-    until_stop = stop + has_id_key(F.get("players", stop.cast("int"))).cast("int")
+    until_stop = stop + _has_id_key(F.get("players", stop.cast("int"))).cast("int")
     records_sent = F.coalesce(until_stop, "elements", F.lit(0))
     return counted.withColumns({"status": status, "records_sent": records_sent}).drop("_sound")
 
@@ -61,19 +61,13 @@ def read_json_array(parsed_files: DataFrame) -> DataFrame:
     )
 
 
-def has_id_key(payload: Column) -> Column:
-    """Whether the JSON text is an object with the id key, even a null one."""
-    return _has(F.json_object_keys(payload), ID_KEY)
-
-
 def element_records(elements: DataFrame, load_id: str) -> DataFrame:
     """Stream records for file elements, which arrive when their file did. Keyless ones get a null key."""
     player_id = F.from_json("payload", f"{ID_KEY} string")[ID_KEY]
-    key = F.coalesce(player_id, F.lit(NULL_KEY))
     envelope = _envelope(
         source=F.concat_ws("-", F.lit(load_id), "file_id"),
         position=F.col("element_no"),
-        key=F.when(has_id_key(F.col("payload")), key),
+        key=F.coalesce(player_id, F.when(_has_id_key(F.col("payload")), NULL_KEY)),
         payload=F.col("payload"),
         arrival=F.col("received_ts"),
     )
@@ -105,13 +99,18 @@ def audit_files(files: DataFrame) -> DataFrame:
     verdicts = parse_files(files).select(
         "file_id", "status", "elements", "faulty_elements", "first_faulty_no", content
     )
-    return lookup(verdicts, originals, ["content"]).withColumn("copy_of", F.nullif("copy_of", "file_id")).drop("content")
+    audited = lookup(verdicts, originals, ["content"])
+    return audited.withColumn("copy_of", F.nullif("copy_of", "file_id")).drop("content")
 
 
 def _has(keys: Column, key: str) -> Column:
     return F.coalesce(F.array_contains(keys, key), F.lit(False))
 
 
+def _has_id_key(payload: Column) -> Column:
+    return _has(F.json_object_keys(payload), ID_KEY)
+
+
 def _envelope(source: Column, position: Column, key: Column, payload: Column, arrival: Column) -> list[Column]:
     # Numbers rise within a source from a 62-bit start, so sources need no coordination to stay apart.
     return [

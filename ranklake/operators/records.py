@@ -27,11 +27,6 @@ def is_ok() -> Column:
     return F.col("error_type").isNull()
 
 
-def field_names() -> Column:
-    """The record's top-level keys in code-point order, joined by commas."""
-    return F.array_join(F.sort_array(F.map_keys("fields")), ",")
-
-
 def reject(records: DataFrame, condition: Column, error_type: str) -> DataFrame:
     """Fail the records that meet `condition`, unless they have failed already."""
     return records.withColumn("error_type", F.coalesce("error_type", F.when(condition, error_type)))
@@ -68,7 +63,8 @@ def set_field(records: DataFrame, key: str, text: Column) -> DataFrame:
 
 def drop_fields(records: DataFrame, *keys: str) -> DataFrame:
     """Remove top-level fields."""
-    return records.withColumns({name: F.map_filter(name, lambda key, _: ~key.isin(*keys)) for name in ("fields", "kinds")})
+    remaining = {name: F.map_filter(name, lambda key, _: ~key.isin(*keys)) for name in ("fields", "kinds")}
+    return records.withColumns(remaining)
 
 
 def normalize_points(records: DataFrame) -> DataFrame:

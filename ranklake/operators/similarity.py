@@ -39,9 +39,9 @@ def one_edit_pairs(texts: DataFrame, text: str, by: Sequence[str] = ()) -> DataF
             F.explode(F.array(F.length(text) - 1, F.length(text))).alias("kept"),
         )
         .withColumn("part", F.explode(F.lit(list(range(_RANGES)))))
-        .select(row, kept, range_start(F.col("part")).alias("first"), (range_start(F.col("part") + 1) - 1).alias("last"))
+        .withColumns({"first": range_start(F.col("part")), "last": range_start(F.col("part") + 1) - 1})
         .where(first <= last)
-        .select("*", signature(first, kept - last))
+        .select(row, kept, first, last, signature(first, kept - last))
     )
     shared = ranges.groupBy("signature").count().where(F.col("count") > 1)
     cuts = (
@@ -54,4 +54,5 @@ def one_edit_pairs(texts: DataFrame, text: str, by: Sequence[str] = ()) -> DataF
     confirmed = (a[text] < b[text]) & (F.levenshtein(a[text], b[text]) == 1)
     for key in by:
         confirmed &= a[key].eqNullSafe(b[key])
-    return cuts.toDF("signature", "a").join(cuts.toDF("signature", "b"), "signature").where(confirmed).select(a, b).distinct()
+    matches = cuts.toDF("signature", "a").join(cuts.toDF("signature", "b"), "signature")
+    return matches.where(confirmed).select(a, b).distinct()

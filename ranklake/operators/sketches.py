@@ -24,7 +24,8 @@ def player_sketch() -> Column:
 
 def team_player_estimates(players: DataFrame) -> DataFrame:
     """Each team's exact number of rows and estimated number of different players."""
-    return players.groupBy(TEAM).agg(team_player_count(), F.hll_sketch_estimate(player_sketch()).alias("approx_players"))
+    estimate = F.hll_sketch_estimate(player_sketch())
+    return players.groupBy(TEAM).agg(team_player_count(), estimate.alias("approx_players"))
 
 
 def daily_summaries(players: DataFrame) -> DataFrame:

@@ -11,8 +11,7 @@ from ranklake.functions.text import sql_name, sql_string
 from ranklake.operators.discovery import profile_fields
 from ranklake.schema import DATE, PLAYER_KEYS
 from ranklake.sources.catalog import qualified, register_dataset, register_table
-from ranklake.sources.datasets import has_data
-from ranklake.sources.filesystem import StoragePath
+from ranklake.sources.filesystem import StoragePath, has_data
 from ranklake.sources.lake import RAW_TABLE, Lake
 from ranklake.sources.scratch import checkpoint
 from ranklake.sources.zones import read_raw_lines
@@ -30,6 +29,8 @@ def discover_raw_table(
     Keys that differ only in case become `Puntos`, `puntos_2` and so on. `text_fields` stay text whatever
     they hold, and are columns even if no line has them.
     """
+    if not StoragePath.of(spark, lake.raw).exists():
+        raise FileNotFoundError(f"no raw zone at {lake.raw}")
     profile = checkpoint(profile_fields(read_raw_lines(spark, lake.raw)))
     found = profile.where(~profile.is_partition).take(MAX_COLUMNS + 1)
     if len(found) > MAX_COLUMNS:

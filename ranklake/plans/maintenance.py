@@ -51,7 +51,7 @@ def backfill_tier_table(
     # Spark replaces only the folders that get new rows. One that kept its file has none any more.
     for folder, file in old_files:
         if file and (folder / file).exists():
-            write_partitioned_parquet(rebuilt.drop(*keys).limit(0), str(folder), [])
+            rebuilt.drop(*keys).limit(0).write.parquet(str(folder), mode="overwrite")
 
 
 def compact_raw_zone(lines: DataFrame, output_path: str, object_bytes: int = OBJECT_BYTES) -> DataFrame:

@@ -8,16 +8,13 @@ from pyspark.sql import functions as F
 
 from ranklake.operators.joins import lookup
 from ranklake.operators.records import is_ok, player_columns, standard_transform, transform_records
-from ranklake.schema import DATE, NAME, PLAYER, POINTS, TEAM
+from ranklake.schema import DATE, PLAYER_ROW_SCHEMA
 from ranklake.sources.appends import Appender, addressed_line, select_lines, stage_lines
 from ranklake.sources.lake import Lake
 from ranklake.sources.zones import error_line, raw_line, read_error_records, read_folder
 
 _LOG = "replay_log"
-_LOG_SCHEMA = (
-    f"sequence_no bigint, recordid string, outcome string, "
-    f"{PLAYER} string, {NAME} string, {POINTS} double, {TEAM} string, {DATE} string"
-)
+_LOG_SCHEMA = f"sequence_no bigint, recordid string, outcome string, {PLAYER_ROW_SCHEMA}"
 _IDENTITY = ["sequence_no", "recordid"]
 
 

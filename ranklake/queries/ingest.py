@@ -1,13 +1,13 @@
 """The record transform, step by step and whole, and its delivery into the lake."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ranklake.functions.dates import day_of
 from ranklake.operators import quality, records
 from ranklake.plans import replay
 from ranklake.queries import inputs
-from ranklake.schema import DATE, ID_KEY, PLAYER, PLAYER_COLUMNS, POINTS, RAW_PLAYER_SCHEMA, TEAM_KEY
+from ranklake.schema import DATE, PLAYER, PLAYER_COLUMNS, PLAYER_OBJECT_SCHEMA, POINTS, TEAM_KEY
 from ranklake.sources import zones
 from ranklake.sources.lake import ERRORS, RAW, Lake
 from ranklake.streaming import delivery
@@ -27,7 +27,7 @@ def read_record_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 def decode_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each record's top-level keys, or why it cannot be decoded."""
     decoded = records.decode_records(inputs.stream_records(spark, data_dir))
-    return decoded.select("sequence_no", "error_type", records.field_names().alias("field_names"))
+    return decoded.select("sequence_no", "error_type", _listed(F.map_keys("fields")).alias("field_names"))
 
 
 def normalize_points(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -122,21 +122,16 @@ def deliver_stream_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     deliver()
 
     delivered = _raw_zone(spark, lake).select(DATE, F.lit(RAW).alias("lake_zone"), POINTS)
-    failed = zones.read_error_records(spark, lake.errors).select(day_of(F.col("arrival_ts")), F.lit(ERRORS), F.lit(None))
+    errors = zones.read_error_records(spark, lake.errors)
+    failed = errors.select(day_of(F.col("arrival_ts")), F.lit(ERRORS), F.lit(None))
     stored = delivered.union(failed).groupBy(DATE, "lake_zone")
     return stored.agg(F.count("*").alias("records"), F.sum(POINTS).alias("total_puntos"))
 
 
 def deliver_custom_transform(spark: SparkSession, data_dir: str) -> DataFrame:
     """The log of a delivery through a transform that demands an id and removes the player's name."""
-    ok = records.is_ok()
-    log = [
-        "sequence_no",
-        "result",
-        F.when(ok, F.col("fields")[ID_KEY]).alias(PLAYER),
-        F.when(ok, F.col(POINTS)).alias(POINTS),
-        F.when(ok, records.field_names()).alias("field_names"),
-    ]
+    player, _, points, _ = records.player_columns()
+    log = ["sequence_no", "result", player, points, _listed(F.json_object_keys("json_line")).alias("field_names")]
     lake = _delivered_lake(spark, data_dir, transform=records.anonymizing_transform, log=log)
     schema = f"sequence_no bigint, result string, {PLAYER} string, {POINTS} double, field_names string"
     return zones.read_folder(spark, lake.path(delivery.DELIVERY_LOG), schema, "json")
@@ -149,6 +144,10 @@ def replay_failed_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return replay.read_replay_log(spark, lake)
 
 
+def _listed(names: Column) -> Column:
+    return F.array_join(F.sort_array(names), ",")
+
+
 def _delivered_lake(spark: SparkSession, data_dir: str, **options) -> Lake:
     lake = inputs.new_lake(spark)
     delivery.deliver_stream(inputs.arriving_records(spark, data_dir), lake, UNTIL_DRAINED, **options).awaitTermination()
@@ -156,6 +155,6 @@ def _delivered_lake(spark: SparkSession, data_dir: str, **options) -> Lake:
 
 
 def _raw_zone(spark: SparkSession, lake: Lake) -> DataFrame:
-    player = F.from_json("json_line", RAW_PLAYER_SCHEMA)
+    player = F.from_json("json_line", PLAYER_OBJECT_SCHEMA)
     lines = zones.read_raw_lines(spark, lake.raw).withColumn("player", player)
     return lines.select(DATE, *(F.col("player")[name].alias(name) for name in PLAYER_COLUMNS), "json_line")

@@ -48,7 +48,8 @@ def backfill_points_category(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dedup_raw_loads(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each date loses when the raw table is written without repeats, and which were loaded twice."""
-    return maintenance.dedup_raw_table(inputs.raw_players(spark, data_dir), inputs.new_lake(spark).dataset("raw_unique"))
+    path = inputs.new_lake(spark).dataset("raw_unique")
+    return maintenance.dedup_raw_table(inputs.raw_players(spark, data_dir), path)
 
 
 def compact_raw_zone(spark: SparkSession, data_dir: str) -> DataFrame:

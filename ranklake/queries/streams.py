@@ -8,22 +8,22 @@ from pyspark.sql.streaming import StreamingQuery
 from ranklake.queries import inputs
 from ranklake.schema import DATE, PLAYER_COLUMNS, TIER
 from ranklake.sources.datasets import read_dataset
-from ranklake.sources.lake import TIER_TABLE, Lake
+from ranklake.sources.lake import Lake
 from ranklake.sources.snapshots import SnapshotTable
-from ranklake.streaming import deduplication, delivery, live_tables, monitoring, tier_changes
+from ranklake.streaming import deduplication, delivery, enrichment, live_tables, monitoring, tier_changes
 from ranklake.streaming.runner import UNTIL_DRAINED
 
 
 def stream_points_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """The tier table, filled as records arrive."""
     lake = _drain(spark, data_dir, delivery.classify_stream)
-    return read_dataset(spark, lake.dataset(TIER_TABLE)).select("sequence_no", *PLAYER_COLUMNS, DATE, TIER)
+    return delivery.read_classified(spark, lake).select("sequence_no", *PLAYER_COLUMNS, DATE, TIER)
 
 
 def stream_points_vs_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each Ok record with the points that the lake last held for its player."""
-    lake = _drain(spark, data_dir, delivery.enrich_stream, raw=inputs.raw_players(spark, data_dir))
-    return read_dataset(spark, lake.dataset(delivery.POINTS_CHANGES)).drop(DATE)
+    lake = _drain(spark, data_dir, enrichment.enrich_stream, raw=inputs.raw_players(spark, data_dir))
+    return read_dataset(spark, lake.dataset(enrichment.POINTS_CHANGES)).drop(DATE)
 
 
 def stream_dedup_records(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,12 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from ranklake.sources.filesystem import StoragePath
+from ranklake.sources.filesystem import StoragePath, has_data
 from ranklake.sources.tables import load_tree
 
-# What Spark does with partition values: the characters it writes as %XX, and its folder for null and ''.
+# The characters that Spark writes as %XX in a folder name.
 _ESCAPED = r"""[\x01-\x1F"#%'*/:=?\\\x7F{\[\]^]"""
-_NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
+# NUL, Spark's folder name for null, and the ending by which it skips unfinished copies.
+_RESERVED = r"\x00|^__HIVE_DEFAULT_PARTITION__\z|\._COPYING_\z"
 _MAX_FOLDER_BYTES = 255
 
 
@@ -26,7 +27,9 @@ def write_partitioned_parquet(
     """Write Snappy Parquet with one folder per key value.
 
     Overwriting replaces the whole dataset, or with `only_given_keys` just the folders that `rows` fill.
+    A folder with files that this function did not write is refused, so a mistyped path destroys nothing.
     """
+    _claim(rows.sparkSession, path)
     writer = rows.write.option("partitionOverwriteMode", "dynamic" if only_given_keys else "static")
     writer.parquet(path, mode=mode, partitionBy=list(keys), compression="snappy")
     if not has_data(rows.sparkSession, path):
@@ -34,11 +37,6 @@ def write_partitioned_parquet(
         rows.limit(0).write.parquet(path, mode="append", compression="snappy")
 
 
-def has_data(spark: SparkSession, path: str) -> bool:
-    """Whether the folder holds any data file."""
-    return any(StoragePath.of(spark, path).files())
-
-
 def dataset_layout(spark: SparkSession, path: str) -> tuple[StructType, list[str]]:
     """The schema and partition columns of a dataset, found from one of its files.
 
@@ -63,12 +61,12 @@ def read_dataset(spark: SparkSession, path: str) -> DataFrame:
 def protect_key(rows: DataFrame, key: str) -> DataFrame:
     """Make free text safe to partition by.
 
-    A folder name cannot tell '' from null, nor hold NUL or more than 255 bytes. Such values are kept in
-    the column `<key>_exact`, which is null otherwise; those that do not fit get a folder named by hash.
+    A folder name cannot tell '' from null, nor hold reserved text or more than 255 bytes. Such values are
+    kept in the column `<key>_exact`, which is null otherwise; those that do not fit get a folder named by hash.
     """
     value = F.col(key)
     folder_bytes = len(f"{key}=".encode()) + F.octet_length(value) + 2 * F.regexp_count(value, F.lit(_ESCAPED))
-    unfit = (folder_bytes > _MAX_FOLDER_BYTES) | value.contains("\0") | (value == _NULL_FOLDER)
+    unfit = (folder_bytes > _MAX_FOLDER_BYTES) | value.rlike(_RESERVED)
     return rows.withColumns(
         {
             key: F.when(unfit, F.concat(F.lit("sha256-"), F.sha2(value, 256))).otherwise(value),
@@ -80,3 +78,13 @@ def protect_key(rows: DataFrame, key: str) -> DataFrame:
 def restore_key(rows: DataFrame, key: str) -> DataFrame:
     """The inverse of `protect_key`, for rows that were read back."""
     return rows.withColumn(key, F.coalesce(f"{key}_exact", key)).drop(f"{key}_exact")
+
+
+def _claim(spark: SparkSession, path: str) -> None:
+    """Mark a new folder as a dataset. The marker lies beside it, to outlast a write that fails half-way."""
+    folder = StoragePath.of(spark, path)
+    marker = folder.parent / f"_{folder.name}.dataset"
+    if not marker.exists():
+        if has_data(spark, path):
+            raise FileExistsError(f"{path} holds files of unknown origin; create {marker} to write there anyway")
+        marker.create_text("")

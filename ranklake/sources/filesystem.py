@@ -29,6 +29,14 @@ class StoragePath:
     def __str__(self) -> str:
         return self._path.toString()
 
+    @property
+    def name(self) -> str:
+        return self._path.getName()
+
+    @property
+    def parent(self) -> StoragePath:
+        return self._at(self._path.getParent())
+
     def exists(self) -> bool:
         return self._filesystem.exists(self._path)
 
@@ -57,7 +65,7 @@ class StoragePath:
             self._filesystem.mkdirs(self._path)
 
     def move_to(self, target: StoragePath) -> None:
-        self._at(target._path.getParent()).make_folder()
+        target.parent.make_folder()
         if not self._filesystem.rename(self._path, target._path):
             raise OSError(f"cannot move {self} to {target}")
 
@@ -72,7 +80,7 @@ class StoragePath:
         """Create a file that appears whole or not at all."""
         if self.exists():
             raise FileExistsError(str(self))
-        draft = self._at(self._path.getParent()) / f".{uuid.uuid4().hex}"
+        draft = self.parent / f".{uuid.uuid4().hex}"
         stream = self._filesystem.create(draft._path, False)
         try:
             stream.write(bytearray(text.encode()))
@@ -91,9 +99,10 @@ class StoragePath:
 class OwnFolder(StoragePath):
     """A folder made by this run: the only kind of path that the library ever removes."""
 
-    @property
-    def name(self) -> str:
-        return self._path.getName()
-
     def remove(self) -> None:
         self._filesystem.delete(self._path, True)
+
+
+def has_data(spark: SparkSession, path: str) -> bool:
+    """Whether the folder exists and holds any data file."""
+    return any(StoragePath.of(spark, path).files())

@@ -29,7 +29,9 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
-def load_tree(spark: SparkSession, path: str, file_format: str, schema: StructType | str, **options: str) -> DataFrame:
+def load_tree(
+    spark: SparkSession, path: str | list[str], file_format: str, schema: StructType | str, **options: str
+) -> DataFrame:
     """Read a folder of many folders. Spark would list each in a task of its own; here the tasks share them."""
     tasks = str(_LISTING_TASKS_PER_CORE * spark.sparkContext.defaultParallelism)
     with default_settings(spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": tasks}):

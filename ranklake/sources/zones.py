@@ -5,11 +5,13 @@ from pyspark.sql import functions as F
 
 from ranklake.schema import DATE, ENVELOPE_COLUMNS, ENVELOPE_SCHEMA
 from ranklake.sources.appends import addressed_line
-from ranklake.sources.filesystem import StoragePath
+from ranklake.sources.filesystem import has_data
 from ranklake.sources.lake import ERRORS, RAW
 from ranklake.sources.tables import BUFFER_MB, buffered_reader, load_tree, small_table
 
 _MICROSECONDS = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
+# About one delivery buffer of JSON, so that the records of a huge source are delivered by many tasks.
+_RECORDS_PER_FILE = 250_000
 # Records that come from ranking files also say where in which file they stood.
 _RECORD_SCHEMA = f"{ENVELOPE_SCHEMA}, file_id bigint, element_no bigint"
 
@@ -18,14 +20,14 @@ def read_folder(
     spark: SparkSession, path: str, schema: str, file_format: str = "parquet", **options: str
 ) -> DataFrame:
     """The rows of a folder that jobs append to; none if nothing has been appended yet."""
-    if not StoragePath.of(spark, path).exists():
+    if not has_data(spark, path):
         return small_table(spark, [], schema)
     return load_tree(spark, path, file_format, schema, **options)
 
 
 def write_records(records: DataFrame, path: str) -> None:
     """Append stream records to a landing folder."""
-    records.write.mode("append").parquet(path)
+    records.write.mode("append").option("maxRecordsPerFile", _RECORDS_PER_FILE).parquet(path)
 
 
 def read_records(spark: SparkSession, path: str) -> DataFrame:
@@ -52,9 +54,11 @@ def write_raw_partitioned(lines: DataFrame, path: str, mode: str = "append") ->
 
 def read_raw_lines(spark: SparkSession, path: str) -> DataFrame:
     """Every `json_line` of a raw zone, with its folder's date and its file's `object_id` and `object_bytes`."""
-    lines = load_tree(spark, path, "text", f"json_line string, {DATE} string", lineSep="\n")
-    file = F.col("_metadata")
-    return lines.select(file["file_path"].alias("object_id"), file["file_size"].alias("object_bytes"), DATE, "json_line")
+    schema = f"json_line string, {DATE} string"
+    if not has_data(spark, path):
+        return small_table(spark, [], f"{schema}, object_id string, object_bytes bigint")
+    lines = load_tree(spark, path, "text", schema, lineSep="\n")
+    return lines.withColumns({"object_id": F.col("_metadata.file_path"), "object_bytes": F.col("_metadata.file_size")})
 
 
 def error_line() -> Column:

@@ -49,7 +49,9 @@ def dedup_records(envelopes: DataFrame, lake: Lake, trigger: Trigger = EVERY_MIN
 def publish_new_files(files: DataFrame, lake: Lake, trigger: Trigger = EVERY_MINUTE) -> StreamingQuery:
     """Publish arriving ranking files to the landing zone, except those whose text was published before."""
     unique = first_occurrences(files, F.col("file_text"))
-    return append_batches(unique, lake, "new_files", trigger, lambda batch, staged: stage_files(batch, staged, "watched"))
+    return append_batches(
+        unique, lake, "new_files", trigger, lambda batch, staged: stage_files(batch, staged, load_id="watched")
+    )
 
 
 def log_file_arrivals(files: DataFrame, lake: Lake, trigger: Trigger = EVERY_MINUTE) -> StreamingQuery:

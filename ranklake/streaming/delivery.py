@@ -2,33 +2,29 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ranklake.functions.tiers import STANDARD_TIERS, Tiers
-from ranklake.operators.history import with_previous_points
 from ranklake.operators.records import (
     RecordTransform,
     checked_records,
     is_ok,
     player_columns,
-    player_records,
     standard_transform,
     transform_records,
 )
-from ranklake.operators.standings import day_points
-from ranklake.operators.tiers import cast_points, classify_points
-from ranklake.schema import DATE, ENVELOPE_COLUMNS, PLAYER, PLAYER_COLUMNS, POINTS, TIER_KEY
+from ranklake.operators.tiers import classify_points
+from ranklake.schema import DATE, ENVELOPE_COLUMNS, PLAYER_COLUMNS, PLAYER_ROW_SCHEMA, TIER, TIER_KEY
 from ranklake.sources.appends import addressed_line, select_lines, stage_lines
 from ranklake.sources.datasets import cluster_by_key
 from ranklake.sources.lake import LANDING, TIER_TABLE, Lake
-from ranklake.sources.scratch import cached, scratch_folder, store
-from ranklake.sources.zones import error_line, raw_line, write_error_records, write_records
+from ranklake.sources.scratch import cached
+from ranklake.sources.zones import error_line, raw_line, read_folder, write_error_records, write_records
 from ranklake.streaming.runner import EVERY_MINUTE, Trigger, append_batches
 
 DELIVERY_LOG = "delivery_log"
-POINTS_CHANGES = "points_changes"
 
 
 def land_stream(envelopes: DataFrame, lake: Lake, trigger: Trigger = EVERY_MINUTE) -> StreamingQuery:
@@ -75,17 +71,6 @@ def classify_stream(
     return append_batches(records, lake, TIER_TABLE, trigger, write)
 
 
-def enrich_stream(envelopes: DataFrame, raw: DataFrame, lake: Lake, trigger: Trigger = EVERY_MINUTE) -> StreamingQuery:
-    """Append each Ok record, with the points that `raw` last held for its player, to `points_changes`.
-
-    `raw` is reduced to one row per player and day when the job starts; a restart picks up newer loads.
-    """
-    scored_days = day_points(cast_points(raw).where(F.col(POINTS).isNotNull()))
-    history = store(scored_days, str(scratch_folder(raw.sparkSession, "day-points")))
-
-    def write(batch: DataFrame, staged: Lake) -> None:
-        with cached(batch):
-            with_previous_points(batch, history).write.parquet(staged.dataset(POINTS_CHANGES))
-
-    records = player_records(envelopes).select("sequence_no", PLAYER, POINTS, DATE)
-    return append_batches(records, lake, POINTS_CHANGES, trigger, write)
+def read_classified(spark: SparkSession, lake: Lake) -> DataFrame:
+    """The tier table of `classify_stream`."""
+    return read_folder(spark, lake.dataset(TIER_TABLE), f"sequence_no bigint, {PLAYER_ROW_SCHEMA}, {TIER} string")

@@ -32,7 +32,9 @@ def keep_team_standings(envelopes: DataFrame, lake: Lake, trigger: Trigger = EVE
     return keep_table(current.select(POINTS, TEAM), lake, TEAM_STANDINGS, trigger, team_standings)
 
 
-def keep_leaderboard(envelopes: DataFrame, lake: Lake, trigger: Trigger = EVERY_MINUTE, top: int = 100) -> StreamingQuery:
+def keep_leaderboard(
+    envelopes: DataFrame, lake: Lake, trigger: Trigger = EVERY_MINUTE, top: int = 100
+) -> StreamingQuery:
     """The best players by their latest points. Points can fall, so the state holds every player."""
 
     def best(current: DataFrame) -> DataFrame:

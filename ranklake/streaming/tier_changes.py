@@ -23,10 +23,11 @@ from ranklake.operators.standings import latest_records
 from ranklake.schema import DATE, PLAYER, POINTS, TIER
 from ranklake.sources.appends import Appender
 from ranklake.sources.datasets import cluster_by_key
+from ranklake.sources.filesystem import StoragePath
 from ranklake.sources.lake import Lake
 from ranklake.sources.scratch import checkpoint
 from ranklake.sources.snapshots import SnapshotTable
-from ranklake.sources.zones import read_folder
+from ranklake.sources.tables import load_tree
 from ranklake.streaming.runner import EVERY_MINUTE, Trigger, start_job
 
 _RUN_STARTS = "tier_runs"
@@ -40,6 +41,7 @@ def keep_tier_changes(
     """Keep the events of `read_tier_changes` current. Handling a batch twice changes nothing."""
     appender = Appender(envelopes.sparkSession, lake, _RUN_STARTS)
     table = SnapshotTable(envelopes.sparkSession, lake.table(_RUN_STARTS))
+    log = StoragePath.of(envelopes.sparkSession, lake.path(_LOG))
 
     def handle(batch: DataFrame, number: int) -> None:
         new = checkpoint(batch.distinct())
@@ -50,8 +52,9 @@ def keep_tier_changes(
         if not table.exists():
             table.publish(_run_starts(new, tiers))
         elif first_day := dated.agg(F.min(DATE)).first()[0]:
-            log = read_folder(batch.sparkSession, lake.path(_LOG), dated.schema.toDDL())
-            table.publish(_revise(table.read(), new, log.where(F.col(DATE) >= first_day), tiers))
+            recent = [str(log / day) for day in log.folders() if day >= f"{DATE}={first_day}"]
+            recent_log = load_tree(batch.sparkSession, recent, "parquet", new.schema)
+            table.publish(_revise(table.read(), new, recent_log, tiers))
 
     scored = player_records(envelopes).select(_RECORD).dropna(subset=[PLAYER, POINTS])
     return start_job(scored, lake, _RUN_STARTS, trigger, handle)

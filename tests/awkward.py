@@ -10,7 +10,7 @@ import pyarrow.parquet as pq
 from tests.support import b64
 
 IDS = [None, "", "0", "007", "7", " 7", "é", "😀", "～", *map(str, range(100, 130))]
-NAMES = [None, "", " ", "MUÑOZ, ANA", "MUÑOZ,  ana", "MUNOZ, ANNA", "MUNOZ, ANI", "LI, 😀", "LI, 😁", "A", "B"]
+NAMES = [None, "", " ", "MUÑOZ, ANA", "MUN\u0303OZ,  ana", "MUNOZ, ANNA", "MUNOZ, ANI", "LI, 😀", "LI, 😁", "A", "B"]
 TEAMS = [
     None,
     "",
@@ -19,19 +19,23 @@ TEAMS = [
     "7",
     "Cádiz A/B",
     "CÁDIZ\tA/B ",
-    "Cádiz A/B",
+    "Ca\u0301diz A/B",
     "100% = 'a':\"b\" %2F +[x]{y}*?\\",
     "línea\nrota",
     "__HIVE_DEFAULT_PARTITION__",
     "_oculto",
     "..",
+    "null",
+    "a\0b",
+    "a._COPYING_",
     "Ñ" * 200,
     "/" * 100,
 ]
 POINTS = [None, -5.0, 0.0, 0.5, 20.0, 99.75, 100.0, 100.0, 999.5, 1000.0, 5000.0, 10000.0, 25000.0]
 DATES = ["2024-01-31", "2024-02-01", "2024-06-30", "2024-07-01", "2024-11-05", "2024-12-31", "2025-01-01"]
 DATES += ["2025-02-28", "2025-03-01", "2025-03-31", "2025-04-01", "2025-06-23", "2025-07-06", "2025-07-07"]
-WRITTEN_POINTS = ["21,922", "7,5", "2.500,00", "2.500", " -1e3\t", "4_310", "5.", ".5", "+1,000.25", "100", "0"]
+LICENCES = [None, {"federacion": None, "vigente": None}, {"federacion": "F", "vigente": True}]
+WRITTEN_POINTS = ["12,345", "7,5", "2.500,00", "2.500", " -1e3\t", "4_310", "5.", ".5", "+1,000.25", "100", "0"]
 UNREADABLE_POINTS = [None, "", ",", "n/a", "75d", "0x2p4", "2 480", "NaN", "Infinity", "1e999", "1__0", "_1", "١٢"]
 NOT_OBJECTS = ["", "null", "5", '"text"', "[1]", '[{"Puntos": 1}]', "{broken", "{'a': 1}", "{} x", "{}]", "{},0]"]
 
@@ -50,7 +54,7 @@ def raw_players(chance):
             "puntos": chance.choice(POINTS),
             "equipovoleyplaya": _hot(chance, TEAMS, "Cádiz A/B"),
             "processing_date": chance.choice(DATES),
-            "licencia": chance.choice([None, {"federacion": None, "vigente": None}, {"federacion": "F", "vigente": True}]),
+            "licencia": chance.choice(LICENCES),
             "torneos": chance.choice([None, [], [None, "Copa"]]),
             "observaciones": chance.choice([None, "", "dos\nlíneas"]),
         }
@@ -111,8 +115,8 @@ def raw_lines(chance):
     dated = [(chance.choice(DATES[:4]), line) for line in lines + lines[:20]]
     dated += [(DATES[4], "{}"), (DATES[5], "not JSON"), (DATES[6], '{"Puntos": " 1e3 ", "": 1, "a.b `c` ${d}": 2.0}')]
     return [
-        {"object_id": DATES.index(day) * 10 + number % 3, "line_no": number + 1, "processing_date": day, "json_line": line}
-        for number, (day, line) in enumerate(dated)
+        {"object_id": DATES.index(day) * 10 + n % 3, "line_no": n, "processing_date": day, "json_line": line}
+        for n, (day, line) in enumerate(dated, start=1)
     ]
 
 
@@ -121,10 +125,10 @@ def ranking_files(chance):
     faults += [{"idpersona": "1", "ApellidosNombre": "A"}]
     sound = [json.dumps([_player(chance) for _ in range(12)], indent=indent) for indent in (None, 2, None, 1)]
     stopped = [json.dumps([_player(chance), fault, _player(chance), fault]) for fault in faults]
-    texts = [*sound, *stopped, sound[0], stopped[0], "﻿" + sound[0], sound[0] + "]", sound[0][:-9], "[]", " []\n"]
+    texts = [*sound, *stopped, sound[0], stopped[0], "\ufeff" + sound[0], sound[0] + "]", sound[0][:-9], "[]", " []\n"]
     return [
-        {"file_id": number, "file_name": "ranking.json", "received_ts": datetime(2025, 9, 7, number % 24), "file_text": text}
-        for number, text in enumerate(texts + NOT_OBJECTS, start=-1)
+        {"file_id": n, "file_name": "ranking.json", "received_ts": datetime(2025, 9, 7, n % 24), "file_text": text}
+        for n, text in enumerate(texts + NOT_OBJECTS, start=-1)
     ]
 
 

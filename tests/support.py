@@ -11,10 +11,9 @@ import pyarrow.parquet as pq
 import pytest
 
 from ranklake.queries import equivalent_sql
-from ranklake.schema import ENVELOPE_SCHEMA
+from ranklake.schema import ENVELOPE_SCHEMA, PLAYER_ROW_SCHEMA
 from ranklake.sources.tables import small_table
 
-PLAYER_SCHEMA = "idpersona string, apellidosnombre string, puntos double, equipovoleyplaya string, processing_date string"
 NOON = datetime(2025, 7, 1, 12)
 
 
@@ -55,7 +54,7 @@ def envelopes(spark, rows):
 
 
 def players(spark, rows):
-    return small_table(spark, rows, PLAYER_SCHEMA)
+    return small_table(spark, rows, PLAYER_ROW_SCHEMA)
 
 
 def table(data_dir, name):

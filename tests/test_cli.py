@@ -49,13 +49,14 @@ def test_the_steps_can_be_run_one_by_one(spark, lake, command, ranking_file, cap
     assert "team_aggregation: SUCCEEDED" in capsys.readouterr().out
 
     command("rank", "players", "--output", lake.path("players"))
-    assert_same_rows(spark.read.parquet(lake.path("players")).select("idpersona", "place"), [("1", 1), ("4", 2), ("3", 3)])
+    places = spark.read.parquet(lake.path("players")).select("idpersona", "place")
+    assert_same_rows(places, [("1", 1), ("4", 2), ("3", 3)])
     command("sql", "SELECT sum(Puntos) AS total FROM raw", "--name", "total")
     assert "12545.0" in capsys.readouterr().out
     command("follow", "team-totals", "--drain")
     totals = SnapshotTable(spark, lake.table("team_totals")).read()
     assert_same_rows(totals, [("Costa", 12345.0, 12345.0, 1), ("Duna", 200.0, 100.0, 2)])
 
-    job = ["--job-name", "tiers", "--database", lake.database, "--table-name", "raw", "--output-path", lake.path("tiers")]
-    assert main(["classify", *job]) == 0
+    job = ["--job-name", "tiers", "--database", lake.database, "--table-name", "raw"]
+    assert main(["classify", *job, "--output-path", lake.path("tiers")]) == 0
     assert (Path(lake.path("tiers")) / "Categoria=Platino").is_dir()

@@ -5,6 +5,7 @@ import random
 from bisect import bisect_left, bisect_right
 from collections import Counter
 from datetime import date
+from itertools import product
 
 import numpy as np
 import pytest
@@ -28,6 +29,11 @@ def month_ends(data_dir, month):
     return {row["idpersona"]: row for row in by_hand.standings(rows)}
 
 
+def month_points(data_dir, month, low=-math.inf, high=math.inf):
+    scored = {player: row["puntos"] for player, row in month_ends(data_dir, month).items()}
+    return {player: value for player, value in scored.items() if value is not None and low <= value < high}
+
+
 def area_under_curve(scores_and_outcomes):
     hits = np.array([score for score, outcome in scores_and_outcomes if outcome])[:, None]
     misses = np.array([score for score, outcome in scores_and_outcomes if not outcome])
@@ -85,7 +91,7 @@ def test_monthly_quantiles_are_within_half_a_percent(spark, data_dir):
     scored = [row for row in table(data_dir, "raw_players") if row["puntos"] is not None]
     months = by_hand.grouped(scored, lambda row: row["processing_date"][:7])
     result = rows_of(estimates.approx_points_quantiles(spark, data_dir))
-    assert sorted(row[:2] for row in result) == [(month, pct) for month in sorted(months) for pct in (10, 25, 50, 75, 90, 99)]
+    assert sorted(row[:2] for row in result) == sorted(product(months, (10, 25, 50, 75, 90, 99)))
     for month, pct, count, estimate in result:
         values = sorted(row["puntos"] for row in months[month])
         assert count == len(values) and estimate in values
@@ -100,7 +106,8 @@ def test_player_percentiles_are_within_one_percent(spark, data_dir):
     assert len(result) == len(values)
     for player, value, share in result:
         assert value == field[player]
-        assert bisect_left(values, value) / len(values) - 0.01 <= share <= bisect_right(values, value) / len(values) + 0.01
+        low, high = bisect_left(values, value) / len(values), bisect_right(values, value) / len(values)
+        assert low - 0.01 <= share <= high + 0.01
     shares = [share for _, share in sorted({row[1:] for row in result})]
     assert shares == sorted(shares) and len(shares) == len(set(values))
 
@@ -118,20 +125,18 @@ def test_a_key_right_on_the_threshold_is_found_among_many(spark):
 
 
 def test_the_forecast_beats_repeating_the_points(spark, sample_dir):
-    march, june = month_ends(sample_dir, "2025-03"), month_ends(sample_dir, "2025-06")
+    march, june = month_points(sample_dir, "2025-03", low=0), month_points(sample_dir, "2025-06", low=0)
     result = rows_of(estimates.forecast_player_points(spark, sample_dir))
-    march, june = ({p: r["puntos"] for p, r in m.items() if r["puntos"] is not None and r["puntos"] >= 0} for m in (march, june))
     assert_same_rows([row[:2] for row in result], list(march.items()))
     now, forecast, later = np.log1p([(*row[1:], june[row[0]]) for row in result if row[0] in june]).T
     assert ((forecast - later) ** 2).mean() < ((now - later) ** 2).mean()
 
 
 def test_promotions_are_foreseen(spark, sample_dir):
-    march, june = month_ends(sample_dir, "2025-03"), month_ends(sample_dir, "2025-06")
+    march, june = month_points(sample_dir, "2025-03", high=10000), month_points(sample_dir, "2025-06")
     result = rows_of(estimates.predict_tier_promotion(spark, sample_dir))
-    eligible = {player: row["puntos"] for player, row in march.items() if row["puntos"] is not None and row["puntos"] < 10000}
-    assert_same_rows([row[:3] for row in result], [(player, value, by_hand.tier(value)) for player, value in eligible.items()])
-    later = {player: by_hand.TIERS.index(by_hand.tier(row["puntos"])) for player, row in june.items()}
+    assert_same_rows([row[:3] for row in result], [(*entry, by_hand.tier(entry[1])) for entry in march.items()])
+    later = {player: by_hand.TIERS.index(by_hand.tier(value)) for player, value in june.items()}
     outcomes = [(chance, later.get(player, 3) < by_hand.TIERS.index(tier)) for player, _, tier, chance in result]
     assert area_under_curve(outcomes) >= 0.8
 

@@ -47,7 +47,7 @@ def documents():
             return INVALID
 
     tails = [seed + tail for seed in JSON_SEEDS for tail in ("]", ",0]", ",[1]]", ',{"seal":1}]', " \n", "\0", "//")]
-    odd = ['{"a": NaN}', '{"a": 01}', '{"a": "\t"}', "﻿{}", '{"a": 1,}', "[1,]", "{}{}", " ", *awkward.NOT_OBJECTS]
+    odd = ['{"a": NaN}', '{"a": 01}', '{"a": "\t"}', "\ufeff{}", '{"a": 1,}', "[1,]", "{}{}", " ", *awkward.NOT_OBJECTS]
     texts = [*tails, *odd, *mutations(JSON_SEEDS, "{}[]\",:\\ 0.-'\tx", 3000)]
     return {text: parsed(text) for text in texts}
 
@@ -62,19 +62,20 @@ def test_object_fields_agree_with_a_strict_parser(spark, documents):
         if not isinstance(value, dict):
             assert fields is None, text
             continue
-        reread = {key: got if got is None or isinstance(value[key], str) else json.loads(got) for key, got in fields.items()}
+        reread = {k: got if got is None or isinstance(value[k], str) else json.loads(got) for k, got in fields.items()}
         assert by_hand.canonical(reread) == by_hand.canonical(value), text
 
 
 def test_objects_survive_being_written_again(spark, documents):
     objects = {text: value for text, value in documents.items() if isinstance(value, dict)} | {"{}": {}}
     written = json_text.object_text(json_text.object_fields("value"), json_text.field_kinds("value"))
-    lines = evaluate(spark, objects, written)
-    assert [by_hand.canonical(by_hand.strict_json(line)) for line in lines] == list(map(by_hand.canonical, objects.values()))
+    for value, line in zip(objects.values(), evaluate(spark, objects, written)):
+        assert by_hand.canonical(by_hand.strict_json(line)) == by_hand.canonical(value)
 
 
 def test_array_elements_agree_with_a_strict_parser(spark, documents):
-    for (text, value), elements in zip(documents.items(), evaluate(spark, documents, json_text.array_elements("value"))):
+    arrays = evaluate(spark, documents, json_text.array_elements("value"))
+    for (text, value), elements in zip(documents.items(), arrays):
         reread = None if elements is None else [by_hand.strict_json(element) for element in elements]
         assert reread == (value if isinstance(value, list) else None), text
 
@@ -87,12 +88,12 @@ def test_integers_are_those_written_as_64_bit_integers(spark):
 
 def test_read_points_agrees_with_float(spark):
     seeds = awkward.WRITTEN_POINTS + awkward.UNREADABLE_POINTS[1:]
-    texts = [None, "1\n", "\x0b1\x0c", "1\x1f", "1 ", "1" * 400, *mutations(seeds, "01,._e+- df\n", 3000)]
+    texts = [None, "1\n", "\x0b1\x0c", "1\x1f", "1\u00a0", "1" * 400, *mutations(seeds, "01,._e+- df\n", 3000)]
     assert evaluate(spark, texts, read_points(F.col("value"))) == [by_hand.points(text) for text in texts]
 
 
 def test_read_decimal_takes_no_separators(spark):
-    cases = {" 1e3 ": 1000.0, "-.5": -0.5, "1,250": None, "1_0": None, "\t1": None, "12d": None, "NaN": None, "1e999": None}
+    cases = {" 1e3 ": 1000.0, "-.5": -0.5} | dict.fromkeys(["1,250", "1_0", "\t1", "12d", "NaN", "1e999"])
     assert evaluate(spark, cases, read_decimal(F.col("value"))) == list(cases.values())
 
 
@@ -111,7 +112,8 @@ def test_tiers_may_be_given_in_any_order_but_not_twice():
 
 
 def test_fold_agrees_with_unicodedata(spark):
-    texts = [text for text in awkward.NAMES + awkward.TEAMS if text is not None] + ["İŁß ﬁ", "한", "a b", "\x0bῼ"]
+    texts = [text for text in awkward.NAMES + awkward.TEAMS if text is not None]
+    texts += ["İŁß ﬁ", "한", "a\u00a0b", "\x0bΩ\u0345"]
     assert evaluate(spark, [*texts, None], fold(F.col("value"))) == [*map(by_hand.fold, texts), None]
 
 

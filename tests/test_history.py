@@ -47,7 +47,8 @@ def test_a_team_without_moves_out_hands_its_score_to_all(spark):
 
 
 def test_the_projection_equals_matrix_powers(spark, data_dir):
-    careers = [[by_hand.tier(day["puntos"]) for day in days] for days in by_hand.careers(table(data_dir, "raw_players")).values()]
+    histories = by_hand.careers(table(data_dir, "raw_players")).values()
+    careers = [[by_hand.tier(day["puntos"]) for day in days] for days in histories]
     steps = [step for career in careers for step in itertools.pairwise(career)]
     rates = row_shares(count_matrix(steps, by_hand.TIERS), np.eye(4))
     start = np.array([sum(career[-1] == tier for career in careers) for tier in by_hand.TIERS])
@@ -60,6 +61,7 @@ def test_the_projection_equals_matrix_powers(spark, data_dir):
 
 
 def test_a_tier_without_transitions_keeps_its_players(spark):
-    rows = [("1", None, 5.0, None, "2025-01-01"), ("1", None, 500.0, None, "2025-02-01"), ("2", None, None, None, "2025-01-01")]
+    rows = [("1", None, 5.0, None, "2025-01-01"), ("1", None, 500.0, None, "2025-02-01")]
+    rows.append(("2", None, None, None, "2025-01-01"))
     last = rows_of(tiers.project_tier_mix(players(spark, rows), steps=2).where("step_no = 2"))
     assert last == [(2, "Platino", 0), (2, "Oro", 0), (2, "Plata", 2), (2, "Bronce", 0)]

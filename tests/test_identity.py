@@ -21,7 +21,8 @@ def test_one_edit_pairs_are_complete_and_come_once(spark, many_partitions):
     found = rows_of(one_edit_pairs(texts, "word", by=["team"]).select("a.team", "b.team", "a.word", "b.word"))
     close = [pair for pair in itertools.combinations(sorted(words), 2) if by_hand.within_one_edit(*pair)]
     assert_same_rows(
-        [(*row[:2], *sorted(row[2:])) for row in found], [(group, group, *pair) for group in ("x", None) for pair in close]
+        [(*row[:2], *sorted(row[2:])) for row in found],
+        [(group, group, *pair) for group in ("x", None) for pair in close],
     )
 
 
@@ -45,7 +46,9 @@ def test_identity_clusters_equal_union_find(spark, data_dir):
     rows = [row for row in table(data_dir, "raw_players") if row["idpersona"] not in (None, "", "0")]
     groups = by_hand.grouped(rows, lambda row: (by_hand.fold(row["apellidosnombre"]), row["equipovoleyplaya"]))
     roots = by_hand.components(
-        (row["idpersona"], (group[0] if all(key) else row)["idpersona"]) for key, group in groups.items() for row in group
+        (row["idpersona"], (group[0] if all(key) else row)["idpersona"])
+        for key, group in groups.items()
+        for row in group
     )
     sizes = Counter(roots.values())
     expected = [(player, root, sizes[root]) for player, root in roots.items()]

@@ -33,13 +33,11 @@ def test_compaction_keeps_every_line_byte_for_byte(spark, data_dir, lake):
 
     lines = table(data_dir, "raw_lines")
     assert stored_lines(lake.raw) == Counter((line["processing_date"], line["json_line"]) for line in lines)
-    assert_same_rows(
-        report,
-        [
-            (day, len({row["object_id"] for row in rows}), len(rows), sum(len(row["json_line"].encode()) + 1 for row in rows), 1)
-            for day, rows in by_hand.grouped(lines, lambda row: row["processing_date"]).items()
-        ],
-    )
+    expected = []
+    for day, rows in by_hand.grouped(lines, lambda row: row["processing_date"]).items():
+        size = sum(len(row["json_line"].encode()) + 1 for row in rows)
+        expected.append((day, len({row["object_id"] for row in rows}), len(rows), size, 1))
+    assert_same_rows(report, expected)
 
 
 def test_a_large_folder_of_equal_lines_is_split_evenly(spark, lake):
@@ -53,7 +51,7 @@ def test_a_large_folder_of_equal_lines_is_split_evenly(spark, lake):
 
 
 def test_compaction_keeps_a_byte_order_mark_at_the_start_of_an_object(spark, lake):
-    rows = [(1, "2025-01-01", "﻿{}")]
+    rows = [(1, "2025-01-01", "\ufeff{}")]
     report = maintenance.compact_raw_zone(small_table(spark, rows, LINE_SCHEMA), lake.raw)
     assert stored_lines(lake.raw) == {rows[0][1:]: 1}
     assert rows_of(report) == [("2025-01-01", 1, 1, 6, 1)]
@@ -72,7 +70,8 @@ def test_a_backfill_replaces_its_range_and_nothing_else(spark, lake):
     path = lake.path("tiers")
     outside = [("1", None, 5.0, "A", "2025-02-28")] * 2
     misread = ("1", None, 50000.0, "A", "2025-03-01")
-    write_partitioned_parquet(etl.tiered_rows(players(spark, [*outside, misread])), path, ["Categoria", "processing_date"])
+    tiered = etl.tiered_rows(players(spark, [*outside, misread]))
+    write_partitioned_parquet(tiered, path, ["Categoria", "processing_date"])
     untouched = set(Path(path).glob("*/processing_date=2025-02-28/*"))
 
     corrected = ("1", None, 5000.0, "A", "2025-03-01")
@@ -110,7 +109,11 @@ def test_merging_the_same_records_again_changes_no_values(spark, lake):
     stored = [("1", "A", 1.0, "Old", "2025-07-01"), ("2", "B", 2.0, "Old", "2025-07-02")]
     incremental.create_standings(players(spark, stored), standings)
     changes = envelopes(spark, [record(2, "1", team=None), record(1, "1", "99"), record(3, "2"), record(4, "3")])
-    merged = [("1", "EJEMPLO, 1", 10.0, None, "2025-07-01"), stored[1], ("3", "EJEMPLO, 3", 10.0, "Costa", "2025-07-01")]
+    merged = [
+        ("1", "EJEMPLO, 1", 10.0, None, "2025-07-01"),
+        stored[1],
+        ("3", "EJEMPLO, 3", 10.0, "Costa", "2025-07-01"),
+    ]
 
     for outcomes in (["updated", "kept", "inserted"], ["updated", "kept", "updated"]):
         incremental.upsert_standings(changes, standings)

@@ -22,10 +22,11 @@ def rows():
     """Half of the rows are in one team, and a third share one score."""
     chance = random.Random(3)
     scores = [None, 0.0, -0.0, 1e300, -1e300, *(chance.randint(-40, 40) / 4 for _ in range(60))]
-    return [
-        (number, chance.choice(["big", "big", "big", "", None, f"t{number % 20}"]), chance.choice([7.0, *chance.sample(scores, 2)]))
-        for number in range(600)
-    ]
+    rows = []
+    for number in range(600):
+        team = chance.choice(["big", "big", "big", "", None, f"t{number % 20}"])
+        rows.append((number, team, chance.choice([7.0, *chance.sample(scores, 2)])))
+    return rows
 
 
 @pytest.mark.parametrize("top", [None, 1, 25])
@@ -59,7 +60,8 @@ def test_previous_values_and_totals_cross_slices(spark, rows):
 
 
 def test_quantiles_are_exact(spark, rows):
-    moderate = [row for row in rows if row[2] is None or abs(row[2]) < 100] + [(600, "alone", 0.1), (601, "blank", None)]
+    moderate = [row for row in rows if row[2] is None or abs(row[2]) < 100]
+    moderate += [(600, "alone", 0.1), (601, "blank", None)]
     teams = by_hand.grouped([row for row in moderate if row[2] is not None], lambda row: row[1])
     expected = []
     for team, members in teams.items():

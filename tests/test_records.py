@@ -29,7 +29,7 @@ PAYLOADS = [
     *((f'{{"Puntos":{value}}}', "bad_points") for value in ("null", "true", "[1,2]", "{}", "1e999")),
     *((f'{{"Puntos":"{text}"}}', "bad_points") for text in ("", "n/a", "12d", "0x1p3", "nan", "1e999", "١٢")),
     *((text, "not_object") for text in ('[{"Puntos":1}]', "5", "null", '"{}"')),
-    *((text, "bad_json") for text in ("", "{broken", "{'Puntos':1}", '{"Puntos":NaN}', "﻿{}")),
+    *((text, "bad_json") for text in ("", "{broken", "{'Puntos':1}", '{"Puntos":NaN}', "\ufeff{}")),
     *(('{"Puntos":1}' + tail, "bad_json") for tail in (" x", "]", ",0]", "{}")),
 ]
 
@@ -65,7 +65,8 @@ def test_a_failed_envelope_keeps_its_data_and_its_first_error(spark):
 
 
 def test_other_fields_keep_their_values_and_types(spark):
-    others = {"IdPersona": 7, "text": "7", "ratio": 2.0, "none": None, "Anterior": {"Puntos": "1,0", "processing_date": 1}}
+    others = {"IdPersona": 7, "text": "7", "ratio": 2.0, "none": None}
+    others["Anterior"] = {"Puntos": "1,0", "processing_date": 1}
     [row] = transformed(spark, [("id", b64(others | {"Puntos": "1,000", "processing_date": ["old"]}))])
     wanted = others | {"Puntos": 1000.0, "processing_date": "2025-07-01"}
     assert by_hand.canonical(unb64(row.data_b64)) == by_hand.canonical(wanted)

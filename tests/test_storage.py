@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from ranklake.session import default_settings
 from ranklake.sources.appends import Appender
+from ranklake.sources.datasets import write_partitioned_parquet
 from ranklake.sources.filesystem import StoragePath
 from ranklake.sources.scratch import scratch_folder
 from ranklake.sources.snapshots import SnapshotTable
@@ -18,6 +19,10 @@ def write_numbers(spark):
     return lambda staged: spark.range(6, numPartitions=3).write.parquet(staged.path("numbers"))
 
 
+def failing_rows(spark):
+    return spark.range(1).select(F.raise_error("lost").cast("int").alias("id"))
+
+
 def stored_numbers(spark, lake):
     return sorted(row.id for row in spark.read.parquet(lake.path("numbers")).collect())
 
@@ -61,7 +66,7 @@ def test_a_failed_publish_leaves_the_table_as_it_was(spark, lake):
     table = SnapshotTable(spark, lake.table("numbers"))
     table.publish(spark.range(1), step=1)
     with pytest.raises(PySparkException):
-        table.publish(spark.range(1).select(F.raise_error("lost").cast("int").alias("id")), step=2)
+        table.publish(failing_rows(spark), step=2)
     assert (rows_of(table.read()), table.notes()) == ([(0,)], {"step": 1})
 
 
@@ -74,6 +79,21 @@ def test_a_writer_prunes_only_its_own_versions(spark, lake):
     assert len(list(Path(lake.table("numbers")).glob("rows-*"))) == 3
 
 
+def test_a_dataset_never_replaces_foreign_files(spark, tmp_path):
+    (tmp_path / "notes.txt").write_text("keep me")
+    with pytest.raises(FileExistsError):
+        write_partitioned_parquet(spark.range(1), str(tmp_path), [])
+    assert (tmp_path / "notes.txt").read_text() == "keep me"
+
+
+def test_a_dataset_can_be_rewritten_after_a_failed_write(spark, lake):
+    write_partitioned_parquet(spark.range(1), lake.path("numbers"), [])
+    with pytest.raises(PySparkException):
+        write_partitioned_parquet(failing_rows(spark), lake.path("numbers"), [])
+    write_partitioned_parquet(spark.range(2), lake.path("numbers"), [])
+    assert stored_numbers(spark, lake) == [0, 1]
+
+
 def test_scratch_space_is_inside_the_checkpoint_folder(spark):
     folder = str(scratch_folder(spark, "work"))
     assert (spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()) in folder

@@ -1,5 +1,6 @@
 """Streaming jobs give the same result however the stream is cut, restarted or retried."""
 
+from datetime import datetime
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -9,10 +10,10 @@ from ranklake.queries import inputs, streams
 from ranklake.sources import zones
 from ranklake.sources.datasets import read_dataset
 from ranklake.sources.snapshots import SnapshotTable
-from ranklake.streaming import deduplication, delivery, live_tables, monitoring, tier_changes
+from ranklake.streaming import deduplication, delivery, enrichment, live_tables, monitoring, tier_changes
 from ranklake.streaming.runner import UNTIL_DRAINED
 from tests import by_hand
-from tests.support import assert_same_rows, rows_of, sql_result, table
+from tests.support import NOON, assert_same_rows, envelopes, players, record, rows_of, sql_result, table
 
 
 def feed_in_pieces(spark, data_dir, lake, job, **options):
@@ -78,8 +79,23 @@ def test_classification_stores_every_record_once(spark, awkward_dir, lake):
 
 
 def test_enrichment_stores_every_record_once(spark, awkward_dir, lake):
-    feed_in_pieces(spark, awkward_dir, lake, delivery.enrich_stream, raw=inputs.raw_players(spark, awkward_dir))
-    assert_matches_sql(read_dataset(spark, lake.dataset(delivery.POINTS_CHANGES)), awkward_dir, "stream_points_vs_history")
+    feed_in_pieces(spark, awkward_dir, lake, enrichment.enrich_stream, raw=inputs.raw_players(spark, awkward_dir))
+    enriched = read_dataset(spark, lake.dataset(enrichment.POINTS_CHANGES))
+    assert_matches_sql(enriched, awkward_dir, "stream_points_vs_history")
+
+
+def test_a_very_late_record_meets_the_history_of_its_own_day(spark, lake):
+    days = ["2024-01-01", "2024-02-01", "2025-06-01"]
+    raw = players(spark, [("1", None, float(points), None, day) for points, day in enumerate(days)])
+    for number, at in enumerate([NOON, datetime(2024, 2, 1), datetime(2024, 1, 1)]):
+        zones.write_records(envelopes(spark, [record(number, at=at)]), lake.landing)
+    stream = zones.read_record_stream(spark, lake.landing, buffer_mb=0)
+
+    enrichment.enrich_stream(stream, raw, lake, UNTIL_DRAINED).awaitTermination()
+
+    enriched = read_dataset(spark, lake.dataset(enrichment.POINTS_CHANGES))
+    matches = enriched.select("sequence_no", "previous_date", "points_change")
+    assert_same_rows(matches, [(0, days[2], 8.0), (1, days[0], 10.0), (2, None, None)])
 
 
 def assert_one_whole_row_per_group(rows, data_dir):
