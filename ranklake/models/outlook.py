@@ -1,6 +1,6 @@
 """What lies ahead for the players of one month: their points, a promotion, or leaving.
 
-Each function learns from every earlier player-month whose outcome is known by `as_of_month` (`yyyy-MM`),
+Each model learns from every earlier player-month whose outcome is known by `as_of_month` (`yyyy-MM`),
 and never sees a later row. The models are linear, so training is a few aggregations over the examples
 and gives the same result however they are partitioned.
 """
@@ -16,9 +16,11 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ranklake.functions.dates import month_number, month_text
 from ranklake.functions.tiers import STANDARD_TIERS, Tiers
 from ranklake.models.features import FEATURES, TRENDS, log_points, player_months
-from ranklake.schema import MONTH, PLAYER, POINTS, TIER
+from ranklake.operators.standings import month_records
+from ranklake.schema import DATE, MONTH, PLAYER, POINTS, TIER
 from ranklake.sources.scratch import checkpoint
 
 _REGULARIZATION = 1e-3
@@ -38,6 +40,26 @@ def forecast_points(players: DataFrame, as_of_month: str, horizon: int = 3) -> D
     return months.where(F.col(MONTH) == as_of_month).select(PLAYER, POINTS, predicted.alias("predicted_puntos"))
 
 
+def backtest_forecast(
+    players: DataFrame, as_of_month: str, horizon: int = 3, tiers: Tiers = STANDARD_TIERS
+) -> DataFrame:
+    """Per tier, the mean squared error of log points of a past forecast, beside that of assuming no change."""
+    later_month = month_text(month_number(F.lit(as_of_month)) + horizon)
+    outcomes = month_records(players.where(F.col(DATE).startswith(later_month))).where(F.col(POINTS) >= 0)
+    judged = forecast_points(players, as_of_month, horizon).join(
+        outcomes.select(PLAYER, F.col(POINTS).alias("actual")), PLAYER
+    )
+
+    def error(guess: str) -> Column:
+        return F.avg((F.log1p(guess) - F.log1p("actual")) ** 2)
+
+    return judged.groupBy(tiers.label(F.col(POINTS)).alias(TIER)).agg(
+        F.count("*").alias("players"),
+        error("predicted_puntos").alias("forecast_error"),
+        error(POINTS).alias("no_change_error"),
+    )
+
+
 def predict_promotion(
     players: DataFrame, as_of_month: str, horizon: int = 3, tiers: Tiers = STANDARD_TIERS
 ) -> DataFrame:

@@ -4,7 +4,7 @@ Only lines that are exactly one strict JSON object count, and keys are case-sens
 inference does neither: it reads arrays as rows, and fails on `Puntos` beside `puntos`.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ranklake.functions.json_text import field_kinds, object_fields
@@ -65,8 +65,8 @@ def schema_drift(lines: DataFrame) -> DataFrame:
             F.sum("count").alias("filled_lines"),
         )
     )
-    # One row per calendar day, so a single window partition is safe.
-    days = daily.select(DATE).distinct().withColumn("next_date", F.lead(DATE).over(Window.orderBy(DATE)))
+    dates = daily.agg(F.sort_array(F.collect_set(DATE)).alias("dates"))
+    days = dates.select(F.inline(F.arrays_zip("dates", F.slice("dates", 2, F.size("dates"))))).toDF(DATE, "next_date")
     carried = filled.join(days.where(F.col("next_date").isNotNull()), DATE).select(
         F.col("next_date").alias(DATE), "field_name", F.col("kinds_now").alias("kinds_before")
     )

@@ -2,11 +2,14 @@
 
 import itertools
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ranklake.operators.joins import lookup
 from ranklake.sources.scratch import scratch_folder, store
+from ranklake.sources.tables import small_table
+
+_ITERATIONS_PER_PLAN = 5
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -60,7 +63,8 @@ def page_rank(edges: DataFrame, iterations: int, damping: float) -> DataFrame:
     Returns `node`, `weight_in`, `weight_out` and `score`. Scores start even and always add up to 1;
     nodes without outgoing edges hand theirs to all nodes evenly.
     """
-    scratch = scratch_folder(edges.sparkSession, "page-rank")
+    spark = edges.sparkSession
+    scratch = scratch_folder(spark, "page-rank")
     edges = store(edges, str(scratch / "edges"))
     ends = edges.unpivot("weight", ["source", "target"], "end", "node")
     nodes = store(
@@ -71,24 +75,23 @@ def page_rank(edges: DataFrame, iterations: int, damping: float) -> DataFrame:
         str(scratch / "nodes"),
     )
     node_count = max(nodes.count(), 1)
-    shares = lookup(edges.withColumnRenamed("source", "node"), nodes, ["node"]).select(
+
+    # What a node does not hand along its edges goes to a pool, the null node, of which all own an even part.
+    # The pool therefore hands on like the average node, and an iteration is one join and one sum.
+    along_edges = lookup(edges.withColumnRenamed("source", "node"), nodes, ["node"]).select(
         "node", "target", (damping * F.col("weight") / F.col("weight_out")).alias("share")
     )
-    # A loop of share 0 keeps nodes without incoming edges in every iteration's result.
-    shares = store(shares.union(nodes.select("node", "node", F.lit(0.0))), str(scratch / "shares"))
-
-    # A score is what the node received along edges plus `base`, an even part of all that was not handed on.
-    received, base = nodes.select("node", F.lit(0.0).alias("received")), 1 / node_count
-    for step in range(iterations):
-        handed_on = Observation()
-        received = store(
-            lookup(shares, received, ["node"])
-            .groupBy(F.col("target").alias("node"))
-            .agg(F.sum(F.col("share") * (F.col("received") + base)).alias("received"))
-            .observe(handed_on, F.zeroifnull(F.sum("received")).alias("total")),
-            str(scratch / f"step-{step}"),
-        )
-        base = (1 - handed_on.get["total"]) / node_count
-    return lookup(nodes, received, ["node"]).select(
-        "node", "weight_in", "weight_out", (F.col("received") + base).alias("score")
-    )
+    to_pool = nodes.select("node", F.lit(None), F.when(F.col("weight_out") > 0, 1 - damping).otherwise(1.0))
+    from_nodes = along_edges.union(to_pool)
+    from_pool = from_nodes.groupBy(F.lit(None), "target").agg(F.sum("share") / node_count)
+    shares = store(from_nodes.union(from_pool), str(scratch / "shares"))
+
+    held = small_table(spark, [(None, 1.0)], f"{nodes.select('node').schema.toNullable().toDDL()}, held double")
+    for step in range(1, iterations + 1):
+        flows = lookup(shares, held, ["node"])
+        held = flows.groupBy(F.col("target").alias("node")).agg(F.sum(F.col("share") * F.col("held")).alias("held"))
+        if step % _ITERATIONS_PER_PLAN == 0 or step == iterations:
+            held = store(held, str(scratch / f"step-{step}"))
+    pooled = held.where(F.col("node").isNull()).select("held").scalar()
+    score = F.zeroifnull("held") + pooled / node_count
+    return lookup(nodes, held, ["node"], "left").select("node", "weight_in", "weight_out", score.alias("score"))

@@ -14,7 +14,8 @@ from ranklake.operators.standings import (
     month_records,
     player_timeline,
 )
-from ranklake.operators.teams import tier_columns, tier_counts
+from ranklake.operators.team_names import resolve_names
+from ranklake.operators.teams import team_standings, tier_columns, tier_counts
 from ranklake.operators.tiers import classify_points
 from ranklake.schema import DATE, MONTH, NAME, PLAYER, POINTS, TEAM, TEAM_MEAN, TEAM_ROWS, TEAM_TOTAL, TIER
 
@@ -30,6 +31,12 @@ def team_ranking(teams: DataFrame) -> DataFrame:
     return final_ranking(teams.where(has_team()).select(TEAM, TEAM_TOTAL, TEAM_MEAN, TEAM_ROWS), TEAM_TOTAL)
 
 
+def club_ranking(players: DataFrame) -> DataFrame:
+    """The team ranking without its two distortions: spellings are merged, and every player counts once."""
+    members = lookup(current_memberships(players), resolve_names(players).select(TEAM, "canonical_name"), [TEAM])
+    return final_ranking(team_standings(members.withColumn(TEAM, F.col("canonical_name"))), "total_puntos")
+
+
 def top_players_per_tier(players: DataFrame, top: int, tiers: Tiers = STANDARD_TIERS) -> DataFrame:
     """The best of each tier, with the points that they lack for the next."""
     standings = classify_points(current_standings(players), tiers).select(PLAYER, TIER, NAME, POINTS)

@@ -2,51 +2,44 @@
 
 A window function handles each group in one task. Here the rows are range-partitioned by group and order
 into slices of even size, the window runs inside each slice, and what a group carries over a slice
-boundary is joined back in. Only one group can cross a boundary, so there are fewer carries than slices.
+boundary is joined back in. Only a slice's last group can continue in the next, so one row per slice is
+all that is collected and broadcast.
 """
 
-from collections.abc import Sequence
+import operator
+from collections.abc import Callable, Sequence
+from itertools import pairwise
+from typing import Any
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ranklake.operators.joins import lookup
 from ranklake.sources.scratch import checkpoint
+from ranklake.sources.tables import small_table
 
 _SLICE = "_slice"
+_CARRY = "_carry"
 
 
 def with_total_before(
     rows: DataFrame, name: str, value: str, order: Sequence[Column | str], by: Sequence[str] = ()
 ) -> DataFrame:
     """Add the sum of `value` over the group's earlier rows. `order` must be unique within a group."""
-    sliced = _sliced(rows, by, order)
-    earlier = (Window.unboundedPreceding, -1)
-    earlier_slices = Window.partitionBy(*by).orderBy(_SLICE).rowsBetween(*earlier)
-    earlier_rows = Window.partitionBy(_SLICE, *by).orderBy(*order).rowsBetween(*earlier)
-    carries = (
-        sliced.groupBy(_SLICE, *by)
-        .agg(F.sum(value).alias("_carry"))
-        .withColumn("_carry", F.sum("_carry").over(earlier_slices))
-    )
-    total = F.zeroifnull("_carry") + F.zeroifnull(F.sum(value).over(earlier_rows))
-    return _with_carry(sliced, carries, by).withColumn(name, total).drop(_SLICE, "_carry")
+    carried = _with_carry(_sliced(rows, by, order), by, F.zeroifnull(F.sum(value)), operator.add)
+    earlier_rows = Window.partitionBy(_SLICE, *by).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    total = F.zeroifnull(_CARRY) + F.zeroifnull(F.sum(value).over(earlier_rows))
+    return carried.withColumn(name, total).drop(_SLICE, _CARRY)
 
 
 def with_previous(
     rows: DataFrame, name: str, value: str, order: Sequence[str], by: Sequence[str] = ()
 ) -> DataFrame:
     """Add the `value` of the group's previous row. `order` is ascending and unique within a group."""
-    sliced = _sliced(rows, by, order)
-    boxed = F.struct(F.col(value).alias("value"))
-    carries = (
-        sliced.groupBy(_SLICE, *by)
-        .agg(F.max_by(boxed, F.struct(*order)).alias("_carry"))
-        .withColumn("_carry", F.lag("_carry").over(Window.partitionBy(*by).orderBy(_SLICE)))
-    )
-    in_slice = F.lag(boxed).over(Window.partitionBy(_SLICE, *by).orderBy(*order))
-    previous = F.coalesce(in_slice, "_carry")["value"]
-    return _with_carry(sliced, carries, by).withColumn(name, previous).drop(_SLICE, "_carry")
+    carried = _with_carry(_sliced(rows, by, order), by, F.max_by(value, F.struct(*order)), lambda _, last: last)
+    in_slice = Window.partitionBy(_SLICE, *by).orderBy(*order)
+    previous = F.when(F.row_number().over(in_slice) == 1, F.col(_CARRY)).otherwise(F.lag(value).over(in_slice))
+    return carried.withColumn(name, previous).drop(_SLICE, _CARRY)
 
 
 def _sliced(rows: DataFrame, by: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
@@ -54,6 +47,14 @@ def _sliced(rows: DataFrame, by: Sequence[str], order: Sequence[Column | str]) -
     return checkpoint(rows.repartitionByRange(*by, *order).withColumn(_SLICE, F.spark_partition_id()))
 
 
-def _with_carry(sliced: DataFrame, carries: DataFrame, by: Sequence[str]) -> DataFrame:
-    crossing = carries.where(F.col("_carry").isNotNull())
-    return lookup(sliced, F.broadcast(crossing), [_SLICE, *by], "left")
+def _with_carry(sliced: DataFrame, by: Sequence[str], summary: Column, merge: Callable[[Any, Any], Any]) -> DataFrame:
+    """Add the merged `summary` of the row's group over earlier slices; null if the group starts in its own."""
+    summaries = sliced.groupBy(_SLICE, *by).agg(summary.alias(_CARRY))
+    last_groups = sorted(summaries.groupBy(_SLICE).agg(F.max(F.struct(*by, _CARRY))).collect())
+    carries, open_group, so_far = [], None, None
+    for (_, (*group, part)), (next_slice, _) in pairwise(last_groups):
+        so_far = merge(so_far, part) if group == open_group else part
+        open_group = group
+        carries.append((next_slice, *group, so_far))
+    table = small_table(sliced.sparkSession, carries, summaries.schema.toDDL())
+    return lookup(sliced, F.broadcast(table), [_SLICE, *by], "left")

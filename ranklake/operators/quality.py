@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from ranklake.functions.encoding import digest
 from ranklake.functions.points import is_ambiguous_shape, points_shape, read_points
-from ranklake.operators.records import checked_records, is_ok
+from ranklake.operators.records import checked_records, is_ok, standard_transform
 from ranklake.operators.standings import current_memberships, greatest_rows
 from ranklake.schema import DATE, ID_KEY, NAME, PLAYER, PLAYER_COLUMNS, POINTS, TEAM
 
@@ -71,6 +71,20 @@ def reconcile_ingest(envelopes: DataFrame) -> DataFrame:
     )
 
 
+def triage_failures(failed: DataFrame, by: str) -> DataFrame:
+    """A dry run of a replay: per value of `by`, what is wrong with the records and if mending helps.
+
+    `cause` is null for sound records, which failed for a reason outside their payload, such as a timeout.
+    """
+    envelopes = failed.select("sequence_no", "recordid", "arrival_ts", "data_b64", F.col(by).alias("_group"))
+    as_sent = checked_records(envelopes).select(*envelopes.columns, F.col("error_type").alias("cause"))
+    return (
+        standard_transform(as_sent, mend=True)
+        .groupBy(F.col("_group").alias(by), "cause", is_ok().alias("recoverable"))
+        .agg(F.count_distinct("sequence_no").alias("records"), F.max("arrival_ts").alias("last_ts"))
+    )
+
+
 def undelivered_players(entries: DataFrame, envelopes: DataFrame) -> DataFrame:
     """Players of a full ranking without an Ok record. A failed record belongs to its sender's key."""
     owner = F.when(is_ok(), F.col("fields")[ID_KEY]).otherwise(F.col("partition_key"))

@@ -42,6 +42,11 @@ def forecast_player_points(spark: SparkSession, data_dir: str) -> DataFrame:
     return outlook.forecast_points(raw_players(spark, data_dir), AS_OF_MONTH)
 
 
+def forecast_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well that forecast did in each tier, against assuming that points stay as they are."""
+    return outlook.backtest_forecast(raw_players(spark, data_dir), AS_OF_MONTH)
+
+
 def predict_tier_promotion(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each active player's chance of a higher tier three months after `AS_OF_MONTH`."""
     return outlook.predict_promotion(raw_players(spark, data_dir), AS_OF_MONTH)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from ranklake.operators import discovery, history, identity, quality, team_names
-from ranklake.queries.inputs import ranking_entries, raw_lines, raw_players, stream_records
+from ranklake.queries.inputs import failed_records, ranking_entries, raw_lines, raw_players, stream_records
 
 
 def raw_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -21,6 +21,11 @@ def ingest_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.reconcile_ingest(stream_records(spark, data_dir))
 
 
+def failure_triage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is wrong with the records in each folder of the error zone, and how many a replay would recover."""
+    return quality.triage_failures(failed_records(spark, data_dir), by="error_folder")
+
+
 def points_format_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The formats in which points are written, flagging those that would be misread."""
     return quality.points_formats(ranking_entries(spark, data_dir))

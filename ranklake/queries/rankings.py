@@ -18,6 +18,11 @@ def final_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     return ranking.final_ranking(members, POINTS, by=[TEAM])
 
 
+def club_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clubs by their players' current points, with all spellings of a club taken together."""
+    return leaderboards.club_ranking(raw_players(spark, data_dir))
+
+
 def top_players_per_tier(spark: SparkSession, data_dir: str) -> DataFrame:
     """The top 100 of each tier, with the points that they lack for the next."""
     return leaderboards.top_players_per_tier(raw_players(spark, data_dir), top=100)

@@ -132,6 +132,17 @@ def test_the_forecast_beats_repeating_the_points(spark, sample_dir):
     assert ((forecast - later) ** 2).mean() < ((now - later) ** 2).mean()
 
 
+def test_the_backtest_scores_the_forecast(spark, awkward_dir):
+    june = month_points(awkward_dir, "2025-06", low=0)
+    forecasts = [row for row in rows_of(estimates.forecast_player_points(spark, awkward_dir)) if row[0] in june]
+    expected = []
+    for tier, rows in by_hand.grouped(forecasts, lambda row: by_hand.tier(row[1])).items():
+        now, forecast, later = np.log1p([(*row[1:], june[row[0]]) for row in rows]).T
+        expected.append((tier, len(rows), ((forecast - later) ** 2).mean(), ((now - later) ** 2).mean()))
+    assert expected
+    assert_same_rows(estimates.forecast_backtest(spark, awkward_dir), expected)
+
+
 def test_promotions_are_foreseen(spark, sample_dir):
     march, june = month_points(sample_dir, "2025-03", high=10000), month_points(sample_dir, "2025-06")
     result = rows_of(estimates.predict_tier_promotion(spark, sample_dir))

@@ -9,7 +9,7 @@ import pytest
 from ranklake.operators.graphs import connected_components
 from ranklake.operators.similarity import one_edit_pairs
 from ranklake.operators.team_names import resolve_names
-from ranklake.queries import quality
+from ranklake.queries import quality, rankings
 from ranklake.sources.tables import small_table
 from tests import by_hand
 from tests.support import assert_same_rows, players, rows_of, table
@@ -112,3 +112,15 @@ def test_resolving_keeps_every_spelling_and_only_coarsens_folding(spark, data_di
     for spellings in by_hand.grouped(result, lambda row: by_hand.fold(row.equipovoleyplaya)).values():
         assert len({row.canonical_name for row in spellings}) == 1
     assert all(counts[row.canonical_name] >= row.records for row in result)
+
+
+def test_clubs_are_ranked_by_their_current_players(spark, sample_dir):
+    club = dict(rows_of(quality.resolve_team_names(spark, sample_dir).select("equipovoleyplaya", "canonical_name")))
+    members = [row for row in by_hand.standings(table(sample_dir, "raw_players")) if row["equipovoleyplaya"] in club]
+    figures = []
+    for name, rows in by_hand.grouped(members, lambda row: club[row["equipovoleyplaya"]]).items():
+        points = [row["puntos"] for row in rows if row["puntos"] is not None]
+        figures.append((name, len(rows), sum(points) if points else None, max(points, default=None)))
+    totals = [row[2] for row in figures if row[2] is not None]
+    expected = [(*row, 1 + sum(row[2] is None or total > row[2] for total in totals)) for row in figures]
+    assert_same_rows(rankings.club_ranking(spark, sample_dir), expected)

@@ -7,7 +7,7 @@ from pathlib import Path
 import pytest
 
 from ranklake.plans import etl, incremental, maintenance, replay
-from ranklake.queries import ingest, inputs
+from ranklake.queries import ingest, inputs, quality
 from ranklake.sources import zones
 from ranklake.sources.datasets import read_dataset, write_partitioned_parquet
 from ranklake.sources.snapshots import SnapshotTable
@@ -129,6 +129,18 @@ def test_replay_outcomes_equal_the_rules_by_hand(spark, data_dir):
     assert_same_rows(ingest.replay_failed_records(spark, data_dir), list(expected))
 
 
+def test_triage_foretells_the_replay(spark, data_dir):
+    def diagnosis(row):
+        cause, after_mending = (by_hand.verdict(row["recordid"], row["data_b64"], mend)[0] for mend in (False, True))
+        return row["error_folder"], cause, after_mending is None
+
+    expected = [
+        (*key, len({row["sequence_no"] for row in rows}), max(row["arrival_ts"] for row in rows))
+        for key, rows in by_hand.grouped(table(data_dir, "failed_records"), diagnosis).items()
+    ]
+    assert_same_rows(quality.failure_triage(spark, data_dir), expected)
+
+
 def test_replays_and_deliveries_share_a_lake_without_repeats(spark, lake):
     unpadded, hopeless = (2, "r2", "2", NOON, "e30"), (3, "r3", "3", datetime(2025, 7, 1, 0, 0, 0, 1), "NQ==")
     zones.write_records(envelopes(spark, [record(1), unpadded, unpadded, hopeless]), lake.landing)

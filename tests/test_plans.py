@@ -13,7 +13,7 @@ from ranklake.queries import inputs, quality
 from ranklake.sources.datasets import cluster_by_key, write_partitioned_parquet
 from ranklake.sources.zones import read_record_stream, write_records
 from ranklake.streaming.deduplication import dedup_records
-from ranklake.streaming.runner import UNTIL_DRAINED
+from ranklake.streaming.runner import UNTIL_DRAINED, start_job
 from tests.support import envelopes, final_plan, players, record, settings
 
 
@@ -72,3 +72,14 @@ def test_a_flood_of_copies_is_thinned_before_it_reaches_the_state(spark, lake):
     [state] = query.lastProgress.stateOperators
     assert (state.numRowsTotal, state.customMetrics["numDroppedDuplicateRows"]) == (1, 0)
     assert "rocksdbGetCount" in state.customMetrics
+
+
+def test_the_batches_of_a_stateless_stream_run_adaptively(spark, lake):
+    write_records(envelopes(spark, [record(1)]), lake.landing)
+    plans = []
+
+    def handle(batch, _):
+        plans.append(final_plan(cluster_by_key(batch, "partition_key")))
+
+    start_job(read_record_stream(spark, lake.landing), lake, "job", UNTIL_DRAINED, handle).awaitTermination()
+    assert "AQEShuffleRead" in plans[0]

@@ -8,10 +8,12 @@ from pyspark.sql import functions as F
 
 from ranklake.session import default_settings
 from ranklake.sources.appends import Appender
-from ranklake.sources.datasets import write_partitioned_parquet
+from ranklake.sources.datasets import protect_key, read_dataset, restore_key, write_partitioned_parquet
 from ranklake.sources.filesystem import StoragePath
 from ranklake.sources.scratch import scratch_folder
 from ranklake.sources.snapshots import SnapshotTable
+from ranklake.sources.tables import small_table
+from tests.awkward import TEAMS
 from tests.support import rows_of, settings
 
 
@@ -79,6 +81,13 @@ def test_a_writer_prunes_only_its_own_versions(spark, lake):
     assert len(list(Path(lake.table("numbers")).glob("rows-*"))) == 3
 
 
+@pytest.mark.parametrize("team", TEAMS, ids=range(len(TEAMS)))
+def test_any_text_survives_as_a_partition_value(spark, lake, team):
+    rows = small_table(spark, [(1, team)], "id int, team string")
+    write_partitioned_parquet(protect_key(rows, "team"), lake.path("teams"), ["team"])
+    assert rows_of(restore_key(read_dataset(spark, lake.path("teams")), "team")) == [(1, team)]
+
+
 def test_a_dataset_never_replaces_foreign_files(spark, tmp_path):
     (tmp_path / "notes.txt").write_text("keep me")
     with pytest.raises(FileExistsError):
