@@ -8,6 +8,7 @@ from ranklake.functions.tiers import STANDARD_TIERS, Tiers
 from ranklake.operators.joins import lookup
 from ranklake.operators.ranking import final_ranking
 from ranklake.operators.standings import (
+    current_memberships,
     current_standings,
     greatest_rows,
     has_team,
