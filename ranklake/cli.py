@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from ranklake.plans import analysis, discovery, etl, maintenance, publishing, replay
 from ranklake.plans.end_to_end import load_and_rank
-from ranklake.schema import PLAYER_KEYS
+from ranklake.schema import DATE, PLAYER_KEYS
 from ranklake.session import build_session
 from ranklake.sources import zones
 from ranklake.sources.catalog import qualified
@@ -63,15 +63,18 @@ def follow(spark: SparkSession, args: Arguments) -> None:
 
 
 def retry(spark: SparkSession, args: Arguments) -> None:
-    """Replay the error zone, mending transport damage."""
+    """Replay the error zone, mending transport damage. Elements without a key stay in quarantine."""
     lake = _lake(args)
-    replay.replay_failed_records(zones.read_error_records(spark, lake.errors), lake, args.date)
+    failed = zones.read_error_records(spark, lake.errors).where(F.col("error_type") != publishing.MISSING_KEY)
+    replay.replay_failed_records(failed, lake, args.date)
     _present(replay.read_replay_log(spark, lake).groupBy("outcome").count(), args)
 
 
 def compact(spark: SparkSession, args: Arguments) -> None:
     """Copy the raw zone to a new folder in few large objects."""
-    _present(maintenance.compact_raw_zone(zones.read_raw_lines(spark, _lake(args).raw), args.target), args)
+    lines = zones.read_raw_lines(spark, _lake(args).raw)
+    chosen = lines.where(F.col(DATE).between(*args.dates)) if args.dates else lines
+    _present(maintenance.compact_raw_zone(chosen, args.target), args)
 
 
 def discover(spark: SparkSession, args: Arguments) -> None:
@@ -149,7 +152,9 @@ def build_parser() -> argparse.ArgumentParser:
     command(deliver, lake, stream)
     command(follow, lake, stream).add_argument("table", choices=_FOLLOWERS)
     command(retry, lake, result).add_argument("--date", default=date.today().isoformat(), help="the replay day")
-    command(compact, lake, result).add_argument("target", help="a folder that does not exist yet")
+    compaction = command(compact, lake, result)
+    compaction.add_argument("target", help="a folder that does not exist yet")
+    compaction.add_argument("--dates", nargs=2, metavar=("FIRST", "LAST"), help="only this range of date folders")
     command(discover, lake, result)
     command(classify, job)
     command(aggregate, job)

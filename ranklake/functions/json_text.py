@@ -10,7 +10,7 @@ as a null value under a key that is present. `from_json` needs help in three pla
   emptied is parsed too; what comes back empty was a string.
 * It keeps every occurrence of a repeated key. Only the last one counts here.
 
-The readers take a column name and are built as SQL, so that catalog views can share them.
+The readers take a column name, because their core is SQL text that catalog views share.
 """
 
 from pyspark.sql import Column

@@ -61,8 +61,8 @@ def read_json_array(parsed_files: DataFrame) -> DataFrame:
     )
 
 
-def element_records(elements: DataFrame, load_id: str) -> DataFrame:
-    """Stream records for file elements, which arrive when their file did. Keyless ones get a null key."""
+def element_record(load_id: str) -> list[Column]:
+    """A file element as a stream record, which arrives when its file did. Without an id key, its key is null."""
     player_id = F.from_json("payload", f"{ID_KEY} string")[ID_KEY]
     envelope = _envelope(
         source=F.concat_ws("-", F.lit(load_id), "file_id"),
@@ -71,7 +71,7 @@ def element_records(elements: DataFrame, load_id: str) -> DataFrame:
         payload=F.col("payload"),
         arrival=F.col("received_ts"),
     )
-    return elements.select("file_id", "element_no", *envelope)
+    return [F.col("file_id"), F.col("element_no").cast("bigint"), *envelope]
 
 
 def publish_keyed_records(rows: DataFrame, load_id: str, key: str = ID_KEY) -> DataFrame:

@@ -91,10 +91,10 @@ def standard_transform(envelopes: DataFrame, clock: Column | None = None, mend:
     return stamp_processing_date(normalize_points(decode_records(envelopes, mend)), clock)
 
 
-def anonymizing_transform(envelopes: DataFrame) -> DataFrame:
+def anonymizing_transform(envelopes: DataFrame, clock: Column | None = None, mend: bool = False) -> DataFrame:
     """The standard transform for a lake that knows players by id only: demand an id and drop the name."""
     no_id = F.coalesce(F.col("fields")[ID_KEY], F.lit("")) == ""
-    return drop_fields(reject(standard_transform(envelopes), no_id, "missing_player_id"), NAME_KEY)
+    return drop_fields(reject(standard_transform(envelopes, clock, mend), no_id, "missing_player_id"), NAME_KEY)
 
 
 def route_records(records: DataFrame) -> DataFrame:

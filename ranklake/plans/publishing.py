@@ -6,18 +6,17 @@ Every job takes a `load_id`. Repeating a load under the same id adds nothing, so
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ranklake.operators.publishing import element_records, parse_files, publish_keyed_records, read_json_array
+from ranklake.operators.publishing import element_record, parse_files, publish_keyed_records, read_json_array
 from ranklake.sources.appends import Appender
-from ranklake.sources.lake import Lake
+from ranklake.sources.lake import LANDING, Lake
 from ranklake.sources.scratch import cached
-from ranklake.sources.zones import read_folder, write_error_records, write_records
+from ranklake.sources.zones import read_folder, stage_records, write_error_records, write_records
+
+# The error type of elements that cannot be sent.
+MISSING_KEY = "missing_key"
 
 _REPORTS = "load_reports"
-_REPORT_COLUMNS = ("file_id", "file_name", "status", "elements", "first_faulty_no", "records_sent")
-_REPORT_SCHEMA = (
-    "load_id string, file_id bigint, file_name string, status string, elements bigint, "
-    "first_faulty_no bigint, records_sent bigint"
-)
+_REPORT = "file_name string, status string, elements bigint, first_faulty_no bigint, records_sent bigint"
 
 
 def publish_files(files: DataFrame, lake: Lake, load_id: str) -> None:
@@ -28,15 +27,27 @@ def publish_files(files: DataFrame, lake: Lake, load_id: str) -> None:
 
 
 def stage_files(files: DataFrame, staged: Lake, load_id: str) -> None:
-    """Write the records and reports of `publish_files` within an append."""
-    with cached(parse_files(files).drop("file_text")) as parsed:
-        write_records(element_records(read_json_array(parsed).where("sent"), load_id), staged.landing)
-        parsed.select(F.lit(load_id).alias("load_id"), *_REPORT_COLUMNS).write.parquet(staged.path(_REPORTS))
+    """Within an append, write the records and reports of `publish_files` in one pass over the files."""
+    sent = F.slice(F.coalesce("players", F.array()), 1, F.col("records_sent").cast("int"))
+    report = F.struct("file_name", "status", "elements", "first_faulty_no", "records_sent")
+    # After a file's sent elements comes one without a payload, which carries the report.
+    rows = parse_files(files).select(
+        "file_id",
+        "received_ts",
+        report.alias("report"),
+        F.posexplode(F.array_append(sent, F.lit(None).cast("string"))).alias("element_no", "payload"),
+    )
+    is_report = F.col("payload").isNull()
+    addressed = rows.select(
+        F.lit(load_id).alias("load_id"), *element_record(load_id), F.when(is_report, F.col("report")).alias("report")
+    )
+    stage_records(addressed, staged, F.when(F.col("report").isNull(), LANDING).otherwise(_REPORTS))
 
 
 def read_load_reports(spark: SparkSession, lake: Lake) -> DataFrame:
     """What became of every published file: unreadable, stopped or complete, and how much it sent."""
-    return read_folder(spark, lake.path(_REPORTS), _REPORT_SCHEMA)
+    reports = read_folder(spark, lake.path(_REPORTS), f"load_id string, file_id bigint, report struct<{_REPORT}>")
+    return reports.select("load_id", "file_id", "report.*")
 
 
 def resume_files(files: DataFrame, lake: Lake, load_id: str) -> None:
@@ -44,10 +55,10 @@ def resume_files(files: DataFrame, lake: Lake, load_id: str) -> None:
 
     def write(staged: Lake) -> None:
         stopped = parse_files(files).where(F.col("status") == "stopped")
-        with cached(element_records(read_json_array(stopped).where(~F.col("sent")), load_id)) as records:
+        with cached(read_json_array(stopped).where(~F.col("sent")).select(element_record(load_id))) as records:
             keyed = F.col("partition_key").isNotNull()
             write_records(records.where(keyed), staged.landing)
-            quarantined = records.where(~keyed).withColumn("error_type", F.lit("missing_key"))
+            quarantined = records.where(~keyed).withColumn("error_type", F.lit(MISSING_KEY))
             write_error_records(quarantined, staged.errors, "file_id", "element_no")
 
     Appender(files.sparkSession, lake, "resume_files").append(load_id, write)

@@ -1,7 +1,9 @@
 """Giving failed records a second chance."""
 
 import uuid
+from collections.abc import Callable
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,12 +20,16 @@ _LOG_SCHEMA = f"sequence_no bigint, recordid string, outcome string, {PLAYER_ROW
 _IDENTITY = ["sequence_no", "recordid"]
 
 
-def replay_failed_records(failed: DataFrame, lake: Lake, replay_date: str) -> None:
+def replay_failed_records(
+    failed: DataFrame, lake: Lake, replay_date: str, transform: Callable[..., DataFrame] = standard_transform
+) -> None:
     """Transform failed records again, mending base64 padding and Latin-1 text.
 
     What passes goes to the raw zone under `replay_date`. The rest stays in the lake's error zone, or is
     added to it if it came from elsewhere. The outcomes are logged in the same append, and a record that
     is in the log is not tried again, so no replay can deliver a record twice.
+
+    Pass the `transform` that the lake is delivered with. It must take `clock` and `mend` like the standard one.
     """
     spark = failed.sparkSession
     appender = Appender(spark, lake, "replay")
@@ -32,10 +38,8 @@ def replay_failed_records(failed: DataFrame, lake: Lake, replay_date: str) -> No
         failed = failed.withColumn("partition_key", F.lit(None).cast("string"))
     filed = read_error_records(spark, lake.errors).select(*_IDENTITY, F.lit(True).alias("filed")).distinct()
     untried = lookup(failed.dropDuplicates(_IDENTITY), read_replay_log(spark, lake), _IDENTITY, "left_anti")
-    records = transform_records(
-        lookup(untried, filed, _IDENTITY, "left"),
-        lambda envelopes: standard_transform(envelopes, clock=F.lit(date.fromisoformat(replay_date)), mend=True),
-    )
+    mending = partial(transform, clock=F.lit(date.fromisoformat(replay_date)), mend=True)
+    records = transform_records(lookup(untried, filed, _IDENTITY, "left"), mending)
     logged = F.struct(
         *_IDENTITY,
         F.when(is_ok(), "recovered").otherwise("still_failed").alias("outcome"),

@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 from ranklake.sources.filesystem import StoragePath
 from ranklake.sources.lake import Lake
 
-_FOLDER = "lake_folder"
+# A staged write that is partitioned by this column goes to the folders that the column names.
+LAKE_FOLDER = "lake_folder"
 _PARALLEL_MOVES = 16
 
 
@@ -51,8 +52,8 @@ class Appender:
 
     def _move_in(self, attempt: StoragePath) -> None:
         def move(file: str) -> None:
-            addressed = file.startswith(f"{_FOLDER}=")
-            target = unquote(file.removeprefix(f"{_FOLDER}=")) if addressed else file
+            addressed = file.startswith(f"{LAKE_FOLDER}=")
+            target = unquote(file.removeprefix(f"{LAKE_FOLDER}=")) if addressed else file
             (attempt / file).move_to(self._root / target)
 
         # On an object store a move is a copy within the store, so many are waited for at once.
@@ -62,14 +63,14 @@ class Appender:
 
 def addressed_line(folder: Column, line: Column) -> Column:
     """A line of text and the folder, relative to the lake's root, where it belongs."""
-    return F.struct(folder.alias(_FOLDER), line.alias("line"))
+    return F.struct(folder.alias(LAKE_FOLDER), line.alias("line"))
 
 
 def select_lines(rows: DataFrame, *lines: Column) -> DataFrame:
     """One row for each of the addressed lines that is not null."""
-    return rows.select(F.inline(F.array(*lines))).where(F.col(_FOLDER).isNotNull())
+    return rows.select(F.inline(F.array(*lines))).where(F.col(LAKE_FOLDER).isNotNull())
 
 
 def stage_lines(lines: DataFrame, staged: Lake) -> None:
     """Within `Appender.append`, write the result of `select_lines` to all its zones in one pass."""
-    lines.write.partitionBy(_FOLDER).text(staged.root)
+    lines.write.partitionBy(LAKE_FOLDER).text(staged.root)

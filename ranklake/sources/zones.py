@@ -4,9 +4,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ranklake.schema import DATE, ENVELOPE_COLUMNS, ENVELOPE_SCHEMA
-from ranklake.sources.appends import addressed_line
+from ranklake.sources.appends import LAKE_FOLDER, addressed_line
 from ranklake.sources.filesystem import has_data
-from ranklake.sources.lake import ERRORS, RAW
+from ranklake.sources.lake import ERRORS, RAW, Lake
 from ranklake.sources.tables import BUFFER_MB, buffered_reader, load_tree, small_table
 
 _MICROSECONDS = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
@@ -30,6 +30,12 @@ def write_records(records: DataFrame, path: str) -> None:
     records.write.mode("append").option("maxRecordsPerFile", _RECORDS_PER_FILE).parquet(path)
 
 
+def stage_records(records: DataFrame, staged: Lake, folder: Column) -> None:
+    """Within `Appender.append`, write each record to the lake's `folder`."""
+    writer = records.withColumn(LAKE_FOLDER, folder).write.option("maxRecordsPerFile", _RECORDS_PER_FILE)
+    writer.parquet(staged.root, partitionBy=LAKE_FOLDER)
+
+
 def read_records(spark: SparkSession, path: str) -> DataFrame:
     """The records that a landing folder holds now."""
     return read_folder(spark, path, _RECORD_SCHEMA)

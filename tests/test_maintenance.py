@@ -6,6 +6,7 @@ from pathlib import Path
 
 import pytest
 
+from ranklake.operators.records import anonymizing_transform
 from ranklake.plans import etl, incremental, maintenance, replay
 from ranklake.queries import ingest, inputs, quality
 from ranklake.sources import zones
@@ -141,6 +142,13 @@ def test_triage_foretells_the_replay(spark, data_dir):
     assert_same_rows(quality.failure_triage(spark, data_dir), expected)
 
 
+def test_a_replay_keeps_to_the_lakes_own_transform(spark, lake):
+    failed = envelopes(spark, [record(1, player="1"), record(2, player="")])
+    replay.replay_failed_records(failed, lake, "2025-08-01", anonymizing_transform)
+    [(_, line)] = stored_lines(lake.raw)
+    assert "IdPersona" in line and "ApellidosNombre" not in line
+
+
 def test_replays_and_deliveries_share_a_lake_without_repeats(spark, lake):
     unpadded, hopeless = (2, "r2", "2", NOON, "e30"), (3, "r3", "3", datetime(2025, 7, 1, 0, 0, 0, 1), "NQ==")
     zones.write_records(envelopes(spark, [record(1), unpadded, unpadded, hopeless]), lake.landing)

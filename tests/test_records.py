@@ -72,6 +72,12 @@ def test_other_fields_keep_their_values_and_types(spark):
     assert by_hand.canonical(unb64(row.data_b64)) == by_hand.canonical(wanted)
 
 
+def test_a_very_long_payload_passes_whole(spark):
+    remarks = 'a\\"ñ😀\n' * 200_000
+    [row] = transformed(spark, [("id", b64({"Observaciones": remarks, "Dorsal": 1}))])
+    assert json.loads(row.json_line) == {"Observaciones": remarks, "Dorsal": 1, "processing_date": "2025-07-01"}
+
+
 def test_the_clock_can_be_replaced(spark):
     def transform(frame):
         return records.standard_transform(frame, clock=F.to_timestamp(F.lit("2030-01-02 23:59:00")))
