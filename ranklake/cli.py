@@ -130,7 +130,7 @@ def build_parser() -> argparse.ArgumentParser:
     load.add_argument("--load-id", required=True, help="names the load; repeating it adds nothing")
     stream.add_argument("--drain", action="store_true", help="stop once all that has arrived is handled")
     stream.add_argument("--interval", type=int, default=60, help="seconds between batches")
-    stream.add_argument("--buffer-mb", type=float, default=BUFFER_MB, help="megabytes per core and batch")
+    stream.add_argument("--buffer-mb", type=float, default=BUFFER_MB, help="megabytes per task and batch")
     job.add_argument("--job-name", help="labels the job in Spark's logs")
     for option in ("--database", "--table-name", "--output-path"):
         job.add_argument(option, required=True)

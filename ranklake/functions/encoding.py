@@ -19,10 +19,10 @@ def from_base64(text: Column, supply_padding: bool = False) -> Column:
         symbols = F.concat(symbols, F.repeat(F.lit("="), F.pmod(-F.octet_length(symbols), F.lit(4))))
     is_padded = (F.octet_length(symbols) % 4 == 0) & symbols.rlike(_PADDED_BASE64)
     # Spark's own check is far cheaper than cleaning, but lets white space stand in for missing padding.
-    decoded = F.try_to_binary(text, F.lit("base64"))
+    size = F.octet_length(F.try_to_binary(text, F.lit("base64")))
     padding = text.endswith("=").cast("int") + text.endswith("==").cast("int")
-    is_clean = (F.octet_length(decoded) + padding) / 3 == F.octet_length(text) / 4
-    return F.when(is_clean, decoded).when(is_padded, F.unbase64(symbols))
+    is_clean = (size + padding) / 3 == F.octet_length(text) / 4
+    return F.unbase64(F.when(is_clean, text).when(is_padded, symbols))
 
 
 def to_text(data: Column, latin1_fallback: bool = False) -> Column:

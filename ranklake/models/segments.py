@@ -35,7 +35,7 @@ def segment_teams(players: DataFrame, segments: int = 5, tiers: Tiers = STANDARD
 
 def _fit_without_empty_segments(mixes: DataFrame, segments: int) -> KMeansModel:
     for seed in range(_MAX_STARTS):
-        model = KMeans(k=segments, weightCol="count", maxIter=500, tol=1e-3, seed=seed).fit(mixes)
+        model = KMeans(k=segments, weightCol="count", maxIter=500, tol=1e-6, seed=seed).fit(mixes)
         if all(model.summary.clusterSizes):
             return model
     raise RuntimeError(f"k-means left a segment empty in each of {_MAX_STARTS} starts")

@@ -1,7 +1,5 @@
 """Graph algorithms as joins and aggregations. No step gathers a node's neighbours in one place."""
 
-import itertools
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -18,14 +16,15 @@ def connected_components(edges: DataFrame) -> DataFrame:
     Alternates the large-star and small-star steps of Kiveris et al., "Connected Components in MapReduce
     and Beyond" (2014). They never add edges, and shorten chains by a factor at each pass.
     """
-    scratch = scratch_folder(edges.sparkSession, "components")
     ends = edges.toDF("a", "b").where(F.col("a") != F.col("b"))
     links = ends.select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("root"))
-    for step in itertools.count():
-        links = store(links.distinct(), str(scratch / f"step-{step}"))
-        if _is_star_forest(links):
-            return links
-        links = _small_star(_large_star(links))
+    folder = scratch_folder(edges.sparkSession, "components")
+    links = store(links.distinct(), str(folder))
+    while not _is_star_forest(links):
+        previous, folder = folder, scratch_folder(edges.sparkSession, "components")
+        links = store(_small_star(_large_star(links)).distinct(), str(folder))
+        previous.remove()
+    return links
 
 
 def _both_directions(links: DataFrame) -> DataFrame:

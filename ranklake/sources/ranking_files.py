@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ranklake.functions.encoding import to_text
+from ranklake.session import task_slots
 from ranklake.sources.tables import BUFFER_MB, buffered_reader, load_tree, small_table
 
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
@@ -33,7 +34,7 @@ def watch_ranking_files(spark: SparkSession, path: str, buffer_mb: float = BUFFE
 
 def write_ranking_files(files: DataFrame, path: str) -> None:
     """Unpack a table of files into real files, each in a folder named for its id."""
-    tasks = files.sparkSession.sparkContext.defaultParallelism
+    tasks = task_slots(files.sparkSession)
     files.select("file_id", "file_text").repartition(tasks, "file_id").write.partitionBy("file_id").text(path)
 
 

@@ -9,10 +9,10 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
-from ranklake.session import default_settings
+from ranklake.session import default_settings, task_slots
 
 BUFFER_MB = 64
-_LISTING_TASKS_PER_CORE = 2
+_LISTING_TASKS_PER_SLOT = 2
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -33,7 +33,7 @@ def load_tree(
     spark: SparkSession, path: str | list[str], file_format: str, schema: StructType | str, **options: str
 ) -> DataFrame:
     """Read a folder of many folders. Spark would list each in a task of its own; here the tasks share them."""
-    tasks = str(_LISTING_TASKS_PER_CORE * spark.sparkContext.defaultParallelism)
+    tasks = str(_LISTING_TASKS_PER_SLOT * task_slots(spark))
     with default_settings(spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": tasks}):
         return spark.read.load(path, format=file_format, schema=schema, **options)
 
@@ -46,10 +46,10 @@ def small_table(spark: SparkSession, rows: Sequence[tuple], schema: str) -> Data
 
 
 def buffered_reader(spark: SparkSession, buffer_mb: float = BUFFER_MB) -> DataStreamReader:
-    """A stream reader whose batches hold up to `buffer_mb` for each core.
+    """A stream reader whose batches hold up to `buffer_mb` for each task slot.
 
     Every task then writes objects of about that size at most, and throughput grows with the cluster.
     """
-    batch_bytes = int(buffer_mb * 2**20) * spark.sparkContext.defaultParallelism
+    batch_bytes = int(buffer_mb * 2**20) * task_slots(spark)
     # By default Spark skips a new file whose modification time is a week behind that of the newest.
     return spark.readStream.options(maxBytesPerTrigger=max(batch_bytes, 1), maxFileAge="36500d")

@@ -6,7 +6,7 @@ from typing import Any
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from ranklake.session import default_settings, is_local
+from ranklake.session import default_settings, task_slots
 from ranklake.sources.appends import Appender
 from ranklake.sources.lake import Lake
 from ranklake.sources.snapshots import SnapshotTable
@@ -35,11 +35,9 @@ def start_job(
 ) -> StreamingQuery:
     """Pass every batch and its number to `handle`, saving progress under the job's name."""
     writer = stream.writeStream.outputMode(output_mode).trigger(**trigger).foreachBatch(handle)
-    spark, settings = stream.sparkSession, dict(_STATE_SETTINGS)
-    if is_local(spark):
-        # Each shuffle partition is a state store of its own, and 200 are far too many for one machine.
-        settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
-    with default_settings(spark, settings):
+    # Each shuffle partition is a state store of its own, and Spark's default suits neither end of the scale.
+    settings = _STATE_SETTINGS | {"spark.sql.shuffle.partitions": str(task_slots(stream.sparkSession))}
+    with default_settings(stream.sparkSession, settings):
         return writer.start(checkpointLocation=f"{lake.progress(job)}/checkpoint")
 
 

@@ -40,21 +40,26 @@ def points(value):
     return number if math.isfinite(number) else None
 
 
+def from_base64(text, supply_padding=False):
+    symbols = re.sub(r"[^A-Za-z0-9+/=]", "", text)
+    if supply_padding:
+        symbols += "=" * (-len(symbols) % 4)
+    return base64.b64decode(symbols) if len(symbols) % 4 == 0 and re.fullmatch(r"[^=]*={0,2}", symbols) else None
+
+
 def verdict(recordid, data, mend=False):
     """The error type and None, or None and the object with its points as a number."""
     if data is None:
         return "missing_data", None
-    symbols = re.sub(r"[^A-Za-z0-9+/=]", "", data)
-    if mend:
-        symbols += "=" * (-len(symbols) % 4)
-    if len(symbols) % 4 or not re.fullmatch(r"[^=]*={0,2}", symbols):
+    payload = from_base64(data, supply_padding=mend)
+    if payload is None:
         return "bad_base64", None
     try:
-        text = base64.b64decode(symbols).decode()
+        text = payload.decode()
     except UnicodeDecodeError:
         if not mend:
             return "bad_utf8", None
-        text = base64.b64decode(symbols).decode("latin-1")
+        text = payload.decode("latin-1")
     try:
         fields = strict_json(text)
     except ValueError:

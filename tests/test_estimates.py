@@ -205,6 +205,16 @@ def test_few_distinct_teams_get_few_segments(spark, points, labels):
     assert [row[-1] for row in sorted(rows_of(segments.segment_teams(players(spark, rows))))] == labels
 
 
+def test_five_distinct_mixes_fill_five_segments_however_close(spark):
+    mixes = [(1, 200), (1, 201), (1, 202), (3, 0), *[(0, 1)] * 50]
+    rows = [
+        (f"{team}-{number}", None, 500.0 if number < silver else 5.0, str(team), "2025-01-01")
+        for team, (silver, bronze) in enumerate(mixes)
+        for number in range(silver + bronze)
+    ]
+    assert {row[-1] for row in rows_of(segments.segment_teams(players(spark, rows)))} == set(range(5))
+
+
 def test_learned_bands_are_nearly_the_best(spark, data_dir):
     field = [row["puntos"] for row in by_hand.standings(table(data_dir, "raw_players"))]
     assert_good_bands(estimates.learn_tier_thresholds(spark, data_dir), [v for v in field if v is not None and v >= 0])

@@ -124,6 +124,13 @@ def test_base64_is_unbroken_and_reversible(spark):
     assert evaluate(spark, [encoded], encoding.to_text(encoding.from_base64(F.col("value")))) == [text]
 
 
+@pytest.mark.parametrize("supply_padding", [False, True])
+def test_base64_ignores_stray_symbols_but_demands_padding(spark, supply_padding):
+    texts = list(mutations(["", "QQ==", "QUI=", "QUJD", "QUJDRA=="], "A=!ñ \n-", 2000))
+    decoded = evaluate(spark, texts, encoding.from_base64(F.col("value"), supply_padding))
+    assert dict(zip(texts, decoded)) == {text: by_hand.from_base64(text, supply_padding) for text in texts}
+
+
 def test_digest_keeps_tuples_apart(spark):
     pairs = [(None, ""), ("", None), ("", ""), (None, None), ("-", ""), ("a", "b"), ("ab", ""), ("1:a", None)]
     digests = small_table(spark, pairs, "a string, b string").select(encoding.digest(F.col("a"), F.col("b")))
