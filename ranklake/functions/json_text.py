@@ -6,8 +6,8 @@ as a null value under a key that is present. `from_json` needs help in three pla
 * It ignores whatever follows the first value. The text is therefore parsed as the first element of a
   two-element array whose second element, the seal, is the text's own hash. Trailing text either breaks
   that array or displaces the seal.
-* It returns `7` and `"7"` as the same text. Where the difference matters, a copy with every string value
-  emptied is parsed too; what comes back empty was a string.
+* It returns `7` and `"7"` as the same text. Where the difference matters, the text's `outline` is parsed
+  too; what comes back empty was a string.
 * It keeps every occurrence of a repeated key. Only the last one counts here.
 
 The readers take a column name, because their core is SQL text that catalog views share.
@@ -17,10 +17,12 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _STRICT = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
-_STRING_BODY = r'[^"\\]*+(?:\\.[^"\\]*+)*+'
-_STRING = f'"{_STRING_BODY}"'
-# A string and, if it is a key with a string value, that value's two quotes.
-_STRING_MEMBER = rf'({_STRING})(?:(\s*+:\s*+"){_STRING_BODY}("))?'
+_STRING = r'"[^"\\]*+(?:\\(?s:.)[^"\\]*+)*+"'
+# Values with groups around what an outline keeps: the quotes of a valid string, and the first digits of
+# a number's whole and fractional parts. Whole parts that may exceed 64 bits do not match.
+_STRING_VALUE = r'(")(?:[^"\\\x00-\x1F]++|\\["\\/bfnrt]|\\u\p{XDigit}{4})*+(")'
+_NUMBER_VALUE = r"(-?[1-9])\d{0,17}+(?!\d)(?:(\.\d)\d*+)?"
+_MEMBER = rf"({_STRING})(?:(\s*+:\s*+)(?:{_STRING_VALUE}|{_NUMBER_VALUE}))?"
 # Found in every object with a value that is not a string, and in few others.
 _BARE_VALUE = r':\s*+[^"]'
 # Found in every array with a string among its elements, and in few others.
@@ -52,6 +54,18 @@ def _last_key_wins_sql(fields: str) -> str:
             map_entries(m), (e, i) -> NOT array_contains(slice(map_keys(m), i + 2, size(m)), e.key)))))[0]"""
 
 
+def _outline_sql(text: str) -> str:
+    return f"regexp_replace({text}, r'{_MEMBER}', '$1$2$3$4$5$6')"
+
+
+def outline(column: str) -> Column:
+    """The text with the string values of its keys emptied and their numbers shortened.
+
+    An outline is valid JSON exactly if its text is, with the same keys and kinds of values.
+    """
+    return F.expr(_outline_sql(column))
+
+
 def object_fields_sql(text: str) -> str:
     """`object_fields` as an SQL expression over the SQL expression `text`."""
     pair = _sealed_sql(text, "map<string,string>")
@@ -84,8 +98,7 @@ def field_kinds(column: str) -> Column:
 
     The kinds are boolean, array, object, integer (64 bits, no fraction or exponent) and number.
     """
-    emptied = f"regexp_replace({column}, r'{_STRING_MEMBER}', '$1$2$3')"
-    traces = F.expr(_last_key_wins_sql(f"from_json({emptied}, 'map<string,string>')"))
+    traces = F.expr(_last_key_wins_sql(f"from_json({_outline_sql(column)}, 'map<string,string>')"))
     kinds = F.transform_values(F.map_filter(traces, lambda _, trace: trace != ""), lambda _, trace: _kind(trace))
     return F.when(F.col(column).rlike(_BARE_VALUE), kinds).otherwise(F.create_map())
 

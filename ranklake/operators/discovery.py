@@ -2,12 +2,14 @@
 
 Only lines that are exactly one strict JSON object count, and keys are case-sensitive. Spark's JSON
 inference does neither: it reads arrays as rows, and fails on `Puntos` beside `puntos`.
+
+A zone has far fewer outlines than lines, so lines are counted by outline and only those are parsed.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ranklake.functions.json_text import field_kinds, object_fields
+from ranklake.functions.json_text import field_kinds, object_fields, outline
 from ranklake.operators.columns import with_column_once
 from ranklake.operators.records import set_field
 from ranklake.schema import DATE
@@ -26,7 +28,7 @@ def profile_fields(lines: DataFrame) -> DataFrame:
         .groupBy(name)
         .agg(
             F.collect_set(kind).alias("kinds"),
-            F.count(kind).alias("filled_lines"),
+            F.sum(F.nvl2(kind, "lines", F.lit(0))).alias("filled_lines"),
             F.size(F.collect_set(F.when(kind.isNotNull(), F.col(DATE)))).cast("bigint").alias("filled_dates"),
             F.schema_of_variant_agg(nested_value).alias("nested_schema"),
         )
@@ -56,13 +58,15 @@ def profile_fields(lines: DataFrame) -> DataFrame:
 def schema_drift(lines: DataFrame) -> DataFrame:
     """For each date and field: added, removed, retyped or the same, against the previous date with objects."""
     kind = F.when(F.col("kind") == "integer", "number").otherwise(F.col("kind"))
-    daily = checkpoint(_field_values(lines).groupBy(DATE, "field_name", kind.alias("kind")).count())
+    daily = checkpoint(
+        _field_values(lines).groupBy(DATE, "field_name", kind.alias("kind")).agg(F.sum("lines").alias("lines"))
+    )
     filled = (
         daily.where(F.col("kind").isNotNull())
         .groupBy(DATE, "field_name")
         .agg(
             F.array_join(F.array_sort(F.collect_set("kind")), ",").alias("kinds_now"),
-            F.sum("count").alias("filled_lines"),
+            F.sum("lines").alias("filled_lines"),
         )
     )
     dates = daily.agg(F.sort_array(F.collect_set(DATE)).alias("dates"))
@@ -80,11 +84,12 @@ def schema_drift(lines: DataFrame) -> DataFrame:
 
 
 def _field_values(lines: DataFrame, folder_date: bool = False) -> DataFrame:
-    """One row per top-level field of each object, and a row of nulls for an empty object."""
-    objects = with_column_once(lines, "fields", object_fields("json_line")).where(F.col("fields").isNotNull())
-    objects = objects.withColumn("kinds", field_kinds("json_line"))
+    """One row per date, outline and top-level field, with its number of `lines`. An empty object gives nulls."""
+    outlines = lines.groupBy(DATE, outline("json_line").alias("outline")).agg(F.count("*").alias("lines"))
+    objects = with_column_once(outlines, "fields", object_fields("outline")).where(F.col("fields").isNotNull())
+    objects = objects.withColumn("kinds", field_kinds("outline"))
     if folder_date:
         objects = set_field(objects, DATE, F.col(DATE))
-    values = objects.select(DATE, "kinds", F.explode_outer("fields").alias("field_name", "value"))
+    values = objects.select(DATE, "lines", "kinds", F.explode_outer("fields").alias("field_name", "value"))
     kind = F.coalesce(F.col("kinds")[F.col("field_name")], F.when(F.col("value").isNotNull(), "string"))
     return values.withColumn("kind", kind)

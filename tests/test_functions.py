@@ -38,14 +38,15 @@ def mutations(seeds, alphabet, count):
         yield text
 
 
+def parsed(text):
+    try:
+        return by_hand.strict_json(text)
+    except ValueError:
+        return INVALID
+
+
 @pytest.fixture(scope="module")
 def documents():
-    def parsed(text):
-        try:
-            return by_hand.strict_json(text)
-        except ValueError:
-            return INVALID
-
     tails = [seed + tail for seed in JSON_SEEDS for tail in ("]", ",0]", ",[1]]", ',{"seal":1}]', " \n", "\0", "//")]
     odd = ['{"a": NaN}', '{"a": 01}', '{"a": "\t"}', "\ufeff{}", '{"a": 1,}', "[1,]", "{}{}", " ", *awkward.NOT_OBJECTS]
     texts = [*tails, *odd, *mutations(JSON_SEEDS, "{}[]\",:\\ 0.-'\tx", 3000)]
@@ -57,6 +58,17 @@ def test_is_json_agrees_with_a_strict_parser(spark, documents):
     assert dict(zip(documents, verdicts)) == {text: value is not INVALID for text, value in documents.items()}
 
 
+def test_an_outline_is_as_valid_as_its_text_and_has_its_shape(spark, documents):
+    def shape(value):
+        if isinstance(value, dict):
+            return {key: shape(inner) for key, inner in value.items()}
+        return list(map(shape, value)) if isinstance(value, list) else type(value)
+
+    for (text, value), outline in zip(documents.items(), evaluate(spark, documents, json_text.outline("value"))):
+        assert shape(parsed(outline)) == shape(value), text
+    assert evaluate(spark, ['{"a1": "x", "b": -234.56}'], json_text.outline("value")) == ['{"a1": "", "b": -2.5}']
+
+
 def test_object_fields_agree_with_a_strict_parser(spark, documents):
     for (text, value), fields in zip(documents.items(), evaluate(spark, documents, json_text.object_fields("value"))):
         if not isinstance(value, dict):
