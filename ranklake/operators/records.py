@@ -115,7 +115,7 @@ def encode_records(records: DataFrame) -> DataFrame:
     `puntos` and `processing_date` replace the payload's own points and date.
     """
     line = object_text(F.col("fields"), F.col("kinds"), **{POINTS_KEY: F.col(POINTS), DATE: F.col(DATE)})
-    written = with_column_once(records, "json_line", F.when(is_ok(), line))
+    written = records.withColumn("json_line", F.when(is_ok(), line))
     return written.withColumn("data_b64", F.coalesce(to_base64(F.concat("json_line", F.lit("\n"))), "data_b64"))
 
 
