@@ -14,6 +14,7 @@ from ranklake.schema import TEAM, TEAM_MEAN, TEAM_ROWS, TEAM_TOTAL, TIER
 from ranklake.sources.catalog import read_catalog_table, register_dataset
 from ranklake.sources.datasets import write_partitioned_parquet
 from ranklake.sources.lake import TIER_TABLE, Lake
+from ranklake.sources.tables import shared_listing
 
 
 def rank_players(spark: SparkSession, database: str) -> DataFrame:
@@ -51,6 +52,7 @@ def run_sql(spark: SparkSession, lake: Lake, query: str, name: str, parameters:
     finally:
         spark.catalog.setCurrentDatabase(previous)
     table, path = f"answer_{name}", lake.path("answers", name)
-    write_partitioned_parquet(answer, path, keys=[])
+    with shared_listing(spark):
+        write_partitioned_parquet(answer, path, keys=[])
     register_dataset(spark, lake, table, path)
     return read_catalog_table(spark, lake.database, table)

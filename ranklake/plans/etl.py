@@ -19,6 +19,7 @@ from ranklake.session import task_slots
 from ranklake.sources.catalog import read_catalog_table
 from ranklake.sources.datasets import cluster_by_key, protect_key, restore_key, write_partitioned_parquet
 from ranklake.sources.lake import RAW_TABLE, TEAM_TABLE, TIER_TABLE, Lake
+from ranklake.sources.tables import shared_listing
 
 TIER_JOB = "points_category_classification"
 TEAM_JOB = "team_aggregation"
@@ -82,7 +83,11 @@ def team_aggregation_job(
 
 def read_team_table(spark: SparkSession, database: str) -> DataFrame:
     """The registered team table, with every team under its exact name."""
-    return restore_key(read_catalog_table(spark, database, TEAM_TABLE), TEAM_KEY)
+    teams = read_catalog_table(spark, database, TEAM_TABLE)
+    with shared_listing(spark):
+        # The first action lists the folder of every team, and later ones reuse that listing.
+        teams.isEmpty()
+    return restore_key(teams, TEAM_KEY)
 
 
 def run_jobs(spark: SparkSession, lake: Lake, table_name: str) -> list[JobRun]:

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ranklake.operators.publishing import element_record, parse_files, publish_keyed_records, read_json_array
+from ranklake.session import default_settings
 from ranklake.sources.appends import Appender
 from ranklake.sources.lake import LANDING, Lake
 from ranklake.sources.scratch import cached
@@ -21,9 +22,10 @@ _REPORT = "file_name string, status string, elements bigint, first_faulty_no big
 
 def publish_files(files: DataFrame, lake: Lake, load_id: str) -> None:
     """Send each file's players until its first faulty element, and report on every file."""
-    Appender(files.sparkSession, lake, "publish_files").append(
-        load_id, lambda staged: stage_files(files, staged, load_id)
-    )
+    spark = files.sparkSession
+    # Most ranking files are tiny. At Spark's 4 MB per file, a task and its landing file would get just 32.
+    with default_settings(spark, {"spark.sql.files.openCostInBytes": "128k"}):
+        Appender(spark, lake, "publish_files").append(load_id, lambda staged: stage_files(files, staged, load_id))
 
 
 def stage_files(files: DataFrame, staged: Lake, load_id: str) -> None:

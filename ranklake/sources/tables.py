@@ -1,7 +1,8 @@
-"""Input tables, stored as `<name>.parquet` in a data folder, read whole or as a stream."""
+"""General readers, and those for input tables, which are stored as `<name>.parquet` in a data folder."""
 
 import re
 from collections.abc import Sequence
+from contextlib import AbstractContextManager
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -29,12 +30,17 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
+def shared_listing(spark: SparkSession) -> AbstractContextManager[None]:
+    """Within the block, many folders are listed by a few tasks per slot, and not by one task each."""
+    tasks = _LISTING_TASKS_PER_SLOT * task_slots(spark)
+    return default_settings(spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(tasks)})
+
+
 def load_tree(
     spark: SparkSession, path: str | list[str], file_format: str, schema: StructType | str, **options: str
 ) -> DataFrame:
-    """Read a folder of many folders. Spark would list each in a task of its own; here the tasks share them."""
-    tasks = str(_LISTING_TASKS_PER_SLOT * task_slots(spark))
-    with default_settings(spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": tasks}):
+    """Read files of a known schema that lie in many folders."""
+    with shared_listing(spark):
         return spark.read.load(path, format=file_format, schema=schema, **options)
 
 

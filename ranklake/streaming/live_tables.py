@@ -2,6 +2,9 @@
 
 Each is a streaming aggregation, which combines a hot key's records before the shuffle and does not depend
 on the order in which records are read. Read the result with `SnapshotTable(spark, lake.table(name))`.
+
+A team's best points and the top of the ranking can fall, so they cannot be updated from a batch alone.
+After each batch, every task scans its share of the state and reduces it before anything is shuffled.
 """
 
 from pyspark.sql import DataFrame

@@ -60,3 +60,19 @@ def test_the_steps_can_be_run_one_by_one(spark, lake, command, ranking_file, cap
     job = ["--job-name", "tiers", "--database", lake.database, "--table-name", "raw"]
     assert main(["classify", *job, "--output-path", lake.path("tiers")]) == 0
     assert (Path(lake.path("tiers")) / "Categoria=Platino").is_dir()
+
+
+def test_a_watched_folder_can_be_delivered_compacted_and_aggregated(spark, lake, command, tmp_path, capsys):
+    inbox = tmp_path / "inbox"
+    inbox.mkdir()
+    (inbox / "ranking.json").write_text(json.dumps(PLAYERS))
+    command("watch", str(inbox), "--drain")
+    command("deliver", "--drain")
+    command("compact", lake.path("compact"), "--dates", "2000-01-01", "2999-12-31")
+    assert spark.read.text(lake.path("compact")).count() == 2
+    command("discover")
+    assert "EquipoVoleyPlaya" in capsys.readouterr().out
+
+    job = ["--database", lake.database, "--table-name", "raw", "--output-path", lake.path("teams")]
+    assert main(["aggregate", *job]) == 0
+    assert (Path(lake.path("teams")) / "EquipoVoleyPlaya=Duna").is_dir()

@@ -1,6 +1,7 @@
 """From files and tables to the landing zone. The damaged files are made up for the tests."""
 
 import json
+import os
 
 import pytest
 from pyspark.errors import AnalysisException
@@ -118,7 +119,7 @@ def test_a_missing_folder_is_an_error(spark, tmp_path):
         read_ranking_files(spark, str(tmp_path / "nowhere"))
 
 
-def test_a_watcher_remembers_contents_across_restarts(spark, lake, inbox):
+def test_a_watcher_remembers_contents_across_restarts_and_takes_old_files(spark, lake, inbox):
     def landed_keys():
         publish_new_files(watch_ranking_files(spark, str(inbox)), lake, UNTIL_DRAINED).awaitTermination()
         return sorted(row.partition_key for row in zones.read_records(spark, lake.landing).collect())
@@ -127,4 +128,5 @@ def test_a_watcher_remembers_contents_across_restarts(spark, lake, inbox):
     assert landed_keys() == ["1", "2"]
     (inbox / "later" / "late copy.json").write_text(TWO_PLAYERS)
     (inbox / "later" / "new.json").write_text(TWO_PLAYERS.replace('"2"', '"3"'))
+    os.utime(inbox / "later" / "new.json", (0, 0))
     assert landed_keys() == ["1", "1", "2", "3"]

@@ -58,6 +58,24 @@ def test_live_tables(spark, awkward_dir, lake, job, name, query):
     assert_matches_sql(SnapshotTable(spark, lake.table(name)).read(), awkward_dir, query)
 
 
+def test_a_running_leaderboard_is_republished_as_points_fall_and_rise(spark, lake):
+    Path(lake.landing).mkdir(parents=True)
+    stream = zones.read_record_stream(spark, lake.landing)
+    query = live_tables.keep_leaderboard(stream, lake, {"processingTime": "100 milliseconds"}, top=1)
+
+    def leaders_after(*records):
+        zones.write_records(envelopes(spark, records), lake.landing)
+        query.processAllAvailable()
+        return sorted(row.idpersona for row in SnapshotTable(spark, lake.table("leaderboard")).read().collect())
+
+    try:
+        assert leaders_after(record(1, "a", "30"), record(2, "b", "20")) == ["a"]
+        assert leaders_after(record(3, "a", "10")) == ["b"]
+        assert leaders_after(record(4, "a", "20"), record(0, "b", "99")) == ["a", "b"]
+    finally:
+        query.stop()
+
+
 def test_late_records_revise_tier_changes(spark, data_dir, lake):
     feed_in_pieces(spark, data_dir, lake, tier_changes.keep_tier_changes)
     assert_matches_sql(tier_changes.read_tier_changes(spark, lake), data_dir, "stream_tier_changes")
