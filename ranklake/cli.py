@@ -2,19 +2,20 @@
 
 import argparse
 from collections.abc import Callable, Sequence
-from datetime import date
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ranklake.plans import analysis, discovery, etl, maintenance, publishing, replay
+from ranklake.operators.tiers import cast_points
+from ranklake.plans import analysis, discovery, etl, incremental, maintenance, publishing, replay
 from ranklake.plans.end_to_end import load_and_rank
-from ranklake.schema import DATE, PLAYER_KEYS
+from ranklake.schema import DATE, ENVELOPE_SCHEMA, PLAYER_KEYS
 from ranklake.session import build_session
 from ranklake.sources import zones
-from ranklake.sources.catalog import qualified
-from ranklake.sources.lake import RAW_TABLE, Lake
+from ranklake.sources.lake import TIER_TABLE, Lake
 from ranklake.sources.ranking_files import read_ranking_files, watch_ranking_files
+from ranklake.sources.snapshots import SnapshotTable
 from ranklake.sources.tables import BUFFER_MB
 from ranklake.streaming import deduplication, delivery, live_tables, monitoring, tier_changes
 from ranklake.streaming.runner import UNTIL_DRAINED, Trigger
@@ -46,6 +47,11 @@ def resume(spark: SparkSession, args: Arguments) -> None:
     publishing.resume_files(read_ranking_files(spark, args.files), _lake(args), args.load_id)
 
 
+def send(spark: SparkSession, args: Arguments) -> None:
+    """Send a ranking that is stored as a Parquet table to the landing zone."""
+    publishing.publish_table(spark.read.parquet(args.files), _lake(args), args.load_id)
+
+
 def watch(spark: SparkSession, args: Arguments) -> None:
     """Publish ranking files as they arrive, each distinct content once."""
     files = watch_ranking_files(spark, args.files, args.buffer_mb)
@@ -94,12 +100,42 @@ def aggregate(spark: SparkSession, args: Arguments) -> None:
 
 def batch(spark: SparkSession, args: Arguments) -> int:
     """Discover the raw zone, run the tier and team jobs and register their output."""
-    runs = etl.run_batch_etl(spark, _lake(args))
+    runs = etl.run_batch_etl(spark, _lake(args), args.date_folders, args.team_folders)
     for job in runs:
         print(f"{job.job_name}: {job.status}")
     return int(any(job.status != etl.SUCCEEDED for job in runs))
 
 
+def backfill(spark: SparkSession, args: Arguments) -> None:
+    """Rebuild a date range of the tier table from the raw zone, without repeated rows."""
+    lake = _lake(args)
+    maintenance.backfill_tier_table(_raw_table(spark, lake), lake.dataset(TIER_TABLE), *args.dates)
+    discovery.register_processed_tables(spark, lake)
+
+
+def dedup(spark: SparkSession, args: Arguments) -> None:
+    """Write the raw table without repeats to processed/raw_unique, and list the days loaded twice."""
+    lake = _lake(args)
+    report = maintenance.dedup_raw_table(cast_points(_raw_table(spark, lake)), lake.dataset("raw_unique"))
+    _present(report.where("double_load"), args)
+
+
+def accumulate(spark: SparkSession, args: Arguments) -> None:
+    """Add the raw dates not seen before to the team figures in tables/teams."""
+    table = SnapshotTable(spark, _lake(args).table("teams"))
+    incremental.update_team_table(_raw_table(spark, _lake(args)), table, args.before)
+    _present(table.read(), args)
+
+
+def upsert(spark: SparkSession, args: Arguments) -> None:
+    """Merge stream records into tables/standings, which starts from the raw table."""
+    table = SnapshotTable(spark, _lake(args).table("standings"))
+    if not table.exists():
+        incremental.create_standings(_raw_table(spark, _lake(args)), table)
+    incremental.upsert_standings(spark.read.schema(ENVELOPE_SCHEMA).parquet(args.records), table)
+    _present(table.read().groupBy("outcome").count(), args)
+
+
 def rank(spark: SparkSession, args: Arguments) -> None:
     """Rank the players or the teams of the processed zone."""
     discovery.register_processed_tables(spark, _lake(args))
@@ -109,8 +145,7 @@ def rank(spark: SparkSession, args: Arguments) -> None:
 def sql(spark: SparkSession, args: Arguments) -> None:
     """Answer an SQL query over the tables raw, points_category and team_aggregation, and save the answer."""
     lake = _lake(args)
-    if not spark.catalog.tableExists(qualified(lake.database, RAW_TABLE)):
-        discovery.discover_raw_table(spark, lake, text_fields=PLAYER_KEYS)
+    _raw_table(spark, lake)
     discovery.register_processed_tables(spark, lake)
     _present(analysis.run_sql(spark, lake, args.query, args.name), args)
 
@@ -126,7 +161,7 @@ def build_parser() -> argparse.ArgumentParser:
     lake, load, stream, job, result = (argparse.ArgumentParser(add_help=False) for _ in range(5))
     lake.add_argument("--lake", required=True, help="root folder of the lake")
     lake.add_argument("--database", default=Lake.database, help="its database in the catalog")
-    load.add_argument("files", help="a ranking file, or a folder of them")
+    load.add_argument("files", help="a file, or a folder of files")
     load.add_argument("--load-id", required=True, help="names the load; repeating it adds nothing")
     stream.add_argument("--drain", action="store_true", help="stop once all that has arrived is handled")
     stream.add_argument("--interval", type=int, default=60, help="seconds between batches")
@@ -145,20 +180,28 @@ def build_parser() -> argparse.ArgumentParser:
         added.set_defaults(action=action)
         return added
 
+    today = datetime.now(timezone.utc).date().isoformat()
     command(run, lake, load, result)
     command(publish, lake, load, result)
     command(resume, lake, load)
+    command(send, lake, load)
     command(watch, lake, stream).add_argument("files", help="the folder to watch")
     command(deliver, lake, stream)
     command(follow, lake, stream).add_argument("table", choices=_FOLLOWERS)
-    command(retry, lake, result).add_argument("--date", default=date.today().isoformat(), help="the replay day")
+    command(retry, lake, result).add_argument("--date", default=today, help="the replay day")
     compaction = command(compact, lake, result)
     compaction.add_argument("target", help="a folder that does not exist yet")
     compaction.add_argument("--dates", nargs=2, metavar=("FIRST", "LAST"), help="only this range of date folders")
     command(discover, lake, result)
     command(classify, job)
     command(aggregate, job)
-    command(batch, lake)
+    layout = command(batch, lake)
+    layout.add_argument("--date-folders", action="store_true", help="divide each tier by date, for backfills")
+    layout.add_argument("--no-team-folders", dest="team_folders", action="store_false", help="for very many teams")
+    command(backfill, lake).add_argument("--dates", nargs=2, metavar=("FIRST", "LAST"), required=True)
+    command(dedup, lake, result)
+    command(accumulate, lake, result).add_argument("--before", default=today, help="the first date still open")
+    command(upsert, lake, result).add_argument("records", help="a Parquet folder of stream records")
     command(rank, lake, result).add_argument("subject", choices=_RANKINGS)
     question = command(sql, lake, result)
     question.add_argument("query")
@@ -176,6 +219,10 @@ def _lake(args: Arguments) -> Lake:
     return Lake(args.lake, args.database)
 
 
+def _raw_table(spark: SparkSession, lake: Lake) -> DataFrame:
+    return discovery.open_raw_table(spark, lake, text_fields=PLAYER_KEYS)
+
+
 def _landed(spark: SparkSession, args: Arguments) -> DataFrame:
     return zones.read_record_stream(spark, _lake(args).landing, args.buffer_mb)
 

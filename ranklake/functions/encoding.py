@@ -8,7 +8,7 @@ _BASE64_RUN = "[A-Za-z0-9+/=]++"
 
 
 def to_base64(text: Column) -> Column:
-    """Base64 of the UTF-8 text, without the line breaks that Spark inserts."""
+    """Base64 of bytes or of UTF-8 text, without the line breaks that Spark inserts."""
     return F.replace(F.base64(text.cast("binary")), F.lit("\r\n"), F.lit(""))
 
 

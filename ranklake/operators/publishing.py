@@ -12,10 +12,7 @@ from ranklake.functions.json_text import array_elements, is_json
 from ranklake.functions.text import sql_name
 from ranklake.operators.columns import with_column_once
 from ranklake.operators.joins import lookup
-from ranklake.schema import ID_KEY, NAME_KEY, PLAYER_KEYS
-
-# The stream key of a player whose id is null.
-NULL_KEY = "None"
+from ranklake.schema import ID_KEY, NAME_KEY, NULL_KEY, PLAYER_KEYS
 
 
 def parse_files(files: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from ranklake.functions.json_text import object_fields_sql
 from ranklake.functions.text import sql_name, sql_string
 from ranklake.operators.discovery import profile_fields
 from ranklake.schema import DATE, PLAYER_KEYS
-from ranklake.sources.catalog import qualified, register_dataset, register_table
+from ranklake.sources.catalog import qualified, read_catalog_table, register_dataset, register_table
 from ranklake.sources.filesystem import StoragePath, has_data
 from ranklake.sources.lake import RAW_TABLE, Lake
 from ranklake.sources.scratch import checkpoint
@@ -51,6 +51,17 @@ def discover_raw_table(
     return profile.drop("nested_schema")
 
 
+def open_raw_table(
+    spark: SparkSession, lake: Lake, table: str = RAW_TABLE, text_fields: Sequence[str] = ()
+) -> DataFrame:
+    """The raw table with all its date folders. The zone is scanned only if the catalog lacks the table."""
+    if spark.catalog.tableExists(qualified(lake.database, table)):
+        spark.catalog.recoverPartitions(qualified(lake.database, f"{table}_lines"))
+    else:
+        discover_raw_table(spark, lake, table, text_fields)
+    return read_catalog_table(spark, lake.database, table)
+
+
 def register_processed_tables(spark: SparkSession, lake: Lake) -> list[str]:
     """Register each dataset of the processed zone under its folder's name, and return the names."""
     folders = StoragePath.of(spark, lake.processed).folders()

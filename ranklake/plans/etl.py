@@ -4,9 +4,10 @@ Both jobs recompute their output from the whole raw table, so a rerun replaces i
 """
 
 import logging
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -90,14 +91,16 @@ def read_team_table(spark: SparkSession, database: str) -> DataFrame:
     return restore_key(teams, TEAM_KEY)
 
 
-def run_jobs(spark: SparkSession, lake: Lake, table_name: str) -> list[JobRun]:
+def run_jobs(
+    spark: SparkSession, lake: Lake, table_name: str, date_folders: bool = False, team_folders: bool = True
+) -> list[JobRun]:
     """Run the tier job and, if it succeeds, the team job; then register whatever output exists.
 
     A failure is reported in the result and not raised.
     """
-    jobs: list[tuple[str, str, Callable[..., None]]] = [
-        (TIER_JOB, TIER_TABLE, points_category_job),
-        (TEAM_JOB, TEAM_TABLE, team_aggregation_job),
+    jobs = [
+        (TIER_JOB, TIER_TABLE, partial(points_category_job, date_folders=date_folders)),
+        (TEAM_JOB, TEAM_TABLE, partial(team_aggregation_job, team_folders=team_folders)),
     ]
     runs: list[JobRun] = []
     for job_name, dataset, job in jobs:
@@ -116,10 +119,12 @@ def run_jobs(spark: SparkSession, lake: Lake, table_name: str) -> list[JobRun]:
     return runs
 
 
-def run_batch_etl(spark: SparkSession, lake: Lake) -> list[JobRun]:
+def run_batch_etl(
+    spark: SparkSession, lake: Lake, date_folders: bool = False, team_folders: bool = True
+) -> list[JobRun]:
     """The whole batch side: discover the raw zone, run both jobs on it and register their output."""
     discover_raw_table(spark, lake, RAW_TABLE, text_fields=PLAYER_KEYS)
-    return run_jobs(spark, lake, RAW_TABLE)
+    return run_jobs(spark, lake, RAW_TABLE, date_folders, team_folders)
 
 
 def require_success(runs: list[JobRun]) -> None:

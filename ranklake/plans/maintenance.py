@@ -35,7 +35,7 @@ def backfill_tier_table(
     """
     spark, keys = raw.sparkSession, [TIER_KEY, DATE]
     if dataset_layout(spark, path)[1] not in (keys, []):
-        raise ValueError(f"{path} has no date folders; write it with points_category_job(date_folders=True)")
+        raise ValueError(f"{path} has no date folders; run the tier job with date folders first")
     table = StoragePath.of(spark, path)
     in_range = [
         table / tier / day

@@ -24,6 +24,9 @@ TEAM_TOTAL = "total_puntos_equipo"
 TEAM_MEAN = "media_puntos_equipo"
 TEAM_ROWS = "numero_jugadores"
 
+# The stream key of a player whose id is null.
+NULL_KEY = "None"
+
 # Results of the record transform.
 OK = "Ok"
 FAILED = "ProcessingFailed"

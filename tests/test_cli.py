@@ -7,6 +7,7 @@ import pytest
 
 from ranklake.cli import main
 from ranklake.sources.snapshots import SnapshotTable
+from ranklake.sources.tables import small_table
 from tests.support import assert_same_rows
 
 PLAYERS = [
@@ -76,3 +77,25 @@ def test_a_watched_folder_can_be_delivered_compacted_and_aggregated(spark, lake,
     job = ["--database", lake.database, "--table-name", "raw", "--output-path", lake.path("teams")]
     assert main(["aggregate", *job]) == 0
     assert (Path(lake.path("teams")) / "EquipoVoleyPlaya=Duna").is_dir()
+
+
+def test_a_double_load_can_be_found_and_repaired(spark, lake, command, tmp_path, capsys):
+    ranking = str(tmp_path / "ranking")
+    entries = small_table(spark, [("1", "1,500", "Costa")], "idpersona string, puntos string, equipovoleyplaya string")
+    entries.write.parquet(ranking)
+    for load_id in ("first", "second"):
+        command("send", ranking, "--load-id", load_id)
+    command("deliver", "--drain")
+    command("batch", "--date-folders", "--no-team-folders")
+    command("dedup")
+    assert "1500.0" in capsys.readouterr().out
+    command("backfill", "--dates", "2000-01-01", "2999-12-31")
+    assert_same_rows(spark.table(f"{lake.database}.points_category").select("puntos", "categoria"), [(1500.0, "Oro")])
+
+    old_day = Path(lake.raw) / "processing_date=2020-01-01"
+    old_day.mkdir()
+    (old_day / "lines.json").write_text('{"Puntos": 7, "EquipoVoleyPlaya": "Duna"}\n')
+    command("accumulate", "--before", "2021-01-01")
+    assert_same_rows(SnapshotTable(spark, lake.table("teams")).read(), [("Duna", 7.0, 7.0, 1, "2020-01-01", 1)])
+    command("upsert", lake.landing)
+    assert "updated" in capsys.readouterr().out

@@ -5,16 +5,18 @@ import os
 
 import pytest
 from pyspark.errors import AnalysisException
+from pyspark.sql import functions as F
 
 from ranklake.plans import publishing as jobs
 from ranklake.queries import publishing
 from ranklake.schema import PLAYER_COLUMNS, PLAYER_KEYS
-from ranklake.sources import zones
+from ranklake.sources import brokers, zones
 from ranklake.sources.ranking_files import read_ranking_files, watch_ranking_files
+from ranklake.sources.tables import small_table
 from ranklake.streaming.deduplication import publish_new_files
 from ranklake.streaming.runner import UNTIL_DRAINED
 from tests import by_hand
-from tests.support import assert_same_rows, rows_of, table, unb64
+from tests.support import assert_same_rows, envelopes, rows_of, table, unb64
 
 TWO_PLAYERS = json.dumps([{"IdPersona": str(number), "ApellidosNombre": "EJEMPLO, ALEX"} for number in (1, 2)])
 
@@ -130,3 +132,14 @@ def test_a_watcher_remembers_contents_across_restarts_and_takes_old_files(spark,
     (inbox / "later" / "new.json").write_text(TWO_PLAYERS.replace('"2"', '"3"'))
     os.utime(inbox / "later" / "new.json", (0, 0))
     assert landed_keys() == ["1", "1", "2", "3"]
+
+
+def test_broker_messages_become_records_and_back(spark):
+    messages = [(b"7", TWO_PLAYERS.encode(), 0, 1), (None, b"\xff", 1, 0), (b"7", None, 0, 2)]
+    frame = small_table(spark, messages, "key binary, value binary, partition int, offset bigint")
+    records = brokers.from_messages(frame.withColumns({"topic": F.lit("ranking"), "timestamp": F.current_timestamp()}))
+
+    assert records.dtypes == envelopes(spark, []).dtypes
+    first, other, second = (row.sequence_no for row in records.collect())
+    assert first < second and other not in (first, second)
+    assert rows_of(brokers.to_messages(records)) == [("7", TWO_PLAYERS.encode()), ("None", b"\xff"), ("7", None)]
