@@ -1,6 +1,6 @@
 """What is known about a player at the end of a month, and what became of them afterwards."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from ranklake.functions.dates import month_number, month_of
@@ -9,11 +9,12 @@ from ranklake.schema import DATE, MONTH, PLAYER, POINTS
 
 # Trends are measured over these numbers of a player's loads.
 _TREND_LOADS = (1, 2, 4, 8, 16)
+_RECENT_LOADS = 6
 # Points hardly change by more than this per load on the log scale. A larger step is a misread value.
 _MAX_STEP = 0.5
 
 TRENDS = [f"trend_{loads}" for loads in _TREND_LOADS]
-FEATURES = ["level", "misread", "stalled", "experience", *TRENDS]
+FEATURES = ["level", "misread", "below_best", "stalled", "experience", *TRENDS]
 
 
 def log_points(points: Column) -> Column:
@@ -28,6 +29,7 @@ def player_months(players: DataFrame, as_of_month: str, horizon: int) -> DataFra
 
     * `level`: log points, with a misread value replaced by the one before;
     * `misread`: how far the reported log points are from `level`;
+    * `below_best`: how far `level` is below its recent best;
     * `stalled`: the share of recent loads without a change;
     * `experience`: the log of the number of loads so far;
     * `trend_<n>`: the change of `level` over the last n loads.
@@ -37,7 +39,7 @@ def player_months(players: DataFrame, as_of_month: str, horizon: int) -> DataFra
     """
     timeline = player_timeline()
 
-    def last(loads: int):
+    def last(loads: int) -> WindowSpec:
         return timeline.rowsBetween(1 - loads, 0)
 
     reported, level, step = F.col("reported"), F.col("level"), F.col("step")
@@ -58,7 +60,8 @@ def player_months(players: DataFrame, as_of_month: str, horizon: int) -> DataFra
         POINTS,
         level,
         (reported - level).alias("misread"),
-        F.zeroifnull(F.avg((step == 0).cast("int")).over(last(6))).alias("stalled"),
+        (F.max(level).over(last(_RECENT_LOADS)) - level).alias("below_best"),
+        F.zeroifnull(F.avg((step == 0).cast("int")).over(last(_RECENT_LOADS))).alias("stalled"),
         F.log(F.row_number().over(timeline)).alias("experience"),
         *(F.zeroifnull(F.sum(step).over(last(loads))).alias(name) for loads, name in zip(_TREND_LOADS, TRENDS)),
         F.lead(month).over(timeline).alias("next_day_month"),

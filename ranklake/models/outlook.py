@@ -33,7 +33,7 @@ def forecast_points(players: DataFrame, as_of_month: str, horizon: int = 3) -> D
     months = checkpoint(player_months(players, as_of_month, horizon).where(F.col(POINTS) >= 0))
     level = F.col("level")
     # A misread later value cannot be foreseen, so it is kept from pulling the fit.
-    growth = F.greatest(F.least(log_points(F.col("later_puntos")) - level, F.lit(1.0)), F.lit(-1.0))
+    growth = _clipped(log_points(F.col("later_puntos")) - level, 1.0)
     examples = months.where(F.col("later_puntos") >= 0)
     expected = _fit(LinearRegression(solver="normal"), examples, [F.col(name) for name in FEATURES], growth)
     predicted = F.expm1(F.least(F.greatest(level + expected, F.lit(0.0)), F.lit(_MAX_LOG)))
@@ -68,7 +68,7 @@ def predict_promotion(
     eligible = points.isNotNull() & tiers.next_bound(points).isNotNull()
     months = checkpoint(player_months(players, as_of_month, horizon).where(eligible))
     gap = log_points(tiers.next_bound(points)) - F.col("level")
-    nearness = [F.greatest(F.least(gap, F.lit(limit)), F.lit(-limit)) for limit in (0.25, 0.5, 1.0)]
+    nearness = [_clipped(gap, limit) for limit in (0.25, 0.5, 1.0)] + [_clipped(gap - F.col("below_best"), 0.5)]
     promoted = (F.col("later_puntos") >= tiers.next_bound(points)).eqNullSafe(True)
     probability = _fit_probability(months, [*nearness, *map(F.col, ["stalled", "experience", *TRENDS])], promoted)
     return months.where(F.col(MONTH) == as_of_month).select(
@@ -88,6 +88,10 @@ def predict_dropout(players: DataFrame, as_of_month: str, horizon: int = 3) -> D
     return months.where(F.col(MONTH) == as_of_month).select(PLAYER, "last_date", probability.alias("probability"))
 
 
+def _clipped(value: Column, limit: float) -> Column:
+    return F.greatest(F.least(value, F.lit(limit)), F.lit(-limit))
+
+
 def _fit_probability(months: DataFrame, features: Sequence[Column], event: Column) -> Column:
     estimator = LogisticRegression(family="binomial", tol=1e-4)
     return 1 / (1 + F.exp(-_fit(estimator, months.where("settled"), features, event)))

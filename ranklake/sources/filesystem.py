@@ -97,7 +97,7 @@ class StoragePath:
 
 
 class OwnFolder(StoragePath):
-    """A folder made by this run: the only kind of path that the library ever removes."""
+    """A folder made by this run, and therefore the only kind of path that can be removed."""
 
     def remove(self) -> None:
         self._filesystem.delete(self._path, True)
