@@ -25,8 +25,6 @@ _NUMBER_VALUE = r"(-?[1-9])\d{0,17}+(?!\d)(?:(\.\d)\d*+)?"
 _MEMBER = rf"({_STRING})(?:(\s*+:\s*+)(?:{_STRING_VALUE}|{_NUMBER_VALUE}))?"
 # Found in every object with a value that is not a string, and in few others.
 _BARE_VALUE = r':\s*+[^"]'
-# Found in every array with a string among its elements, and in few others.
-_STRING_ELEMENT = rf"[\[,]\s*+{_STRING}\s*+[\],]"
 
 # For each type of value: the JSON before and after a seal of that type, and how to read the seal back.
 _SEALS = {
@@ -85,10 +83,10 @@ def is_json(column: str) -> Column:
 def array_elements(column: str) -> Column:
     """The JSON text of each element of a text that is exactly one strict JSON array; otherwise null."""
     values = F.expr(_sealed_sql(column, "array<string>")).getItem(0)
-    emptied = F.when(F.col(column).rlike(_STRING_ELEMENT), F.regexp_replace(column, _STRING, '""'))
+    emptied = F.from_json(F.regexp_replace(column, _STRING, '""'), "array<string>")
     return F.zip_with(
         values,
-        F.coalesce(F.from_json(emptied, "array<string>"), F.array()),
+        emptied,
         lambda value, trace: F.when(trace == "", _quoted(value)).otherwise(F.coalesce(value, F.lit("null"))),
     )
 

@@ -46,14 +46,14 @@ def backtest_forecast(
     """Per tier, the mean squared error of log points of a past forecast, beside that of assuming no change."""
     later_month = month_text(month_number(F.lit(as_of_month)) + horizon)
     outcomes = month_records(players.where(F.col(DATE).startswith(later_month))).where(F.col(POINTS) >= 0)
-    judged = forecast_points(players, as_of_month, horizon).join(
+    compared = forecast_points(players, as_of_month, horizon).join(
         outcomes.select(PLAYER, F.col(POINTS).alias("actual")), PLAYER
     )
 
     def error(guess: str) -> Column:
         return F.avg((F.log1p(guess) - F.log1p("actual")) ** 2)
 
-    return judged.groupBy(tiers.label(F.col(POINTS)).alias(TIER)).agg(
+    return compared.groupBy(tiers.label(F.col(POINTS)).alias(TIER)).agg(
         F.count("*").alias("players"),
         error("predicted_puntos").alias("forecast_error"),
         error(POINTS).alias("no_change_error"),

@@ -60,7 +60,7 @@ def duplicate_candidates(players: DataFrame) -> DataFrame:
     close = one_edit_pairs(names, NAME, by=[TEAM]).select(f"a.{TEAM}", f"a.{NAME}", f"b.{NAME}", "b.count")
     matches = checkpoint(equal.union(close).toDF(TEAM, "name_a", "name_b", "ids_b"))
 
-    # A name with many ids has very many pairs. They are listed in blocks, which spread over the tasks.
+    # A name with many ids has very many pairs. They are listed in blocks, which a shuffle spreads out.
     blocks = F.ceil(F.col("ids_b") / _IDS_PER_BLOCK)
     left = matches.join(members.toDF("a", TEAM, "name_a"), [TEAM, "name_a"])
     right = matches.join(members.toDF("b", TEAM, "name_b"), [TEAM, "name_b"])

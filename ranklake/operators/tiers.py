@@ -9,6 +9,7 @@ from ranklake.functions.points import finite, read_decimal
 from ranklake.functions.tiers import STANDARD_TIERS, Tiers
 from ranklake.operators.standings import day_points, player_timeline
 from ranklake.schema import DATE, MONTH, PLAYER, POINTS, TIER
+from ranklake.sources.tables import small_table
 
 
 def cast_points(rows: DataFrame, points: str = POINTS) -> DataFrame:
@@ -42,11 +43,18 @@ def tier_month_summary(players: DataFrame, tiers: Tiers = STANDARD_TIERS) -> Dat
         .groupBy(month_of(F.col(DATE)).alias(MONTH), TIER, PLAYER)
         .agg(F.count("*").alias("records"), F.sum(POINTS).alias("total"), F.count(POINTS).alias("scored"))
     )
-    summary = per_player.cube(MONTH, TIER).agg(
-        F.sum("records").alias("records"),
-        F.count_distinct(PLAYER).alias("players"),
-        F.sum("total").alias("total_puntos"),
-        F.try_divide(F.sum("total"), F.sum("scored")).alias("mean_puntos"),
+    # A cube of no rows has no grand total. A row that counts nothing gives it one.
+    nothing = small_table(players.sparkSession, [(0,)], "records bigint")
+    summary = (
+        per_player.unionByName(nothing, allowMissingColumns=True)
+        .cube(MONTH, TIER)
+        .agg(
+            F.sum("records").alias("records"),
+            F.count_distinct(PLAYER).alias("players"),
+            F.sum("total").alias("total_puntos"),
+            F.try_divide(F.sum("total"), F.sum("scored")).alias("mean_puntos"),
+        )
+        .where((F.col("records") > 0) | (F.grouping(MONTH) + F.grouping(TIER) == 2))
     )
     return summary.fillna("ALL", [MONTH, TIER])
 

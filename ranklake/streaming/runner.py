@@ -33,12 +33,15 @@ def start_job(
     handle: Callable[[DataFrame, int], None],
     output_mode: str = "append",
 ) -> StreamingQuery:
-    """Pass every batch and its number to `handle`, saving progress under the job's name."""
+    """Pass every batch and its number to `handle`, saving progress under the job's name.
+
+    The checkpoint shares its folder with the job's receipts, so that neither is reset without the other.
+    """
     writer = stream.writeStream.outputMode(output_mode).trigger(**trigger).foreachBatch(handle)
-    # Each shuffle partition is a state store of its own, and Spark's default suits neither end of the scale.
+    # Each shuffle partition is a state store of its own, so there should be about one per task slot.
     settings = _STATE_SETTINGS | {"spark.sql.shuffle.partitions": str(task_slots(stream.sparkSession))}
     with default_settings(stream.sparkSession, settings):
-        return writer.start(checkpointLocation=f"{lake.progress(job)}/checkpoint")
+        return writer.start(checkpointLocation=lake.progress(job))
 
 
 def append_batches(

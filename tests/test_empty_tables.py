@@ -5,7 +5,7 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
-from ranklake.queries import estimates, etl, ingest, maintenance, publishing, streams
+from ranklake.queries import estimates, etl, ingest, maintenance, publishing, rankings, streams
 
 
 @pytest.fixture(scope="module")
@@ -34,3 +34,7 @@ def empty_dir(awkward_dir, tmp_path_factory):
 )
 def test_no_input_gives_no_rows(spark, empty_dir, query):
     assert query(spark, empty_dir).collect() == []
+
+
+def test_a_summary_of_nothing_has_its_grand_total(spark, empty_dir):
+    assert rankings.tier_month_summary(spark, empty_dir).collect() == [("ALL", "ALL", 0, 0, None, None)]

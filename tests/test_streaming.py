@@ -32,7 +32,7 @@ def feed_in_pieces(spark, data_dir, lake, job, **options):
         return [progress.batchId for progress in query.recentProgress]
 
     assert run(0) == [0]
-    [commit] = Path(lake.root).glob("_progress/*/checkpoint/commits/0")
+    [commit] = Path(lake.root).glob("_progress/*/commits/0")
     commit.unlink()
     commit.with_name(".0.crc").unlink(missing_ok=True)
     assert run(1, 2) == [0, 1, 2]
