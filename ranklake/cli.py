@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from ranklake.operators.tiers import cast_points
 from ranklake.plans import analysis, discovery, etl, incremental, maintenance, publishing, replay
 from ranklake.plans.end_to_end import load_and_rank
+from ranklake.queries import all_queries
 from ranklake.schema import DATE, ENVELOPE_SCHEMA, PLAYER_KEYS
 from ranklake.session import build_session
 from ranklake.sources import zones
@@ -156,6 +157,11 @@ def run(spark: SparkSession, args: Arguments) -> None:
     _present(ranking.orderBy("place"), args)
 
 
+def query(spark: SparkSession, args: Arguments) -> None:
+    """Run a ready-made query on a folder of input tables."""
+    _present(args.function(spark, args.data_dir), args)
+
+
 def build_parser() -> argparse.ArgumentParser:
     """One sub-command per function above."""
     lake, load, stream, job, result = (argparse.ArgumentParser(add_help=False) for _ in range(5))
@@ -206,6 +212,11 @@ def build_parser() -> argparse.ArgumentParser:
     question = command(sql, lake, result)
     question.add_argument("query")
     question.add_argument("--name", required=True, help="the answer is saved under answers/<name>")
+    ready_made = command(query).add_subparsers(required=True, metavar="name")
+    for name, function in all_queries().items():
+        named = ready_made.add_parser(name, parents=[result], help=function.__doc__.replace("%", "%%"))
+        named.add_argument("data_dir")
+        named.set_defaults(function=function)
     return parser
 
 

@@ -7,8 +7,25 @@ Where SQL can state a query's result, `sql/<query>.sql` does so for DuckDB, and
 """
 
 import re
+from collections.abc import Callable
+from importlib import import_module
 from importlib.resources import files
 
+from pyspark.sql import DataFrame, SparkSession
+
+TOPICS = ("publishing", "ingest", "etl", "maintenance", "quality", "rankings", "streams", "estimates")
+
+
+def all_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """Every query by its name, topic by topic."""
+    modules = [import_module(f"{__name__}.{topic}") for topic in TOPICS]
+    return {
+        name: function
+        for module in modules
+        for name, function in vars(module).items()
+        if getattr(function, "__module__", None) == module.__name__ and not name.startswith("_")
+    }
+
 
 def equivalent_sql(query: str) -> str:
     """The DuckDB SQL for a query, with each `$name` replaced by the fragment `sql/shared/<name>.sql`."""

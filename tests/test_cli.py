@@ -99,3 +99,11 @@ def test_a_double_load_can_be_found_and_repaired(spark, lake, command, tmp_path,
     assert_same_rows(SnapshotTable(spark, lake.table("teams")).read(), [("Duna", 7.0, 7.0, 1, "2020-01-01", 1)])
     command("upsert", lake.landing)
     assert "updated" in capsys.readouterr().out
+
+
+def test_ready_made_queries_are_listed_and_run(spark, awkward_dir, capsys):
+    with pytest.raises(SystemExit):
+        main(["query", "--help"])
+    assert "Each team's total points." in capsys.readouterr().out
+    assert main(["query", "team_total_points", awkward_dir]) == 0
+    assert "total_puntos_equipo" in capsys.readouterr().out

@@ -2,22 +2,15 @@
 
 import pytest
 
-from ranklake.queries import etl, ingest, maintenance, publishing, quality, queries_with_sql, rankings, streams
+from ranklake.queries import all_queries, queries_with_sql
 from tests.support import assert_same_rows, sql_result
 
-QUERIES = {
-    name: function
-    for module in (etl, ingest, maintenance, publishing, quality, rankings, streams)
-    for name, function in vars(module).items()
-    if getattr(function, "__module__", None) == module.__name__
-}
-
 
 @pytest.mark.parametrize("name", queries_with_sql())
 def test_query_equals_its_sql(spark, data_dir, name):
     columns, expected = sql_result(data_dir, name)
 
-    result = QUERIES[name](spark, data_dir)
+    result = all_queries()[name](spark, data_dir)
 
     assert expected
     assert result.columns == columns
