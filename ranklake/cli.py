@@ -214,7 +214,8 @@ def build_parser() -> argparse.ArgumentParser:
     question.add_argument("--name", required=True, help="the answer is saved under answers/<name>")
     ready_made = command(query).add_subparsers(required=True, metavar="name")
     for name, function in all_queries().items():
-        named = ready_made.add_parser(name, parents=[result], help=function.__doc__.replace("%", "%%"))
+        summary = function.__doc__.splitlines()[0].replace("%", "%%")
+        named = ready_made.add_parser(name, parents=[result], help=summary, description=function.__doc__)
         named.add_argument("data_dir")
         named.set_defaults(function=function)
     return parser

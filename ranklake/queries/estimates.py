@@ -7,11 +7,15 @@ from ranklake.operators import sketches
 from ranklake.queries.inputs import new_lake, raw_players, stream_records
 from ranklake.sources.snapshots import SnapshotTable
 
+# The last month that the models may see.
 AS_OF_MONTH = "2025-03"
 
 
 def approx_team_players(spark: SparkSession, data_dir: str) -> DataFrame:
-    """About how many different players each team has ever had."""
+    """About how many different players each team has ever had.
+
+    `numero_jugadores` counts rows, and so a player once for every load.
+    """
     return sketches.team_player_estimates(raw_players(spark, data_dir))
 
 
@@ -23,7 +27,10 @@ def approx_rolling_active_players(spark: SparkSession, data_dir: str) -> DataFra
 
 
 def approx_points_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated monthly percentiles of points."""
+    """Estimated monthly percentiles of points.
+
+    Set beside the fixed tier bounds, they show whether those still fit the field.
+    """
     return sketches.monthly_quantiles(raw_players(spark, data_dir), percents=(10, 25, 50, 75, 90, 99))
 
 
@@ -33,7 +40,10 @@ def approx_player_percentile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_hot_partition_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The keys with at least 1% of the stream's records."""
+    """The keys with at least 1% of the stream's records.
+
+    Such a key is usually a placeholder id, or a sender that is stuck in a loop.
+    """
     return sketches.hot_keys(stream_records(spark, data_dir), "partition_key", share=0.01)
 
 
@@ -63,5 +73,8 @@ def segment_teams(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def learn_tier_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Four natural points bands of the current field."""
+    """Four natural points bands of the current field.
+
+    The bands are clusters on a log scale; their lower ends are a proposal for new tier bounds.
+    """
     return bands.learn_bands(raw_players(spark, data_dir))

@@ -85,7 +85,10 @@ def write_partitioned_parquet(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def discover_raw_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The fields found while registering the raw zone as a table."""
+    """The fields found while registering the raw zone as a table.
+
+    Each gets the narrowest type that fits all its values; text is never taken for a number or a date.
+    """
     return discovery.discover_raw_table(spark, inputs.lake_with_raw_zone(spark, data_dir))
 
 
@@ -97,7 +100,10 @@ def read_catalog_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def points_category_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The tier job's output, with a glimpse of the nested fields that pass through it."""
+    """The tier job's output, with a glimpse of the nested fields that pass through it.
+
+    Every raw row is kept and lies in its tier's folder, so that one tier can be read without the others.
+    """
     lake = inputs.lake_with_raw_table(spark, data_dir)
     etl.points_category_job(spark, etl.TIER_JOB, lake.database, inputs.RAW_PLAYERS, lake.dataset(TIER_TABLE))
     return datasets.read_dataset(spark, lake.dataset(TIER_TABLE)).select(
@@ -111,7 +117,10 @@ def points_category_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def team_aggregation_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The team job's output."""
+    """The team job's output.
+
+    The figures are over all raw rows: the count includes rows without points, and every load adds to it.
+    """
     lake = inputs.lake_with_raw_table(spark, data_dir)
     etl.team_aggregation_job(spark, etl.TEAM_JOB, lake.database, inputs.RAW_PLAYERS, lake.dataset(TEAM_TABLE))
     written = datasets.restore_key(datasets.read_dataset(spark, lake.dataset(TEAM_TABLE)), TEAM_KEY)
@@ -119,13 +128,19 @@ def team_aggregation_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def register_processed_tables(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The rows in each partition of the two processed tables, read by name."""
+    """The rows in each partition of the two processed tables, read by name.
+
+    The null team and the empty team share one folder, and so one partition.
+    """
     partitions = _partition_rows(spark, _processed_lake(spark, data_dir)).groupBy("table_name", "partition_value")
     return partitions.agg(F.count("*").alias("row_count"))
 
 
 def batch_etl_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Records and points per tier and per team, after running the whole batch side on the raw zone."""
+    """Records and points per tier and per team, after running the whole batch side on the raw zone.
+
+    Both tables account for the same records and the same points.
+    """
     lake = inputs.lake_with_raw_zone(spark, data_dir)
     etl.require_success(etl.run_batch_etl(spark, lake))
     groups = _partition_rows(spark, lake).groupBy("table_name", F.col("partition_value").alias("group_value"))
@@ -133,7 +148,10 @@ def batch_etl_run(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def batch_etl_restart(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Statuses and output sizes of three runs onto one lake, of which the first names a missing table."""
+    """Statuses and output sizes of three runs onto one lake, of which the first names a missing table.
+
+    The failure skips the team job without ending the run, and the third run replaces the second's output.
+    """
     lake = inputs.lake_with_raw_table(spark, data_dir)
 
     def output_rows(table: str) -> int:
@@ -151,7 +169,10 @@ def batch_etl_restart(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def final_player_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The national ranking of players, from the registered tier table."""
+    """The national ranking of players, from the registered tier table.
+
+    A player is an id, and stands where their latest row puts them.
+    """
     lake = inputs.lake_with_raw_table(spark, data_dir)
     etl.points_category_job(spark, etl.TIER_JOB, lake.database, inputs.RAW_PLAYERS, lake.dataset(TIER_TABLE))
     discovery.register_processed_tables(spark, lake)
@@ -159,7 +180,10 @@ def final_player_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def final_team_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ranking of teams, from the registered team table."""
+    """The ranking of teams, from the registered team table.
+
+    Teams are placed by their total over all loads. Rows without a team name are left out.
+    """
     lake = inputs.lake_with_raw_table(spark, data_dir)
     etl.team_aggregation_job(spark, etl.TEAM_JOB, lake.database, inputs.RAW_PLAYERS, lake.dataset(TEAM_TABLE))
     discovery.register_processed_tables(spark, lake)
@@ -167,7 +191,10 @@ def final_team_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def files_to_team_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The team ranking at the end of the whole way from ranking files through every zone."""
+    """The team ranking at the end of the whole way from ranking files through every zone.
+
+    Beside each team's figures stands its number of Platino rows, which comes from the tier table.
+    """
     return load_and_rank(inputs.ranking_files(spark, data_dir), inputs.new_lake(spark), inputs.LOAD_ID)
 
 

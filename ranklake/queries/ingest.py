@@ -13,7 +13,9 @@ from ranklake.sources.lake import ERRORS, RAW, Lake
 from ranklake.streaming import delivery
 from ranklake.streaming.runner import UNTIL_DRAINED
 
+# Records from this day on arrive only after the first delivery has stopped.
 RESTART_DATE = "2025-07-07"
+# The day under which recovered records are filed.
 REPLAY_DATE = "2025-08-01"
 
 
@@ -31,7 +33,10 @@ def decode_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def normalize_points(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The written points of the typed ranking as numbers, flagging those that cannot be read."""
+    """The written points of the typed ranking as numbers, flagging those that cannot be read.
+
+    Commas are dropped wherever they stand; `points_format_audit` shows where that misreads a number.
+    """
     entries = quality.read_entry_points(inputs.ranking_entries(spark, data_dir))
     return entries.select(PLAYER, "points_text", POINTS, "readable")
 
@@ -56,7 +61,10 @@ def encode_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def extract_partition_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The date and team by which each record could be routed before any transform."""
+    """The date and team by which each record could be routed before any transform.
+
+    A record without both keys is not routable, which is why delivery stamps the date before it routes.
+    """
     decoded = records.decode_records(inputs.stream_records(spark, data_dir))
     keys = F.col("partition_keys")
     return records.extract_partition_keys(decoded, [DATE, TEAM_KEY]).select(
@@ -69,7 +77,10 @@ def extract_partition_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def transform_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every stream record after the standard transform."""
+    """Every stream record after the standard transform.
+
+    An Ok record has numeric points and its arrival day in the payload. A failed one is left as it came.
+    """
     return records.transform_records(inputs.stream_records(spark, data_dir)).select(
         "sequence_no",
         "recordid",
@@ -97,18 +108,27 @@ def write_error_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def deliver_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The raw zone once the whole stream is delivered."""
+    """The raw zone once the whole stream is delivered.
+
+    It holds one JSON line per Ok record, repeats and late records included, in the folder of its arrival day.
+    """
     return _raw_zone(spark, _delivered_lake(spark, data_dir))
 
 
 def write_error_zone(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The error zone once the whole stream is delivered."""
+    """The error zone once the whole stream is delivered.
+
+    Payloads are untouched and filed by the first thing wrong with them, so that they can be replayed.
+    """
     failed = zones.read_error_records(spark, _delivered_lake(spark, data_dir).errors)
     return failed.select("sequence_no", "recordid", "data_b64", "error_type")
 
 
 def deliver_stream_restart(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What both zones hold after three deliveries: of the early records, of the rest, and of nothing new."""
+    """What both zones hold after three deliveries: of the early records, of the rest, and of nothing new.
+
+    The figures equal those of one unbroken delivery: a restart neither loses nor repeats a record.
+    """
     lake = inputs.new_lake(spark)
     envelopes = inputs.stream_records(spark, data_dir)
     early = F.col("arrival_ts") < F.lit(RESTART_DATE).cast("timestamp_ntz")
@@ -138,7 +158,10 @@ def deliver_custom_transform(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def replay_failed_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The outcome of retrying every record of an earlier error zone."""
+    """The outcome of retrying every record of an earlier error zone.
+
+    Many records failed only through a timeout, lost padding or Latin-1 text, and now reach the raw zone.
+    """
     lake = inputs.new_lake(spark)
     replay.replay_failed_records(inputs.failed_records(spark, data_dir), lake, REPLAY_DATE)
     return replay.read_replay_log(spark, lake)

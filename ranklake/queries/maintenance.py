@@ -11,12 +11,17 @@ from ranklake.sources.datasets import cluster_by_key, read_dataset, write_partit
 from ranklake.sources.lake import TIER_TABLE
 from ranklake.sources.snapshots import SnapshotTable
 
+# The first days of the second and the third load.
 LOAD_BOUNDARIES = ("2024-07-01", "2025-01-01")
+# The first and the last day to rebuild.
 BACKFILL_RANGE = ("2025-03-01", "2025-03-31")
 
 
 def standings_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored standings after merging the stream's records into them."""
+    """The stored standings after merging the stream's records into them.
+
+    One row per player stays current without going through the whole history of loads again.
+    """
     table = SnapshotTable(spark, inputs.new_lake(spark).table("standings"))
     incremental.create_standings(inputs.raw_players(spark, data_dir), table)
     incremental.upsert_standings(inputs.stream_records(spark, data_dir), table)
@@ -24,7 +29,10 @@ def standings_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def incremental_team_aggregation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored team table after the raw rows came in three loads, and after one more run without any."""
+    """The stored team table after the raw rows came in three loads, and after one more run without any.
+
+    Each run reads only dates that it has not seen, and the result equals aggregating everything at once.
+    """
     lake = inputs.new_lake(spark)
     raw_path, table = lake.dataset("raw_by_date"), SnapshotTable(spark, lake.table("teams"))
     players = inputs.raw_players(spark, data_dir).select(TEAM, POINTS, DATE)
@@ -37,7 +45,10 @@ def incremental_team_aggregation(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def backfill_points_category(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rows and points per date and tier, after rebuilding one month of the tier table without repeats."""
+    """Rows and points per date and tier, after rebuilding one month of the tier table without repeats.
+
+    This is the repair after a double load: all other dates keep their files.
+    """
     lake = inputs.lake_with_raw_table(spark, data_dir)
     path = lake.dataset(TIER_TABLE)
     etl.points_category_job(spark, etl.TIER_JOB, lake.database, inputs.RAW_PLAYERS, path, date_folders=True)
@@ -47,11 +58,17 @@ def backfill_points_category(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dedup_raw_loads(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What each date loses when the raw table is written without repeats, and which were loaded twice."""
+    """What each date loses when the raw table is written without repeats, and which were loaded twice.
+
+    A date counts as loaded twice if more than a tenth of its rows are repeats.
+    """
     path = inputs.new_lake(spark).dataset("raw_unique")
     return maintenance.dedup_raw_table(inputs.raw_players(spark, data_dir), path)
 
 
 def compact_raw_zone(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Objects, lines and bytes of each date folder when the raw zone is compacted."""
+    """Objects, lines and bytes of each date folder when the raw zone is compacted.
+
+    Delivery leaves objects every minute, and listing and opening them soon costs more than reading.
+    """
     return maintenance.compact_raw_zone(inputs.raw_lines(spark, data_dir), inputs.new_lake(spark).raw)

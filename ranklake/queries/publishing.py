@@ -21,12 +21,18 @@ def read_json_array(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def audit_ranking_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which ranking files are unreadable, would stop part-way, or are copies."""
+    """Which ranking files are unreadable, would stop part-way, or are copies.
+
+    Run it before a load, which would skip such files, cut them short or count them twice.
+    """
     return publishing.audit_files(inputs.ranking_files(spark, data_dir))
 
 
 def publish_ranking_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The landing zone after unpacking the ranking files to a folder and publishing that folder."""
+    """The landing zone after unpacking the ranking files to a folder and publishing that folder.
+
+    Each file's players are sent in order, keyed by id, until an element without an id or a name stops it.
+    """
     lake = inputs.new_lake(spark)
     inbox = lake.path("inbox")
     write_ranking_files(inputs.ranking_files(spark, data_dir), inbox)
@@ -36,7 +42,10 @@ def publish_ranking_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def resume_stopped_loads(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The elements that stopped loads left behind: sent now, or quarantined for lack of a key."""
+    """The elements that stopped loads left behind: sent now, or quarantined for lack of a key.
+
+    Together with the first load, this accounts for every element of a readable file exactly once.
+    """
     lake = inputs.new_lake(spark)
     jobs.resume_files(inputs.ranking_files(spark, data_dir), lake, inputs.LOAD_ID)
     sent = zones.read_records(spark, lake.landing).withColumn("outcome", F.lit("sent"))
@@ -52,7 +61,10 @@ def publish_keyed_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def publish_ranking_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The landing zone after publishing the typed ranking, with each record decoded again."""
+    """The landing zone after publishing the typed ranking, with each record decoded again.
+
+    The decoded columns equal the table's, nulls included, so nothing is lost on the way into the stream.
+    """
     lake = inputs.new_lake(spark)
     jobs.publish_table(inputs.ranking_entries(spark, data_dir).select(*PLAYER_COLUMNS), lake, inputs.LOAD_ID)
     return records.decode_records(zones.read_records(spark, lake.landing)).select(
@@ -65,7 +77,10 @@ def publish_ranking_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_ranking_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each distinct file content with its copies and records, after publishing the files as they arrive."""
+    """Each distinct file content with its copies and records, after publishing the files as they arrive.
+
+    A file that is uploaded again, under any name and at any time, sends nothing and so inflates no total.
+    """
     lake = inputs.new_lake(spark)
     files = buffered_reader(spark).schema(RANKING_FILE_SCHEMA).parquet(table_pattern(data_dir, "ranking_files"))
     watchers = [deduplication.publish_new_files, deduplication.log_file_arrivals]

@@ -7,17 +7,26 @@ from ranklake.queries.inputs import failed_records, ranking_entries, raw_lines,
 
 
 def raw_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fields that appear, vanish or change type from one raw date to the next."""
+    """Fields that appear, vanish or change type from one raw date to the next.
+
+    Senders change their payloads without notice; this shows the day on which they did.
+    """
     return discovery.schema_drift(raw_lines(spark, data_dir))
 
 
 def raw_quality_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Missing, malformed and out-of-range values per raw date."""
+    """Missing, malformed and out-of-range values per raw date.
+
+    The batch jobs filter nothing, so whatever shows up here ends up in their output.
+    """
     return quality.quality_profile(raw_players(spark, data_dir))
 
 
 def ingest_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each day's records accounted for: delivered, failed, read twice or sent twice."""
+    """Each day's records accounted for: delivered, failed, read twice or sent twice.
+
+    A redelivery repeats a sequence number. A sender's retry repeats key and payload under a new one.
+    """
     return quality.reconcile_ingest(stream_records(spark, data_dir))
 
 
@@ -27,27 +36,42 @@ def failure_triage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def points_format_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The formats in which points are written, flagging those that would be misread."""
+    """The formats in which points are written, flagging those that would be misread.
+
+    `2.500` and `7,5` pass the transform as 2.5 and 75, so no error would ever point to them.
+    """
     return quality.points_formats(ranking_entries(spark, data_dir))
 
 
 def points_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One-off jumps and dips in a player's points."""
+    """One-off jumps and dips in a player's points.
+
+    A value five times above or below both its neighbours is usually a misread separator.
+    """
     return history.points_spikes(raw_players(spark, data_dir))
 
 
 def undelivered_players(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ranked players for whom the stream delivered no good record."""
+    """Ranked players for whom the stream delivered no good record.
+
+    `reason` tells whether to look in the error zone or to ask the sender.
+    """
     return quality.undelivered_players(ranking_entries(spark, data_dir), stream_records(spark, data_dir))
 
 
 def ranking_snapshot_diff(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The new full ranking against the lake's current standings."""
+    """The new full ranking against the lake's current standings.
+
+    It shows who would be added, is missing or has changed, before the ranking is loaded.
+    """
     return quality.snapshot_diff(raw_players(spark, data_dir), ranking_entries(spark, data_dir))
 
 
 def team_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Team spellings that differ only in case, accents or spacing, under one name."""
+    """Team spellings that differ only in case, accents or spacing, under one name.
+
+    The team job compares names exactly, so each of these spellings gets a total of its own there.
+    """
     return team_names.name_variants(raw_players(spark, data_dir))
 
 
@@ -57,15 +81,24 @@ def resolve_team_names(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def player_id_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ids that are used with more than one person's name."""
+    """Ids that are used with more than one person's name.
+
+    Rankings treat an id as one player, and nothing upstream makes sure that it is.
+    """
     return identity.id_conflicts(raw_players(spark, data_dir))
 
 
 def duplicate_player_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Teammates whose names are equal or one typing error apart."""
+    """Teammates whose names are equal or one typing error apart.
+
+    Each pair is probably one person who registered twice, and worth a look by hand.
+    """
     return identity.duplicate_candidates(raw_players(spark, data_dir))
 
 
 def player_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ids that belong to one person."""
+    """The ids that belong to one person.
+
+    Ids that ever had the same name in the same team are linked, and links chain across team changes.
+    """
     return identity.identity_clusters(raw_players(spark, data_dir))

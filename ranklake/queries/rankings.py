@@ -29,17 +29,26 @@ def top_players_per_tier(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def top_players_per_team(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each team's three best current players."""
+    """Each team's three best current players.
+
+    Ties for third place are all kept, and `gap_to_leader` is the distance from the team's best.
+    """
     return leaderboards.top_players_per_team(raw_players(spark, data_dir), top=3)
 
 
 def monthly_rank_movement(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The player ranking of every month, with places gained or lost."""
+    """The player ranking of every month, with places gained or lost.
+
+    A player counts with their last points of the month. After a month away there is no previous place.
+    """
     return leaderboards.monthly_rank_movement(raw_players(spark, data_dir))
 
 
 def month_end_team_standings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The team ranking as it stood at the end of each month."""
+    """The team ranking as it stood at the end of each month.
+
+    Everyone ranked in that month or the two before counts once, so later loads never change a month.
+    """
     return leaderboards.month_end_team_standings(raw_players(spark, data_dir))
 
 
@@ -49,12 +58,18 @@ def team_tier_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def team_points_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each team's exact quartiles and spread of current points."""
+    """Each team's exact quartiles and spread of current points.
+
+    One star lifts a team's mean; the quartiles show how strong the rest is.
+    """
     return teams.points_distribution(raw_players(spark, data_dir))
 
 
 def team_total_inflation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How far repeated loads inflate each team's figures."""
+    """How far repeated loads inflate each team's figures.
+
+    The team table adds up every load. `inflation` is its total over that of the current players alone.
+    """
     return teams.total_inflation(raw_players(spark, data_dir))
 
 
@@ -65,17 +80,26 @@ def player_team_share(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def classify_custom_tiers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How rows would move from the standard tiers to `PROPOSED_TIERS`."""
+    """How rows would move from the standard tiers to `PROPOSED_TIERS`.
+
+    It shows the effect of new thresholds before any table is rebuilt with them.
+    """
     return tiers.compare_tiers(raw_players(spark, data_dir), PROPOSED_TIERS)
 
 
 def tier_month_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rows, players and points by month and tier, with subtotals."""
+    """Rows, players and points by month and tier, with subtotals.
+
+    Players are counted distinctly at every level, so their subtotals are not sums.
+    """
     return tiers.tier_month_summary(raw_players(spark, data_dir))
 
 
 def tier_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Promotions, relegations and stays between consecutive loads."""
+    """Promotions, relegations and stays between consecutive loads.
+
+    `share` is the observed chance of each move from a tier, on which `tier_mix_projection` builds.
+    """
     return tiers.tier_transitions(raw_players(spark, data_dir))
 
 
@@ -85,7 +109,10 @@ def tier_mix_projection(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def player_history_spans(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored history table of each player's team and tier."""
+    """The stored history table of each player's team and tier.
+
+    A few spans per player say where they stood on any date, in place of a row for every load.
+    """
     table = SnapshotTable(spark, new_lake(spark).table("player_history"))
     table.publish(history.history_spans(raw_players(spark, data_dir)))
     return table.read()
@@ -97,7 +124,10 @@ def team_transfers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def team_transfer_influence(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How strongly each team attracts players."""
+    """How strongly each team attracts players.
+
+    A player who leaves an attractive team lends more weight to the team that they join.
+    """
     return history.transfer_influence(raw_players(spark, data_dir))
 
 

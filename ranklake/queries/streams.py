@@ -15,51 +15,78 @@ from ranklake.streaming.runner import UNTIL_DRAINED
 
 
 def stream_points_category(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The tier table, filled as records arrive."""
+    """The tier table, filled as records arrive.
+
+    It holds what the batch tier job would make of the same records, without waiting for that job.
+    """
     lake = _drain(spark, data_dir, delivery.classify_stream)
     return delivery.read_classified(spark, lake).select("sequence_no", *PLAYER_COLUMNS, DATE, TIER)
 
 
 def stream_points_vs_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each Ok record with the points that the lake last held for its player."""
+    """Each Ok record with the points that the lake last held for its player.
+
+    Only days before the record's own count, so `points_change` is what the record itself brings.
+    """
     lake = _drain(spark, data_dir, enrichment.enrich_stream, raw=inputs.raw_players(spark, data_dir))
     return read_dataset(spark, lake.dataset(enrichment.POINTS_CHANGES)).drop(DATE)
 
 
 def stream_dedup_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The records left after dropping redeliveries and sender retries."""
+    """The records left after dropping redeliveries and sender retries.
+
+    Records are the same if key, day and payload are. The same payload on another day is a new load.
+    """
     lake = _drain(spark, data_dir, deduplication.dedup_records)
     unique = read_dataset(spark, lake.path(deduplication.UNIQUE_RECORDS))
     return unique.select("partition_key", DATE, "data_b64", "sequence_no", "recordid", "arrival_ts")
 
 
 def stream_team_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each team's running total, mean and row count."""
+    """Each team's running total, mean and row count.
+
+    The figures equal those of the batch team job over the same records.
+    """
     return _live_table(spark, data_dir, live_tables.keep_team_totals, live_tables.TEAM_TOTALS)
 
 
 def stream_team_standings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Live team figures in which each player counts once."""
+    """Live team figures in which each player counts once.
+
+    A player who moves takes their points along, and a team left without players disappears.
+    """
     return _live_table(spark, data_dir, live_tables.keep_team_standings, live_tables.TEAM_STANDINGS)
 
 
 def stream_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The live top 100."""
+    """The live top 100.
+
+    Players are placed by the points of their latest record, and ties for the last place are all kept.
+    """
     return _live_table(spark, data_dir, live_tables.keep_leaderboard, live_tables.LEADERBOARD)
 
 
 def stream_tier_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every promotion and relegation."""
+    """Every promotion and relegation.
+
+    Records are compared in order of arrival, so one that is read late can add an event or withdraw one.
+    """
     return tier_changes.read_tier_changes(spark, _drain(spark, data_dir, tier_changes.keep_tier_changes))
 
 
 def stream_delivery_windows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Volume, failures and alerts per minute."""
+    """Volume, failures and alerts per minute.
+
+    A minute raises an alert if more than a tenth of its records fail.
+    """
     return _live_table(spark, data_dir, monitoring.keep_delivery_windows, monitoring.DELIVERY_WINDOWS)
 
 
 def stream_load_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The span, size and failures of each ranking load."""
+    """The span, size and failures of each ranking load.
+
+    Senders do not mark their loads, so a load is a burst that ends with over 30 minutes of silence.
+    """
     return _live_table(spark, data_dir, monitoring.keep_load_sessions, monitoring.LOAD_SESSIONS)
 
 
