@@ -16,7 +16,10 @@ The readers take a column name, because their core is SQL text that catalog view
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_STRICT = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
+# Options for Spark's JSON readers: standard syntax only, and strings of any length.
+STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "maxStringLen": str(2**31 - 1)}
+_STRICT = "map(" + ", ".join(f"'{name}', '{value}'" for name, value in STRICT_JSON.items()) + ")"
+
 _STRING = r'"[^"\\]*+(?:\\(?s:.)[^"\\]*+)*+"'
 # Values with groups around what an outline keeps: the quotes of a valid string, and the first digits of
 # a number's whole and fractional parts. Whole parts that may exceed 64 bits do not match.
@@ -83,7 +86,7 @@ def is_json(column: str) -> Column:
 def array_elements(column: str) -> Column:
     """The JSON text of each element of a text that is exactly one strict JSON array; otherwise null."""
     values = F.expr(_sealed_sql(column, "array<string>")).getItem(0)
-    emptied = F.from_json(F.regexp_replace(column, _STRING, '""'), "array<string>")
+    emptied = F.from_json(F.regexp_replace(column, _STRING, '""'), "array<string>", STRICT_JSON)
     return F.zip_with(
         values,
         emptied,
@@ -96,7 +99,7 @@ def field_kinds(column: str) -> Column:
 
     The kinds are boolean, array, object, integer (64 bits, no fraction or exponent) and number.
     """
-    traces = F.expr(_last_key_wins_sql(f"from_json({_outline_sql(column)}, 'map<string,string>')"))
+    traces = F.expr(_last_key_wins_sql(f"from_json({_outline_sql(column)}, 'map<string,string>', {_STRICT})"))
     kinds = F.transform_values(F.map_filter(traces, lambda _, trace: trace != ""), lambda _, trace: _kind(trace))
     return F.when(F.col(column).rlike(_BARE_VALUE), kinds).otherwise(F.create_map())
 

@@ -90,7 +90,7 @@ def retention_cohorts(players: DataFrame) -> DataFrame:
     )
 
 
-def points_history(players: DataFrame, since: str) -> DataFrame:
+def points_history(players: DataFrame, since: str | None) -> DataFrame:
     """Each player's points on every day with points from `since` on, and on their last such day before it."""
     recent_day = F.when(F.col(DATE) >= since, F.col(DATE)).alias("recent_day")
     return greatest_rows(players.where(F.col(POINTS).isNotNull()), [DATE, POINTS], per=[recent_day]).drop("recent_day")

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ranklake.functions.encoding import digest, to_base64
-from ranklake.functions.json_text import array_elements, is_json
+from ranklake.functions.json_text import STRICT_JSON, array_elements, is_json
 from ranklake.functions.text import sql_name
 from ranklake.operators.columns import with_column_once
 from ranklake.operators.joins import lookup
@@ -60,7 +60,7 @@ def read_json_array(parsed_files: DataFrame) -> DataFrame:
 
 def element_record(load_id: str) -> list[Column]:
     """A file element as a stream record, which arrives when its file did. Without an id key, its key is null."""
-    player_id = F.from_json("payload", f"{ID_KEY} string")[ID_KEY]
+    player_id = F.from_json("payload", f"{ID_KEY} string", STRICT_JSON)[ID_KEY]
     envelope = _envelope(
         source=F.concat_ws("-", F.lit(load_id), "file_id"),
         position=F.col("element_no"),

@@ -51,7 +51,7 @@ def one_edit_pairs(texts: DataFrame, text: str, by: Sequence[str] = ()) -> DataF
     )
     a, b = F.col("a"), F.col("b")
     # Signatures are hashes, so a match is confirmed on the values.
-    confirmed = (a[text] < b[text]) & (F.levenshtein(a[text], b[text]) == 1)
+    confirmed = (a[text] < b[text]) & (F.levenshtein(a[text], b[text], threshold=1) == 1)
     for key in by:
         confirmed &= a[key].eqNullSafe(b[key])
     matches = cuts.toDF("signature", "a").join(cuts.toDF("signature", "b"), "signature")

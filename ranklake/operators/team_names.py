@@ -47,7 +47,7 @@ def resolve_names(players: DataFrame, max_size_ratio: float = 0.5, min_shared: f
     pairs = _with_shared_players(checkpoint(_similar_names(names, rosters)), rosters)
 
     rare, common = F.col("rare"), F.col("common")
-    slip = (F.levenshtein(rare, common) == 1) & (F.length(rare) != F.length(common))
+    slip = (F.levenshtein(rare, common, threshold=1) == 1) & (F.length(rare) != F.length(common))
     misspelled = (slip & (F.col("rare_players") <= max_size_ratio * F.col("common_players"))) | (
         (F.col("shared") > 0) & (F.col("shared") >= min_shared * F.col("rare_players"))
     )
@@ -99,7 +99,7 @@ def _similar_names(names: DataFrame, rosters: DataFrame) -> DataFrame:
         through_players.union(through_spelling)
         .toDF("a", "b")
         .distinct()
-        .where((F.levenshtein(a, b) <= 2) & (_squad_marks(a) == _squad_marks(b)))
+        .where(F.levenshtein(a, b, threshold=2).between(1, 2) & (_squad_marks(a) == _squad_marks(b)))
     )
     sized = lookup(lookup(similar, names.toDF("a", "a_players"), ["a"]), names.toDF("b", "b_players"), ["b"])
     ends = [F.struct(F.col(f"{end}_players").alias("players"), F.col(end).alias("name")) for end in "ab"]

@@ -17,6 +17,9 @@ from ranklake.sources.scratch import checkpoint
 from ranklake.sources.zones import read_raw_lines
 
 MAX_COLUMNS = 10_000
+# A field with more inner arrays and objects, or more inner keys, than this is a document and stays JSON text.
+_MAX_NESTED = 32
+_MAX_INNER_KEYS = 1000
 
 
 def discover_raw_table(
@@ -94,6 +97,8 @@ def _read_sql(key: str, data_type: T.DataType) -> str:
 def _column_type(field: Row) -> T.DataType:
     if field.field_type not in ("array", "struct"):
         return T.DataType.fromDDL(field.field_type)
+    if field.nested_schema.count("<") > _MAX_NESTED or field.nested_schema.count(":") > _MAX_INNER_KEYS:
+        return T.StringType()
     ddl = re.sub(r"(`[^`]*`)|OBJECT<", lambda match: match.group(1) or "STRUCT<", field.nested_schema)
     return _storable(T.DataType.fromDDL(ddl))
 

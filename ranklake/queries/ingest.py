@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ranklake.functions.dates import day_of
+from ranklake.functions.json_text import STRICT_JSON
 from ranklake.operators import quality, records
 from ranklake.plans import replay
 from ranklake.queries import inputs
@@ -178,6 +179,6 @@ def _delivered_lake(spark: SparkSession, data_dir: str, **options) -> Lake:
 
 
 def _raw_zone(spark: SparkSession, lake: Lake) -> DataFrame:
-    player = F.from_json("json_line", PLAYER_OBJECT_SCHEMA)
+    player = F.from_json("json_line", PLAYER_OBJECT_SCHEMA, STRICT_JSON)
     lines = zones.read_raw_lines(spark, lake.raw).withColumn("player", player)
     return lines.select(DATE, *(F.col("player")[name].alias(name) for name in PLAYER_COLUMNS), "json_line")

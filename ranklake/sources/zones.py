@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ranklake.functions.json_text import STRICT_JSON
 from ranklake.schema import DATE, ENVELOPE_COLUMNS, ENVELOPE_SCHEMA
 from ranklake.sources.appends import LAKE_FOLDER, addressed_line
 from ranklake.sources.filesystem import has_data
@@ -22,7 +23,7 @@ def read_folder(
     """The rows of a folder that jobs append to; none if nothing has been appended yet."""
     if not has_data(spark, path):
         return small_table(spark, [], schema)
-    return load_tree(spark, path, file_format, schema, **options)
+    return load_tree(spark, path, file_format, schema, **(STRICT_JSON if file_format == "json" else {}), **options)
 
 
 def write_records(records: DataFrame, path: str) -> None:

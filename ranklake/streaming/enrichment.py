@@ -1,11 +1,10 @@
 """Setting arriving records against the lake's history."""
 
-from datetime import date, timedelta
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from ranklake.functions.dates import day_of
 from ranklake.operators.history import points_history, with_previous_points
 from ranklake.operators.records import player_records
 from ranklake.operators.tiers import cast_points
@@ -25,15 +24,15 @@ def enrich_stream(
     Batches are joined with a digest of `raw` that has about one row per player, and that a restart renews.
     A record that is later than `usual_delay_days` is still matched exactly: the digest is rebuilt for it.
     """
-    history, covered_from = None, date.max
+    history = covered_from = None
 
     def write(batch: DataFrame, staged: Lake) -> None:
         nonlocal history, covered_from
         with cached(batch):
-            first_day = batch.agg(F.min(DATE).cast("date")).first()[0] or covered_from
-            if history is None or first_day < covered_from:
-                covered_from = first_day - timedelta(days=usual_delay_days)
-                history = checkpoint(points_history(cast_points(raw), covered_from.isoformat()))
+            first_day, with_margin = batch.agg(F.min(DATE), day_of(F.date_sub(F.min(DATE), usual_delay_days))).first()
+            if covered_from is None or (first_day or covered_from) < covered_from:
+                covered_from = with_margin
+                history = checkpoint(points_history(cast_points(raw), covered_from))
             with_previous_points(batch, history).write.parquet(staged.dataset(POINTS_CHANGES))
 
     records = player_records(envelopes).select("sequence_no", PLAYER, POINTS, DATE)

@@ -126,6 +126,13 @@ def test_the_discovered_table_has_typed_columns_for_all_keys(spark, lake):
     )
 
 
+def test_very_deep_or_wide_values_stay_json_text(spark, lake):
+    deep, wide = "[" * 900 + "]" * 900, "{" + ",".join(f'"{number}":1' for number in range(5000)) + "}"
+    add_lines(spark, lake, "2025-01-01", f'{{"deep": {deep}, "wide": {wide}, "blank": {{"": 1}}}}')
+    etl.require_success(etl.run_batch_etl(spark, lake))
+    assert rows_of(read_catalog_table(spark, lake.database, TIER_TABLE).select("deep", "wide")) == [(deep, wide)]
+
+
 def test_a_second_discovery_sees_new_dates_and_types(spark, lake):
     add_lines(spark, lake, "2025-01-01", '{"Dorsal": 1}')
     discovery.discover_raw_table(spark, lake)

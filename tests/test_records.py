@@ -30,6 +30,7 @@ PAYLOADS = [
     *((f'{{"Puntos":"{text}"}}', "bad_points") for text in ("", "n/a", "12d", "0x1p3", "nan", "1e999", "١٢")),
     *((text, "not_object") for text in ('[{"Puntos":1}]', "5", "null", '"{}"')),
     *((text, "bad_json") for text in ("", "{broken", "{'Puntos':1}", '{"Puntos":NaN}', "\ufeff{}")),
+    ('{"a":' + "[" * 100_000, "bad_json"),
     *(('{"Puntos":1}' + tail, "bad_json") for tail in (" x", "]", ",0]", "{}")),
 ]
 
@@ -73,7 +74,7 @@ def test_other_fields_keep_their_values_and_types(spark):
 
 
 def test_a_very_long_payload_passes_whole(spark):
-    remarks = 'a\\"ñ😀\n' * 200_000
+    remarks = 'a\\"ñ😀\n' * 200_000 + "x" * 20_000_000
     [row] = transformed(spark, [("id", b64({"Observaciones": remarks, "Dorsal": 1}))])
     assert json.loads(row.json_line) == {"Observaciones": remarks, "Dorsal": 1, "processing_date": "2025-07-01"}
 

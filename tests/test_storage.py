@@ -13,8 +13,9 @@ from ranklake.sources.filesystem import StoragePath
 from ranklake.sources.scratch import scratch_folder
 from ranklake.sources.snapshots import SnapshotTable
 from ranklake.sources.tables import small_table
+from ranklake.sources.zones import read_error_records, write_error_records
 from tests.awkward import TEAMS
-from tests.support import rows_of, settings
+from tests.support import NOON, envelopes, rows_of, settings
 
 
 def write_numbers(spark):
@@ -103,6 +104,12 @@ def test_a_dataset_can_be_rewritten_after_a_failed_write(spark, lake):
     assert stored_numbers(spark, lake) == [0, 1]
 
 
+def test_a_very_long_failed_payload_is_read_back_whole(spark, lake):
+    failed = envelopes(spark, [(1, "r1", "key", NOON, "x" * 21_000_000)]).withColumn("error_type", F.lit("bad_utf8"))
+    write_error_records(failed, lake.errors)
+    assert rows_of(read_error_records(spark, lake.errors).select(F.length("data_b64"))) == [(21_000_000,)]
+
+
 def test_scratch_space_is_inside_the_checkpoint_folder(spark):
     folder = str(scratch_folder(spark, "work"))
     assert (spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()) in folder

@@ -105,7 +105,7 @@ def test_enrichment_stores_every_record_once(spark, awkward_dir, lake):
 def test_a_very_late_record_meets_the_history_of_its_own_day(spark, lake):
     days = ["2024-01-01", "2024-02-01", "2025-06-01"]
     raw = players(spark, [("1", None, float(points), None, day) for points, day in enumerate(days)])
-    for number, at in enumerate([NOON, datetime(2024, 2, 1), datetime(2024, 1, 1)]):
+    for number, at in enumerate([NOON, datetime(2024, 2, 1), datetime(2024, 1, 1), datetime.min]):
         zones.write_records(envelopes(spark, [record(number, at=at)]), lake.landing)
     stream = zones.read_record_stream(spark, lake.landing, buffer_mb=0)
 
@@ -113,7 +113,7 @@ def test_a_very_late_record_meets_the_history_of_its_own_day(spark, lake):
 
     enriched = read_dataset(spark, lake.dataset(enrichment.POINTS_CHANGES))
     matches = enriched.select("sequence_no", "previous_date", "points_change")
-    assert_same_rows(matches, [(0, days[2], 8.0), (1, days[0], 10.0), (2, None, None)])
+    assert_same_rows(matches, [(0, days[2], 8.0), (1, days[0], 10.0), (2, None, None), (3, None, None)])
 
 
 def assert_one_whole_row_per_group(rows, data_dir):
