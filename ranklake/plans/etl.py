@@ -7,7 +7,6 @@ import logging
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -92,23 +91,34 @@ def read_team_table(spark: SparkSession, database: str) -> DataFrame:
 
 
 def run_jobs(
-    spark: SparkSession, lake: Lake, table_name: str, date_folders: bool = False, team_folders: bool = True
+    spark: SparkSession,
+    lake: Lake,
+    table_name: str,
+    date_folders: bool = False,
+    team_folders: bool = True,
+    discover: bool = False,
 ) -> list[JobRun]:
     """Run the tier job and, if it succeeds, the team job; then register whatever output exists.
 
-    A failure is reported in the result and not raised.
+    With `discover`, the tier job first registers the lake's raw zone as `table_name`. A failure is
+    reported in the result and not raised.
     """
-    jobs = [
-        (TIER_JOB, TIER_TABLE, partial(points_category_job, date_folders=date_folders)),
-        (TEAM_JOB, TEAM_TABLE, partial(team_aggregation_job, team_folders=team_folders)),
-    ]
+
+    def tier_job(output_path: str) -> None:
+        if discover:
+            discover_raw_table(spark, lake, table_name, text_fields=PLAYER_KEYS)
+        points_category_job(spark, TIER_JOB, lake.database, table_name, output_path, date_folders=date_folders)
+
+    def team_job(output_path: str) -> None:
+        team_aggregation_job(spark, TEAM_JOB, lake.database, table_name, output_path, team_folders)
+
     runs: list[JobRun] = []
-    for job_name, dataset, job in jobs:
+    for job_name, dataset, job in [(TIER_JOB, TIER_TABLE, tier_job), (TEAM_JOB, TEAM_TABLE, team_job)]:
         if any(run.status != SUCCEEDED for run in runs):
             runs.append(JobRun(job_name, dataset, SKIPPED))
             continue
         try:
-            job(spark, job_name, lake.database, table_name, lake.dataset(dataset))
+            job(lake.dataset(dataset))
         except Exception as error:
             _log.error("%s failed: %s", job_name, error)
             runs.append(JobRun(job_name, dataset, FAILED, str(error)))
@@ -123,8 +133,7 @@ def run_batch_etl(
     spark: SparkSession, lake: Lake, date_folders: bool = False, team_folders: bool = True
 ) -> list[JobRun]:
     """The whole batch side: discover the raw zone, run both jobs on it and register their output."""
-    discover_raw_table(spark, lake, RAW_TABLE, text_fields=PLAYER_KEYS)
-    return run_jobs(spark, lake, RAW_TABLE, date_folders, team_folders)
+    return run_jobs(spark, lake, RAW_TABLE, date_folders, team_folders, discover=True)
 
 
 def require_success(runs: list[JobRun]) -> None:

@@ -78,6 +78,16 @@ def test_output_is_registered_even_after_a_failure(spark, lake):
         etl.require_success(runs)
 
 
+def test_a_missing_raw_zone_fails_the_run_and_leaves_earlier_output(spark, lake):
+    register_golden(spark, lake)
+    etl.points_category_job(spark, "earlier", lake.database, "golden", lake.dataset(TIER_TABLE))
+
+    failed, skipped = etl.run_batch_etl(spark, lake)
+
+    assert (failed.status, skipped.status) == ("FAILED", "SKIPPED") and "no raw zone" in failed.error
+    assert read_catalog_table(spark, lake.database, TIER_TABLE).count() == len(GOLDEN)
+
+
 def test_registering_again_changes_nothing(spark, lake):
     register_golden(spark, lake)
     etl.team_aggregation_job(spark, "flat", lake.database, "golden", lake.dataset(TEAM_TABLE), team_folders=False)

@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 from ranklake.operators import records, teams
 from ranklake.operators.identity import duplicate_candidates
 from ranklake.operators.joins import lookup
+from ranklake.operators.ordering import with_total_before
+from ranklake.operators.ranking import final_ranking
 from ranklake.queries import inputs, quality
 from ranklake.sources.datasets import cluster_by_key, write_partitioned_parquet
 from ranklake.sources.zones import read_record_stream, write_records
@@ -51,6 +53,14 @@ def test_a_lookup_splits_a_hot_key(skewed):
     assert "skew=true" in final_plan(lookup(skewed, skewed.groupBy("key").count(), ["key"], "left"))
 
 
+def test_ranking_a_hot_group_takes_several_tasks(spark, skewed):
+    scored = skewed.where("key = 'hot'")
+    totals = with_total_before(scored.withColumn("one", F.lit(1)), "ahead", "one", order=["value"], by=["key"])
+    per_task = totals.groupBy(F.spark_partition_id()).agg(F.count_if(F.col("ahead") >= 0)).collect()
+    assert max(count for _, count in per_task) < scored.count() / 3
+    assert "SinglePartition" not in final_plan(final_ranking(scored, "value"))
+
+
 def test_a_hot_partition_is_written_by_several_tasks(skewed, lake):
     write_partitioned_parquet(cluster_by_key(skewed.where("key IN ('hot', '1')"), "key"), lake.root, ["key"])
     assert len(list(Path(lake.root).glob("key=hot/*.parquet"))) > 3

@@ -1,6 +1,7 @@
 """Appends and snapshots under failures."""
 
 from pathlib import Path
+from types import SimpleNamespace
 
 import pytest
 from pyspark.errors import PySparkException
@@ -115,6 +116,12 @@ def test_scratch_space_is_inside_the_checkpoint_folder(spark):
     assert (spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()) in folder
 
 
+def test_a_cluster_must_name_its_shared_folder():
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    with pytest.raises(ValueError, match="spark.checkpoint.dir"):
+        scratch_folder(SimpleNamespace(sparkContext=context, conf={}), "work")
+
+
 def test_default_settings_yield_to_the_owner_and_leave_no_trace(spark):
     with settings(spark, {"ranklake.test.theirs": "1"}):
         with default_settings(spark, {"ranklake.test.theirs": "2", "ranklake.test.ours": "3"}):
