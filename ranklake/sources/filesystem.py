@@ -33,6 +33,11 @@ class StoragePath:
     def name(self) -> str:
         return self._path.getName()
 
+    @property
+    def uri(self) -> str:
+        """The address with special characters escaped."""
+        return self._path.toUri().toString()
+
     @property
     def parent(self) -> StoragePath:
         return self._at(self._path.getParent())
@@ -77,13 +82,16 @@ class StoragePath:
             stream.close()
 
     def create_text(self, text: str) -> None:
+        self.create_bytes(text.encode())
+
+    def create_bytes(self, content: bytes) -> None:
         """Create a file that appears whole or not at all."""
         if self.exists():
             raise FileExistsError(str(self))
         draft = self.parent / f".{uuid.uuid4().hex}"
         stream = self._filesystem.create(draft._path, False)
         try:
-            stream.write(bytearray(text.encode()))
+            stream.write(bytearray(content))
         finally:
             stream.close()
         draft.move_to(self)
