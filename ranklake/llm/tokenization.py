@@ -1,16 +1,18 @@
 """Turning texts into token ids inside a task, with every distinct word encoded once.
 
-A byte-level BPE tokenizer never merges across the point where white space follows something else. Texts
-are cut at those points into *runs*: white space and the word after it. Arrow finds the distinct runs, only
-those not seen before go to the tokenizer, and the ids of the texts are gathered from theirs.
+A byte-level BPE tokenizer never merges across the point where white space follows something else, or where a
+full stop or comma follows a letter. Texts are cut at those points into *runs*. Arrow finds the distinct runs,
+only those not seen before go to the tokenizer, and the ids of the texts are gathered from theirs.
 """
 
 import hashlib
 import json
 import os
+import re
 from collections.abc import Callable
 from dataclasses import dataclass, field
 from functools import lru_cache
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -19,11 +21,13 @@ from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from ranklake.llm.arrays import binary_column, flat_bytes, flat_lists, is_space
+from ranklake.llm.arrays import binary_column, flat_bytes, is_space, offsets_of
 
-SLICE_BYTES = 4 * 2**20
-_REMEMBERED_BYTES = 16 * 2**20
-_RUNS_PER_CALL = 2**14
+SLICE_BYTES = 2 * 2**20
+ID_TYPE = np.dtype("<u4")
+_REMEMBERED_BYTES = 80 * 2**20
+_ENTRY_OVERHEAD_BYTES = 130
+_RUNS_PER_LINE = 200
 # White space outside ASCII, by Unicode's White_Space property.
 _WIDE_SPACES = (0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000)
 _ENDS_WIDE_SPACE = np.zeros((256, 256), bool)
@@ -51,92 +55,105 @@ class TokenizerFile:
         return cls(hashlib.sha256(content).hexdigest(), spark.sparkContext.broadcast(content.decode()))
 
 
-def splits_at_spaces(definition: dict) -> bool:
+def splits_into_runs(definition: dict) -> bool:
     """Whether a tokenizer gives a text the ids of its runs, one after the other."""
-    splitter = definition.get("pre_tokenizer") or {}
+    splitter, model = definition.get("pre_tokenizer") or {}, definition["model"]
     return (
         not definition.get("normalizer")
-        and not definition["model"].get("dropout")
         and splitter.get("type") == "ByteLevel"
         and splitter.get("use_regex", True)
         and not splitter.get("add_prefix_space")
+        and "merges" in model
+        and not any(model.get(option) for option in ("dropout", "continuing_subword_prefix", "end_of_word_suffix"))
+        and sum(len(token) == 1 for token in model["vocab"]) >= 256
         and not any(
-            token["lstrip"] or token["rstrip"] or token["single_word"] or any(map(str.isspace, token["content"]))
+            token["lstrip"] or token["rstrip"] or token["single_word"] or re.search(r"[\s.,]", token["content"])
             for token in definition.get("added_tokens", ())
         )
     )
 
 
 class RunEncoder:
-    """Encodes texts through `encode_runs`, and remembers the most used runs within a fixed memory."""
+    """Encodes texts through `encode_runs`, which maps distinct runs to the bytes of their ids.
 
-    def __init__(self, encode_runs: Callable[[list[str]], list[list[int]]], memory: int = _REMEMBERED_BYTES) -> None:
+    Results are remembered until they fill `memory`, and then forgotten; common runs soon return.
+    """
+
+    def __init__(self, encode_runs: Callable[[list[str]], dict[str, bytes]], memory: int = _REMEMBERED_BYTES) -> None:
         self._encode_runs = encode_runs
         self._memory = memory
-        self._runs = pa.array([], pa.binary())
-        self._ids = pa.array([], pa.list_(pa.int32()))
-        self._uses = np.zeros(0, np.int64)
+        self._known: dict[str, bytes] = {}
+        self._held = 0
 
     def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of the texts, as a ragged array. A null text has none."""
         data, offsets = flat_bytes(texts)
-        if not len(data):
-            return np.zeros(0, np.int32), offsets
         cuts = _run_offsets(data, offsets)
-        numbers = self._learn(binary_column(data, cuts))
-        gathered = self._ids.take(numbers)
-        self._forget_rare_runs()
-        return gathered.values.to_numpy(), gathered.offsets.to_numpy()[np.searchsorted(cuts, offsets)].astype(np.int64)
-
-    def _learn(self, runs: pa.Array) -> np.ndarray:
-        """Encode the runs that are new, and return the number under which each run is kept."""
-        numbered = pc.dictionary_encode(pa.chunked_array([self._runs, runs])).chunks[-1]
-        new_runs = numbered.dictionary[len(self._runs) :].cast(pa.string()).to_pylist()
-        ids = pa.concat_arrays([self._ids, pa.array(self._encode_runs(new_runs), self._ids.type)])
-        numbers = numbered.indices.to_numpy()
-        uses = np.bincount(numbers, minlength=len(ids))
-        uses[: len(self._uses)] += self._uses
-        self._runs, self._ids, self._uses = numbered.dictionary, ids, uses
-        return numbers
-
-    def _forget_rare_runs(self) -> None:
-        while self._runs.nbytes + self._ids.nbytes > self._memory and len(self._uses):
-            kept = np.argsort(-self._uses, kind="stable")[: len(self._uses) * 3 // 4]
-            self._runs, self._ids, self._uses = self._runs.take(kept), self._ids.take(kept), self._uses[kept]
+        runs = pc.dictionary_encode(binary_column(data, cuts))
+        encoded = self._look_up(runs.dictionary.cast(pa.string()).to_numpy(zero_copy_only=False).tolist())
+        packed, run_offsets = flat_bytes(pa.array(encoded, pa.large_binary()).take(runs.indices))
+        return packed.view(ID_TYPE), run_offsets[np.searchsorted(cuts, offsets)] // ID_TYPE.itemsize
+
+    def _look_up(self, runs: list[str]) -> list[bytes]:
+        encoded = list(map(self._known.get, runs))
+        new = self._encode_runs([run for run, ids in zip(runs, encoded) if ids is None])
+        if self._held > self._memory:
+            self._known, self._held = {}, 0
+        self._known |= new
+        self._held += _ENTRY_OVERHEAD_BYTES * len(new) + sum(map(len, chain(new, new.values())))
+        return [ids or new[run] for run, ids in zip(runs, encoded)]
 
 
 def _run_offsets(data: np.ndarray, text_offsets: np.ndarray) -> np.ndarray:
-    space = is_space(data)
+    space, stop, letter = is_space(data), (data == ord(".")) | (data == ord(",")), data - np.uint8(ord("a")) < 26
     cut = np.zeros(len(data) + 1, bool)
-    cut[1:-1] = space[1:] & ~space[:-1]
+    cut[1:-1] = (space[1:] & ~space[:-1]) | (stop[1:] & letter[:-1])
     after_wide = np.flatnonzero(cut[1:] & (data >= 0x80))
     cut[after_wide + 1] = ~_ENDS_WIDE_SPACE[data[after_wide - 1], data[after_wide]]
     cut[text_offsets] = True
     return np.flatnonzero(cut)
 
 
+class _Library:
+    """The tokenizers library, without special tokens, truncation or padding."""
+
+    def __init__(self, definition: str) -> None:
+        self._tokenizer = Tokenizer.from_str(definition)
+        self._tokenizer.no_truncation()
+        self._tokenizer.no_padding()
+        sizes = {number: len(token) for token, number in self._tokenizer.get_vocab().items()}
+        sizes |= {number: len(str(token).encode()) for number, token in self._tokenizer.get_added_tokens_decoder().items()}
+        self._token_bytes = np.bincount(list(sizes), list(sizes.values())).astype(np.int64)
+
+    def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        ids = [encoding.ids for encoding in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        return np.fromiter(chain.from_iterable(ids), ID_TYPE), offsets_of(list(map(len, ids)))
+
+    def encode_runs(self, runs: list[str]) -> dict[str, bytes]:
+        """A call costs as much as a word, so ordinary words go in as lines, and the ids are cut apart by size."""
+        words, others = [], []
+        for run in runs:
+            (words if run[0] == " " and not run[-1].isspace() else others).append(run)
+        lines = ["".join(words[start : start + _RUNS_PER_LINE]) for start in range(0, len(words), _RUNS_PER_LINE)]
+        ids, _ = self.encode(lines + others)
+        run_offsets = offsets_of([len(run.encode()) for run in words + others])
+        cuts = np.searchsorted(offsets_of(self._token_bytes[ids]), run_offsets) * ID_TYPE.itemsize
+        packed = ids.tobytes()
+        return {run: packed[start:end] for run, (start, end) in zip(words + others, pairwise(cuts.tolist()))}
+
+
 @lru_cache(maxsize=1)
 def library_encoder(file: TokenizerFile) -> Encoder:
-    """The ids that the tokenizers library gives without special tokens, truncation or padding."""
-    tokenizer = Tokenizer.from_str(file.content.value)
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-
-    def encode(texts: list[str]) -> list[list[int]]:
-        return [
-            encoding.ids
-            for start in range(0, len(texts), _RUNS_PER_CALL)
-            for encoding in tokenizer.encode_batch_fast(texts[start : start + _RUNS_PER_CALL], add_special_tokens=False)
-        ]
-
+    """Gives texts the ids that the tokenizers library does. A worker keeps it from task to task."""
     # Spark already runs one task per core.
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-    if splits_at_spaces(json.loads(file.content.value)):
-        return RunEncoder(encode)
-    return lambda texts: flat_lists(pa.array(encode(pc.fill_null(texts, "").to_pylist()), pa.list_(pa.int32())))
+    library = _Library(file.content.value)
+    if splits_into_runs(json.loads(file.content.value)):
+        return RunEncoder(library.encode_runs)
+    return lambda texts: library.encode(pc.fill_null(texts, "").to_pylist())
 
 
 def ended_ids(file: TokenizerFile, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
-    """The library's ids of each text followed by `end_id`, as a ragged array of little-endian 32-bit integers."""
+    """The library's ids of each text followed by `end_id`, as a ragged array of `ID_TYPE`."""
     ids, offsets = library_encoder(file)(texts)
-    return np.insert(ids, offsets[1:], end_id).astype("<u4"), offsets + np.arange(len(offsets))
+    return np.insert(ids, offsets[1:], end_id), offsets + np.arange(len(offsets))
