@@ -4,7 +4,7 @@ import json
 from collections.abc import Callable
 from string import ascii_lowercase, ascii_uppercase
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -51,3 +51,9 @@ def runs(ordered: Column, key: Callable[[Column], Column] = lambda value: value)
 def ascii_lower(text: Column) -> Column:
     """The text with A to Z in lower case, and all other characters as they are."""
     return F.translate(text, ascii_uppercase, ascii_lowercase)
+
+
+def with_fields(rows: DataFrame, struct: Column) -> DataFrame:
+    """Add the fields of a costly struct as columns, in place of any namesakes. It is computed once per row."""
+    names = rows.select(struct).schema[0].dataType.names
+    return rows.drop(*names).select("*", F.inline(F.array(struct)))

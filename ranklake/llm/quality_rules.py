@@ -12,7 +12,7 @@ from dataclasses import asdict, dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ranklake.llm.expressions import constant, indices, let, runs, total
+from ranklake.llm.expressions import constant, indices, let, runs, total, with_fields
 
 _SPACE = r"\x20\x09-\x0D"
 _PLAIN_LETTER = r"a-z\p{Ll}\p{Lo}\p{Lm}\p{M}"
@@ -77,9 +77,7 @@ def judge_documents(
     docs: DataFrame, references: Sequence[LanguageReference], limits: QualityLimits = QualityLimits()
 ) -> DataFrame:
     """Add the fields of `quality_verdict` to every row, in place of any columns of the same names."""
-    verdict = quality_verdict(F.col("text"), references, limits)
-    names = docs.select(verdict).schema[0].dataType.names
-    return docs.drop(*names).select("*", F.inline(F.array(verdict)))
+    return with_fields(docs, quality_verdict(F.col("text"), references, limits))
 
 
 def quality_verdict(text: Column, references: Sequence[LanguageReference], limits: QualityLimits) -> Column:
