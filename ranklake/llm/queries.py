@@ -1,11 +1,33 @@
-"""Ready-made runs of the corpus operators over a folder of input tables. Each takes `(spark, data_dir)`."""
+"""Ready-made runs of the corpus operators over a folder of input tables. Each takes `(spark, data_dir)`.
 
-from pyspark.sql import DataFrame, SparkSession
+Tokens are those of `byte_bpe_50k.json` in the folder that TOKENIZER_DIR names. Runs that write files do so on
+shared scratch space, and return what they read back.
+"""
 
-from ranklake.llm import quality_rules, warc
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from ranklake.llm import bpe, packing, quality_rules, token_files, warc
+from ranklake.llm.minhash import MinHash
+from ranklake.llm.near_duplicates import find_near_duplicates
+from ranklake.llm.quality_classifier import fit_quality_model, score_quality
+from ranklake.llm.tokenization import tokenizer_path
+from ranklake.llm.toxicity import fit_toxicity_model, score_toxicity
 from ranklake.sources.scratch import scratch_folder
 from ranklake.sources.tables import read_table
 
+SEQUENCE_TOKENS = 1024
+END_ID = 2
+# For each kind of label: the number of folds, and the fold that is never learned from.
+_HELD_OUT_FOLDS = {"toxic": (5, 0), "quality": (3, 1)}
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document for toxicity and list its offending spans. A fifth is held out from training."""
+    docs = read_table(spark, data_dir, "documents")
+    scored = score_toxicity(docs, fit_toxicity_model(docs, training_labels(spark, data_dir, "toxic")))
+    return scored.select("doc_id", _held_out("toxic"), "score", "predicted", F.to_json("spans").alias("spans"))
+
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure every document, and say whether it is long, varied and language-like enough to keep."""
@@ -13,9 +35,63 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality_rules.judge_documents(docs.select("doc_id", "text"), quality_rules.fit_references(docs)).drop("text")
 
 
+def duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Put every document in a group with those that share 80 percent of their four-word shingles with a member."""
+    return find_near_duplicates(read_table(spark, data_dir, "documents"), MinHash(shingle_words=4))
+
+
+def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pack all documents into sequences of 1024 tokens, and say where each piece goes."""
+    return packing_plan(read_table(spark, data_dir, "documents"))
+
+
 def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive every page, storing equal payloads once, and describe the records as they are read back."""
     archive = str(scratch_folder(spark, "archive"))
     index = warc.write_archive(read_table(spark, data_dir, "pages"), archive)
     records = warc.read_records(index, archive)
     return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def stored_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write all documents as range-coded token files, and give each one's place and checksum as read back."""
+    folder = str(scratch_folder(spark, "tokens"))
+    index = token_files.write_token_files(read_table(spark, data_dir, "documents"), folder, tokenizer_path(), END_ID)
+    return _with_checksum(token_files.read_token_files(index, folder))
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document for quality. A third is held out from training."""
+    docs = read_table(spark, data_dir, "documents")
+    scored = score_quality(docs, fit_quality_model(docs, training_labels(spark, data_dir, "quality")))
+    return scored.select("doc_id", _held_out("quality"), "score", "predicted")
+
+
+def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Encode and decode every document, and give fingerprints of its ids and of the text that comes back."""
+    return bpe.round_trip(read_table(spark, data_dir, "documents"), tokenizer_path()).select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.concat_ws(",", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
+def training_labels(spark: SparkSession, data_dir: str, kind: str) -> DataFrame:
+    """`doc_id` and `label` from the column `kind` of the labels table, without the held-out fold."""
+    return read_table(spark, data_dir, "labels").where(~_held_out(kind)).select("doc_id", F.col(kind).alias("label"))
+
+
+def packing_plan(docs: DataFrame) -> DataFrame:
+    """The pieces of `docs` with their places in sequences, and a checksum for their ids."""
+    pieces = packing.cut_pieces(docs, tokenizer_path(), SEQUENCE_TOKENS, END_ID)
+    return packing.place_pieces(_with_checksum(pieces), SEQUENCE_TOKENS)
+
+
+def _held_out(kind: str) -> Column:
+    folds, fold = _HELD_OUT_FOLDS[kind]
+    return (F.crc32(F.col("doc_id").cast("string")) % folds == fold).alias("held_out")
+
+
+def _with_checksum(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("ids_crc32", F.crc32("ids")).drop("ids")
