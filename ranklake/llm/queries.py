@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from ranklake.llm import bpe, packing, quality_rules, token_files, warc
 from ranklake.llm.minhash import MinHash
 from ranklake.llm.near_duplicates import find_near_duplicates
+from ranklake.llm.neighbours import nearest_neighbours
 from ranklake.llm.quality_classifier import fit_quality_model, score_quality
 from ranklake.llm.tokenization import tokenizer_path
 from ranklake.llm.toxicity import fit_toxicity_model, score_toxicity
@@ -60,6 +61,12 @@ def stored_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     return _with_checksum(token_files.read_token_files(index, folder))
 
 
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every twentieth vector, find the 20 others with the largest inner products."""
+    embeddings = read_table(spark, data_dir, "embeddings")
+    return nearest_neighbours(embeddings.where(F.col("vec_id") % 20 == 0), embeddings, k=20)
+
+
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every document for quality. A third is held out from training."""
     docs = read_table(spark, data_dir, "documents")
