@@ -7,9 +7,9 @@ repeated results, a null `doc_id` is passed on, other columns are ignored, and a
 
 import json
 import re
-import struct
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -21,15 +21,11 @@ from tokenizers import Regex, pre_tokenizers
 from ranklake.llm.arrays import flat_bytes, list_column, offsets_of, slices, text_slices
 from ranklake.llm.bpe_trie import TrieEncoder
 from ranklake.llm.tasks import id_and_text, map_batches
-from ranklake.llm.tokenization import SLICE_BYTES, RunEncoder, TokenizerFile, splits_into_runs
+from ranklake.llm.tokenization import BYTE_SPELLINGS, ID_TYPE, SLICE_BYTES, RunEncoder, TokenizerFile, splits_into_runs
 
 # How byte-level tokenizers cut text into words.
 WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
-# Vocabulary files spell the visible bytes as themselves, and the others as the characters from 256 on.
-_VISIBLE = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
-_BYTE_OF_CHARACTER = {chr(byte): byte for byte in _VISIBLE} | {
-    chr(256 + number): byte for number, byte in enumerate(sorted(set(range(256)) - set(_VISIBLE)))
-}
+_BYTE_OF_CHARACTER = {chr(spelling): byte for byte, spelling in enumerate(BYTE_SPELLINGS)}
 _IDS_PER_SLICE = 2**20
 
 
@@ -90,12 +86,14 @@ class ByteLevelCodec:
         cuts = token_offsets[offsets]
         return [str(data[start:end], "utf-8", "replace") for start, end in zip(cuts, cuts[1:])]
 
-    def _encode_runs(self, runs: list[str]) -> dict[str, bytes]:
-        words_of_runs = list(map(self._words, runs))
-        ordinary = {word for words in words_of_runs for word in words if isinstance(word, bytes)}
-        packed = {word: struct.pack(f"<{len(ids)}I", *ids) for word, ids in self._trie.encode_words(ordinary)}
-        packed |= {special: struct.pack("<I", number) for special, number in self._specials.items()}
-        return {run: b"".join(map(packed.get, words)) for run, words in zip(runs, words_of_runs)}
+    def _encode_runs(self, runs: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        words_of_runs = list(map(self._words, runs.to_numpy(zero_copy_only=False)))
+        words = list(chain.from_iterable(words_of_runs))
+        ids_of = dict(self._trie.encode_words({word for word in words if isinstance(word, bytes)}))
+        ids_of |= {special: [number] for special, number in self._specials.items()}
+        ids = list(map(ids_of.get, words))
+        offsets = offsets_of(list(map(len, ids)))[offsets_of(list(map(len, words_of_runs)))]
+        return np.fromiter(chain.from_iterable(ids), ID_TYPE), offsets
 
     def _words(self, run: str) -> list[bytes | str]:
         """A run's words as bytes, and its special tokens as text."""
@@ -112,8 +110,7 @@ class ByteLevelCodec:
 
 def _load(spark: SparkSession, tokenizer: str) -> TokenizerFile:
     file = TokenizerFile.load(spark, tokenizer)
-    definition = json.loads(file.content.value)
-    if not splits_into_runs(definition) or definition["model"].get("ignore_merges"):
+    if not splits_into_runs(json.loads(file.content.value)):
         raise ValueError(f"{tokenizer} is not a plain byte-level BPE tokenizer")
     return file
 

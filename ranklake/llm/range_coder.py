@@ -37,7 +37,9 @@ _SURE = (1 << _CONFIDENCE_BITS) - 1
 _SITUATIONS = 2 << (2 * _CONFIDENCE_BITS)
 _ORDER_2_SLOTS = 2**17
 _CONTEXT_SPREAD = 40503
-_MAX_STEPS_PER_REFRESH = 128
+_MAX_STEPS_PER_REFRESH = 32
+# The few mixing weights are learned from this many of the lanes.
+_JUDGING_LANES = 256
 
 
 def encode_block(ids: np.ndarray) -> bytes:
@@ -47,7 +49,7 @@ def encode_block(ids: np.ndarray) -> bytes:
     if len(alphabet) > MAX_DISTINCT_IDS:
         raise ValueError(f"a block can hold {MAX_DISTINCT_IDS} distinct ids; use smaller blocks")
     lanes = int(np.clip(len(ids) // _MIN_LANE_IDS, 1, _MAX_LANES))
-    by_step = np.pad(symbols, (0, -len(ids) % lanes)).reshape(lanes, -1).T.copy()
+    by_step = np.pad(symbols.astype(np.int32, copy=False), (0, -len(ids) % lanes)).reshape(lanes, -1).T.copy()
     words, word_counts = _encode_lanes(by_step, _Mixer(len(alphabet), lanes))
     directory = zlib.compress(np.concatenate([word_counts, np.diff(alphabet, prepend=0)]).astype("<u4"))
     body = _HEADER.pack(_MAGIC, len(ids), lanes, len(directory), zlib.crc32(ids)) + directory + words.tobytes()
@@ -84,71 +86,74 @@ class _Mixer:
         self._counts = np.ones(max(alphabet_size, 1), np.int64)
         self._guesses = np.zeros(len(self._counts) + _ORDER_2_SLOTS, np.int32)
         self._slots = np.repeat([[0], [len(self._counts)]], lanes, axis=1)
-        self._outcomes = np.tile([8, 1, 1, 0], (_SITUATIONS, 1))
+        self._credits = np.repeat([[8], [1], [1]], _SITUATIONS, axis=1) << _WEIGHT_BITS
         self._recent_symbols, self._recent_outcomes = [], []
         self._steps = 0
         self._refresh()
 
     def predict(self) -> None:
         """Look up the guesses of orders 1 and 2, as two rows, and the weights that their situation has earned."""
-        self._held = self._guesses.take(self._slots).astype(np.int64)
+        self._held = self._guesses.take(self._slots)
         self._guess = self._held >> _CONFIDENCE_BITS
-        self._confidence = self._held & _SURE
-        agree = self._guess[0] == self._guess[1]
-        self._situation = (((self._confidence[1] << _CONFIDENCE_BITS) + self._confidence[0]) << 1) + agree
+        self._confidence = self._held.astype(np.int8) & _SURE
+        agree = (self._guess[0] == self._guess[1]).view(np.int8)
+        self._situation = ((self._confidence[1] * (_SURE + 1) + self._confidence[0]) * 2 + agree).astype(np.int64)
         self._extra = self._extra_masses.take(self._situation, axis=1)
-        self._weight = self._order_0_weights.take(self._situation)
-
-    def interval(self, symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Where each lane's symbol starts on the scale, and how wide it is."""
-        below, on = self._extra * (self._guess < symbols), self._extra * (self._guess == symbols)
-        start = self._weight * self._starts.take(symbols) + below[0] + below[1]
-        return start, self._weight * self._frequencies.take(symbols) + on[0] + on[1]
+        self._weight = ((1 << self.bits) - self._extra[0] - self._extra[1]) >> self._frequency_bits
 
     def symbol_at(self, points: np.ndarray) -> np.ndarray:
-        """The inverse of `interval`: take the guesses' extra mass out of each point, and look up what is left."""
+        """The symbol under each lane's point: take the guesses' extra mass out, and look up what is left."""
         if self._symbol_table is None:
             self._symbol_table = np.repeat(np.arange(len(self._counts), dtype=np.int32), self._frequencies)
         second_is_lower = self._guess[1] < self._guess[0]
         extra_start = self._weight * self._starts.take(self._guess)
         extra_start[0] += self._extra[1] * second_is_lower
         extra_start[1] += self._extra[0] * ~second_is_lower
-        passed = np.minimum(np.maximum(points - extra_start, 0), self._extra)
+        passed = (points - extra_start).clip(0, self._extra)
         # Doubles divide faster than integers, and exactly enough below 2**30.
         return self._symbol_table.take(((points - passed[0] - passed[1]) / self._weight).astype(np.int64))
 
-    def learn(self, symbols: np.ndarray) -> None:
-        """A right guess gains confidence. A wrong one loses some, and is replaced once it has none."""
-        right = self._guess == symbols
-        change = (right & (self._confidence < _SURE)).view(np.int8) - (~right).view(np.int8)
-        replaced = (self._confidence == 0) & ~right
-        self._guesses.put(self._slots, np.where(replaced, symbols << _CONFIDENCE_BITS, self._held + change))
-        self._slots[1] = ((self._slots[0] * _CONTEXT_SPREAD + symbols) & (_ORDER_2_SLOTS - 1)) + len(self._counts)
-        self._slots[0] = symbols
+    def observe(self, symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Return where each lane's symbol starts on the scale and how wide it is, and learn from it."""
+        places, offset = symbols.astype(np.int64), symbols - self._guess
+        right = offset == 0
+        below, on = self._extra * (offset > 0), self._extra * right
+        start = self._weight * self._starts.take(places) + below[0] + below[1]
+        size = self._weight * self._frequencies.take(places) + on[0] + on[1]
+
+        # A right guess gains confidence. A wrong one loses some, and is replaced once it has none.
+        unsure = self._confidence == 0
+        change = (right & (self._confidence < _SURE)).view(np.int8) - (~(right | unsure)).view(np.int8)
+        self._guesses[self._slots.ravel()] = (self._held + change + (offset << _CONFIDENCE_BITS) * unsure).ravel()
+        self._slots[1] = ((self._slots[0] * _CONTEXT_SPREAD + places) & (_ORDER_2_SLOTS - 1)) + len(self._counts)
+        self._slots[0] = places
 
         self._recent_symbols.append(symbols)
-        self._recent_outcomes.append((self._situation << 2) + (right[0] + 2 * right[1].view(np.int8)))
+        self._recent_outcomes.append([row[:_JUDGING_LANES] for row in (self._situation, size, *on)])
         self._steps += 1
-        if len(self._recent_symbols) >= min(self._steps / 2, _MAX_STEPS_PER_REFRESH):
-            self._counts += np.bincount(np.concatenate(self._recent_symbols), minlength=len(self._counts))
-            outcomes = np.bincount(np.concatenate(self._recent_outcomes), minlength=self._outcomes.size)
-            self._outcomes += outcomes.reshape(self._outcomes.shape)
-            self._recent_symbols, self._recent_outcomes = [], []
+        if len(self._recent_symbols) >= min(self._steps / 4, _MAX_STEPS_PER_REFRESH):
+            self._take_stock()
             self._refresh()
+        return start, size
+
+    def _take_stock(self) -> None:
+        """Count the recent symbols, and credit each order with its share of the mass that they were given."""
+        self._counts += np.bincount(np.concatenate(self._recent_symbols), minlength=len(self._counts))
+        situation, size, *on = (np.concatenate(rows, dtype=np.int64) for rows in zip(*self._recent_outcomes))
+        self._credits -= self._credits // 2
+        for credits, mass in zip(self._credits, (size - sum(on), *on)):
+            credits += np.bincount(situation, np.floor((mass << _WEIGHT_BITS) / size), _SITUATIONS).astype(np.int64)
+        self._recent_symbols, self._recent_outcomes = [], []
 
     def _refresh(self) -> None:
-        """Turn counts into frequencies and weights. Only integers are used, so all machines agree."""
+        """Turn counts into frequencies and credits into weights. All are whole numbers, so all machines agree."""
         spare = (1 << self._frequency_bits) - len(self._counts)
-        self._frequencies = 1 + self._counts * spare // self._counts.sum()
+        self._frequencies = (1 + self._counts * spare // self._counts.sum()).astype(np.int32)
         self._frequencies[self._counts.argmax()] += (1 << self._frequency_bits) - self._frequencies.sum()
-        self._starts = offsets_of(self._frequencies)
+        self._starts = offsets_of(self._frequencies).astype(np.int32)
         self._symbol_table = None
-
-        _, only_1, only_2, both = self._outcomes.T
-        credit = np.stack([2 * only_1 + both, 2 * only_2 + both])
-        weights = credit * ((1 << _WEIGHT_BITS) - 1) // (2 * self._outcomes.sum(axis=1))
-        self._order_0_weights = (1 << _WEIGHT_BITS) - weights.sum(axis=0)
-        self._extra_masses = weights << self._frequency_bits
+        weights = self._credits[1:] * ((1 << _WEIGHT_BITS) - 3) // (self._credits.sum(axis=0) + (1 << _WEIGHT_BITS))
+        self._extra_masses = ((1 + weights) << self._frequency_bits).astype(np.int32)
 
 
 def _renumber(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -156,36 +161,34 @@ def _renumber(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     if ids.max(initial=0) > 2 * MAX_DISTINCT_IDS:
         return np.unique(ids, return_inverse=True)
     present = np.bincount(ids) > 0
-    return np.flatnonzero(present), (np.cumsum(present, dtype=np.int32) - 1)[ids]
+    return np.flatnonzero(present), (np.cumsum(present, dtype=np.int32) - 1).take(ids)
 
 
 def _encode_lanes(by_step: np.ndarray, mixer: _Mixer) -> tuple[np.ndarray, np.ndarray]:
     """The words of all lanes, lane after lane, and how many each has."""
-    steps, lanes = by_step.shape
-    low, width = np.zeros(lanes, np.int64), np.full(lanes, _FULL_RANGE)
-    words, counts = np.zeros((lanes, steps + 1), np.int64), np.zeros(lanes, np.int64)
-    for row in by_step:
-        symbols = row.astype(np.int64)
+    lanes = np.arange(by_step.shape[1])
+    low, width = np.zeros(len(lanes), np.int64), np.full(len(lanes), _FULL_RANGE)
+    writers, words = [], []
+    for symbols in by_step:
         mixer.predict()
-        start, size = mixer.interval(symbols)
-        mixer.learn(symbols)
+        start, size = mixer.observe(symbols)
         unit = width >> mixer.bits
         low += unit * start
         width = unit * size
         narrow = np.flatnonzero(width < 1 << _KEPT_BITS)
-        words[narrow, counts[narrow]] = low[narrow] >> _KEPT_BITS
-        counts[narrow] += 1
-        low[narrow] = (low[narrow] & ((1 << _KEPT_BITS) - 1)) << _WORD_BITS
+        settled = low[narrow]
+        writers.append(narrow.astype(np.uint16))
+        words.append(settled >> _KEPT_BITS)
+        low[narrow] = (settled & ((1 << _KEPT_BITS) - 1)) << _WORD_BITS
         width[narrow] <<= _WORD_BITS
 
     # One more word, rounded up, names a point of the last interval; the decoder supplies the zeros after it.
-    words[np.arange(lanes), counts] = -(-low >> _KEPT_BITS)
-    counts += 1
-    flat = words[np.arange(steps + 1) < counts[:, None]]
+    writers = np.concatenate([*writers, lanes.astype(np.uint16)])
+    flat = np.concatenate([*words, -(-low >> _KEPT_BITS)])[np.argsort(writers, kind="stable")]
     while (carries := flat >> _WORD_BITS).any():
         flat &= (1 << _WORD_BITS) - 1
         flat[:-1] += carries[1:]
-    return flat.astype("<u4"), counts
+    return flat.astype("<u4"), np.bincount(writers)
 
 
 def _decode_lanes(words: np.ndarray, counts: np.ndarray, steps: int, mixer: _Mixer) -> np.ndarray:
@@ -201,9 +204,11 @@ def _decode_lanes(words: np.ndarray, counts: np.ndarray, steps: int, mixer: _Mix
     for step in range(steps):
         mixer.predict()
         unit = width >> mixer.bits
-        by_step[step] = symbols = mixer.symbol_at(code // unit).astype(np.int64)
-        start, size = mixer.interval(symbols)
-        mixer.learn(symbols)
+        # This is `code // unit` at a third of the cost: never too small, and then corrected if it is too large.
+        points = (code / unit + 2**-16).astype(np.int64)
+        points += (code - points * unit) >> 63
+        by_step[step] = symbols = mixer.symbol_at(points.astype(np.int32))
+        start, size = mixer.observe(symbols)
         code -= unit * start
         width = unit * size
         narrow = np.flatnonzero(width < 1 << _KEPT_BITS)

@@ -1,7 +1,7 @@
 """Turning texts into token ids inside a task, with every distinct word encoded once.
 
-A byte-level BPE tokenizer never merges across the point where white space follows something else, or where a
-full stop or comma follows a letter. Texts are cut at those points into *runs*. Arrow finds the distinct runs,
+A byte-level BPE tokenizer never merges across the point where white space follows something else, or where
+punctuation follows a letter. Texts are cut at those points into *runs*. Arrow finds the distinct runs,
 only those not seen before go to the tokenizer, and the ids of the texts are gathered from theirs.
 """
 
@@ -11,23 +11,31 @@ import os
 import re
 from collections.abc import Callable
 from dataclasses import dataclass, field
-from functools import lru_cache
+from functools import lru_cache, reduce
 from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from ranklake.llm.arrays import binary_column, flat_bytes, is_space, offsets_of
+from ranklake.llm.arrays import binary_column, flat_bytes, flat_lists, is_space, list_column, offsets_of, ranges, scramble
 
 SLICE_BYTES = 2 * 2**20
 ID_TYPE = np.dtype("<u4")
-_REMEMBERED_BYTES = 80 * 2**20
-_ENTRY_OVERHEAD_BYTES = 130
-_RUNS_PER_LINE = 200
+_KEY_BYTES = 24
+_KEY_MASKS = (np.tri(_KEY_BYTES + 1, _KEY_BYTES, -1, np.uint8) * 255).view("<u8")
+# A blank and then Latin, Greek or Cyrillic letters: a run that no byte-level tokenizer cuts any further.
+_PLAIN_WORD = "^ [A-Za-zÀ-ÖØ-öø-ɏά-ώЀ-ҁ]+$"
+_WORDS_PER_LINE = 64
+# UTF-8 never has this byte, so no merge was learned for it.
+_SEPARATOR = 0xFF
+# Vocabulary files spell the visible bytes as themselves, and the others as the characters from 256 on.
+_VISIBLE = np.isin(np.arange(256), [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)])
+BYTE_SPELLINGS = np.where(_VISIBLE, np.arange(256), 255 + np.cumsum(~_VISIBLE)).astype("<u2")
 # White space outside ASCII, by Unicode's White_Space property.
 _WIDE_SPACES = (0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000)
 _ENDS_WIDE_SPACE = np.zeros((256, 256), bool)
@@ -64,48 +72,75 @@ def splits_into_runs(definition: dict) -> bool:
         and splitter.get("use_regex", True)
         and not splitter.get("add_prefix_space")
         and "merges" in model
-        and not any(model.get(option) for option in ("dropout", "continuing_subword_prefix", "end_of_word_suffix"))
-        and sum(len(token) == 1 for token in model["vocab"]) >= 256
+        and not any(map(model.get, ("dropout", "continuing_subword_prefix", "end_of_word_suffix", "ignore_merges")))
+        and all(chr(spelling) in model["vocab"] for spelling in BYTE_SPELLINGS)
+        and sum(chr(_SEPARATOR) in token for token in model["vocab"]) == 1
         and not any(
-            token["lstrip"] or token["rstrip"] or token["single_word"] or re.search(r"[\s.,]", token["content"])
+            token["lstrip"] or token["rstrip"] or token["single_word"] or re.search(r"\s|\w[!-/]", token["content"])
             for token in definition.get("added_tokens", ())
         )
     )
 
 
 class RunEncoder:
-    """Encodes texts through `encode_runs`, which maps distinct runs to the bytes of their ids.
+    """Encodes texts through `encode_runs`, which gets distinct runs, and remembers short runs in a fixed memory.
 
-    Results are remembered until they fill `memory`, and then forgotten; common runs soon return.
+    Each run has one of the `slots`, by its hash, and takes it over from whichever run was there. A slot holds
+    the run's bytes and the place of its ids in a store of `stored_ids`. A full store is emptied.
     """
 
-    def __init__(self, encode_runs: Callable[[list[str]], dict[str, bytes]], memory: int = _REMEMBERED_BYTES) -> None:
+    def __init__(self, encode_runs: Encoder, slots: int = 2**21, stored_ids: int = 2**23) -> None:
         self._encode_runs = encode_runs
-        self._memory = memory
-        self._known: dict[str, bytes] = {}
-        self._held = 0
+        self._slots = np.zeros(slots, [("key", f"V{_KEY_BYTES}"), ("start", "i4"), ("count", "i4")])
+        self._store = np.empty(stored_ids, ID_TYPE)
+        self._stored = 0
 
     def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of the texts, as a ragged array. A null text has none."""
         data, offsets = flat_bytes(texts)
         cuts = _run_offsets(data, offsets)
         runs = pc.dictionary_encode(binary_column(data, cuts))
-        encoded = self._look_up(runs.dictionary.cast(pa.string()).to_numpy(zero_copy_only=False).tolist())
-        packed, run_offsets = flat_bytes(pa.array(encoded, pa.large_binary()).take(runs.indices))
-        return packed.view(ID_TYPE), run_offsets[np.searchsorted(cuts, offsets)] // ID_TYPE.itemsize
-
-    def _look_up(self, runs: list[str]) -> list[bytes]:
-        encoded = list(map(self._known.get, runs))
-        new = self._encode_runs([run for run, ids in zip(runs, encoded) if ids is None])
-        if self._held > self._memory:
-            self._known, self._held = {}, 0
-        self._known |= new
-        self._held += _ENTRY_OVERHEAD_BYTES * len(new) + sum(map(len, chain(new, new.values())))
-        return [ids or new[run] for run, ids in zip(runs, encoded)]
+        gathered = self._ids_of(runs.dictionary).take(runs.indices)
+        return gathered.values.to_numpy(), gathered.offsets.to_numpy()[np.searchsorted(cuts, offsets)].astype(np.int64)
+
+    def _ids_of(self, runs: pa.Array) -> pa.Array:
+        keys, hashes, is_short = _keys(*flat_bytes(runs))
+        slots = (hashes & np.uint64(len(self._slots) - 1)).astype(np.int64)
+        found = self._slots.take(slots)
+        is_known = is_short & (found["key"].view(f"S{_KEY_BYTES}") == keys.view(f"S{_KEY_BYTES}"))
+        known, new = np.flatnonzero(is_known), np.flatnonzero(~is_known)
+        counts = found["count"][known]
+        old_ids = list_column(self._store.take(ranges(found["start"][known], counts)), offsets_of(counts))
+
+        ids, offsets = self._encode_runs(runs.take(new).cast(pa.string()))
+        if self._stored + len(ids) > len(self._store):
+            self._slots, self._stored = np.zeros_like(self._slots), 0
+        else:
+            entries = np.rec.fromarrays([keys[new], self._stored + offsets[:-1], np.diff(offsets)], self._slots.dtype)
+            self._slots.put(slots[new], entries)
+            self._store[self._stored : self._stored + len(ids)] = ids
+            self._stored += len(ids)
+        return _interleave(is_known, old_ids, list_column(ids, offsets))
+
+
+def _keys(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For each run: its first bytes and its length in a fixed width, their hash, and whether that is all of it."""
+    lengths = np.minimum(np.diff(offsets), _KEY_BYTES)
+    heads = sliding_window_view(np.pad(data, (0, _KEY_BYTES)), _KEY_BYTES)[offsets[:-1]]
+    words = heads.view("<u8") & _KEY_MASKS.take(lengths, axis=0)
+    words.view(np.uint8)[:, -1] = lengths
+    hashes = reduce(lambda so_far, word: scramble(so_far + word), words.T, np.uint64(0))
+    return words.view(f"V{_KEY_BYTES}").ravel(), hashes, lengths < _KEY_BYTES
+
+
+def _interleave(mask: np.ndarray, where_set: pa.Array, elsewhere: pa.Array) -> pa.Array:
+    places = np.where(mask, np.cumsum(mask), len(where_set) + np.cumsum(~mask)) - 1
+    return pa.concat_arrays([where_set, elsewhere]).take(places)
 
 
 def _run_offsets(data: np.ndarray, text_offsets: np.ndarray) -> np.ndarray:
-    space, stop, letter = is_space(data), (data == ord(".")) | (data == ord(",")), data - np.uint8(ord("a")) < 26
+    space, stop = is_space(data), (data >= ord("!")) & (data <= ord("/"))
+    letter = (data | np.uint8(32)) - np.uint8(ord("a")) < 26
     cut = np.zeros(len(data) + 1, bool)
     cut[1:-1] = (space[1:] & ~space[:-1]) | (stop[1:] & letter[:-1])
     after_wide = np.flatnonzero(cut[1:] & (data >= 0x80))
@@ -121,25 +156,29 @@ class _Library:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        sizes = {number: len(token) for token, number in self._tokenizer.get_vocab().items()}
-        sizes |= {number: len(str(token).encode()) for number, token in self._tokenizer.get_added_tokens_decoder().items()}
-        self._token_bytes = np.bincount(list(sizes), list(sizes.values())).astype(np.int64)
-
-    def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        ids = [encoding.ids for encoding in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-        return np.fromiter(chain.from_iterable(ids), ID_TYPE), offsets_of(list(map(len, ids)))
-
-    def encode_runs(self, runs: list[str]) -> dict[str, bytes]:
-        """A call costs as much as a word, so ordinary words go in as lines, and the ids are cut apart by size."""
-        words, others = [], []
-        for run in runs:
-            (words if run[0] == " " and not run[-1].isspace() else others).append(run)
-        lines = ["".join(words[start : start + _RUNS_PER_LINE]) for start in range(0, len(words), _RUNS_PER_LINE)]
-        ids, _ = self.encode(lines + others)
-        run_offsets = offsets_of([len(run.encode()) for run in words + others])
-        cuts = np.searchsorted(offsets_of(self._token_bytes[ids]), run_offsets) * ID_TYPE.itemsize
-        packed = ids.tobytes()
-        return {run: packed[start:end] for run, (start, end) in zip(words + others, pairwise(cuts.tolist()))}
+        self._model_alone = Tokenizer(self._tokenizer.model)
+
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        return _ids(self._tokenizer, pc.fill_null(texts, "").to_pylist())
+
+    def encode_runs(self, runs: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        is_plain = np.asarray(pc.match_substring_regex(runs, _PLAIN_WORD))
+        plain, others = self._encode_words(runs.filter(is_plain)), self.encode(runs.filter(~is_plain))
+        return flat_lists(_interleave(is_plain, list_column(*plain), list_column(*others)))
+
+    def _encode_words(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Most of the library's time goes into finding words. These go straight to its model, a line at a time."""
+        data, offsets = flat_bytes(words)
+        spelled = BYTE_SPELLINGS.take(np.insert(data, offsets[1:], _SEPARATOR)).tobytes().decode("utf-16-le")
+        line_starts = (offsets + np.arange(len(offsets)))[:-1:_WORDS_PER_LINE].tolist()
+        ids, _ = _ids(self._model_alone, [spelled[start:end] for start, end in pairwise([*line_starts, None])])
+        ends = np.flatnonzero(ids == self._model_alone.token_to_id(chr(_SEPARATOR)))
+        return np.delete(ids, ends), np.append(0, ends - np.arange(len(ends)))
+
+
+def _ids(tokenizer: Tokenizer, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    ids = [encoding.ids for encoding in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+    return np.fromiter(chain.from_iterable(ids), ID_TYPE), offsets_of(list(map(len, ids)))
 
 
 @lru_cache(maxsize=1)
@@ -150,7 +189,7 @@ def library_encoder(file: TokenizerFile) -> Encoder:
     library = _Library(file.content.value)
     if splits_into_runs(json.loads(file.content.value)):
         return RunEncoder(library.encode_runs)
-    return lambda texts: library.encode(pc.fill_null(texts, "").to_pylist())
+    return library.encode
 
 
 def ended_ids(file: TokenizerFile, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
