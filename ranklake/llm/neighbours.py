@@ -114,7 +114,8 @@ def fit_search(few_queries: DataFrame, vectors: DataFrame, k: int, radius: float
     width = _WIDTH_PER_DISTANCE * math.sqrt(max(np.quantile(squared_distances, recall), 1e-8))
     while True:
         hashing = StableHash.draw(queries.shape[1], radius, width, _TABLES, _PROJECTIONS)
-        needed = np.concatenate([_probes_needed(hashing, query, neighbours[asker == i]) for i, query in enumerate(queries)])
+        by_query = [_probes_needed(hashing, query, neighbours[asker == row]) for row, query in enumerate(queries)]
+        needed = np.concatenate(by_query)
         probes = max(np.sort(needed)[math.ceil(recall * len(needed)) - 1], _TABLES)
         if probes < math.inf:
             return SearchPlan(hashing, int(probes), float(np.mean(needed <= probes)))

@@ -66,7 +66,8 @@ def place_pieces(pieces: DataFrame, capacity: int, pieces_per_task: int = 2**17)
             yield pa.record_batch({_KEY: keys, "sequence_id": keys[openers], "offset": offsets})
 
     tasks = max(1, math.ceil(short.count() / pieces_per_task))
-    places = map_batches(short.select(_KEY, length).repartition(tasks), place, f"{_KEY} long, sequence_id long, offset long")
+    dealt = short.select(_KEY, length).repartition(tasks)
+    places = map_batches(dealt, place, f"{_KEY} long, sequence_id long, offset long")
     alone = {"sequence_id": F.when(length == capacity, F.col(_KEY)), "offset": F.when(length == capacity, 0)}
     return short.join(places, _KEY).unionByName(stored.where(~is_short).withColumns(alone)).drop(_KEY)
 
@@ -74,7 +75,8 @@ def place_pieces(pieces: DataFrame, capacity: int, pieces_per_task: int = 2**17)
 def assemble_sequences(placed: DataFrame) -> DataFrame:
     """One row per sequence: its `length`, its `ids`, and the `doc_ids` and `offsets` of its pieces, in order."""
     gathered = placed.groupBy("sequence_id").agg(
-        F.sum("length").alias("length"), F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids"))).alias("parts")
+        F.sum("length").alias("length"),
+        F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids"))).alias("parts"),
     )
     return gathered.select(
         "sequence_id",

@@ -22,7 +22,16 @@ from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from ranklake.llm.arrays import binary_column, flat_bytes, flat_lists, is_space, list_column, offsets_of, ranges, scramble
+from ranklake.llm.arrays import (
+    binary_column,
+    flat_bytes,
+    flat_lists,
+    is_space,
+    list_column,
+    offsets_of,
+    ranges,
+    scramble,
+)
 
 SLICE_BYTES = 2 * 2**20
 ID_TYPE = np.dtype("<u4")

@@ -38,7 +38,8 @@ def labelled_sample(
             room[label] -= text_bytes
             chosen.append((draw, doc_id, label))
     wanted = F.broadcast(small_table(docs.sparkSession, chosen, "draw long, doc_id long, label int"))
-    texts = docs.select("doc_id", "text").join(wanted, "doc_id").groupBy("draw", "label").agg(F.max("text").alias("text"))
+    found = docs.select("doc_id", "text").join(wanted, "doc_id")
+    texts = found.groupBy("draw", "label").agg(F.max("text").alias("text"))
     sample = texts.toArrow().sort_by("draw")
     return sample["text"].combine_chunks(), sample["label"].to_numpy()
 

@@ -68,7 +68,8 @@ def fit_url_model(
     sample = labelled.orderBy(F.xxhash64("url"), "url", "blocked").limit(max_examples)
     features = _features(host_of(F.col("url")), path_of(F.col("url")), buckets)
     gathered = sample.agg(F.sort_array(F.collect_list(F.struct(features.alias("features"), "blocked"))).alias("rows"))
-    return UrlModel(gathered.select(let(F.col("rows"), lambda rows: _descend(rows, buckets, steps, penalty))).first()[0])
+    weights = let(F.col("rows"), lambda rows: _descend(rows, buckets, steps, penalty))
+    return UrlModel(gathered.select(weights).first()[0])
 
 
 def judge_urls(pages: DataFrame, model: UrlModel, rules: Sequence[UrlRule] = (), threshold: float = 0.5) -> DataFrame:
@@ -106,7 +107,8 @@ def judge_urls(pages: DataFrame, model: UrlModel, rules: Sequence[UrlRule] = (),
 
 def _features(host: Column, path: Column, buckets: int) -> Column:
     """The distinct buckets, from 1, of the n-grams of host and path. The two parts are hashed apart."""
-    return F.array_distinct(F.concat(_hashed_grams(host, "host", buckets), _hashed_grams(F.lower(path), "path", buckets)))
+    parts = {"host": host, "path": F.lower(path)}
+    return F.array_distinct(F.concat(*(_hashed_grams(text, part, buckets) for part, text in parts.items())))
 
 
 def _hashed_grams(text: Column, part: str, buckets: int) -> Column:

@@ -14,7 +14,7 @@ ODD_TEXTS = [
     "word",
     "Él dijo:  «¡hola!»\n\nÉl dijo:  «¡hola!»\r\n漢字 😀 é\x00\x1f",
     "it's we'll I'M 'tis 12,345.6 a.b,c .. ,x <|endoftext|>\n<|endoftext|> \n y",
-    "no\xa0 break  \n wide　　 end\x85 é è  ",
+    "no\xa0 break  \n wide\u3000\u3000 end\x85 é è  ",
     "a b c a b c a b\n#*$%&|<> x\n#*$%&|<> x\n \n ",
 ]
 

@@ -18,7 +18,7 @@ from ranklake.sources.tables import small_table
 from tests.llm.corpus import ODD_TEXTS, documents, prose, with_columns
 from tests.support import assert_same_rows, rows_of, table
 
-TRICKY = st.sampled_from([*"ab.,' \n\t1é\xa0\x85 　\x1c😀", "'s", "'ll", "<|endoftext|>", "  ", "the"])
+TRICKY = st.sampled_from([*"ab.,' \n\t1é\xa0\x85 \u3000\x1c😀", "'s", "'ll", "<|endoftext|>", "  ", "the"])
 TEXTS = st.lists(st.lists(TRICKY | st.characters(codec="utf-8"), max_size=25).map("".join), max_size=6)
 
 

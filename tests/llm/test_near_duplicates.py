@@ -27,7 +27,8 @@ def grouped_by_hand(texts, size):
         if small and 5 * len(small) >= 4 * len(large) and 9 * len(small & large) >= 4 * (len(small) + len(large))
     ]
     roots = by_hand.components(links)
-    return [(doc_id, len(found), root, root == doc_id) for doc_id, found in sets.items() for root in [roots.get(doc_id, doc_id)]]
+    roots = {doc_id: roots.get(doc_id, doc_id) for doc_id in sets}
+    return [(doc_id, len(sets[doc_id]), root, root == doc_id) for doc_id, root in roots.items()]
 
 
 def numbered(first, last):
@@ -59,7 +60,8 @@ def test_hot_groups_chains_and_odd_texts_lose_no_link_in_small_blocks(spark, man
         *(prose(2, 80) + " " + prose(seed, 20) for seed in range(100, 130)),
         *(numbered(start, start + 100) for start in range(1000, 1200, 10)),
         *(numbered(0, 84), numbered(0, 104), numbered(200, 283), numbered(200, 304)),
-        *(*ODD_TEXTS, *ODD_TEXTS, "WORD", "two words", "Two\nwords", "words two", "É", "é", long, edited(long, 500, chance)),
+        *(*ODD_TEXTS, *ODD_TEXTS, "WORD", "two words", "Two\nwords", "words two", "É", "é"),
+        *(long, edited(long, 500, chance)),
     ]
     chance.shuffle(texts)
     result = find_near_duplicates(documents(spark, texts), block_docs=8, block_shingles=1000)

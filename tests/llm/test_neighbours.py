@@ -31,7 +31,8 @@ def recall_of(result, matrix, query_ids, k):
 
 
 def test_recall_on_the_sample(spark, sample_dir):
-    matrix = np.array([row["embedding"] for row in sorted(table(sample_dir, "embeddings"), key=lambda row: row["vec_id"])])
+    rows = sorted(table(sample_dir, "embeddings"), key=lambda row: row["vec_id"])
+    matrix = np.array([row["embedding"] for row in rows])
     assert recall_of(queries.nearest_embeddings(spark, sample_dir), matrix, range(0, len(matrix), 20), 20) >= 0.9
 
 

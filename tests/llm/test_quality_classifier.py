@@ -33,7 +33,8 @@ def test_held_out_documents_of_the_sample_are_classified_well(spark, sample_dir)
 
 def test_gradients_equal_finite_differences():
     random = np.random.default_rng(0)
-    network = ByteNetwork(*(random.normal(0, 0.2, layer.shape) for layer in vars(ByteNetwork.untrained(random)).values()))
+    layers = vars(ByteNetwork.untrained(random)).values()
+    network = ByteNetwork(*(random.normal(0, 0.2, layer.shape) for layer in layers))
     texts, marks = [prose(seed)[:CHUNK_BYTES] for seed in range(4)], np.array([1, 0, 1, 0])
     slopes = network.gradients(np.array([list(text.encode()) for text in texts]), marks)
 

@@ -74,7 +74,8 @@ def test_odd_long_and_repeated_rows_are_stored_in_independent_frames(spark, libr
     assert [row.start for row in rows] == [sum(row.n_tokens for row in rows[:number]) for number in range(len(rows))]
 
     assert index.count() > len(list(tmp_path.glob("*.bin"))) > 1
-    one_frame = token_files.read_token_files(index.where("3 BETWEEN first_doc_id AND last_doc_id"), str(tmp_path)).collect()
+    selected = index.where("3 BETWEEN first_doc_id AND last_doc_id")
+    one_frame = token_files.read_token_files(selected, str(tmp_path)).collect()
     assert 3 in [row.doc_id for row in one_frame] and set(one_frame) < set(rows)
 
 

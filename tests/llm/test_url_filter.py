@@ -41,7 +41,8 @@ def test_held_out_urls_are_told_apart_by_host_and_by_path(spark, model):
 def test_the_fit_reaches_the_likeliest_probability(spark):
     rows = [(f"https://a.test/?{number}", number < 3) for number in range(4)]
     fitted = fit_url_model(examples(spark, rows), buckets=64, steps=400, penalty=0.0)
-    assert judge_urls(pages(spark, ["https://a.test/"]), fitted).first().block_probability == pytest.approx(0.75, abs=1e-3)
+    [judged] = judge_urls(pages(spark, ["https://a.test/"]), fitted).collect()
+    assert judged.block_probability == pytest.approx(0.75, abs=1e-3)
 
 
 def test_urls_are_split_and_the_longest_rule_wins(spark, model):

@@ -32,7 +32,8 @@ def pages(spark, rows=PAGES):
 @pytest.fixture(scope="module")
 def archive(spark, tmp_path_factory):
     folder = tmp_path_factory.mktemp("warc") / "an archive 100%"
-    warc.write_archive(with_columns(pages(spark), "payload", "content", "file").coalesce(1), str(folder), file_bytes=1200)
+    rows = with_columns(pages(spark), "payload", "content", "file")
+    warc.write_archive(rows.coalesce(1), str(folder), file_bytes=1200)
     return folder
 
 
@@ -68,7 +69,8 @@ def test_files_are_plain_gzip_and_the_index_points_at_records(spark, archive):
         head, block = record.split(b"\r\n\r\n", 1)
         heads.append(dict(re.findall(r"(?m)^([\w-]+): ([^\r]*)", head.decode())))
         assert len(block) == int(heads[-1]["Content-Length"]) + 4
-        assert (heads[-1]["WARC-Type"], heads[-1]["WARC-Payload-Digest"][5:]) == (entry.record_type, entry.payload_digest)
+        assert heads[-1]["WARC-Type"] == entry.record_type
+        assert heads[-1]["WARC-Payload-Digest"] == f"sha1:{entry.payload_digest}"
     assert {head.get("WARC-Refers-To") for head in heads} - {head["WARC-Record-ID"] for head in heads} == {None}
 
 
