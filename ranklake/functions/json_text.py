@@ -1,7 +1,7 @@
 """Strict JSON of unknown shape, read and written with Spark's own JSON functions.
 
 An object is held as a `map<string,string>`: strings unchanged, other values as JSON text, and JSON null
-as a null value under a key that is present. `from_json` needs help in three places:
+as a null value under a key that is present. `from_json` needs help in four places:
 
 * It ignores whatever follows the first value. The text is therefore parsed as the first element of a
   two-element array whose second element, the seal, is the text's own hash. Trailing text either breaks
@@ -9,6 +9,9 @@ as a null value under a key that is present. `from_json` needs help in three pla
 * It returns `7` and `"7"` as the same text. Where the difference matters, the text's `outline` is parsed
   too; what comes back empty was a string.
 * It keeps every occurrence of a repeated key. Only the last one counts here.
+* It passes fractions through a double, loses half a surrogate pair, and refuses very long keys. The few texts
+  that may have any of these are only validated by it, and taken apart by `ranklake.functions.json_tokens`.
+  UTF-8 cannot hold half a pair, so such a string or key is held as it was escaped, without its quotes.
 
 The readers take a column name, because their core is SQL text that catalog views share.
 """
@@ -16,22 +19,27 @@ The readers take a column name, because their core is SQL text that catalog view
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Options for Spark's JSON readers: standard syntax only, and strings of any length.
-STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "maxStringLen": str(2**31 - 1)}
-_STRICT = "map(" + ", ".join(f"'{name}', '{value}'" for name, value in STRICT_JSON.items()) + ")"
+from ranklake.functions.json_tokens import STRING, indices_sql, let_sql, parts_sql
+
+# Options for Spark's JSON readers: standard syntax only, and values of any length and depth.
+STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+STRICT_JSON |= dict.fromkeys(["maxStringLen", "maxNumLen", "maxNestingDepth"], str(2**31 - 1))
+STRICT_JSON_SQL = "map(" + ", ".join(f"'{name}', '{value}'" for name, value in STRICT_JSON.items()) + ")"
 
-_STRING = r'"[^"\\]*+(?:\\(?s:.)[^"\\]*+)*+"'
 # Values with groups around what an outline keeps: the quotes of a valid string, and the first digits of
 # a number's whole and fractional parts. Whole parts that may exceed 64 bits do not match.
 _STRING_VALUE = r'(")(?:[^"\\\x00-\x1F]++|\\["\\/bfnrt]|\\u\p{XDigit}{4})*+(")'
 _NUMBER_VALUE = r"(-?[1-9])\d{0,17}+(?!\d)(?:(\.\d)\d*+)?"
-_MEMBER = rf"({_STRING})(?:(\s*+:\s*+)(?:{_STRING_VALUE}|{_NUMBER_VALUE}))?"
+_MEMBER = rf"({STRING})(?:(\s*+:\s*+)(?:{_STRING_VALUE}|{_NUMBER_VALUE}))?"
 # Found in every object with a value that is not a string, and in few others.
 _BARE_VALUE = r':\s*+[^"]'
+# Found in every text with a number that a double would change or spell differently, and in few others.
+_FRAGILE_NUMBER = r"[:,\[]\s*+-?(?:\d++(?:\.\d++)?[eE]|\d{8,}+\.|\d++\.\d{7}|0\.000)"
+_HIGH, _LOW = r"\\u[dD][89abAB]\p{XDigit}{2}", r"\\u[dD][c-fC-F]\p{XDigit}{2}"
+_HALF_PAIR = rf'^"(?:[^\\]++|{_HIGH}{_LOW}|(?!{_HIGH}|{_LOW})\\.)*+\\u'
 
 # For each type of value: the JSON before and after a seal of that type, and how to read the seal back.
 _SEALS = {
-    "string": ("", "", "pair[1]"),
     "array<string>": ("[", "]", "get(pair[1], 0)"),
     "map<string,string>": ('{"seal":', "}", "pair[1]['seal']"),
 }
@@ -43,16 +51,62 @@ def _sealed_sql(text: str, value_type: str) -> str:
     seal = f"string(xxhash64({text}))"
     sealed = f"concat('[', {text}, ',{opening}', {seal}, '{closing}]')"
     return f"""transform(
-        array(from_json({sealed}, 'array<{value_type}>', {_STRICT})),
+        array(from_json({sealed}, 'array<{value_type}>', {STRICT_JSON_SQL})),
         pair -> IF(size(pair) = 2 AND {seal_read} = {seal}, pair, NULL))[0]"""
 
 
-def _last_key_wins_sql(fields: str) -> str:
-    return f"""transform(array({fields}), m -> IF(
-        size(array_distinct(map_keys(m))) = size(m),
-        m,
-        map_from_entries(filter(
-            map_entries(m), (e, i) -> NOT array_contains(slice(map_keys(m), i + 2, size(m)), e.key)))))[0]"""
+def _last_key_wins_sql(entries: str) -> str:
+    """A map of the last `value` for each `key` among the entries."""
+    ordered = f"sort_array(transform({entries}, (e, i) -> struct(e.key AS key, i AS place, e.value AS value)))"
+    last = "filter(ordered, (e, i) -> NOT e.key <=> get(ordered, i + 1).key)"
+    return let_sql("ordered", ordered, f"map_from_entries(transform({last}, e -> struct(e.key, e.value)))")
+
+
+def _unique_keys_sql(fields: str) -> str:
+    unique = f"IF(size(array_distinct(map_keys(m))) = size(m), m, {_last_key_wins_sql('map_entries(m)')})"
+    return let_sql("m", fields, unique)
+
+
+def _has_surrogate_sql(text: str) -> str:
+    return rf"(contains({text}, r'\u') AND {text} RLIKE r'{_HIGH}|{_LOW}')"
+
+
+def _is_json_sql(text: str) -> str:
+    """Valid strings are emptied first, since the parser has a limit for keys that no option lifts."""
+    emptied = f"regexp_replace({text}, r'{_STRING_VALUE}|(\"(?s:.*+))', '$1$2$3')"
+    seal = "string(xxhash64(emptied))"
+    # The schema does not name the text's key, so it is skipped at any depth without being copied. Only a single
+    # value can stand both as a member and as an element.
+    as_member = f"""concat('[{{"":', emptied, '}},{{"seal":', {seal}, '}}]')"""
+    as_element = f"""concat('{{"":[', emptied, '],"seal":', {seal}, '}}')"""
+    sealed = f"from_json({as_member}, 'array<struct<seal:string>>', {STRICT_JSON_SQL})"
+    inside = f"from_json({as_element}, 'seal string', {STRICT_JSON_SQL}).seal"
+    is_one_value = f"{let_sql('pair', sealed, f'size(pair) = 2 AND pair[1].seal = {seal}')} AND {inside} = {seal}"
+    return f"({let_sql('emptied', emptied, is_one_value)} IS TRUE)"
+
+
+def _read_sql(text: str, bracket: str, parsed: str, from_source: str) -> str:
+    """What the parser gives, where it can be trusted to. Otherwise `from_source`, if the text is such a value."""
+    is_fragile = f"{text} RLIKE r'{_FRAGILE_NUMBER}' OR {_has_surrogate_sql(text)}"
+    is_value = rf"{text} RLIKE r'^\s*+\{bracket}' AND {_is_json_sql(text)}"
+    return f"coalesce(IF({is_fragile}, NULL, {parsed}), IF({is_value}, {from_source}, NULL))"
+
+
+def _source_map_sql(text: str, value: str) -> str:
+    """For each member of a valid object: its key, and `value` of its source texts `name` and `source`."""
+    entry = f"struct({unquoted_sql('name')} AS key, {value} AS value)"
+    members = f"{indices_sql('int(size(parts) / 2)')}, m -> "
+    members += let_sql("name", "parts[2 * m]", let_sql("source", "parts[2 * m + 1]", entry))
+    return _last_key_wins_sql(let_sql("parts", parts_sql(text), f"transform({members})"))
+
+
+def unquoted_sql(source: str) -> str:
+    """The text of a JSON string, null for JSON null, and any other source text as it is."""
+    return rf"""CASE
+        WHEN NOT startswith({source}, '"') THEN IF({source} = 'null', NULL, {source})
+        WHEN NOT contains({source}, '\\') OR {source} RLIKE r'{_HALF_PAIR}'
+            THEN substr({source}, 2, length({source}) - 2)
+        ELSE from_json(concat('[', {source}, ']'), 'array<string>', {STRICT_JSON_SQL})[0] END"""
 
 
 def _outline_sql(text: str) -> str:
@@ -69,8 +123,14 @@ def outline(column: str) -> Column:
 
 def object_fields_sql(text: str) -> str:
     """`object_fields` as an SQL expression over the SQL expression `text`."""
-    pair = _sealed_sql(text, "map<string,string>")
-    return _last_key_wins_sql(f"{pair}[0]")
+    parsed = _unique_keys_sql(f"{_sealed_sql(text, 'map<string,string>')}[0]")
+    return _read_sql(text, "{", parsed, _source_map_sql(text, unquoted_sql("source")))
+
+
+def object_keys_sql(text: str) -> str:
+    """The top-level keys of valid JSON; null unless it is an object."""
+    keys = f"map_keys({_source_map_sql(text, '0')})"
+    return rf"coalesce(json_object_keys({text}), IF({text} RLIKE r'^\s*+\{{', {keys}, NULL))"
 
 
 def object_fields(column: str) -> Column:
@@ -80,28 +140,41 @@ def object_fields(column: str) -> Column:
 
 def is_json(column: str) -> Column:
     """Whether the text is exactly one strict JSON value of any kind."""
-    return F.expr(_sealed_sql(column, "string")).isNotNull()
+    return F.expr(_is_json_sql(column))
 
 
 def array_elements(column: str) -> Column:
     """The JSON text of each element of a text that is exactly one strict JSON array; otherwise null."""
-    values = F.expr(_sealed_sql(column, "array<string>")).getItem(0)
-    emptied = F.from_json(F.regexp_replace(column, _STRING, '""'), "array<string>", STRICT_JSON)
-    return F.zip_with(
-        values,
-        emptied,
-        lambda value, trace: F.when(trace == "", _quoted(value)).otherwise(F.coalesce(value, F.lit("null"))),
-    )
+    emptied = f"from_json(regexp_replace({column}, r'{STRING}', '\"\"'), 'array<string>', {STRICT_JSON_SQL})"
+    quoted = "regexp_extract(to_json(array(value)), '(?s)^.(.*).', 1)"
+    element = f"(value, trace) -> IF(trace = '', {quoted}, coalesce(value, 'null'))"
+    parsed = f"zip_with({_sealed_sql(column, 'array<string>')}[0], {emptied}, {element})"
+    return F.expr(_read_sql(column, "[", parsed, parts_sql(column)))
 
 
 def field_kinds(column: str) -> Column:
-    """The kinds of a valid JSON object's top-level values, by key, leaving out strings and nulls.
+    """The kinds of a valid JSON object's top-level values, by key, leaving out ordinary strings and nulls.
 
-    The kinds are boolean, array, object, integer (64 bits, no fraction or exponent) and number.
+    The kinds are boolean, array, object, integer (64 bits, no fraction or exponent) and number. Where a key or
+    a string has half a surrogate pair, the member's source text stands in for its kind.
     """
-    traces = F.expr(_last_key_wins_sql(f"from_json({_outline_sql(column)}, 'map<string,string>', {_STRICT})"))
+    trace = f"""CASE
+        WHEN name RLIKE r'{_HALF_PAIR}' OR source RLIKE r'{_HALF_PAIR}' THEN concat(name, ':', source)
+        WHEN NOT startswith(source, '"') AND source <> 'null' THEN source END"""
+    parsed = _unique_keys_sql(f"from_json({_outline_sql(column)}, 'map<string,string>', {STRICT_JSON_SQL})")
+    traces = F.expr(f"coalesce(IF({_has_surrogate_sql(column)}, NULL, {parsed}), {_source_map_sql(column, trace)})")
     kinds = F.transform_values(F.map_filter(traces, lambda _, trace: trace != ""), lambda _, trace: _kind(trace))
-    return F.when(F.col(column).rlike(_BARE_VALUE), kinds).otherwise(F.create_map())
+    may_have_any = F.col(column).rlike(_BARE_VALUE) | F.expr(_has_surrogate_sql(column))
+    return F.when(may_have_any, kinds).otherwise(F.create_map())
+
+
+def with_kinds(fields: Column, kinds: Column) -> Column:
+    """The entries of `fields` as structs of `key`, `value` and `kind`."""
+    return F.map_values(
+        F.map_zip_with(
+            fields, kinds, lambda key, value, kind: F.struct(key.alias("key"), value.alias("value"), kind.alias("kind"))
+        )
+    )
 
 
 def object_text(fields: Column, kinds: Column, **replacements: Column) -> Column:
@@ -110,18 +183,17 @@ def object_text(fields: Column, kinds: Column, **replacements: Column) -> Column
     Each of the typed `replacements` takes the place of the field of its name; a null one removes it.
     """
 
-    def is_kept(key: Column) -> Column:
-        return ~key.isin(*replacements)
+    def member(entry: Column) -> Column:
+        value = F.when(entry["kind"].isNull(), _quoted(entry["value"])).otherwise(entry["value"])
+        rebuilt = F.concat(_quoted(entry["key"]), F.lit(":"), value)
+        return F.when(entry["kind"].startswith('"'), entry["kind"]).otherwise(rebuilt)
 
-    strings = F.map_filter(fields, lambda key, _: is_kept(key) & kinds[key].isNull())
-    others = F.transform(
-        F.map_keys(kinds), lambda key: F.when(is_kept(key), F.concat(_quoted(key), F.lit(":"), fields[key]))
-    )
-    typed = F.struct(*(value.alias(key) for key, value in replacements.items()))
-    members = F.concat(
-        F.array(_inside(F.to_json(strings))), others, F.array(_inside(F.to_json(typed, {"ignoreNullFields": "true"})))
-    )
-    return F.concat(F.lit("{"), F.array_join(F.array_remove(members, ""), ","), F.lit("}"))
+    fields, kinds = (F.map_filter(entries, lambda key, _: ~key.isin(*replacements)) for entries in (fields, kinds))
+    one_by_one = F.array_join(F.transform(with_kinds(fields, kinds), member), ",")
+    kept = F.when(F.size(kinds) == 0, _inside(F.to_json(fields))).otherwise(one_by_one)
+    replaced = F.struct(*(value.alias(key) for key, value in replacements.items()))
+    typed = F.to_json(replaced, {"ignoreNullFields": "true"})
+    return F.concat(F.lit("{"), F.array_join(F.array_remove(F.array(kept, _inside(typed)), ""), ","), F.lit("}"))
 
 
 def _quoted(text: Column) -> Column:
@@ -135,7 +207,8 @@ def _inside(json: Column) -> Column:
 
 def _kind(trace: Column) -> Column:
     return (
-        F.when(trace.startswith("{"), "object")
+        F.when(trace.startswith('"') & trace.contains(":"), trace)
+        .when(trace.startswith("{"), "object")
         .when(trace.startswith("["), "array")
         .when(trace.isin("true", "false"), "boolean")
         .when(~trace.contains(".") & trace.try_cast("bigint").isNotNull(), "integer")

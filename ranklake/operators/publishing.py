@@ -8,12 +8,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ranklake.functions.encoding import digest, to_base64
-from ranklake.functions.json_text import STRICT_JSON, array_elements, is_json
+from ranklake.functions.json_text import array_elements, field_kinds, is_json, object_fields, object_keys_sql
+from ranklake.functions.python_text import python_spelling
 from ranklake.functions.text import sql_name
 from ranklake.operators.columns import with_column_once
 from ranklake.operators.joins import lookup
 from ranklake.schema import ID_KEY, NAME_KEY, NULL_KEY, PLAYER_KEYS
 
+_COMPOSITE_KINDS = ("boolean", "array", "object")
+
 
 def parse_files(files: DataFrame) -> DataFrame:
     """Add to each file its `players` (the elements as JSON text) and what a load makes of them.
@@ -22,10 +25,13 @@ def parse_files(files: DataFrame) -> DataFrame:
     `first_faulty_no` describe a readable file; a load sends its first `records_sent` elements.
     """
     parsed = with_column_once(files, "players", array_elements("file_text"))
-    key_lists = F.transform("players", lambda player: F.json_object_keys(player))
-    sound = F.transform(key_lists, lambda keys: _has(keys, ID_KEY) & _has(keys, NAME_KEY))
+    key_lists = F.expr(f"transform(players, player -> {object_keys_sql('player')})")
+    needed = (ID_KEY, NAME_KEY)
+    has_keys = F.transform(key_lists, lambda keys: F.struct(*(_has(keys, key).alias(key) for key in needed)))
+    parsed = with_column_once(parsed, "_has", has_keys)
+    sound = F.transform("_has", lambda has: has[ID_KEY] & has[NAME_KEY])
     readable = F.col("players").isNotNull()
-    counted = with_column_once(parsed, "_sound", sound).withColumns(
+    counted = parsed.withColumn("_sound", sound).withColumns(
         {
             "elements": F.array_size("players").cast("bigint"),
             "faulty_elements": F.array_size(F.array_remove("_sound", True)).cast("bigint"),
@@ -39,9 +45,9 @@ def parse_files(files: DataFrame) -> DataFrame:
         .when(is_json("file_text"), "not_array")
         .otherwise("bad_json")
     )
-    until_stop = stop + _has_id_key(F.get("players", stop.cast("int"))).cast("int")
+    until_stop = stop + F.get("_has", stop.cast("int"))[ID_KEY].cast("int")
     records_sent = F.coalesce(until_stop, "elements", F.lit(0))
-    return counted.withColumns({"status": status, "records_sent": records_sent}).drop("_sound")
+    return counted.withColumns({"status": status, "records_sent": records_sent}).drop("_has", "_sound")
 
 
 def read_json_array(parsed_files: DataFrame) -> DataFrame:
@@ -58,17 +64,25 @@ def read_json_array(parsed_files: DataFrame) -> DataFrame:
     )
 
 
-def element_record(load_id: str) -> list[Column]:
-    """A file element as a stream record, which arrives when its file did. Without an id key, its key is null."""
-    player_id = F.from_json("payload", f"{ID_KEY} string", STRICT_JSON)[ID_KEY]
+def element_records(elements: DataFrame, load_id: str, *kept: Column, python_keys: bool = False) -> DataFrame:
+    """File elements as stream records, which arrive when their file did. Without an id key, the key is null.
+
+    An id that is not a string is keyed by its JSON text, or with `python_keys` as Python prints it.
+    """
+    player_id = F.col("_fields")[ID_KEY]
+    if python_keys:
+        looks_composite = player_id.rlike(r"^(?:[\[{]|true$|false$)")
+        is_composite = looks_composite & field_kinds("payload")[ID_KEY].isin(*_COMPOSITE_KINDS)
+        player_id = F.when(is_composite, python_spelling(f"_fields['{ID_KEY}']")).otherwise(player_id)
     envelope = _envelope(
         source=F.concat_ws("-", F.lit(load_id), "file_id"),
         position=F.col("element_no"),
-        key=F.coalesce(player_id, F.when(_has_id_key(F.col("payload")), NULL_KEY)),
+        key=F.coalesce(player_id, F.when(F.map_contains_key("_fields", ID_KEY), NULL_KEY)),
         payload=F.col("payload"),
         arrival=F.col("received_ts"),
     )
-    return [F.col("file_id"), F.col("element_no").cast("bigint"), *envelope]
+    parsed = with_column_once(elements, "_fields", object_fields("payload"))
+    return parsed.select("file_id", F.col("element_no").cast("bigint"), *envelope, *kept)
 
 
 def publish_keyed_records(rows: DataFrame, load_id: str, key: str = ID_KEY) -> DataFrame:
@@ -104,10 +118,6 @@ def _has(keys: Column, key: str) -> Column:
     return F.coalesce(F.array_contains(keys, key), F.lit(False))
 
 
-def _has_id_key(payload: Column) -> Column:
-    return _has(F.json_object_keys(payload), ID_KEY)
-
-
 def _envelope(source: Column, position: Column, key: Column, payload: Column, arrival: Column) -> list[Column]:
     # Numbers rise within a source from a 62-bit start, so sources need no coordination to stay apart.
     return [

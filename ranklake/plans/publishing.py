@@ -6,7 +6,7 @@ Every job takes a `load_id`. Repeating a load under the same id adds nothing, so
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ranklake.operators.publishing import element_record, parse_files, publish_keyed_records, read_json_array
+from ranklake.operators.publishing import element_records, parse_files, publish_keyed_records, read_json_array
 from ranklake.session import default_settings
 from ranklake.sources.appends import Appender
 from ranklake.sources.lake import LANDING, Lake
@@ -39,10 +39,8 @@ def stage_files(files: DataFrame, staged: Lake, load_id: str) -> None:
         report.alias("report"),
         F.posexplode(F.array_append(sent, F.lit(None).cast("string"))).alias("element_no", "payload"),
     )
-    is_report = F.col("payload").isNull()
-    addressed = rows.select(
-        F.lit(load_id).alias("load_id"), *element_record(load_id), F.when(is_report, F.col("report")).alias("report")
-    )
+    kept = [F.lit(load_id).alias("load_id"), F.when(F.col("payload").isNull(), F.col("report")).alias("report")]
+    addressed = element_records(rows, load_id, *kept, python_keys=True)
     stage_records(addressed, staged, F.when(F.col("report").isNull(), LANDING).otherwise(_REPORTS))
 
 
@@ -57,7 +55,7 @@ def resume_files(files: DataFrame, lake: Lake, load_id: str) -> None:
 
     def write(staged: Lake) -> None:
         stopped = parse_files(files).where(F.col("status") == "stopped")
-        with cached(read_json_array(stopped).where(~F.col("sent")).select(element_record(load_id))) as records:
+        with cached(element_records(read_json_array(stopped).where(~F.col("sent")), load_id)) as records:
             keyed = F.col("partition_key").isNotNull()
             write_records(records.where(keyed), staged.landing)
             quarantined = records.where(~keyed).withColumn("error_type", F.lit(MISSING_KEY))

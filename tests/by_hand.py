@@ -88,7 +88,8 @@ def elements(file_text):
     running = True
     for position, value in enumerate(values if isinstance(values, list) else []):
         keyed = isinstance(value, dict) and "IdPersona" in value
-        yield position, value, str(as_text(value["IdPersona"])) if keyed else None, running and keyed
+        spelling = (lambda player_id: player_id) if running else as_text
+        yield position, value, str(spelling(value["IdPersona"])) if keyed else None, running and keyed
         running = running and keyed and "ApellidosNombre" in value
 
 
