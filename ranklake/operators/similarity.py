@@ -1,4 +1,4 @@
-"""Finding texts that are one typing error apart, without comparing all pairs.
+"""Finding texts that are one or two typing errors apart, without comparing all pairs.
 
 Two different texts are one edit apart exactly if both consist of the same head and the same tail with at
 most one code point between them. So the pairs are an equi-join on (head, tail), in which every match is a
@@ -56,3 +56,28 @@ def one_edit_pairs(texts: DataFrame, text: str, by: Sequence[str] = ()) -> DataF
         confirmed &= a[key].eqNullSafe(b[key])
     matches = cuts.toDF("signature", "a").join(cuts.toDF("signature", "b"), "signature")
     return matches.where(confirmed).select(a, b).distinct()
+
+
+def two_edit_pairs(texts: DataFrame, text: str, by: Sequence[str]) -> DataFrame:
+    """The distinct pairs of texts, `a` less than `b`, that are at most two edits apart and share some group.
+
+    Two edits leave one third of a text intact: the first at the start, the last at the end, or the middle one
+    within a code point of its place. So candidates are an equi-join on thirds, within each group.
+    """
+    value, length, third = F.col(text), F.col("length"), F.col("third")
+    start, end = (F.floor(length * (third + step) / 3).cast("int") for step in (0, 1))
+
+    def signature(shift: Column) -> Column:
+        return F.xxhash64(*by, length, third, F.substring(value, start + shift + 1, end - start)).alias("signature")
+
+    thirds = texts.withColumn("third", F.explode(F.lit([0, 1, 2])))
+    longer = thirds.withColumn("length", F.length(value)).select(signature(F.lit(0)), value.alias("longer"))
+    shifts = F.when(third == 0, F.lit([0])).when(third == 1, F.lit([-1, 0, 1]))
+    shifts = shifts.otherwise(F.array(F.length(value) - length))
+    shorter = (
+        thirds.withColumn("length", F.explode(F.sequence(F.length(value), F.length(value) + 2)))
+        .withColumn("shift", F.explode(shifts))
+        .select(signature(F.col("shift")), value.alias("shorter"))
+    )
+    pairs = longer.join(shorter, "signature").select(F.least("longer", "shorter"), F.greatest("longer", "shorter"))
+    return pairs.toDF("a", "b").where(F.levenshtein("a", "b", threshold=2) > 0).distinct()

@@ -8,7 +8,7 @@ from ranklake.operators.columns import with_column_once
 from ranklake.operators.graphs import connected_components
 from ranklake.operators.identity import PLACEHOLDER_IDS
 from ranklake.operators.joins import lookup
-from ranklake.operators.similarity import one_edit_pairs
+from ranklake.operators.similarity import one_edit_pairs, two_edit_pairs
 from ranklake.schema import PLAYER, POINTS, TEAM
 from ranklake.sources.scratch import checkpoint
 
@@ -26,13 +26,16 @@ def name_variants(players: DataFrame) -> DataFrame:
     )
 
 
-def resolve_names(players: DataFrame, max_size_ratio: float = 0.5, min_shared: float = 0.5) -> DataFrame:
+def resolve_names(
+    players: DataFrame, min_shared: float = 0.5, max_slip_players: int = 2, max_slip_ratio: float = 0.1
+) -> DataFrame:
     """Map each spelling to its club's commonest one, across typing errors too.
 
     A folded name is taken for a misspelling of one with more players if
 
-    * it lacks or adds one letter and has at most `max_size_ratio` times as many players, or
-    * it is up to two edits away and at least `min_shared` of its players also appear under the other.
+    * it is up to two edits away and at least `min_shared` of its players also appear under the other, or
+    * it lacks or adds one letter and is too rare to be a club: at most `max_slip_players` of its players do not
+      appear under the other, and they are at most `max_slip_ratio` times as many as the other has.
 
     A replaced letter alone is not enough, since that is also how the names of different clubs differ.
     `relation` is canonical, variant (of case, accents or spacing) or misspelling.
@@ -48,9 +51,9 @@ def resolve_names(players: DataFrame, max_size_ratio: float = 0.5, min_shared: f
 
     rare, common = F.col("rare"), F.col("common")
     slip = (F.levenshtein(rare, common, threshold=1) == 1) & (F.length(rare) != F.length(common))
-    misspelled = (slip & (F.col("rare_players") <= max_size_ratio * F.col("common_players"))) | (
-        (F.col("shared") > 0) & (F.col("shared") >= min_shared * F.col("rare_players"))
-    )
+    shared, own = F.col("shared"), F.col("rare_players") - F.col("shared")
+    is_rare = (own <= max_slip_players) & (own <= max_slip_ratio * F.col("common_players"))
+    misspelled = ((shared > 0) & (shared >= min_shared * F.col("rare_players"))) | (slip & is_rare)
     # One link per misspelling, so that it cannot join two clubs that it resembles alike.
     links = pairs.where(misspelled).groupBy(rare).agg(F.max_by(common, F.struct("shared", "common_players", common)))
     clubs = lookup(spellings, connected_components(links).toDF(FOLDED, "club"), [FOLDED], "left").withColumn(
@@ -82,17 +85,9 @@ def _groups(spellings: DataFrame, key: str) -> DataFrame:
 
 
 def _similar_names(names: DataFrame, rosters: DataFrame) -> DataFrame:
-    """Names one edit apart, and a player's teams two edits from their usual or their largest team."""
-    main_teams = (
-        lookup(rosters, names, [FOLDED])
-        .groupBy(PLAYER)
-        .agg(F.array(*(F.max_by(FOLDED, F.struct(size, FOLDED)) for size in ("count", "players"))).alias("main"))
-    )
-    through_players = (
-        lookup(rosters, main_teams, [PLAYER])
-        .select(FOLDED, F.explode("main").alias("main"))
-        .where(F.col(FOLDED) != F.col("main"))
-    )
+    """All names one edit apart, and all two edits apart that have a player in common."""
+    movers = rosters.groupBy(PLAYER).count().where(F.col("count") > 1).select(PLAYER)
+    through_players = two_edit_pairs(lookup(rosters, movers, [PLAYER]), FOLDED, by=[PLAYER])
     through_spelling = one_edit_pairs(names.select(FOLDED), FOLDED).select(f"a.{FOLDED}", f"b.{FOLDED}")
     a, b = F.col("a"), F.col("b")
     similar = (

@@ -7,7 +7,7 @@ from collections import Counter
 import pytest
 
 from ranklake.operators.graphs import connected_components
-from ranklake.operators.similarity import one_edit_pairs
+from ranklake.operators.similarity import one_edit_pairs, two_edit_pairs
 from ranklake.operators.team_names import resolve_names
 from ranklake.queries import quality, rankings
 from ranklake.sources.tables import small_table
@@ -124,3 +124,37 @@ def test_clubs_are_ranked_by_their_current_players(spark, sample_dir):
     totals = [row[2] for row in figures if row[2] is not None]
     expected = [(*row, 1 + sum(row[2] is None or total > row[2] for total in totals)) for row in figures]
     assert_same_rows(rankings.club_ranking(spark, sample_dir), expected)
+
+
+def test_two_edit_pairs_equal_comparing_all_texts_of_a_group(spark):
+    chance = random.Random(2)
+    rows = sorted({(chance.randrange(3), "".join(chance.choices("ab😀", k=chance.randint(1, 9)))) for _ in range(250)})
+    texts = small_table(spark, rows, "squad int, text string")
+    all_pairs = texts.toDF("squad", "a").join(texts.toDF("squad", "b"), "squad").drop("squad").distinct()
+    expected = rows_of(all_pairs.where("a < b AND levenshtein(a, b) <= 2"))
+    assert_same_rows(two_edit_pairs(texts, "text", ["squad"]), expected)
+
+
+def test_injected_misspellings_are_found_and_lookalike_clubs_stay_apart(spark):
+    chance, truth, rows = random.Random(3), {}, []
+
+    def enrol(club, spelling, members):
+        truth[spelling] = club
+        rows.extend((f"p{member}", None, 1.0, spelling, "2025-01-01") for member in members)
+
+    for number in range(30):
+        word, first = "".join(chance.sample("abcdefghjklmnopqrstu", 9)), 1000 * number
+        club = f"Club {word}"
+        enrol(club, club, range(first, first + 60))
+        enrol(club, f"Club {word[:3]}{word[4]}{word[3]}{word[5:]}", range(first, first + 3))
+        enrol(club, f"Club {word[:6]}z{word[7:]}", [first + 5])
+        enrol(club, f"Club {word[1:]}", [first + 100])
+        enrol(f"{club}a", f"{club}a", range(first + 200, first + 230))
+        # These players appear most often, and with most teammates, at two other clubs.
+        enrol("Gran Playa", "Gran Playa", range(first, first + 6))
+        enrol(f"Peña {number}", f"Peña {number}", [*range(first, first + 6)] * 3)
+
+    merged = {row[:2] for row in rows_of(resolve_names(players(spark, rows))) if row[0] != row[1]}
+    misspelled = {(spelling, club) for spelling, club in truth.items() if spelling != club}
+    precision, recall = (len(merged & misspelled) / len(pairs) for pairs in (merged, misspelled))
+    assert (precision, recall) == (1, 1)
