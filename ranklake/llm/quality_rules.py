@@ -6,7 +6,7 @@ histograms to 1 for disjoint ones. Everything here is a Spark SQL expression, an
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -15,15 +15,17 @@ from pyspark.sql import functions as F
 from ranklake.llm.expressions import constant, indices, let, runs, total, with_fields
 
 _SPACE = r"\x20\x09-\x0D"
-_PLAIN_LETTER = r"a-z\p{Ll}\p{Lo}\p{Lm}\p{M}"
-# The classes beside white space, plain (lower-case or caseless) letters and the rest.
-_RARER_CLASSES = {
+# Plain letters are lower-case or caseless ones, and marks.
+_CLASS_PATTERNS = {
+    "space": _SPACE,
+    "plain": r"\p{Ll}\p{Lo}\p{Lm}\p{M}",
     "upper": r"\p{Lu}\p{Lt}",
-    "digit": r"\p{N}",
     "punctuation": r"\p{P}&&[^#*%&]",
     "symbol": r"#*$%&|<>",
+    "digit": r"\p{N}",
 }
-CHARACTER_CLASSES = ("space", "plain", *_RARER_CLASSES, "other")
+CHARACTER_CLASSES = (*_CLASS_PATTERNS, "other")
+_PLACE_BITS = 31
 _WINDOW_WORDS = 3
 _REFERENCE_TYPE = "struct<language:string, class_shares:array<double>, words:array<string>, word_shares:array<double>>"
 
@@ -114,24 +116,34 @@ def jensen_shannon(first: Column, second: Column) -> Column:
 
 
 def _words(text: Column) -> Column:
-    return F.array_remove(F.split(text, f"[{_SPACE}]"), "")
+    # Splitting at one plain character needs no regular expression, and is much faster.
+    for space in "\t\n\v\f\r":
+        text = F.replace(text, F.lit(space), F.lit(" "))
+    return F.array_remove(F.split(text, " "), "")
 
 
 def _class_counts(text: Column) -> Column:
-    """How many characters fall in each of `CHARACTER_CLASSES`. Only one pattern has to scan the whole text."""
+    """How many characters fall in each of `CHARACTER_CLASSES`, by deleting one class after the other."""
+
+    def lengths_left(rest: Column, patterns: list[str]) -> Column:
+        if not patterns:
+            return F.array(F.lit(0))
+        shorter = F.regexp_replace(rest, f"[{patterns[0]}]+", "")
+        return let(shorter, lambda left: F.array_prepend(lengths_left(left, patterns[1:]), F.length(left)))
 
     def count(rest: Column) -> Column:
-        def matching(characters: str) -> Column:
-            return F.length(rest) - F.length(F.regexp_replace(rest, f"[{characters}]+", ""))
+        def differences(lengths: Column) -> Column:
+            return F.transform(indices(F.lit(len(CHARACTER_CLASSES))), lambda i: lengths[i] - lengths[i + 1])
 
-        def with_blanks(blanks: Column) -> Column:
-            plain = F.length(text) - blanks - F.length(rest)
-            return F.array(blanks + matching(_SPACE), plain, *map(matching, _RARER_CLASSES.values()))
+        def bulk(blanks: Column) -> Column:
+            return F.array(blanks, F.octet_length(text) - F.octet_length(rest) - blanks)
 
-        known = let(F.octet_length(text) - F.octet_length(F.replace(text, F.lit(" "))), with_blanks)
-        return let(known, lambda counts: F.array_append(counts, F.length(text) - total(counts).cast("int")))
+        in_rest = let(F.array_prepend(lengths_left(rest, list(_CLASS_PATTERNS.values())), F.length(rest)), differences)
+        in_bulk = let(F.octet_length(text) - F.octet_length(F.replace(text, F.lit(" "))), bulk)
+        return F.zip_with(in_rest, in_bulk, lambda few, many: few + F.coalesce(many, F.lit(0)))
 
-    return let(F.regexp_replace(text, f"[ {_PLAIN_LETTER}]+", ""), count)
+    # Blanks and a to z are the bulk of most texts, and by far the cheapest to match, so they go first.
+    return let(F.regexp_replace(text, "[ a-z]+", ""), count)
 
 
 def _common_words(texts: DataFrame, count: int) -> DataFrame:
@@ -146,7 +158,7 @@ def _common_words(texts: DataFrame, count: int) -> DataFrame:
 def _class_medians(texts: DataFrame) -> DataFrame:
     """Each language's number of words and median class shares. Whole thousandths keep a median's state small."""
     text = F.col("text")
-    shares = let(F.length(text), lambda size: F.transform(_class_counts(text), lambda n: F.rint(1000.0 * n / size)))
+    shares = let(_class_counts(text), lambda counts: F.transform(counts, lambda n: F.rint(1000.0 * n / total(counts))))
     n_words = F.size(_words(text)).alias("n_words")
     measured = texts.select("language", F.inline(F.array(F.struct(shares.alias("shares"), n_words))))
     medians = F.array(*(F.median(F.col("shares")[number]) for number in range(len(CHARACTER_CLASSES))))
@@ -171,19 +183,34 @@ def _measures(text: Column, vocabulary: list[str]) -> Column:
 
 
 def _repeated_words(words: Column) -> Column:
-    """Sorting a text's windows makes equal ones neighbours; the places that those cover are then counted."""
+    """Sorting makes equal windows neighbours. That is done by hash for all, and by text for those it singles out."""
+
+    def window(start: Column) -> list[Column]:
+        return [words[start + step] for step in range(_WINDOW_WORDS)]
+
+    def hash_and_start(start: Column) -> Column:
+        return F.shiftleft(F.xxhash64(*window(start)), _PLACE_BITS).bitwiseOR(start)
+
+    def text_and_start(key: Column) -> Column:
+        start = key.bitwiseAND(2**_PLACE_BITS - 1).cast("int")
+        return F.struct(F.concat_ws(" ", *window(start)).alias("text"), start.alias("start"))
+
+    keys = F.transform(indices(F.size(words) - _WINDOW_WORDS + 1), hash_and_start)
+    suspects = F.transform(_with_equals(keys, lambda key: F.shiftright(key, _PLACE_BITS)), text_and_start)
+    repeats = _with_equals(suspects, lambda suspect: suspect["text"])
+    places = F.transform(repeats, lambda repeat: F.array(*(repeat["start"] + step for step in range(_WINDOW_WORDS))))
+    return F.size(F.array_distinct(F.flatten(places)))
+
 
-    def window(start: Column) -> Column:
-        joined = F.concat_ws(" ", *(words[start + step] for step in range(_WINDOW_WORDS)))
-        return F.struct(joined.alias("words"), start.alias("start"))
+def _with_equals(values: Column, key: Callable[[Column], Column]) -> Column:
+    """Those values of an array whose key occurs more than once. Values must sort by their key first."""
 
-    def covered(ordered: Column) -> Column:
-        equal = F.filter(indices(F.size(ordered) - 1), lambda i: ordered[i]["words"] == ordered[i + 1]["words"])
-        starts = F.flatten(F.transform(equal, lambda i: F.array(ordered[i]["start"], ordered[i + 1]["start"])))
-        places = F.transform(F.array_distinct(starts), lambda start: F.sequence(start, start + _WINDOW_WORDS - 1))
-        return F.size(F.array_distinct(F.flatten(places)))
+    def select(ordered: Column) -> Column:
+        pairs = F.filter(indices(F.size(ordered) - 1), lambda i: key(ordered[i]) == key(ordered[i + 1]))
+        places = let(pairs, lambda firsts: F.array_union(firsts, F.transform(firsts, lambda i: i + 1)))
+        return F.transform(places, lambda i: ordered[i])
 
-    return let(F.sort_array(F.transform(indices(F.size(words) - _WINDOW_WORDS + 1), window)), covered)
+    return let(F.sort_array(values), select)
 
 
 def _fit(measures: Column, reference: Column, limits: QualityLimits) -> Column:
