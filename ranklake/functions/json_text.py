@@ -18,13 +18,15 @@ The readers take a column name, because their core is SQL text that catalog view
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ranklake.functions.json_tokens import STRING, indices_sql, let_sql, parts_sql
+from ranklake.functions.text import sql_string
 
 # Options for Spark's JSON readers: standard syntax only, and values of any length and depth.
 STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 STRICT_JSON |= dict.fromkeys(["maxStringLen", "maxNumLen", "maxNestingDepth"], str(2**31 - 1))
-STRICT_JSON_SQL = "map(" + ", ".join(f"'{name}', '{value}'" for name, value in STRICT_JSON.items()) + ")"
+_STRICT = "map(" + ", ".join(f"'{name}', '{value}'" for name, value in STRICT_JSON.items()) + ")"
 
 # Values with groups around what an outline keeps: the quotes of a valid string, and the first digits of
 # a number's whole and fractional parts. Whole parts that may exceed 64 bits do not match.
@@ -51,7 +53,7 @@ def _sealed_sql(text: str, value_type: str) -> str:
     seal = f"string(xxhash64({text}))"
     sealed = f"concat('[', {text}, ',{opening}', {seal}, '{closing}]')"
     return f"""transform(
-        array(from_json({sealed}, 'array<{value_type}>', {STRICT_JSON_SQL})),
+        array(from_json({sealed}, 'array<{value_type}>', {_STRICT})),
         pair -> IF(size(pair) = 2 AND {seal_read} = {seal}, pair, NULL))[0]"""
 
 
@@ -79,8 +81,8 @@ def _is_json_sql(text: str) -> str:
     # value can stand both as a member and as an element.
     as_member = f"""concat('[{{"":', emptied, '}},{{"seal":', {seal}, '}}]')"""
     as_element = f"""concat('{{"":[', emptied, '],"seal":', {seal}, '}}')"""
-    sealed = f"from_json({as_member}, 'array<struct<seal:string>>', {STRICT_JSON_SQL})"
-    inside = f"from_json({as_element}, 'seal string', {STRICT_JSON_SQL}).seal"
+    sealed = f"from_json({as_member}, 'array<struct<seal:string>>', {_STRICT})"
+    inside = f"from_json({as_element}, 'seal string', {_STRICT}).seal"
     is_one_value = f"{let_sql('pair', sealed, f'size(pair) = 2 AND pair[1].seal = {seal}')} AND {inside} = {seal}"
     return f"({let_sql('emptied', emptied, is_one_value)} IS TRUE)"
 
@@ -106,7 +108,7 @@ def unquoted_sql(source: str) -> str:
         WHEN NOT startswith({source}, '"') THEN IF({source} = 'null', NULL, {source})
         WHEN NOT contains({source}, '\\') OR {source} RLIKE r'{_HALF_PAIR}'
             THEN substr({source}, 2, length({source}) - 2)
-        ELSE from_json(concat('[', {source}, ']'), 'array<string>', {STRICT_JSON_SQL})[0] END"""
+        ELSE from_json(concat('[', {source}, ']'), 'array<string>', {_STRICT})[0] END"""
 
 
 def _outline_sql(text: str) -> str:
@@ -133,6 +135,19 @@ def object_keys_sql(text: str) -> str:
     return rf"coalesce(json_object_keys({text}), IF({text} RLIKE r'^\s*+\{{', {keys}, NULL))"
 
 
+def typed_sql(text: str, data_type: T.DataType) -> str:
+    """A field's text, read as the type that its values were found to have."""
+    if isinstance(data_type, T.AtomicType):
+        return text if isinstance(data_type, T.StringType) else f"try_cast({text} AS {data_type.simpleString()})"
+    if isinstance(data_type, T.MapType):
+        return object_fields_sql(text)
+    parsed = f"from_json({text}, {sql_string(data_type.json())}, {_STRICT})"
+    if data_type == T.ArrayType(T.StringType()):
+        from_source = f"transform({parts_sql(text)}, source -> {unquoted_sql('source')})"
+        return f"IF({text} IS NULL, NULL, coalesce({parsed}, {from_source}))"
+    return parsed
+
+
 def object_fields(column: str) -> Column:
     """The top-level fields of a text that is exactly one strict JSON object; null for any other text."""
     return F.expr(object_fields_sql(column))
@@ -145,7 +160,7 @@ def is_json(column: str) -> Column:
 
 def array_elements(column: str) -> Column:
     """The JSON text of each element of a text that is exactly one strict JSON array; otherwise null."""
-    emptied = f"from_json(regexp_replace({column}, r'{STRING}', '\"\"'), 'array<string>', {STRICT_JSON_SQL})"
+    emptied = f"from_json(regexp_replace({column}, r'{STRING}', '\"\"'), 'array<string>', {_STRICT})"
     quoted = "regexp_extract(to_json(array(value)), '(?s)^.(.*).', 1)"
     element = f"(value, trace) -> IF(trace = '', {quoted}, coalesce(value, 'null'))"
     parsed = f"zip_with({_sealed_sql(column, 'array<string>')}[0], {emptied}, {element})"
@@ -161,7 +176,7 @@ def field_kinds(column: str) -> Column:
     trace = f"""CASE
         WHEN name RLIKE r'{_HALF_PAIR}' OR source RLIKE r'{_HALF_PAIR}' THEN concat(name, ':', source)
         WHEN NOT startswith(source, '"') AND source <> 'null' THEN source END"""
-    parsed = _unique_keys_sql(f"from_json({_outline_sql(column)}, 'map<string,string>', {STRICT_JSON_SQL})")
+    parsed = _unique_keys_sql(f"from_json({_outline_sql(column)}, 'map<string,string>', {_STRICT})")
     traces = F.expr(f"coalesce(IF({_has_surrogate_sql(column)}, NULL, {parsed}), {_source_map_sql(column, trace)})")
     kinds = F.transform_values(F.map_filter(traces, lambda _, trace: trace != ""), lambda _, trace: _kind(trace))
     may_have_any = F.col(column).rlike(_BARE_VALUE) | F.expr(_has_surrogate_sql(column))

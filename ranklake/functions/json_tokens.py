@@ -36,3 +36,20 @@ def parts_sql(text: str) -> str:
     parts = let_sql("cuts", cuts, f"transform(sequence(0, size(cuts) - 2), k -> {part})")
     found = let_sql("openings", places("[", "{"), let_sql("closings", places("]", "}"), parts))
     return let_sql("tokens", tokens_sql(text), f"IF(size(tokens) > 2, {found}, array())")
+
+
+def pruned_sql(text: str, levels: int) -> str:
+    """Valid JSON in which every array or object below `levels` of nesting is replaced by an empty string."""
+
+    def at_edge(symbols: tuple[str, str], depth: str) -> str:
+        # The k-th bracket of a kind is the j-th of all brackets, and the two numbers give its depth.
+        of_kind = f"filter({indices_sql('size(brackets)')}, j -> tokens[brackets[j]] IN {symbols})"
+        return f"transform(filter({of_kind}, (j, k) -> {depth} = {levels + 1}), j -> brackets[j])"
+
+    kept = f"""zip_with(
+        array_prepend({at_edge(("]", "}"), "j - 2 * k")}, -1),
+        array_append({at_edge(("[", "{"), "2 * k + 1 - j")}, size(tokens)),
+        (closed, opened) -> array_join(transform(sequence(closed + 1, opened - 1), i -> tokens[i]), ''))"""
+    brackets = "filter(sequence(0, size(tokens) - 1), i -> tokens[i] IN ('[', '{', ']', '}'))"
+    pruned = let_sql("tokens", tokens_sql(text), let_sql("brackets", brackets, f"""array_join({kept}, '""')"""))
+    return rf"IF(regexp_count({text}, r'[\[{{]') > {levels}, {pruned}, {text})"

@@ -9,28 +9,72 @@ A zone has far fewer outlines than lines, so lines are counted by outline and on
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ranklake.functions.json_text import field_kinds, object_fields, outline
+from ranklake.functions.json_text import field_kinds, object_fields, outline, with_kinds
+from ranklake.functions.json_tokens import pruned_sql
 from ranklake.operators.columns import with_column_once
 from ranklake.operators.records import set_field
 from ranklake.schema import DATE
+from ranklake.session import default_settings
 from ranklake.sources.scratch import checkpoint
 
+# Spark and Parquet walk a type recursively. Below this level a value is kept whole, as JSON text.
+_TYPED_LEVELS = 48
+# Spark's reader cannot copy a deeper value even as text, so such a field is typed at its outermost level only.
+_COPIED_LEVELS = 999
+
 
 def profile_fields(lines: DataFrame) -> DataFrame:
     """One row per top-level key, with the type that fits all its values and how often it is filled.
 
-    The folder's date replaces each line's own. `nested_schema` is the merged shape of arrays and objects.
+    The folder's date replaces each line's own. `nested_schema` is the merged shape of arrays and objects, or
+    null if Spark cannot describe one of them. The profile is computed at once.
     """
+    # With this setting, the last of a nested object's repeated keys counts.
+    with default_settings(lines.sparkSession, {"spark.sql.variant.allowDuplicateKeys": "true"}):
+        return checkpoint(_profile(lines))
+
+
+def schema_drift(lines: DataFrame) -> DataFrame:
+    """For each date and field: added, removed, retyped or the same, against the previous date with objects."""
+    kind = F.when(F.col("kind") == "integer", "number").otherwise(F.col("kind"))
+    daily = checkpoint(
+        _field_values(lines).groupBy(DATE, "field_name", kind.alias("kind")).agg(F.sum("lines").alias("lines"))
+    )
+    filled = (
+        daily.where(F.col("kind").isNotNull())
+        .groupBy(DATE, "field_name")
+        .agg(
+            F.array_join(F.array_sort(F.collect_set("kind")), ",").alias("kinds_now"),
+            F.sum("lines").alias("filled_lines"),
+        )
+    )
+    dates = daily.agg(F.sort_array(F.collect_set(DATE)).alias("dates"))
+    days = dates.select(F.inline(F.arrays_zip("dates", F.slice("dates", 2, F.size("dates"))))).toDF(DATE, "next_date")
+    carried = filled.join(days.where(F.col("next_date").isNotNull()), DATE).select(
+        F.col("next_date").alias(DATE), "field_name", F.col("kinds_now").alias("kinds_before")
+    )
+    before, now = F.col("kinds_before"), F.col("kinds_now")
+    drift = (
+        F.when(before.isNull(), "added").when(now.isNull(), "removed").when(before != now, "retyped").otherwise("same")
+    )
+    return filled.join(carried, [DATE, "field_name"], "full").select(
+        DATE, "field_name", before, now, F.zeroifnull("filled_lines").alias("filled_lines"), drift.alias("drift")
+    )
+
+
+def _profile(lines: DataFrame) -> DataFrame:
     kind, name = F.col("kind"), F.col("field_name")
-    nested_value = F.when(kind.isin("array", "object"), F.try_parse_json("value"))
+    levels = (_TYPED_LEVELS, _COPIED_LEVELS, _COPIED_LEVELS + 1)
+    typed, copied, deeper = (F.expr(pruned_sql("value", level)) for level in levels)
+    nested_text = F.when(kind.isin("array", "object"), F.when(copied == deeper, typed)).otherwise("null")
     per_field = (
-        _field_values(lines, folder_date=True)
+        with_column_once(_field_values(lines, folder_date=True), "nested", F.try_parse_json(nested_text))
         .groupBy(name)
         .agg(
             F.collect_set(kind).alias("kinds"),
             F.sum(F.nvl2(kind, "lines", F.lit(0))).alias("filled_lines"),
             F.size(F.collect_set(F.when(kind.isNotNull(), F.col(DATE)))).cast("bigint").alias("filled_dates"),
-            F.schema_of_variant_agg(nested_value).alias("nested_schema"),
+            F.when(F.every(F.isnotnull("nested")), F.schema_of_variant_agg("nested")).alias("nested_schema"),
         )
     )
 
@@ -55,34 +99,6 @@ def profile_fields(lines: DataFrame) -> DataFrame:
     )
 
 
-def schema_drift(lines: DataFrame) -> DataFrame:
-    """For each date and field: added, removed, retyped or the same, against the previous date with objects."""
-    kind = F.when(F.col("kind") == "integer", "number").otherwise(F.col("kind"))
-    daily = checkpoint(
-        _field_values(lines).groupBy(DATE, "field_name", kind.alias("kind")).agg(F.sum("lines").alias("lines"))
-    )
-    filled = (
-        daily.where(F.col("kind").isNotNull())
-        .groupBy(DATE, "field_name")
-        .agg(
-            F.array_join(F.array_sort(F.collect_set("kind")), ",").alias("kinds_now"),
-            F.sum("lines").alias("filled_lines"),
-        )
-    )
-    dates = daily.agg(F.sort_array(F.collect_set(DATE)).alias("dates"))
-    days = dates.select(F.inline(F.arrays_zip("dates", F.slice("dates", 2, F.size("dates"))))).toDF(DATE, "next_date")
-    carried = filled.join(days.where(F.col("next_date").isNotNull()), DATE).select(
-        F.col("next_date").alias(DATE), "field_name", F.col("kinds_now").alias("kinds_before")
-    )
-    before, now = F.col("kinds_before"), F.col("kinds_now")
-    drift = (
-        F.when(before.isNull(), "added").when(now.isNull(), "removed").when(before != now, "retyped").otherwise("same")
-    )
-    return filled.join(carried, [DATE, "field_name"], "full").select(
-        DATE, "field_name", before, now, F.zeroifnull("filled_lines").alias("filled_lines"), drift.alias("drift")
-    )
-
-
 def _field_values(lines: DataFrame, folder_date: bool = False) -> DataFrame:
     """One row per date, outline and top-level field, with its number of `lines`. An empty object gives nulls."""
     outlines = lines.groupBy(DATE, outline("json_line").alias("outline")).agg(F.count("*").alias("lines"))
@@ -90,6 +106,6 @@ def _field_values(lines: DataFrame, folder_date: bool = False) -> DataFrame:
     objects = objects.withColumn("kinds", field_kinds("outline"))
     if folder_date:
         objects = set_field(objects, DATE, F.col(DATE))
-    values = objects.select(DATE, "lines", "kinds", F.explode_outer("fields").alias("field_name", "value"))
-    kind = F.coalesce(F.col("kinds")[F.col("field_name")], F.when(F.col("value").isNotNull(), "string"))
-    return values.withColumn("kind", kind)
+    values = objects.select(DATE, "lines", F.inline_outer(with_kinds(F.col("fields"), F.col("kinds"))))
+    kind = F.when(~F.col("kind").startswith('"'), F.col("kind")).when(F.col("value").isNotNull(), "string")
+    return values.withColumn("kind", kind).withColumnRenamed("key", "field_name")

@@ -4,7 +4,8 @@ Every step is stateless, runs in the JVM and works on batches and streams alike.
 nothing: it gets an `error_type`, and the first error stays.
 
 A `RecordTransform` takes envelopes and adds `fields`, `kinds` (see `ranklake.functions.json_text`),
-`error_type`, `puntos` and `processing_date`. `standard_transform` is the default; others usually start from it.
+`error_type`, `puntos` and `processing_date`. It may also set `partition_keys`, a map of texts.
+`standard_transform` is the default; others usually start from it.
 """
 
 from collections.abc import Callable, Sequence
@@ -122,21 +123,30 @@ def encode_records(records: DataFrame) -> DataFrame:
 def extract_partition_keys(records: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Lift top-level fields into the map `partition_keys`, which is null for failed records.
 
-    A record is `routable` if none of the keys is null or empty.
+    Entries that the records have there already are kept, and count instead of the fields. A record is
+    `routable` if none of the keys is null or empty.
     """
-    values = F.array(*(F.col("fields")[key] for key in keys))
-    return records.withColumns(
-        {
-            "partition_keys": F.when(is_ok(), F.map_from_arrays(F.lit(list(keys)), values)),
-            "routable": is_ok() & F.forall(values, lambda value: value.isNotNull() & (value != "")),
-        }
-    )
-
-
-def transform_records(envelopes: DataFrame, transform: RecordTransform = standard_transform) -> DataFrame:
-    """Apply `transform` and finish its records: routed, encoded and keyed. Failed payloads stay unchanged."""
-    finished = encode_records(route_records(transform(envelopes)))
-    return finished.withColumn("partition_keys", F.when(is_ok(), F.create_map(F.lit(DATE), DATE)))
+    # Once a record is transformed, its date and points have replaced those of the payload.
+    own = {key: F.col(key).cast("string") for key in (DATE, POINTS_KEY) if key.lower() in records.columns}
+    found = F.map_from_arrays(F.lit(list(keys)), F.array(*(own.get(key, F.col("fields")[key]) for key in keys)))
+    if "partition_keys" in records.columns:
+        given = F.coalesce(F.col("partition_keys").cast("map<string,string>"), F.create_map())
+        found = F.map_concat(F.map_filter(found, lambda key, _: ~F.map_contains_key(given, key)), given)
+    values = F.array(*(F.coalesce(F.col("partition_keys")[key], F.lit("")) for key in keys))
+    keyed = records.withColumn("partition_keys", F.when(is_ok(), found))
+    return keyed.withColumn("routable", ~F.array_contains(values, ""))
+
+
+def transform_records(
+    envelopes: DataFrame, transform: RecordTransform = standard_transform, keys: Sequence[str] = (DATE,)
+) -> DataFrame:
+    """Apply `transform` and finish its records: keyed by the fields `keys`, routed and encoded.
+
+    A record without a value for every key fails as `missing_partition_key`. Failed payloads stay unchanged.
+    """
+    keyed = extract_partition_keys(route_records(transform(envelopes)), keys)
+    routed = route_records(reject(keyed, ~F.col("routable"), "missing_partition_key")).drop("routable")
+    return encode_records(routed.withColumn("partition_keys", F.when(is_ok(), F.col("partition_keys"))))
 
 
 def checked_records(envelopes: DataFrame) -> DataFrame:

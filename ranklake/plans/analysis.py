@@ -10,10 +10,10 @@ from ranklake.functions.tiers import STANDARD_TIERS
 from ranklake.operators.joins import lookup
 from ranklake.operators.leaderboards import player_ranking, team_ranking
 from ranklake.plans.etl import read_team_table
-from ranklake.schema import TEAM, TEAM_MEAN, TEAM_ROWS, TEAM_TOTAL, TIER
+from ranklake.schema import POINTS, TEAM, TEAM_MEAN, TEAM_ROWS, TEAM_TOTAL, TIER
 from ranklake.sources.catalog import read_catalog_table, register_dataset
 from ranklake.sources.datasets import write_partitioned_parquet
-from ranklake.sources.lake import TIER_TABLE, Lake
+from ranklake.sources.lake import TEAM_TABLE, TIER_TABLE, Lake
 from ranklake.sources.tables import shared_listing
 
 
@@ -35,6 +35,16 @@ def rank_teams_with_tier(spark: SparkSession, database: str, tier: str = STANDAR
     )
 
 
+def processed_records(spark: SparkSession, database: str) -> DataFrame:
+    """Each row of both processed tables: its tier or team, and the raw records and points behind it."""
+    tiered, totals = read_catalog_table(spark, database, TIER_TABLE), read_team_table(spark, database)
+    return (
+        tiered.select(F.lit(TIER_TABLE), TIER, F.lit(1), POINTS)
+        .union(totals.select(F.lit(TEAM_TABLE), F.nullif(TEAM, F.lit("")), TEAM_ROWS, TEAM_TOTAL))
+        .toDF("table_name", "group_value", "records", POINTS)
+    )
+
+
 def run_sql(spark: SparkSession, lake: Lake, query: str, name: str, parameters: dict | None = None) -> DataFrame:
     """Answer an SQL query over the lake's database and keep the answer as the table `answer_<name>`.
 

@@ -1,25 +1,28 @@
 """Putting the raw and processed zones into the catalog."""
 
-import re
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from ranklake.functions.json_text import object_fields_sql
+from ranklake.functions.json_text import object_fields_sql, typed_sql
+from ranklake.functions.shapes import Shape, column_type, profiled_shape
 from ranklake.functions.text import sql_name, sql_string
 from ranklake.operators.discovery import profile_fields
 from ranklake.schema import DATE, PLAYER_KEYS
-from ranklake.sources.catalog import qualified, read_catalog_table, register_dataset, register_table
+from ranklake.sources.catalog import (
+    describe_table,
+    qualified,
+    read_catalog_table,
+    register_dataset,
+    register_table,
+    register_view,
+)
 from ranklake.sources.filesystem import StoragePath, has_data
 from ranklake.sources.lake import RAW_TABLE, Lake
-from ranklake.sources.scratch import checkpoint
-from ranklake.sources.zones import read_raw_lines
+from ranklake.sources.zones import raw_layout, read_raw_lines
 
-MAX_COLUMNS = 10_000
-# A field with more inner arrays and objects, or more inner keys, than this is a document and stays JSON text.
-_MAX_NESTED = 32
-_MAX_INNER_KEYS = 1000
+_COLUMNS_OVER_A_GENERATOR = 500
 
 
 def discover_raw_table(
@@ -34,23 +37,18 @@ def discover_raw_table(
     """
     if not StoragePath.of(spark, lake.raw).exists():
         raise FileNotFoundError(f"no raw zone at {lake.raw}")
-    profile = checkpoint(profile_fields(read_raw_lines(spark, lake.raw)))
-    found = profile.where(~profile.is_partition).take(MAX_COLUMNS + 1)
-    if len(found) > MAX_COLUMNS:
-        raise ValueError(f"the raw zone has more than {MAX_COLUMNS} different keys, too many for a table")
-    types = {field.field_name: _column_type(field) for field in found} | dict.fromkeys(text_fields, T.StringType())
-
-    lines_table = f"{table}_lines"
-    line_schema = T.StructType().add("json_line", "string").add(DATE, "string")
-    register_table(spark, lake, lines_table, lake.raw, line_schema, [DATE], "text", lineSep="\n")
-    columns = [f"{_read_sql(key, types[key])} AS {sql_name(name)}" for key, name in _column_names(types).items()]
-    spark.sql(
-        f"""CREATE OR REPLACE VIEW {qualified(lake.database, table)} AS
-        SELECT {", ".join([*columns, DATE])}
-        FROM {qualified(lake.database, lines_table)}
-        LATERAL VIEW explode(array({object_fields_sql("json_line")})) line AS fields
-        WHERE line.fields IS NOT NULL"""
-    )
+    profile = profile_fields(read_raw_lines(spark, lake.raw))
+    shapes = field_shapes(profile) | dict.fromkeys(text_fields, "string")
+
+    lines_table, keys = f"{table}_lines", raw_layout(spark, lake.raw)
+    line_schema = T.StructType([T.StructField(name, T.StringType()) for name in ("json_line", *keys)])
+    register_table(spark, lake, lines_table, lake.raw, line_schema, keys, "text", lineSep="\n")
+    columns = [
+        f"{typed_sql(f'line.fields[{sql_string(key)}]', column_type(shapes[key]))} AS {sql_name(name)}"
+        for key, name in column_names(shapes, taken=[DATE]).items()
+    ]
+    objects = f"{_parsed_lines_sql(qualified(lake.database, lines_table), len(columns))} WHERE line.fields IS NOT NULL"
+    register_view(spark, lake, table, f"SELECT {', '.join([*columns, DATE])} FROM {objects}")
     return profile.drop("nested_schema")
 
 
@@ -58,13 +56,22 @@ def open_raw_table(
     spark: SparkSession, lake: Lake, table: str = RAW_TABLE, text_fields: Sequence[str] = ()
 ) -> DataFrame:
     """The raw table with all its date folders. The zone is scanned only if the catalog lacks the table."""
-    if spark.catalog.tableExists(qualified(lake.database, table)):
-        spark.catalog.recoverPartitions(qualified(lake.database, f"{table}_lines"))
-    else:
+    if not spark.catalog.tableExists(qualified(lake.database, table)):
         discover_raw_table(spark, lake, table, text_fields)
+    elif "partition_columns" in describe_table(spark, stored := _stored_table(spark, lake, table)):
+        spark.catalog.recoverPartitions(stored)
     return read_catalog_table(spark, lake.database, table)
 
 
+def raw_table_stamps(spark: SparkSession, lake: Lake, table: str = RAW_TABLE) -> dict[str | None, tuple]:
+    """For each date folder of a raw table, a value that changes with its files. Without such folders, one for None."""
+    stored = _stored_table(spark, lake, table)
+    location = describe_table(spark, stored)["location"] if spark.catalog.tableExists(stored) else lake.raw
+    folder = StoragePath.of(spark, location)
+    days = {name.removeprefix(f"{DATE}="): folder / name for name in folder.folders() if name.startswith(f"{DATE}=")}
+    return {day: path.stamp() for day, path in (days or {None: folder}).items()}
+
+
 def register_processed_tables(spark: SparkSession, lake: Lake) -> list[str]:
     """Register each dataset of the processed zone under its folder's name, and return the names."""
     folders = StoragePath.of(spark, lake.processed).folders()
@@ -74,41 +81,40 @@ def register_processed_tables(spark: SparkSession, lake: Lake) -> list[str]:
     return names
 
 
-def _column_names(keys: Sequence[str]) -> dict[str, str]:
-    """A name for each key that is unique without regard to case. Player keys keep theirs."""
-    taken, names = {DATE, ""}, {}
-    for key in [*(key for key in PLAYER_KEYS if key in keys), *sorted(set(keys) - set(PLAYER_KEYS))]:
+def field_shapes(profile: DataFrame) -> dict[str, Shape]:
+    """The shape of each key of a profile but the date. There is one row per column of the table to be."""
+    return {
+        field.field_name: profiled_shape(field.field_type, field.nested_schema) if field.filled_lines else None
+        for field in profile.where(~profile.is_partition).collect()
+    }
+
+
+def column_names(keys: Collection[str], taken: Collection[str]) -> dict[str, str]:
+    """A name for each key that is unique without regard to case. Player keys have the first pick."""
+    used, names = {"", *map(str.lower, taken)}, {}
+    for key in sorted(keys, key=lambda key: (key not in PLAYER_KEYS, key)):
         name, number = key, 1
-        while name.lower() in taken:
+        while name.lower() in used:
             number += 1
             name = f"{key}_{number}"
-        taken.add(name.lower())
+        used.add(name.lower())
         names[key] = name
     return names
 
 
-def _read_sql(key: str, data_type: T.DataType) -> str:
-    text = f"line.fields[{sql_string(key)}]"
-    if isinstance(data_type, (T.ArrayType, T.StructType)):
-        return f"from_json({text}, {sql_string(data_type.json())})"
-    return f"try_cast({text} AS {data_type.simpleString()})"
-
+def _parsed_lines_sql(lines: str, columns: int) -> str:
+    """The table `lines` with `line.fields`, in one of two forms that give the same rows.
 
-def _column_type(field: Row) -> T.DataType:
-    if field.field_type not in ("array", "struct"):
-        return T.DataType.fromDDL(field.field_type)
-    if field.nested_schema.count("<") > _MAX_NESTED or field.nested_schema.count(":") > _MAX_INNER_KEYS:
-        return T.StringType()
-    ddl = re.sub(r"(`[^`]*`)|OBJECT<", lambda match: match.group(1) or "STRUCT<", field.nested_schema)
-    return _storable(T.DataType.fromDDL(ddl))
+    A generator keeps Spark from parsing each line again for a filter, but its analysis of a query over one takes
+    time with the square of the number of columns.
+    """
+    fields = object_fields_sql("json_line")
+    if columns > _COLUMNS_OVER_A_GENERATOR:
+        return f"(SELECT {fields} AS fields, {DATE} FROM {lines}) line"
+    return f"{lines} LATERAL VIEW explode(array({fields})) line AS fields"
 
 
-def _storable(data_type: T.DataType) -> T.DataType:
-    """The closest type that Parquet can hold. Mixed, empty and ambiguous parts stay JSON text."""
-    if isinstance(data_type, T.ArrayType):
-        return T.ArrayType(_storable(data_type.elementType))
-    if isinstance(data_type, T.StructType) and 0 < len(data_type) == len({name.lower() for name in data_type.names}):
-        return T.StructType([T.StructField(field.name, _storable(field.dataType)) for field in data_type])
-    if isinstance(data_type, T.FractionalType):
-        return T.DoubleType()
-    return data_type if isinstance(data_type, (T.LongType, T.BooleanType)) else T.StringType()
+def _stored_table(spark: SparkSession, lake: Lake, table: str) -> str:
+    """The table that has the files: for a discovered one, that of its lines."""
+    lines = qualified(lake.database, f"{table}_lines")
+    return lines if spark.catalog.tableExists(lines) else qualified(lake.database, table)

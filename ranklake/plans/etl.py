@@ -17,7 +17,7 @@ from ranklake.plans.discovery import discover_raw_table, register_processed_tabl
 from ranklake.schema import DATE, PLAYER_KEYS, POINTS_KEY, TEAM_KEY, TIER_KEY
 from ranklake.session import task_slots
 from ranklake.sources.catalog import read_catalog_table
-from ranklake.sources.datasets import cluster_by_key, protect_key, restore_key, write_partitioned_parquet
+from ranklake.sources.datasets import cluster_by_key, protect_key, write_partitioned_parquet
 from ranklake.sources.lake import RAW_TABLE, TEAM_TABLE, TIER_TABLE, Lake
 from ranklake.sources.tables import shared_listing
 
@@ -82,12 +82,12 @@ def team_aggregation_job(
 
 
 def read_team_table(spark: SparkSession, database: str) -> DataFrame:
-    """The registered team table, with every team under its exact name."""
+    """The registered team table, with its many folders already listed."""
     teams = read_catalog_table(spark, database, TEAM_TABLE)
     with shared_listing(spark):
         # The first action lists the folder of every team, and later ones reuse that listing.
         teams.isEmpty()
-    return restore_key(teams, TEAM_KEY)
+    return teams
 
 
 def run_jobs(

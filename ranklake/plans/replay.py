@@ -13,7 +13,7 @@ from ranklake.operators.records import is_ok, player_columns, standard_transform
 from ranklake.schema import DATE, PLAYER_ROW_SCHEMA
 from ranklake.sources.appends import Appender, addressed_line, select_lines, stage_lines
 from ranklake.sources.lake import Lake
-from ranklake.sources.zones import error_line, raw_line, read_error_records, read_folder
+from ranklake.sources.zones import error_line, long_key_lines, raw_layout, raw_line, read_error_records, read_folder
 
 _LOG = "replay_log"
 _LOG_SCHEMA = f"sequence_no bigint, recordid string, outcome string, {PLAYER_ROW_SCHEMA}"
@@ -32,6 +32,7 @@ def replay_failed_records(
     Pass the `transform` that the lake is delivered with. It must take `clock` and `mend` like the standard one.
     """
     spark = failed.sparkSession
+    keys = raw_layout(spark, lake.raw)
     appender = Appender(spark, lake, "replay")
     appender.finish_interrupted()
     if "partition_key" not in failed.columns:
@@ -39,16 +40,16 @@ def replay_failed_records(
     filed = read_error_records(spark, lake.errors).select(*_IDENTITY, F.lit(True).alias("filed")).distinct()
     untried = lookup(failed.dropDuplicates(_IDENTITY), read_replay_log(spark, lake), _IDENTITY, "left_anti")
     mending = partial(transform, clock=F.lit(date.fromisoformat(replay_date)), mend=True)
-    records = transform_records(lookup(untried, filed, _IDENTITY, "left"), mending)
+    records = transform_records(lookup(untried, filed, _IDENTITY, "left"), mending, keys)
     logged = F.struct(
         *_IDENTITY,
         F.when(is_ok(), "recovered").otherwise("still_failed").alias("outcome"),
         *player_columns(),
         F.when(is_ok(), F.col(DATE)).alias(DATE),
     )
-    delivery = F.when(is_ok(), raw_line()).when(F.col("filed").isNull(), error_line())
-    lines = select_lines(records, delivery, addressed_line(F.lit(_LOG), F.to_json(logged)))
-    appender.append(uuid.uuid4().hex, lambda staged: stage_lines(lines, staged))
+    delivery = F.when(is_ok(), raw_line(keys)).when(F.col("filed").isNull(), error_line())
+    lines = select_lines(records, delivery, addressed_line(F.lit(_LOG), F.to_json(logged)), *long_key_lines(keys))
+    appender.append(uuid.uuid4().hex, lambda staged: stage_lines(lines, staged, keys))
 
 
 def read_replay_log(spark: SparkSession, lake: Lake) -> DataFrame:

@@ -40,7 +40,7 @@ SELECT s.equipovoleyplaya, s.players, s.last_date, t.numero_jugadores, t.total_p
        coalesce(e.elite_rows, 0) AS elite_rows,
        try_divide(coalesce(e.elite_puntos, 0), t.total_puntos_equipo) AS elite_share
 FROM team_aggregation t
-JOIN squads s ON s.equipovoleyplaya = coalesce(t.equipovoleyplaya_exact, t.equipovoleyplaya)
+JOIN squads s ON s.equipovoleyplaya = t.equipovoleyplaya
 LEFT JOIN elite e ON e.equipovoleyplaya = s.equipovoleyplaya
 WHERE s.equipovoleyplaya <> ''
 """
@@ -132,7 +132,8 @@ def register_processed_tables(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The null team and the empty team share one folder, and so one partition.
     """
-    partitions = _partition_rows(spark, _processed_lake(spark, data_dir)).groupBy("table_name", "partition_value")
+    rows = analysis.processed_records(spark, _processed_lake(spark, data_dir).database)
+    partitions = rows.groupBy("table_name", F.col("group_value").alias("partition_value"))
     return partitions.agg(F.count("*").alias("row_count"))
 
 
@@ -143,7 +144,7 @@ def batch_etl_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     lake = inputs.lake_with_raw_zone(spark, data_dir)
     etl.require_success(etl.run_batch_etl(spark, lake))
-    groups = _partition_rows(spark, lake).groupBy("table_name", F.col("partition_value").alias("group_value"))
+    groups = analysis.processed_records(spark, lake.database).groupBy("table_name", "group_value")
     return groups.agg(F.sum("records").alias("records"), F.sum(POINTS).alias("total_puntos"))
 
 
@@ -208,14 +209,3 @@ def _processed_lake(spark: SparkSession, data_dir: str) -> Lake:
     lake = inputs.lake_with_raw_table(spark, data_dir)
     etl.require_success(etl.run_jobs(spark, lake, inputs.RAW_PLAYERS))
     return lake
-
-
-def _partition_rows(spark: SparkSession, lake: Lake) -> DataFrame:
-    """Each row of both processed tables: its partition, and the raw records and points behind it."""
-    tiered = catalog.read_catalog_table(spark, lake.database, TIER_TABLE)
-    totals = etl.read_team_table(spark, lake.database)
-    return (
-        tiered.select(F.lit(TIER_TABLE), TIER, F.lit(1), POINTS)
-        .union(totals.select(F.lit(TEAM_TABLE), F.nullif(TEAM, F.lit("")), TEAM_ROWS, TEAM_TOTAL))
-        .toDF("table_name", "partition_value", "records", POINTS)
-    )

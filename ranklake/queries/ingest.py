@@ -4,12 +4,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ranklake.functions.dates import day_of
-from ranklake.functions.json_text import STRICT_JSON
+from ranklake.functions.json_text import object_fields
 from ranklake.operators import quality, records
+from ranklake.operators.columns import with_column_once
 from ranklake.plans import replay
 from ranklake.queries import inputs
-from ranklake.schema import DATE, PLAYER, PLAYER_COLUMNS, PLAYER_OBJECT_SCHEMA, POINTS, TEAM_KEY
+from ranklake.schema import DATE, ID_KEY, PLAYER, PLAYER_COLUMNS, PLAYER_KEYS, POINTS, POINTS_KEY, TEAM_KEY
 from ranklake.sources import zones
+from ranklake.sources.datasets import cluster_by_key
 from ranklake.sources.lake import ERRORS, RAW, Lake
 from ranklake.streaming import delivery
 from ranklake.streaming.runner import UNTIL_DRAINED
@@ -96,7 +98,8 @@ def write_raw_partitioned(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw zone after transforming the stored records in one batch, as for a backfill."""
     lake = inputs.new_lake(spark)
     transformed = records.transform_records(inputs.stream_records(spark, data_dir))
-    zones.write_raw_partitioned(transformed.where(records.is_ok()), lake.raw)
+    lines = transformed.where(records.is_ok()).select(DATE, "json_line")
+    zones.write_raw_partitioned(cluster_by_key(lines, DATE), lake.raw)
     return _raw_zone(spark, lake).drop("json_line")
 
 
@@ -158,6 +161,25 @@ def deliver_custom_transform(spark: SparkSession, data_dir: str) -> DataFrame:
     return zones.read_folder(spark, lake.path(delivery.DELIVERY_LOG), schema, "json")
 
 
+def deliver_by_partition_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What both zones hold after delivering the stream into a folder per date and team.
+
+    One team's records of a day can then be read alone. A record without a team goes to the error zone.
+    """
+    keys = [DATE, TEAM_KEY]
+    lake = _delivered_lake(spark, data_dir, keys=keys)
+    routed = with_column_once(zones.read_routed_lines(spark, lake, keys), "fields", object_fields("json_line")).select(
+        F.lit(RAW).alias("lake_zone"),
+        F.col(DATE).alias("date_key"),
+        F.col(TEAM_KEY).alias("team_key"),
+        F.col("fields")[ID_KEY].alias(PLAYER),
+        F.col("fields")[POINTS_KEY].cast("double").alias(POINTS),
+    )
+    errors = zones.read_error_records(spark, lake.errors)
+    failed = errors.select(F.lit(ERRORS).alias("lake_zone"), "error_type", "data_b64")
+    return routed.unionByName(failed, allowMissingColumns=True)
+
+
 def replay_failed_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The outcome of retrying every record of an earlier error zone.
 
@@ -179,6 +201,6 @@ def _delivered_lake(spark: SparkSession, data_dir: str, **options) -> Lake:
 
 
 def _raw_zone(spark: SparkSession, lake: Lake) -> DataFrame:
-    player = F.from_json("json_line", PLAYER_OBJECT_SCHEMA, STRICT_JSON)
-    lines = zones.read_raw_lines(spark, lake.raw).withColumn("player", player)
-    return lines.select(DATE, *(F.col("player")[name].alias(name) for name in PLAYER_COLUMNS), "json_line")
+    lines = with_column_once(zones.read_raw_lines(spark, lake.raw), "fields", object_fields("json_line"))
+    fields = (F.col("fields")[key].alias(name) for key, name in zip(PLAYER_KEYS, PLAYER_COLUMNS))
+    return lines.select(DATE, *fields, "json_line").withColumn(POINTS, F.col(POINTS).cast("double"))

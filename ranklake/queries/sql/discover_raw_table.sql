@@ -6,11 +6,7 @@ WITH $objects, fields AS (
     SELECT processing_date, 'processing_date', 'VARCHAR' FROM objects
 )
 SELECT field_name,
-       CASE WHEN bool_and(kind = 'BIGINT') THEN 'bigint'
-            WHEN bool_and(kind IN ('BIGINT', 'DOUBLE')) THEN 'double'
-            WHEN bool_and(kind = 'BOOLEAN') THEN 'boolean'
-            WHEN bool_and(kind = 'ARRAY') THEN 'array'
-            WHEN bool_and(kind = 'OBJECT') THEN 'struct' ELSE 'string' END AS field_type,
+       $field_type AS field_type,
        count(kind) AS filled_lines,
        count(DISTINCT processing_date) FILTER (kind IS NOT NULL) AS filled_dates,
        field_name = 'processing_date' AS is_partition

@@ -36,5 +36,4 @@ ENVELOPE_SCHEMA = (
     "sequence_no bigint, recordid string, partition_key string, arrival_ts timestamp_ntz, data_b64 string"
 )
 RANKING_FILE_SCHEMA = "file_id bigint, file_name string, received_ts timestamp_ntz, file_text string"
-PLAYER_OBJECT_SCHEMA = f"{ID_KEY} string, {NAME_KEY} string, {POINTS_KEY} double, {TEAM_KEY} string"
 PLAYER_ROW_SCHEMA = f"{PLAYER} string, {NAME} string, {POINTS} double, {TEAM} string, {DATE} string"

@@ -14,6 +14,8 @@ def build_session(
         map={
             "spark.sql.session.timeZone": "UTC",
             "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+            # Noting the Python line behind every column expression takes longer than building the expression.
+            "spark.python.sql.dataFrameDebugging.enabled": "false",
             **(settings or {}),
         }
     )

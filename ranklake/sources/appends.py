@@ -2,22 +2,22 @@
 
 Spark's streaming file sink claims its folder for one query and hides files that others add. The raw
 zone is fed by deliveries and replays alike, so they write to a staging folder instead, leave a receipt,
-and then move the files into place. A retry that finds the receipt only finishes the moves.
+and then move what they wrote into place. A retry that finds the receipt only finishes the moves.
 """
 
-from collections.abc import Callable
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Callable, Iterator, Sequence
 from urllib.parse import quote, unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ranklake.sources.filesystem import StoragePath
+from ranklake.schema import DATE
+from ranklake.sources.filesystem import StoragePath, in_parallel
 from ranklake.sources.lake import Lake
 
 # A staged write that is partitioned by this column goes to the folders that the column names.
 LAKE_FOLDER = "lake_folder"
-_PARALLEL_MOVES = 16
+_UNUSED_LEVEL = "=__HIVE_DEFAULT_PARTITION__"
 
 
 class Appender:
@@ -51,19 +51,28 @@ class Appender:
                 self._move_in(self._staging / attempt)
 
     def _move_in(self, attempt: StoragePath) -> None:
-        def move(file: str) -> None:
-            addressed = file.startswith(f"{LAKE_FOLDER}=")
-            target = unquote(file.removeprefix(f"{LAKE_FOLDER}=")) if addressed else file
-            (attempt / file).move_to(self._root / target)
+        in_parallel(lambda move: StoragePath.move_to(*move), _moves(attempt, self._root))
 
-        # On an object store a move is a copy within the store, so many are waited for at once.
-        with ThreadPoolExecutor(_PARALLEL_MOVES) as pool:
-            list(pool.map(move, list(attempt.files())))
 
+def _moves(staged: StoragePath, target: StoragePath) -> Iterator[tuple[StoragePath, StoragePath]]:
+    for name, is_folder in staged.entries():
+        if not is_folder:
+            yield staged / name, target / name
+        elif name.startswith(f"{LAKE_FOLDER}="):
+            yield from _addressed_moves(staged / name, target / unquote(name.removeprefix(f"{LAKE_FOLDER}=")))
+        else:
+            yield from _moves(staged / name, target / name)
 
-def addressed_line(folder: Column, line: Column) -> Column:
-    """A line of text and the folder, relative to the lake's root, where it belongs."""
-    return F.struct(folder.alias(LAKE_FOLDER), line.alias("line"))
+
+def _addressed_moves(staged: StoragePath, target: StoragePath) -> Iterator[tuple[StoragePath, StoragePath]]:
+    for file in staged.files():
+        yield staged / file, target / "/".join(part for part in file.split("/") if not part.endswith(_UNUSED_LEVEL))
+
+
+def addressed_line(folder: Column, line: Column, levels: Sequence[Column] = ()) -> Column:
+    """A line of text and where it belongs: a folder relative to the lake's root, then a `key=value` per level."""
+    values = F.array(*levels).cast("array<string>")
+    return F.struct(folder.alias(LAKE_FOLDER), values.alias("levels"), line.alias("line"))
 
 
 def select_lines(rows: DataFrame, *lines: Column) -> DataFrame:
@@ -71,6 +80,12 @@ def select_lines(rows: DataFrame, *lines: Column) -> DataFrame:
     return rows.select(F.inline(F.array(*lines))).where(F.col(LAKE_FOLDER).isNotNull())
 
 
-def stage_lines(lines: DataFrame, staged: Lake) -> None:
-    """Within `Appender.append`, write the result of `select_lines` to all its zones in one pass."""
-    lines.write.partitionBy(LAKE_FOLDER).text(staged.root)
+def stage_lines(lines: DataFrame, staged: Lake, keys: Sequence[str] = (DATE,)) -> None:
+    """Within `Appender.append`, write the result of `select_lines` to all its zones. `keys` names the levels.
+
+    Lines are gathered by folder first, and a large folder is split. The number of files, and so of moves,
+    then follows the bytes of the batch and not its tasks times its folders.
+    """
+    levels = (F.get("levels", number).alias(key) for number, key in enumerate(keys))
+    gathered = lines.hint("rebalance", LAKE_FOLDER, "levels").select(LAKE_FOLDER, *levels, F.col("line").alias("_line"))
+    gathered.write.partitionBy(LAKE_FOLDER, *keys).text(staged.root)

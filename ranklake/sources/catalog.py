@@ -1,12 +1,14 @@
 """Tables in the session's catalog. All are external: dropping a definition never touches data."""
 
-from collections.abc import Sequence
+import json
+from collections.abc import Mapping, Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from ranklake.functions.text import sql_name, sql_string
-from ranklake.sources.datasets import dataset_layout
+from ranklake.sources.datasets import HASHED, dataset_layout
 from ranklake.sources.filesystem import StoragePath
 from ranklake.sources.lake import Lake
 
@@ -22,6 +24,11 @@ def read_catalog_table(spark: SparkSession, database: str, table: str) -> DataFr
     return spark.table(name)
 
 
+def describe_table(spark: SparkSession, name: str) -> dict:
+    """What the catalog knows of a table, such as its `location` and any `partition_columns`."""
+    return json.loads(spark.sql(f"DESCRIBE EXTENDED {name} AS JSON").first()[0])
+
+
 def register_table(
     spark: SparkSession,
     lake: Lake,
@@ -33,20 +40,59 @@ def register_table(
     **options: str,
 ) -> None:
     """Define, or define anew, a table over `path` with all its partitions. A missing database is created."""
-    name = qualified(lake.database, table)
-    location, warehouse = (str(StoragePath.of(spark, folder)) for folder in (path, lake.path("_warehouse")))
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {sql_name(lake.database)} LOCATION {sql_string(warehouse)}")
-    if spark.catalog.tableExists(name):
-        if spark.catalog.getTable(name).tableType != "EXTERNAL":
-            raise ValueError(f"{name} exists and is not an external table; replacing it could lose data")
-        spark.sql(f"DROP TABLE {name}")
-    settings = ", ".join(f"{key} {sql_string(value)}" for key, value in {**options, "path": location}.items())
+    name, location = _vacate(spark, lake, table), StoragePath.of(spark, path)
+    if partition_keys:
+        location.make_folder()
+    settings = ", ".join(f"{key} {sql_string(value)}" for key, value in {**options, "path": str(location)}.items())
     partitioning = f"PARTITIONED BY ({', '.join(map(sql_name, partition_keys))})" if partition_keys else ""
     spark.sql(f"CREATE TABLE {name} ({schema.toDDL()}) USING {file_format} OPTIONS ({settings}) {partitioning}")
     if partition_keys:
         spark.catalog.recoverPartitions(name)
 
 
+def register_view(
+    spark: SparkSession, lake: Lake, table: str, query: str, comments: Mapping[str, str] | None = None
+) -> None:
+    """Define, or define anew, a view. `comments` names all its columns and says what each holds."""
+    columns = ", ".join(f"{sql_name(name)} COMMENT {sql_string(text)}" for name, text in (comments or {}).items())
+    # A view that follows its query's schema skips a matching of columns that is very slow for thousands of them.
+    schema = f"({columns})" if comments else "WITH SCHEMA EVOLUTION"
+    spark.sql(f"CREATE VIEW {_vacate(spark, lake, table)} {schema} AS {query}")
+
+
+def storage_of(lake: Lake) -> Lake:
+    """The lake with the database for tables that are only meant to be read through a view."""
+    return replace(lake, database=f"{lake.database}_storage")
+
+
 def register_dataset(spark: SparkSession, lake: Lake, table: str, path: str) -> None:
-    """Register a Parquet dataset with the schema and partitions found in its folder."""
-    register_table(spark, lake, table, path, *dataset_layout(spark, path))
+    """Register a Parquet dataset with the schema and partitions found in its folder.
+
+    If it was written with `protect_key`, the name is a view that gives the exact values. A filter on the key
+    still skips all other folders but those named by hash.
+    """
+    schema, keys = dataset_layout(spark, path)
+    protected = next((name for name in schema.names if f"{name}_exact" in schema.names), None)
+    if protected is None:
+        register_table(spark, lake, table, path, schema, keys)
+        return
+
+    register_table(spark, storage_of(lake), table, path, schema, keys)
+    stored = qualified(storage_of(lake).database, table)
+    key, exact = sql_name(protected), sql_name(f"{protected}_exact")
+    is_plain = f"{key} <> '' AND NOT startswith({key}, '{HASHED}')"
+    branches = [(key, is_plain), (f"coalesce({exact}, {key})", f"({is_plain}) IS NOT TRUE")]
+    selects = (f"SELECT * EXCEPT ({key}, {exact}), {value} FROM {stored} WHERE {rows}" for value, rows in branches)
+    register_view(spark, lake, table, " UNION ALL ".join(selects))
+
+
+def _vacate(spark: SparkSession, lake: Lake, table: str) -> str:
+    """Make sure that the database exists and that the name is free, and return the full name."""
+    name, warehouse = qualified(lake.database, table), str(StoragePath.of(spark, lake.path("_warehouse")))
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {sql_name(lake.database)} LOCATION {sql_string(warehouse)}")
+    if spark.catalog.tableExists(name):
+        kind = spark.catalog.getTable(name).tableType
+        if kind not in ("EXTERNAL", "VIEW"):
+            raise ValueError(f"{name} exists and is not an external table; replacing it could lose data")
+        spark.sql(f"DROP {'VIEW' if kind == 'VIEW' else 'TABLE'} {name}")
+    return name

@@ -1,19 +1,24 @@
 """Partitioned Parquet datasets."""
 
 from collections.abc import Sequence
+from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ranklake.sources.filesystem import StoragePath, has_data
-from ranklake.sources.tables import load_tree
+from ranklake.sources.tables import load_tree, shared_listing
+
+# The owner of datasets that are replaced as a whole.
+BATCH_OWNER = "batch"
 
 # The characters that Spark writes as %XX in a folder name.
 _ESCAPED = r"""[\x01-\x1F"#%'*/:=?\\\x7F{\[\]^]"""
 # NUL, Spark's folder name for null, and the ending by which it skips unfinished copies.
 _RESERVED = r"\x00|^__HIVE_DEFAULT_PARTITION__\z|\._COPYING_\z"
 _MAX_FOLDER_BYTES = 255
+HASHED = "sha256-"
 
 
 def cluster_by_key(rows: DataFrame, *keys: str) -> DataFrame:
@@ -26,28 +31,72 @@ def write_partitioned_parquet(
 ) -> None:
     """Write Snappy Parquet with one folder per key value.
 
-    Overwriting replaces the whole dataset, or with `only_given_keys` just the folders that `rows` fill.
-    A folder with files that this function did not write is refused, so a mistyped path destroys nothing.
+    Overwriting replaces the whole dataset, or with `only_given_keys` just the folders that `rows` fill. Either
+    way the new files are complete before they take the place of the old, so a failed write changes nothing.
+    A whole dataset that is replaced is not deleted but retired; see `retired_versions`.
     """
-    _claim(rows.sparkSession, path)
+    spark = rows.sparkSession
+    claim_dataset(spark, path, BATCH_OWNER)
+    folder = StoragePath.of(spark, path)
+    replaces_all = mode == "overwrite" and not only_given_keys and folder.exists()
+    target = _beside(folder, "drafts").new_folder("draft") if replaces_all else folder
     writer = rows.write.option("partitionOverwriteMode", "dynamic" if only_given_keys else "static")
-    writer.parquet(path, mode=mode, partitionBy=list(keys), compression="snappy")
-    if not has_data(rows.sparkSession, path):
-        # No rows make no files. An empty one keeps the columns discoverable.
-        rows.limit(0).write.parquet(path, mode="append", compression="snappy")
+    try:
+        writer.parquet(str(target), mode=mode, partitionBy=list(keys), compression="snappy")
+        if not any(target.files()):
+            # No rows make no files. An empty one keeps the columns discoverable.
+            rows.limit(0).write.parquet(str(target), mode="append", compression="snappy")
+        if replaces_all:
+            _switch(target, folder)
+            spark.catalog.refreshByPath(path)
+    finally:
+        if replaces_all:
+            target.remove()
+
+
+def retired_versions(spark: SparkSession, path: str) -> list[str]:
+    """The folders of a dataset's earlier versions. They are there to go back to, until their owner expires them."""
+    retired = _beside(StoragePath.of(spark, path), "retired")
+    return [str(retired / name) for name in retired.folders()]
+
+
+def claim_dataset(spark: SparkSession, path: str, owner: str) -> None:
+    """Reserve a folder for one kind of job, so that none replaces or mixes with what another wrote."""
+    marker, current = _beside(StoragePath.of(spark, path), "dataset"), dataset_owner(spark, path)
+    if current is None and has_data(spark, path):
+        raise FileExistsError(f"{path} holds files of unknown origin; choose another folder")
+    if current is None:
+        marker.create_text(owner)
+    elif current != owner:
+        raise FileExistsError(f"{path} is kept by the {current} job; give the {owner} job a lake of its own")
+
+
+def dataset_owner(spark: SparkSession, path: str) -> str | None:
+    marker = _beside(StoragePath.of(spark, path), "dataset")
+    return (marker.read_text() or BATCH_OWNER) if marker.exists() else None
+
+
+def partition_keys(spark: SparkSession, path: str) -> list[str]:
+    """The columns by which a dataset's folders are named. Spark demands that all its folders agree on them."""
+    nested = next((file for file in StoragePath.of(spark, path).files() if "/" in file), "")
+    return [part.partition("=")[0] for part in nested.split("/")[:-1]]
+
+
+def read_files(spark: SparkSession, path: str) -> DataFrame:
+    """The columns that any file of a dataset has, without those that only its folders give."""
+    with shared_listing(spark):
+        return spark.read.options(mergeSchema=True, recursiveFileLookup=True).parquet(path)
 
 
 def dataset_layout(spark: SparkSession, path: str) -> tuple[StructType, list[str]]:
-    """The schema and partition columns of a dataset, found from one of its files.
+    """The schema of a dataset, merged from all its files, and its partition columns.
 
     Partition columns are text; left to inference, the team `007` would come back as 7.
     """
-    folder = StoragePath.of(spark, path)
-    sample = next((file for file in folder.files() if "/" in file), None) or next(folder.files(), None)
-    if sample is None:
+    if not has_data(spark, path):
         raise FileNotFoundError(f"no data files in {path}")
-    keys = [part.partition("=")[0] for part in sample.split("/")[:-1]]
-    schema = StructType(list(spark.read.parquet(str(folder / sample)).schema))
+    keys = partition_keys(spark, path)
+    schema = StructType([field for field in read_files(spark, path).schema if field.name not in keys])
     for key in keys:
         schema.add(key, "string")
     return schema, keys
@@ -65,14 +114,19 @@ def protect_key(rows: DataFrame, key: str) -> DataFrame:
     kept in the column `<key>_exact`, which is null otherwise; those that do not fit get a folder named by hash.
     """
     value = F.col(key)
+    exact = F.when(~fits_folder(key, value) | (value == ""), value)
+    return rows.withColumns({key: folder_value(key, value), f"{key}_exact": exact})
+
+
+def fits_folder(key: str, value: Column) -> Column:
+    """Whether a folder named `<key>=<value>` can exist and be read back."""
     folder_bytes = len(f"{key}=".encode()) + F.octet_length(value) + 2 * F.regexp_count(value, F.lit(_ESCAPED))
-    unfit = (folder_bytes > _MAX_FOLDER_BYTES) | value.rlike(_RESERVED)
-    return rows.withColumns(
-        {
-            key: F.when(unfit, F.concat(F.lit("sha256-"), F.sha2(value, 256))).otherwise(value),
-            f"{key}_exact": F.when(unfit | (value == ""), value),
-        }
-    )
+    return (folder_bytes <= _MAX_FOLDER_BYTES) & ~value.rlike(_RESERVED)
+
+
+def folder_value(key: str, value: Column) -> Column:
+    """The value itself if it fits a folder name, and otherwise its hash."""
+    return F.when(fits_folder(key, value), value).otherwise(F.concat(F.lit(HASHED), F.sha2(value, 256)))
 
 
 def restore_key(rows: DataFrame, key: str) -> DataFrame:
@@ -80,11 +134,16 @@ def restore_key(rows: DataFrame, key: str) -> DataFrame:
     return rows.withColumn(key, F.coalesce(f"{key}_exact", key)).drop(f"{key}_exact")
 
 
-def _claim(spark: SparkSession, path: str) -> None:
-    """Mark a new folder as a dataset. The marker lies beside it, to outlast a write that fails half-way."""
-    folder = StoragePath.of(spark, path)
-    marker = folder.parent / f"_{folder.name}.dataset"
-    if not marker.exists():
-        if has_data(spark, path):
-            raise FileExistsError(f"{path} holds files of unknown origin; create {marker} to write there anyway")
-        marker.create_text("")
+def _beside(folder: StoragePath, purpose: str) -> StoragePath:
+    """A path next to a dataset that readers of the zone skip."""
+    return folder.parent / f"_{folder.name}.{purpose}"
+
+
+def _switch(draft: StoragePath, folder: StoragePath) -> None:
+    retired = _beside(folder, "retired").new_folder(f"{datetime.now(timezone.utc):%Y%m%dT%H%M%S}")
+    folder.move_to(retired)
+    try:
+        draft.move_to(folder)
+    except BaseException:
+        retired.move_to(folder)
+        raise

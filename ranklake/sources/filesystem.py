@@ -3,10 +3,15 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
+from concurrent.futures import ThreadPoolExecutor
+from itertools import islice
+from typing import Any
 
 from pyspark.sql import SparkSession
 
+_PARALLEL_CALLS = 32
+
 
 class StoragePath:
     """A thin handle on a Hadoop path, for listings and small marker files. Data goes through Spark."""
@@ -42,9 +47,19 @@ class StoragePath:
     def parent(self) -> StoragePath:
         return self._at(self._path.getParent())
 
+    def at_uri(self, uri: str) -> StoragePath:
+        """The path on the same file system with this escaped address, as in `_metadata.file_path`."""
+        return self._at(getattr(self._jvm, "org.apache.hadoop.fs.Path")(getattr(self._jvm, "java.net.URI")(uri)))
+
     def exists(self) -> bool:
         return self._filesystem.exists(self._path)
 
+    def stamp(self) -> tuple[int, int, int]:
+        """The files and bytes under this path and its time of change, which tell whether its content has changed."""
+        summary = self._filesystem.getContentSummary(self._path)
+        changed = self._filesystem.getFileStatus(self._path).getModificationTime()
+        return summary.getFileCount(), summary.getLength(), changed
+
     def entries(self) -> Iterator[tuple[str, bool]]:
         """Name and is-a-folder flag of each entry that Spark would read; none if the folder is missing."""
         if self.exists():
@@ -74,10 +89,23 @@ class StoragePath:
         if not self._filesystem.rename(self._path, target._path):
             raise OSError(f"cannot move {self} to {target}")
 
+    def replace(self, target: StoragePath) -> None:
+        """Take the place of an existing file in one step."""
+        if not self._filesystem.rename(self._path, target._path):
+            # HDFS renames over a file only when that is asked for, which its other interface allows.
+            hadoop = self._jvm.org.apache.hadoop.fs
+            options = self._jvm.java.lang.reflect.Array.newInstance(hadoop.Options.Rename.OVERWRITE.getClass(), 1)
+            options[0] = hadoop.Options.Rename.OVERWRITE
+            context = hadoop.FileContext.getFileContext(self._filesystem.getUri(), self._filesystem.getConf())
+            context.rename(self._path, target._path, options)
+
     def read_text(self) -> str:
+        return self.read_bytes().decode()
+
+    def read_bytes(self) -> bytes:
         stream = self._filesystem.open(self._path)
         try:
-            return bytes(stream.readAllBytes()).decode()
+            return bytes(stream.readAllBytes())
         finally:
             stream.close()
 
@@ -114,3 +142,11 @@ class OwnFolder(StoragePath):
 def has_data(spark: SparkSession, path: str) -> bool:
     """Whether the folder exists and holds any data file."""
     return any(StoragePath.of(spark, path).files())
+
+
+def in_parallel(action: Callable[[Any], None], items: Iterable) -> None:
+    """Make one file system call per item, many at a time. Items are taken as they are needed."""
+    waiting = iter(items)
+    with ThreadPoolExecutor(_PARALLEL_CALLS) as pool:
+        while some := list(islice(waiting, 16 * _PARALLEL_CALLS)):
+            list(pool.map(action, some))

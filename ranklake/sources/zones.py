@@ -1,16 +1,22 @@
 """The landing, raw and error zones."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ranklake.functions.json_text import STRICT_JSON
+from ranklake.functions.text import sql_name
 from ranklake.schema import DATE, ENVELOPE_COLUMNS, ENVELOPE_SCHEMA
 from ranklake.sources.appends import LAKE_FOLDER, addressed_line
+from ranklake.sources.datasets import fits_folder, folder_value, partition_keys, restore_key
 from ranklake.sources.filesystem import has_data
 from ranklake.sources.lake import ERRORS, RAW, Lake
 from ranklake.sources.tables import BUFFER_MB, buffered_reader, load_tree, small_table
 
 _MICROSECONDS = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
+_BYTE_ORDER_MARK = "\ufeff"
+_LONG_KEYS = "long_keys"
 # About one delivery buffer of JSON, so that the records of a huge source are delivered by many tasks.
 _RECORDS_PER_FILE = 250_000
 # Records that come from ranking files also say where in which file they stood.
@@ -34,7 +40,7 @@ def write_records(records: DataFrame, path: str) -> None:
 def stage_records(records: DataFrame, staged: Lake, folder: Column) -> None:
     """Within `Appender.append`, write each record to the lake's `folder`."""
     writer = records.withColumn(LAKE_FOLDER, folder).write.option("maxRecordsPerFile", _RECORDS_PER_FILE)
-    writer.parquet(staged.root, partitionBy=LAKE_FOLDER)
+    writer.parquet(staged.root, mode="append", partitionBy=LAKE_FOLDER)
 
 
 def read_records(spark: SparkSession, path: str) -> DataFrame:
@@ -47,27 +53,75 @@ def read_record_stream(spark: SparkSession, path: str, buffer_mb: float = BUFFER
     return buffered_reader(spark, buffer_mb).schema(ENVELOPE_SCHEMA).parquet(path)
 
 
-def raw_line() -> Column:
-    """A transformed record's line in the raw zone."""
-    return addressed_line(F.concat(F.lit(f"{RAW}/{DATE}="), DATE), F.col("json_line"))
+def raw_layout(spark: SparkSession, path: str) -> list[str]:
+    """The keys by which a raw zone's folders are named; the date for a zone that is still empty."""
+    return partition_keys(spark, path) or [DATE]
+
+
+def require_layout(spark: SparkSession, lake: Lake, keys: Sequence[str]) -> None:
+    """Refuse to mix two folder layouts in one raw zone, which would make it unreadable."""
+    if not keys or partition_keys(spark, lake.raw) not in ([], list(keys)):
+        raise ValueError(f"{lake.raw} is laid out by {raw_layout(spark, lake.raw)}, not by {list(keys)}")
+
+
+def raw_line(keys: Sequence[str] = (DATE,)) -> Column:
+    """A transformed record's line in the raw zone, with a folder level for each of its `partition_keys`."""
+    values = [folder_value(key, F.col("partition_keys")[key]) for key in keys]
+    return addressed_line(F.lit(RAW), F.col("json_line"), values)
+
+
+def long_key_lines(keys: Sequence[str]) -> list[Column]:
+    """For each key: a line that notes the record's value if its folder is named by hash, and otherwise null."""
+    values = {key: F.col("partition_keys")[key] for key in keys}
+    return [
+        F.when(~fits_folder(key, value), addressed_line(F.lit(_LONG_KEYS), F.to_json(F.struct(value.alias("value")))))
+        for key, value in values.items()
+    ]
 
 
 def write_raw_partitioned(lines: DataFrame, path: str, mode: str = "append") -> None:
     """Write each `json_line` to the folder of its `processing_date`."""
-    # Readers drop a byte-order mark that opens a file, so lines that begin with one go last.
-    ordered = lines.select(DATE, "json_line").sortWithinPartitions(DATE, F.col("json_line").startswith("\ufeff"))
-    ordered.write.mode(mode).partitionBy(DATE).text(path)
+    lines, is_marked = lines.select(DATE, "json_line"), F.col("json_line").startswith(_BYTE_ORDER_MARK)
+    marked = Observation()
+    unmarked = lines.observe(marked, F.bool_or(is_marked).alias("any")).where(~is_marked)
+    unmarked.write.mode(mode).partitionBy(DATE).text(path)
+    if marked.get.get("any"):
+        protect_opening_mark(lines.where(is_marked), DATE).write.mode("append").partitionBy(DATE).text(path)
+
+
+def protect_opening_mark(lines: DataFrame, *file_keys: str) -> DataFrame:
+    """Arrange lines so that none loses a byte-order mark when each value of `file_keys` is written as one file.
+
+    Readers take a mark that opens a file for the file's own. Marked lines go last, and if a file has no others
+    it is given a mark of its own.
+    """
+    is_marked = F.col("json_line").startswith(_BYTE_ORDER_MARK)
+    opens_file = F.row_number().over(Window.partitionBy(*file_keys).orderBy(is_marked)) == 1
+    own_mark = F.when(opens_file & is_marked, _BYTE_ORDER_MARK).otherwise("")
+    return lines.withColumn("json_line", F.concat(own_mark, "json_line"))
 
 
 def read_raw_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Every `json_line` of a raw zone, with its folder's date and its file's `object_id` and `object_bytes`."""
-    schema = f"json_line string, {DATE} string"
+    """Every `json_line` of a raw zone, with its folders' values and its file's `object_id` and `object_bytes`."""
+    schema = ", ".join(f"{sql_name(name)} string" for name in ["json_line", *raw_layout(spark, path)])
     if not has_data(spark, path):
         return small_table(spark, [], f"{schema}, object_id string, object_bytes bigint")
     lines = load_tree(spark, path, "text", schema, lineSep="\n")
     return lines.withColumns({"object_id": F.col("_metadata.file_path"), "object_bytes": F.col("_metadata.file_size")})
 
 
+def read_routed_lines(spark: SparkSession, lake: Lake, keys: Sequence[str]) -> DataFrame:
+    """Every `json_line` of a raw zone that is routed by `keys`, with their exact values, however long."""
+    if not has_data(spark, lake.raw):
+        return small_table(spark, [], ", ".join(f"{sql_name(name)} string" for name in ["json_line", *keys]))
+    lines = read_raw_lines(spark, lake.raw).select("json_line", *map(sql_name, keys))
+    noted = read_folder(spark, lake.path(_LONG_KEYS), "value string", "json").distinct()
+    for key in keys:
+        exact = noted.select(folder_value(key, F.col("value")).alias(key), F.col("value").alias(f"{key}_exact"))
+        lines = restore_key(lines.join(exact, key, "left"), key)
+    return lines
+
+
 def error_line() -> Column:
     """A failed record's line in the error zone."""
     return addressed_line(F.concat(F.lit(f"{ERRORS}/error_type="), "error_type"), _envelope_json())

@@ -1,6 +1,7 @@
 """Delivering the record stream into the lake."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,10 +19,18 @@ from ranklake.operators.records import (
 from ranklake.operators.tiers import classify_points
 from ranklake.schema import DATE, ENVELOPE_COLUMNS, PLAYER_COLUMNS, PLAYER_ROW_SCHEMA, TIER, TIER_KEY
 from ranklake.sources.appends import addressed_line, select_lines, stage_lines
-from ranklake.sources.datasets import cluster_by_key
+from ranklake.sources.datasets import claim_dataset, cluster_by_key
 from ranklake.sources.lake import LANDING, TIER_TABLE, Lake
 from ranklake.sources.scratch import cached
-from ranklake.sources.zones import error_line, raw_line, read_folder, write_error_records, write_records
+from ranklake.sources.zones import (
+    error_line,
+    long_key_lines,
+    raw_line,
+    read_folder,
+    require_layout,
+    write_error_records,
+    write_records,
+)
 from ranklake.streaming.runner import EVERY_MINUTE, Trigger, append_batches
 
 DELIVERY_LOG = "delivery_log"
@@ -39,17 +48,20 @@ def deliver_stream(
     transform: RecordTransform = standard_transform,
     log: Sequence[Column | str] = (),
     job: str = "delivery",
+    keys: Sequence[str] = (DATE,),
 ) -> StreamingQuery:
     """Transform each record once, and store it once: in the raw zone if Ok, else in the error zone.
 
-    A batch is one pass without a shuffle. `log` names columns of the transformed records to keep for
-    every record in the folder `delivery_log`. Give each stream into the same lake its own `job` name.
+    The raw zone gets a folder level for each of the fields `keys`; the batch side needs the date among them.
+    `log` names columns of the transformed records to keep for every record in the folder `delivery_log`.
+    Give each stream into the same lake its own `job` name, and all of them the same keys.
     """
-    lines = [F.when(is_ok(), raw_line()).otherwise(error_line())]
+    require_layout(envelopes.sparkSession, lake, keys)
+    lines = [F.when(is_ok(), raw_line(keys)).otherwise(error_line()), *long_key_lines(keys)]
     if log:
         lines.append(addressed_line(F.lit(DELIVERY_LOG), F.to_json(F.struct(*log))))
-    records = transform_records(envelopes, transform)
-    return append_batches(select_lines(records, *lines), lake, job, trigger, stage_lines)
+    records = transform_records(envelopes, transform, keys)
+    return append_batches(select_lines(records, *lines), lake, job, trigger, partial(stage_lines, keys=keys))
 
 
 def classify_stream(
@@ -57,8 +69,10 @@ def classify_stream(
 ) -> StreamingQuery:
     """Append Ok records to the tier table as they arrive, and failed ones to the error zone.
 
-    This takes the place of delivery and the batch tier job, which write to the same folders.
+    This takes the place of delivery and the batch tier job. Its rows never reach the raw zone, so the batch job
+    could not rebuild them: whichever of the two comes second to a lake is refused.
     """
+    claim_dataset(envelopes.sparkSession, lake.dataset(TIER_TABLE), "streaming")
     records = checked_records(envelopes).select(*ENVELOPE_COLUMNS, "error_type", *player_columns(), DATE)
 
     def write(batch: DataFrame, staged: Lake) -> None:

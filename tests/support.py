@@ -13,6 +13,7 @@ import pytest
 from ranklake.queries import equivalent_sql
 from ranklake.schema import ENVELOPE_SCHEMA, PLAYER_ROW_SCHEMA
 from ranklake.sources.tables import small_table
+from ranklake.sources.zones import write_raw_partitioned
 
 NOON = datetime(2025, 7, 1, 12)
 
@@ -57,6 +58,16 @@ def players(spark, rows):
     return small_table(spark, rows, PLAYER_ROW_SCHEMA)
 
 
+def add_lines(spark, lake, day, *lines):
+    frame = small_table(spark, [(day, line) for line in lines], "processing_date string, json_line string")
+    write_raw_partitioned(frame, lake.raw)
+
+
+def data_files(folder):
+    """Every data file under a folder, with its content."""
+    return {file: file.read_bytes() for file in Path(folder).rglob("part-*")}
+
+
 def table(data_dir, name):
     """An input table as a list of dicts."""
     return pq.read_table(f"{data_dir}/{name}.parquet").to_pylist()

@@ -1,17 +1,19 @@
 """Discovery, the batch jobs and the catalog. The damaged lines are made up for the tests."""
 
+import json
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import AnalysisException
 
-from ranklake.plans import analysis, discovery, etl
-from ranklake.sources.catalog import qualified, read_catalog_table, register_dataset
+from ranklake.plans import analysis, discovery, etl, maintenance
+from ranklake.schema import PLAYER_KEYS
+from ranklake.sources.catalog import qualified, read_catalog_table, register_dataset, register_view
 from ranklake.sources.lake import TEAM_TABLE, TIER_TABLE
 from ranklake.sources.tables import small_table
-from ranklake.sources.zones import write_raw_partitioned
-from tests.support import assert_same_rows, final_plan, rows_of
+from ranklake.sources.zones import read_raw_lines
+from tests.support import add_lines, assert_same_rows, final_plan, rows_of
 
 # Points, team and expected tier.
 GOLDEN = [
@@ -37,11 +39,6 @@ GOLDEN_TEAMS = [
 ]
 
 
-def add_lines(spark, lake, day, *lines):
-    frame = small_table(spark, [(day, line) for line in lines], "processing_date string, json_line string")
-    write_raw_partitioned(frame, lake.raw)
-
-
 def register_golden(spark, lake, points_type="double"):
     frame = small_table(spark, GOLDEN, "Puntos double, EquipoVoleyPlaya string, expected string")
     frame.withColumn("Puntos", frame.Puntos.cast(points_type)).write.parquet(lake.path("golden"))
@@ -124,7 +121,7 @@ def test_the_discovered_table_has_typed_columns_for_all_keys(spark, lake):
         "Torneos": "array<struct<n:bigint>>",
         "fields": "bigint",
         "Mixto": "array<string>",
-        "Vacio": "string",
+        "Vacio": "map<string,string>",
         "Nulo": "string",
         "PROCESSING_DATE_2": "bigint",
         "processing_date": "string",
@@ -136,11 +133,73 @@ def test_the_discovered_table_has_typed_columns_for_all_keys(spark, lake):
     )
 
 
-def test_very_deep_or_wide_values_stay_json_text(spark, lake):
-    deep, wide = "[" * 900 + "]" * 900, "{" + ",".join(f'"{number}":1' for number in range(5000)) + "}"
-    add_lines(spark, lake, "2025-01-01", f'{{"deep": {deep}, "wide": {wide}, "blank": {{"": 1}}}}')
+def test_wide_and_deep_values_are_registered_with_their_reported_types(spark, lake):
+    fields = {
+        "many": {f"k{number}": {"n": number} for number in range(40)},
+        "wide": dict.fromkeys(map(str, range(1100)), 1),
+        "blank": {"": 1, "a`b": [1.5, 2]},
+    }
+    deep, bottomless = "[" * 900 + "]" * 900, "[" * 5000 + "]" * 5000
+    add_lines(spark, lake, "2025-01-01", json.dumps(fields), f'{{"deep": {deep}, "bottomless": {{"a": {bottomless}}}}}')
+    profile = discovery.discover_raw_table(spark, lake, text_fields=PLAYER_KEYS)
+    reported = dict(rows_of(profile.select("field_name", "field_type")))
+    etl.require_success(etl.run_jobs(spark, lake, "raw"))
+
+    tiered = read_catalog_table(spark, lake.database, TIER_TABLE)
+    assert all(tiered.schema[key].dataType.typeName() == reported[key] for key in (*fields, "deep", "bottomless"))
+    innermost = ["deep" + "[0]" * 48, "bottomless.a" + "[0]" * 47]
+    found = tiered.selectExpr("many.k39.n", "wide.`1099`", "blank.`a``b`", *innermost)
+    assert_same_rows(found, [(39, 1, [1.5, 2.0], None, None), (None, None, None, deep[48:-48], bottomless[47:-47])])
+
+
+def test_a_line_with_ten_thousand_keys_stops_no_job(spark, lake):
+    add_lines(spark, lake, "2025-01-01", json.dumps({f"k{number}": "v" for number in range(10_001)}))
+    etl.require_success(etl.run_batch_etl(spark, lake))
+    assert rows_of(read_catalog_table(spark, lake.database, TIER_TABLE).select("k10000")) == [("v",)]
+
+
+def test_the_last_of_a_nested_repeated_key_counts(spark, lake):
+    add_lines(spark, lake, "2025-01-01", '{"lic": {"a": 1}}', '{"lic": {"a": 1, "a": 2, "b": "x"}}')
+    assert_same_rows(discovery.open_raw_table(spark, lake).select("lic.a", "lic.b"), [(1, None), (2, "x")])
+
+
+def test_a_line_with_a_byte_order_mark_is_skipped_even_if_it_opens_a_file(spark, lake):
+    add_lines(spark, lake, "2025-01-01", '\ufeff{"marked": 1}')
+    add_lines(spark, lake, "2025-01-02", '\ufeff{"marked": 1}', '{"plain": 1}', '\ufeff{"marked": 1}')
+    assert rows_of(discovery.open_raw_table(spark, lake)) == [(1, "2025-01-02")]
+    assert read_raw_lines(spark, lake.raw).where(r"""json_line = '\ufeff{"marked": 1}'""").count() == 3
+
+
+def test_a_backfilled_column_is_readable_by_name(spark, lake):
+    add_lines(spark, lake, "2025-01-01", '{"Puntos": 1}', '{"Puntos": 100}')
+    etl.require_success(etl.run_batch_etl(spark, lake, date_folders=True))
+    add_lines(spark, lake, "2025-01-02", '{"Puntos": 1000, "Dorsal": 7}')
+    discovery.discover_raw_table(spark, lake, text_fields=PLAYER_KEYS)
+    raw = discovery.open_raw_table(spark, lake)
+    maintenance.backfill_tier_table(raw, lake.dataset(TIER_TABLE), "2025-01-02", "2025-01-02")
+    discovery.register_processed_tables(spark, lake)
+    stored = read_catalog_table(spark, lake.database, TIER_TABLE).select("Puntos", "Dorsal", "IdPersona")
+    assert_same_rows(stored, [(1.0, None, None), (100.0, None, None), (1000.0, 7, None)])
+
+
+def test_plain_sql_gives_exact_team_names_and_skips_other_teams(spark, lake):
+    teams = ["Ñ" * 200, "", None, "Costa", "Playa", "Duna"]
+    add_lines(spark, lake, "2025-01-01", *(json.dumps({"EquipoVoleyPlaya": team}) for team in teams))
     etl.require_success(etl.run_batch_etl(spark, lake))
-    assert rows_of(read_catalog_table(spark, lake.database, TIER_TABLE).select("deep", "wide")) == [(deep, wide)]
+    names = spark.sql(f"SELECT EquipoVoleyPlaya FROM {qualified(lake.database, TEAM_TABLE)}")
+    assert_same_rows(names, [(team,) for team in teams])
+    assert final_plan(names.where("EquipoVoleyPlaya = 'Costa'")).count("InMemoryFileIndex(1 paths)") == 1
+
+
+def test_a_rerun_that_fails_while_writing_leaves_the_last_table_readable(spark, lake, monkeypatch):
+    register_golden(spark, lake)
+    etl.require_success(etl.run_jobs(spark, lake, "golden"))
+    register_view(spark, lake, "broken", f"SELECT double(raise_error('lost')) AS Puntos FROM {lake.database}.golden")
+    # Without the shuffle, the failure happens in the tasks that write.
+    monkeypatch.setattr(etl, "cluster_by_key", lambda rows, *_: rows)
+
+    assert [run.status for run in etl.run_jobs(spark, lake, "broken")] == ["FAILED", "SKIPPED"]
+    assert read_catalog_table(spark, lake.database, TIER_TABLE).count() == len(GOLDEN)
 
 
 def test_a_second_discovery_sees_new_dates_and_types(spark, lake):

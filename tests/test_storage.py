@@ -9,7 +9,13 @@ from pyspark.sql import functions as F
 
 from ranklake.session import default_settings
 from ranklake.sources.appends import Appender
-from ranklake.sources.datasets import protect_key, read_dataset, restore_key, write_partitioned_parquet
+from ranklake.sources.datasets import (
+    protect_key,
+    read_dataset,
+    restore_key,
+    retired_versions,
+    write_partitioned_parquet,
+)
 from ranklake.sources.filesystem import StoragePath
 from ranklake.sources.scratch import scratch_folder
 from ranklake.sources.snapshots import SnapshotTable
@@ -101,8 +107,10 @@ def test_a_dataset_can_be_rewritten_after_a_failed_write(spark, lake):
     write_partitioned_parquet(spark.range(1), lake.path("numbers"), [])
     with pytest.raises(PySparkException):
         write_partitioned_parquet(failing_rows(spark), lake.path("numbers"), [])
+    assert stored_numbers(spark, lake) == [0]
     write_partitioned_parquet(spark.range(2), lake.path("numbers"), [])
     assert stored_numbers(spark, lake) == [0, 1]
+    assert [rows_of(read_dataset(spark, path)) for path in retired_versions(spark, lake.path("numbers"))] == [[(0,)]]
 
 
 def test_a_very_long_failed_payload_is_read_back_whole(spark, lake):
