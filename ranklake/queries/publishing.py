@@ -83,7 +83,5 @@ def stream_ranking_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     lake = inputs.new_lake(spark)
     files = buffered_reader(spark).schema(RANKING_FILE_SCHEMA).parquet(table_pattern(data_dir, "ranking_files"))
-    watchers = [deduplication.publish_new_files, deduplication.log_file_arrivals]
-    for query in [start(files, lake, UNTIL_DRAINED) for start in watchers]:
-        query.awaitTermination()
+    deduplication.publish_new_files(files, lake, UNTIL_DRAINED).awaitTermination()
     return deduplication.published_contents(spark, lake)

@@ -9,20 +9,33 @@ from pyspark.sql import functions as F
 
 from ranklake.functions.encoding import to_text
 from ranklake.session import task_slots
-from ranklake.sources.tables import BUFFER_MB, buffered_reader, load_tree, small_table
+from ranklake.sources.filesystem import StoragePath
+from ranklake.sources.scratch import checkpoint
+from ranklake.sources.tables import BUFFER_MB, buffered_reader, load_tree
 
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+_MANIFEST = "_manifest/files"
+_PART_NAME = r"/part-(\d+)-[^/]*[-.]c(\d+)\.txt$"
+_ROW_BITS = 33
+_FILES_PER_TASK = 10_000
 
 
 def read_ranking_files(spark: SparkSession, path: str) -> DataFrame:
     """Every file under `path`. A missing path is an error; a file that is not UTF-8 has null text.
 
-    A file in a folder named `file_id=<n>` gets that id, any other a hash of its path.
+    A file's id is a hash of its path, and it was received when it was last changed. Files that
+    `write_ranking_files` unpacked have the id, name and time that its manifest gives them.
     """
     files = load_tree(spark, path, "binaryFile", _BINARY_FILE_SCHEMA, recursiveFileLookup="true")
+    manifest = StoragePath.of(spark, path) / _MANIFEST
+    if manifest.exists():
+        task, number = (F.regexp_extract("path", _PART_NAME, group).cast("bigint") for group in (1, 2))
+        without_line_end = to_text(F.substring("content", 1, F.length("content") - 1)).alias("file_text")
+        texts = files.select((F.shiftleft(task, _ROW_BITS) + number).alias("position"), without_line_end)
+        return spark.read.parquet(str(manifest)).join(texts, "position").drop("position")
+
     # Spark lists files of no bytes but gives them no row, and they must be reported like any bad file.
-    listed = small_table(spark, [(uri.replace(":///", ":/", 1),) for uri in files.inputFiles()], "uri string")
-    empty = listed.join(_with_uri(files), "uri", "left_anti").withColumn("content", F.lit(b""))
+    empty = _listed_uris(files).join(_with_uri(files), "uri", "left_anti").withColumn("content", F.lit(b""))
     return _describe(_with_uri(files).unionByName(empty, allowMissingColumns=True))
 
 
@@ -33,9 +46,20 @@ def watch_ranking_files(spark: SparkSession, path: str, buffer_mb: float = BUFFE
 
 
 def write_ranking_files(files: DataFrame, path: str) -> None:
-    """Unpack a table of files into real files, each in a folder named for its id."""
-    tasks = task_slots(files.sparkSession)
-    files.select("file_id", "file_text").repartition(tasks, "file_id").write.partitionBy("file_id").text(path)
+    """Unpack a table of files into real files in one new folder, with a manifest of their ids, names and times."""
+    tasks = max(task_slots(files.sparkSession), files.count() // _FILES_PER_TASK)
+    # Spark names each file for its task and its number there, which is also what this id is made of.
+    numbered = checkpoint(files.repartition(tasks).withColumn("position", F.monotonically_increasing_id()))
+    numbered.select("file_text").write.option("maxRecordsPerFile", 1).text(path)
+    numbered.drop("file_text").write.parquet(f"{path}/{_MANIFEST}")
+
+
+def _listed_uris(files: DataFrame) -> DataFrame:
+    """Spark's own listing as a table. It stays in the JVM, which holds it anyway."""
+    spark = files.sparkSession
+    listing = spark._jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(files._jdf.inputFiles())
+    table = spark._jsparkSession.createDataset(listing, spark._jvm.org.apache.spark.sql.Encoders.STRING()).toDF()
+    return DataFrame(table, spark).select(F.regexp_replace("value", "^file:///", "file:/").alias("uri"))
 
 
 def _with_uri(files: DataFrame) -> DataFrame:
@@ -43,9 +67,8 @@ def _with_uri(files: DataFrame) -> DataFrame:
 
 
 def _describe(files: DataFrame) -> DataFrame:
-    given_id = F.regexp_extract("uri", r"/file_id=(-?\d+)/[^/]*$", 1).try_cast("bigint")
     return files.select(
-        F.coalesce(given_id, F.xxhash64("uri")).alias("file_id"),
+        F.xxhash64("uri").alias("file_id"),
         F.url_decode(F.replace(F.substring_index("uri", "/", -1), F.lit("+"), F.lit("%2B"))).alias("file_name"),
         F.col("modificationTime").cast("timestamp_ntz").alias("received_ts"),
         to_text(F.col("content")).alias("file_text"),

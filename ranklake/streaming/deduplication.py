@@ -16,6 +16,7 @@ from ranklake.functions.encoding import digest
 from ranklake.plans.publishing import read_load_reports, stage_files
 from ranklake.schema import DATE
 from ranklake.sources.lake import Lake
+from ranklake.sources.scratch import cached, store
 from ranklake.sources.zones import read_folder, write_records
 from ranklake.streaming.runner import EVERY_MINUTE, Trigger, append_batches
 
@@ -47,24 +48,26 @@ def dedup_records(envelopes: DataFrame, lake: Lake, trigger: Trigger = EVERY_MIN
 
 
 def publish_new_files(files: DataFrame, lake: Lake, trigger: Trigger = EVERY_MINUTE) -> StreamingQuery:
-    """Publish arriving ranking files to the landing zone, except those whose text was published before."""
-    unique = first_occurrences(files, F.col("file_text"))
-    return append_batches(
-        unique, lake, "new_files", trigger, lambda batch, staged: stage_files(batch, staged, load_id="watched")
-    )
+    """Publish arriving ranking files to the landing zone, except those whose text was published before.
 
+    Each file's id and digest are logged in the same append as its records, and that log is the memory. Only
+    digests are compared; the files that win are then picked from the batch.
+    """
 
-def log_file_arrivals(files: DataFrame, lake: Lake, trigger: Trigger = EVERY_MINUTE) -> StreamingQuery:
-    """Note the id and content digest of every arriving file, for `published_contents`."""
-    arrivals = files.select("file_id", digest(F.col("file_text")).alias("content"))
-    return append_batches(
-        arrivals, lake, _FILE_ARRIVALS, trigger, lambda batch, staged: batch.write.parquet(staged.path(_FILE_ARRIVALS))
-    )
+    def write(batch: DataFrame, staged: Lake) -> None:
+        with cached(batch.withColumn("content", digest(F.col("file_text")))) as arrived:
+            arrivals = store(arrived.select("file_id", "content"), staged.path(_FILE_ARRIVALS))
+            firsts = arrivals.groupBy("content").agg(F.min("file_id").alias("file_id"))
+            seen = _read_arrivals(batch.sparkSession, lake).join(firsts, "content", "semi").select("content").distinct()
+            winners = firsts.join(seen, "content", "anti")
+            stage_files(arrived.join(winners, ["file_id", "content"], "semi"), staged, load_id="watched")
+
+    return append_batches(files, lake, _FILE_ARRIVALS, trigger, write)
 
 
 def published_contents(spark: SparkSession, lake: Lake) -> DataFrame:
     """For each distinct text that arrived: its first file, its number of copies and the records sent."""
-    arrivals = read_folder(spark, lake.path(_FILE_ARRIVALS), "file_id bigint, content binary")
+    arrivals = _read_arrivals(spark, lake)
     sent = read_load_reports(spark, lake).groupBy("file_id").agg(F.sum("records_sent").alias("records_sent"))
     return (
         arrivals.join(sent, "file_id", "left")
@@ -76,3 +79,7 @@ def published_contents(spark: SparkSession, lake: Lake) -> DataFrame:
         )
         .drop("content")
     )
+
+
+def _read_arrivals(spark: SparkSession, lake: Lake) -> DataFrame:
+    return read_folder(spark, lake.path(_FILE_ARRIVALS), "file_id bigint, content binary")

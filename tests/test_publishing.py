@@ -11,7 +11,7 @@ from ranklake.plans import publishing as jobs
 from ranklake.queries import publishing
 from ranklake.schema import PLAYER_COLUMNS, PLAYER_KEYS
 from ranklake.sources import brokers, zones
-from ranklake.sources.ranking_files import read_ranking_files, watch_ranking_files
+from ranklake.sources.ranking_files import read_ranking_files, watch_ranking_files, write_ranking_files
 from ranklake.sources.tables import small_table
 from ranklake.streaming.deduplication import publish_new_files
 from ranklake.streaming.runner import UNTIL_DRAINED
@@ -143,3 +143,9 @@ def test_broker_messages_become_records_and_back(spark):
     first, other, second = (row.sequence_no for row in records.collect())
     assert first < second and other not in (first, second)
     assert rows_of(brokers.to_messages(records)) == [("7", TWO_PLAYERS.encode()), ("None", b"\xff"), ("7", None)]
+
+
+def test_unpacked_files_keep_their_ids_names_and_times(spark, awkward_dir, tmp_path):
+    files = spark.read.parquet(f"{awkward_dir}/ranking_files.parquet")
+    write_ranking_files(files, str(tmp_path / "unpacked"))
+    assert_same_rows(read_ranking_files(spark, str(tmp_path / "unpacked")).select(files.columns), rows_of(files))
