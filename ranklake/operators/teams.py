@@ -51,13 +51,19 @@ def combine_team_sums(sums: DataFrame) -> DataFrame:
     )
 
 
-def team_standings(standings: DataFrame) -> DataFrame:
-    """Players, total and best points per team, from one row per player."""
-    return standings.groupBy(TEAM).agg(
+def team_standings(standings: DataFrame, *parts: str) -> DataFrame:
+    """Players, total and best points per team, or per team and part, from one row per player."""
+    return standings.groupBy(TEAM, *parts).agg(
         F.count("*").alias("players"), F.sum(POINTS).alias("total_puntos"), F.max(POINTS).alias("max_puntos")
     )
 
 
+def combine_team_standings(parts: DataFrame) -> DataFrame:
+    """One row per team from `team_standings` of separate sets of players."""
+    sums = (F.sum(name).alias(name) for name in ("players", "total_puntos"))
+    return parts.groupBy(TEAM).agg(*sums, F.max("max_puntos").alias("max_puntos"))
+
+
 def total_inflation(players: DataFrame) -> DataFrame:
     """Each team's figures over all rows beside those with every player counted once, and their ratio."""
     all_rows = players.groupBy(TEAM).agg(team_player_count(), team_total_points())

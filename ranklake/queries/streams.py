@@ -28,7 +28,8 @@ def stream_points_vs_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Only days before the record's own count, so `points_change` is what the record itself brings.
     """
-    lake = _drain(spark, data_dir, enrichment.enrich_stream, raw=inputs.raw_players(spark, data_dir))
+    lake, records = inputs.lake_with_raw_table(spark, data_dir), inputs.arriving_records(spark, data_dir)
+    enrichment.enrich_stream(records, lake, UNTIL_DRAINED, inputs.RAW_PLAYERS).awaitTermination()
     return read_dataset(spark, lake.dataset(enrichment.POINTS_CHANGES)).drop(DATE)
 
 
@@ -90,9 +91,9 @@ def stream_load_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     return _live_table(spark, data_dir, monitoring.keep_load_sessions, monitoring.LOAD_SESSIONS)
 
 
-def _drain(spark: SparkSession, data_dir: str, job: Callable[..., StreamingQuery], **options) -> Lake:
+def _drain(spark: SparkSession, data_dir: str, job: Callable[..., StreamingQuery]) -> Lake:
     lake = inputs.new_lake(spark)
-    job(inputs.arriving_records(spark, data_dir), lake=lake, trigger=UNTIL_DRAINED, **options).awaitTermination()
+    job(inputs.arriving_records(spark, data_dir), lake, UNTIL_DRAINED).awaitTermination()
     return lake
 
 

@@ -2,12 +2,17 @@
 
 import json
 from collections import deque
+from collections.abc import Callable, Collection
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ranklake.sources.filesystem import OwnFolder, StoragePath
+from ranklake.sources.tables import load_tree
+
+BUCKET = "bucket"
 
 
 class SnapshotTable:
@@ -66,3 +71,49 @@ class SnapshotTable:
 
     def _version_file(self, number: int) -> StoragePath:
         return self._versions / f"{number}.json"
+
+
+class BucketedTable:
+    """A table that is divided by the hash of a key, and of which a new version replaces only some buckets.
+
+    Which folder holds which bucket is noted in a `SnapshotTable`, whose rows are a small summary of the buckets.
+    The number of `buckets` is fixed by the first version.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, buckets: int = 1, keep: int = 10) -> None:
+        self._spark = spark
+        self._folder = StoragePath.of(spark, path)
+        self._own: list[OwnFolder] = []
+        self._in_use: deque[set[str]] = deque(maxlen=max(keep, 1))
+        self.summary = SnapshotTable(spark, path, keep)
+        self._buckets = self.summary.notes().get("buckets", buckets)
+
+    def bucket_of(self, key: str) -> Column:
+        return F.pmod(F.xxhash64(key), self._buckets).cast("int").alias(BUCKET)
+
+    def read(self, buckets: Collection[int] | None = None) -> DataFrame:
+        """The rows of some buckets, or of all. No other folder is opened."""
+        notes = self.summary.notes()
+        return self._load(notes["schema"], {b: name for b, name in notes["folders"] if buckets is None or b in buckets})
+
+    def replace(self, buckets: Collection[int], rows: DataFrame, summarize: Callable[[DataFrame], DataFrame]) -> None:
+        """In one step, make `rows` the content of `buckets`, and what `summarize` makes of them their summary."""
+        folder, schema = self._folder.new_folder("buckets"), rows.schema.jsonValue()
+        rows.withColumn("part", F.col(BUCKET)).hint("rebalance", "part").write.parquet(str(folder), partitionBy="part")
+        written = {int(name.partition("=")[2]): folder.name for name in folder.folders()}
+        folders = {b: name for b, name in self.summary.notes().get("folders", ()) if b not in buckets} | written
+        summary = summarize(self._load(schema, written))
+        if self.summary.exists():
+            summary = summary.unionByName(self.summary.read().where(~F.col(BUCKET).isin(list(buckets))))
+        notes = {"buckets": self._buckets, "schema": schema, "folders": list(folders.items())}
+        self.summary.publish(summary.hint("rebalance"), **notes)
+
+        self._own.append(folder)
+        self._in_use.append(set(folders.values()))
+        for unused in [own for own in self._own if not any(own.name in names for names in self._in_use)]:
+            self._own.remove(unused)
+            unused.remove()
+
+    def _load(self, schema: dict, folders: dict[int, str]) -> DataFrame:
+        paths = [f"{self._folder}/{name}/part={bucket}" for bucket, name in folders.items()]
+        return load_tree(self._spark, paths, "parquet", StructType.fromJson(schema))

@@ -1,6 +1,6 @@
 """Setting arriving records against the lake's history."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -8,8 +8,9 @@ from ranklake.functions.dates import day_of
 from ranklake.operators.history import points_history, with_previous_points
 from ranklake.operators.records import player_records
 from ranklake.operators.tiers import cast_points
-from ranklake.schema import DATE, PLAYER, POINTS
-from ranklake.sources.lake import Lake
+from ranklake.plans.discovery import open_raw_table, raw_table_stamps
+from ranklake.schema import DATE, PLAYER, PLAYER_KEYS, POINTS
+from ranklake.sources.lake import RAW_TABLE, Lake
 from ranklake.sources.scratch import cached, checkpoint
 from ranklake.streaming.runner import EVERY_MINUTE, Trigger, append_batches
 
@@ -17,23 +18,53 @@ POINTS_CHANGES = "points_changes"
 
 
 def enrich_stream(
-    envelopes: DataFrame, raw: DataFrame, lake: Lake, trigger: Trigger = EVERY_MINUTE, usual_delay_days: int = 14
+    envelopes: DataFrame,
+    lake: Lake,
+    trigger: Trigger = EVERY_MINUTE,
+    table: str = RAW_TABLE,
+    usual_delay_days: int = 14,
 ) -> StreamingQuery:
-    """Append each Ok record, with the points that `raw` last held for its player, to `points_changes`.
+    """Append each Ok record, with the points that the lake's raw `table` last held for its player, to `points_changes`.
 
-    Batches are joined with a digest of `raw` that has about one row per player, and that a restart renews.
-    A record that is later than `usual_delay_days` is still matched exactly: the digest is rebuilt for it.
+    Every batch sees the table as it is then. A record that is later than `usual_delay_days` is still matched
+    exactly, at the cost of reading the whole table again.
     """
-    history = covered_from = None
+    history = _History(envelopes.sparkSession, lake, table)
 
     def write(batch: DataFrame, staged: Lake) -> None:
-        nonlocal history, covered_from
         with cached(batch):
             first_day, with_margin = batch.agg(F.min(DATE), day_of(F.date_sub(F.min(DATE), usual_delay_days))).first()
-            if covered_from is None or (first_day or covered_from) < covered_from:
-                covered_from = with_margin
-                history = checkpoint(points_history(cast_points(raw), covered_from))
-            with_previous_points(batch, history).write.parquet(staged.dataset(POINTS_CHANGES))
+            enriched = with_previous_points(batch, history.covering(first_day, with_margin))
+            enriched.write.parquet(staged.dataset(POINTS_CHANGES))
 
     records = player_records(envelopes).select("sequence_no", PLAYER, POINTS, DATE)
     return append_batches(records, lake, POINTS_CHANGES, trigger, write)
+
+
+class _History:
+    """The `points_history` of a raw table: about one row per player, into which changed dates are folded."""
+
+    def __init__(self, spark: SparkSession, lake: Lake, table: str) -> None:
+        self._table = (spark, lake, table)
+        self._stamps: dict[str | None, tuple] = {}
+        self._since: str | None = None
+        self._rows: DataFrame | None = None
+
+    def covering(self, first_day: str | None, with_margin: str | None) -> DataFrame:
+        """The current history, exact from `first_day` on. If it has to be computed, it goes back to `with_margin`."""
+        stamps = raw_table_stamps(*self._table)
+        changed = [day for day in stamps | self._stamps if stamps.get(day) != self._stamps.get(day)]
+        # Of the days before `since` only each player's last is kept, so nothing can be taken back there.
+        is_outdated = self._since is None or any(
+            day is None or day < self._since for day in [first_day or self._since, *self._stamps.keys() & changed]
+        )
+        if is_outdated or changed:
+            raw = cast_points(open_raw_table(*self._table, PLAYER_KEYS)).select(PLAYER, DATE, POINTS)
+            if is_outdated:
+                self._since = with_margin
+            else:
+                is_changed = F.col(DATE).isin(changed)
+                raw = raw.where(is_changed).unionByName(self._rows.where(~is_changed))
+                self._since = max(self._since, with_margin or self._since)
+            self._rows, self._stamps = checkpoint(points_history(raw, self._since)), stamps
+        return self._rows

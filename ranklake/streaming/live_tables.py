@@ -1,23 +1,28 @@
 """Team and player tables that follow the stream.
 
-Each is a streaming aggregation, which combines a hot key's records before the shuffle and does not depend
-on the order in which records are read. Read the result with `SnapshotTable(spark, lake.table(name))`.
+None depends on the order in which records are read, and all combine a hot key's records before the shuffle.
+Read the result with `SnapshotTable(spark, lake.table(name))`.
 
-A team's best points and the top of the ranking can fall, so they cannot be updated from a batch alone.
-After each batch, every task scans its share of the state and reduces it before anything is shuffled.
+A team's best points and the top of the ranking can fall, so they cannot be updated from a batch alone. Players'
+latest records are therefore kept in buckets, each with its own team figures or top list. A batch rewrites the
+buckets of its players, and the table is put together from those small summaries.
 """
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ranklake.operators.ranking import final_ranking
 from ranklake.operators.records import player_records
 from ranklake.operators.standings import latest_records
-from ranklake.operators.teams import aggregate_teams, team_standings
-from ranklake.schema import NAME, PLAYER_COLUMNS, POINTS, TEAM
+from ranklake.operators.teams import aggregate_teams, combine_team_standings, team_standings
+from ranklake.schema import NAME, PLAYER, PLAYER_COLUMNS, POINTS, TEAM
 from ranklake.sources.lake import Lake
-from ranklake.streaming.runner import EVERY_MINUTE, Trigger, keep_table
+from ranklake.sources.scratch import cached
+from ranklake.sources.snapshots import BUCKET, BucketedTable, SnapshotTable
+from ranklake.streaming.runner import EVERY_MINUTE, Trigger, default_buckets, keep_table, start_job
 
 TEAM_TOTALS = "team_totals"
 TEAM_STANDINGS = "team_standings"
@@ -29,19 +34,54 @@ def keep_team_totals(envelopes: DataFrame, lake: Lake, trigger: Trigger = EVERY_
     return keep_table(aggregate_teams(player_records(envelopes)), lake, TEAM_TOTALS, trigger)
 
 
-def keep_team_standings(envelopes: DataFrame, lake: Lake, trigger: Trigger = EVERY_MINUTE) -> StreamingQuery:
-    """Team figures in which each player counts once, at their latest. The state is one row per player."""
-    current = latest_records(player_records(envelopes), POINTS, TEAM)
-    return keep_table(current.select(POINTS, TEAM), lake, TEAM_STANDINGS, trigger, team_standings)
+def keep_team_standings(
+    envelopes: DataFrame, lake: Lake, trigger: Trigger = EVERY_MINUTE, buckets: int | None = None
+) -> StreamingQuery:
+    """Team figures in which each player counts once, at their latest."""
+
+    def per_bucket(current: DataFrame) -> DataFrame:
+        return team_standings(current, BUCKET)
+
+    columns = [POINTS, TEAM]
+    return _keep_latest(envelopes, lake, trigger, TEAM_STANDINGS, columns, per_bucket, combine_team_standings, buckets)
 
 
 def keep_leaderboard(
-    envelopes: DataFrame, lake: Lake, trigger: Trigger = EVERY_MINUTE, top: int = 100
+    envelopes: DataFrame, lake: Lake, trigger: Trigger = EVERY_MINUTE, top: int = 100, buckets: int | None = None
+) -> StreamingQuery:
+    """The best players by their latest points. Whoever is among the best of all is among the best of their bucket."""
+
+    def per_bucket(current: DataFrame) -> DataFrame:
+        place = F.rank().over(Window.partitionBy(BUCKET).orderBy(F.desc(POINTS)))
+        return current.dropna(subset=POINTS).withColumn("place", place).where(F.col("place") <= top)
+
+    def best(contenders: DataFrame) -> DataFrame:
+        return final_ranking(contenders.select(*PLAYER_COLUMNS, "arrival_ts"), POINTS, top=top)
+
+    return _keep_latest(envelopes, lake, trigger, LEADERBOARD, [NAME, POINTS, TEAM], per_bucket, best, buckets)
+
+
+def _keep_latest(
+    envelopes: DataFrame,
+    lake: Lake,
+    trigger: Trigger,
+    name: str,
+    columns: Sequence[str],
+    summarize: Callable[[DataFrame], DataFrame],
+    combine: Callable[[DataFrame], DataFrame],
+    buckets: int | None,
 ) -> StreamingQuery:
-    """The best players by their latest points. Points can fall, so the state holds every player."""
+    """Keep each player's latest `columns`, and publish `name` after every batch. A repeated batch changes nothing."""
+    spark = envelopes.sparkSession
+    players = BucketedTable(spark, lake.table(f"{name}_players"), buckets or default_buckets(spark))
+    table = SnapshotTable(spark, lake.table(name))
 
-    def best(current: DataFrame) -> DataFrame:
-        return final_ranking(current.where(F.col(POINTS).isNotNull()), POINTS, top=top)
+    def handle(batch: DataFrame, _: int) -> None:
+        with cached(latest_records(batch, *columns)) as new:
+            touched = {row[BUCKET] for row in new.select(players.bucket_of(PLAYER)).distinct().collect()}
+            known = new.unionByName(players.read(touched).drop(BUCKET)) if players.summary.exists() else new
+            players.replace(touched, latest_records(known, *columns).select("*", players.bucket_of(PLAYER)), summarize)
+        table.publish(combine(players.summary.read()))
 
-    current = latest_records(player_records(envelopes), NAME, POINTS, TEAM)
-    return keep_table(current.select(*PLAYER_COLUMNS, "arrival_ts"), lake, LEADERBOARD, trigger, best)
+    records = player_records(envelopes).select(PLAYER, "arrival_ts", "sequence_no", *columns)
+    return start_job(records, lake, f"{name}_players", trigger, handle)

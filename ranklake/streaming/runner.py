@@ -3,7 +3,7 @@
 from collections.abc import Callable, Mapping
 from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from ranklake.session import default_settings, task_slots
@@ -25,6 +25,11 @@ _STATE_SETTINGS = {
 }
 
 
+def default_buckets(spark: SparkSession) -> int:
+    """Enough buckets of state for a small batch to touch few, and for a large one to keep every task slot busy."""
+    return 8 * task_slots(spark)
+
+
 def start_job(
     stream: DataFrame,
     lake: Lake,

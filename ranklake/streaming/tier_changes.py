@@ -3,58 +3,63 @@
 A late record can add a change in the past or cancel one, so the job must be able to look back. It keeps
 two tables instead of a list per player, which a hot id would outgrow:
 
-* a log of all scored records, in date folders;
-* the starts of each player's runs in one tier: their first record and every change.
+* a log of all scored records, in folders by bucket of players and by month;
+* the starts of each player's runs in one tier, in the same buckets: their first record and every change.
 
 A batch recomputes the starts of its own players from their earliest new record on. The last start before
-that record supplies the tier they were in, so older log folders are not read.
+that record supplies the tier they were in, so neither older months nor other buckets are read.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from ranklake.functions.dates import day_of
+from ranklake.functions.dates import day_of, month_of
 from ranklake.functions.tiers import STANDARD_TIERS, Tiers
 from ranklake.operators.joins import lookup
 from ranklake.operators.ordering import with_previous
 from ranklake.operators.records import player_records
 from ranklake.operators.standings import latest_records
-from ranklake.schema import DATE, PLAYER, POINTS, TIER
+from ranklake.schema import MONTH, PLAYER, POINTS, TIER
 from ranklake.sources.appends import Appender
 from ranklake.sources.datasets import cluster_by_key
 from ranklake.sources.filesystem import StoragePath
 from ranklake.sources.lake import Lake
 from ranklake.sources.scratch import checkpoint
-from ranklake.sources.snapshots import SnapshotTable
+from ranklake.sources.snapshots import BUCKET, BucketedTable
 from ranklake.sources.tables import load_tree
-from ranklake.streaming.runner import EVERY_MINUTE, Trigger, start_job
+from ranklake.streaming.runner import EVERY_MINUTE, Trigger, default_buckets, start_job
 
-_RUN_STARTS = "tier_runs"
-_LOG = "scored_records"
+_RUN_STARTS = "tier_run_starts"
+_LOG = "scored_log"
 _RECORD = ["sequence_no", PLAYER, "arrival_ts", POINTS]
 
 
 def keep_tier_changes(
-    envelopes: DataFrame, lake: Lake, trigger: Trigger = EVERY_MINUTE, tiers: Tiers = STANDARD_TIERS
+    envelopes: DataFrame,
+    lake: Lake,
+    trigger: Trigger = EVERY_MINUTE,
+    tiers: Tiers = STANDARD_TIERS,
+    buckets: int | None = None,
 ) -> StreamingQuery:
     """Keep the events of `read_tier_changes` current. Handling a batch twice changes nothing."""
-    appender = Appender(envelopes.sparkSession, lake, _RUN_STARTS)
-    table = SnapshotTable(envelopes.sparkSession, lake.table(_RUN_STARTS))
-    log = StoragePath.of(envelopes.sparkSession, lake.path(_LOG))
+    spark = envelopes.sparkSession
+    appender, log = Appender(spark, lake, _RUN_STARTS), StoragePath.of(spark, lake.path(_LOG))
+    table = BucketedTable(spark, lake.table(_RUN_STARTS), buckets or default_buckets(spark))
 
     def handle(batch: DataFrame, number: int) -> None:
         new = checkpoint(batch.distinct())
-        dated = new.withColumn(DATE, day_of(F.col("arrival_ts")))
-        appender.append(
-            number, lambda staged: cluster_by_key(dated, DATE).write.parquet(staged.path(_LOG), partitionBy=DATE)
-        )
-        if not table.exists():
-            table.publish(_run_starts(new, tiers))
-        elif first_day := dated.agg(F.min(DATE)).first()[0]:
-            recent = [str(log / day) for day in log.folders() if day >= f"{DATE}={first_day}"]
-            recent_log = load_tree(batch.sparkSession, recent, "parquet", new.schema)
-            table.publish(_revise(table.read(), new, recent_log, tiers))
+        filed = new.select("*", table.bucket_of(PLAYER), month_of(day_of(F.col("arrival_ts"))).alias(MONTH))
+        writer = cluster_by_key(filed, BUCKET, MONTH).write.partitionBy(BUCKET, MONTH)
+        appender.append(number, lambda staged: writer.parquet(staged.path(_LOG)))
+        first_months = dict(filed.groupBy(BUCKET).agg(F.min(MONTH)).collect())
+        if table.summary.exists():
+            recent_log = load_tree(spark, _months_since(log, first_months), "parquet", new.schema)
+            starts = _revise(table.read(first_months).drop(BUCKET), new, recent_log, tiers)
+        else:
+            starts = _run_starts(new, tiers)
+        bucketed = starts.select("*", table.bucket_of(PLAYER))
+        table.replace(first_months, bucketed, lambda rows: rows.groupBy(BUCKET).count())
 
     scored = player_records(envelopes).select(_RECORD).dropna(subset=[PLAYER, POINTS])
     return start_job(scored, lake, _RUN_STARTS, trigger, handle)
@@ -62,7 +67,17 @@ def keep_tier_changes(
 
 def read_tier_changes(spark: SparkSession, lake: Lake) -> DataFrame:
     """Every record whose tier differs from that of the same player's record before it."""
-    return SnapshotTable(spark, lake.table(_RUN_STARTS)).read().where(F.col("promoted").isNotNull())
+    return BucketedTable(spark, lake.table(_RUN_STARTS)).read().where(F.col("promoted").isNotNull()).drop(BUCKET)
+
+
+def _months_since(log: StoragePath, first_months: dict[int, str]) -> list[str]:
+    folders = {bucket: log / f"{BUCKET}={bucket}" for bucket in first_months}
+    return [
+        str(folder / month)
+        for bucket, folder in folders.items()
+        for month in folder.folders()
+        if month >= f"{MONTH}={first_months[bucket]}"
+    ]
 
 
 def _run_starts(records: DataFrame, tiers: Tiers) -> DataFrame:

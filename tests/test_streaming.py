@@ -1,11 +1,16 @@
 """Streaming jobs give the same result however the stream is cut, restarted or retried."""
 
+import json
+from dataclasses import replace
 from datetime import datetime
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
+from ranklake.operators.records import standard_transform
+from ranklake.plans import etl
 from ranklake.queries import inputs, streams
 from ranklake.sources import zones
 from ranklake.sources.datasets import read_dataset
@@ -13,7 +18,7 @@ from ranklake.sources.snapshots import SnapshotTable
 from ranklake.streaming import deduplication, delivery, enrichment, live_tables, monitoring, tier_changes
 from ranklake.streaming.runner import UNTIL_DRAINED
 from tests import by_hand
-from tests.support import NOON, assert_same_rows, envelopes, players, record, rows_of, sql_result, table
+from tests.support import NOON, add_lines, assert_same_rows, data_files, envelopes, record, rows_of, sql_result, table
 
 
 def feed_in_pieces(spark, data_dir, lake, job, **options):
@@ -96,26 +101,124 @@ def test_classification_stores_every_record_once(spark, awkward_dir, lake):
     assert_matches_sql(zones.read_error_records(spark, lake.errors), awkward_dir, "write_error_records")
 
 
-def test_enrichment_stores_every_record_once(spark, awkward_dir, lake):
-    feed_in_pieces(spark, awkward_dir, lake, enrichment.enrich_stream, raw=inputs.raw_players(spark, awkward_dir))
+def test_enrichment_stores_every_record_once(spark, awkward_dir):
+    lake = inputs.lake_with_raw_table(spark, awkward_dir)
+    lake = replace(lake, root=lake.root.removeprefix("file:"))
+    feed_in_pieces(spark, awkward_dir, lake, enrichment.enrich_stream, table=inputs.RAW_PLAYERS)
     enriched = read_dataset(spark, lake.dataset(enrichment.POINTS_CHANGES))
     assert_matches_sql(enriched, awkward_dir, "stream_points_vs_history")
 
 
 def test_a_very_late_record_meets_the_history_of_its_own_day(spark, lake):
     days = ["2024-01-01", "2024-02-01", "2025-06-01"]
-    raw = players(spark, [("1", None, float(points), None, day) for points, day in enumerate(days)])
+    for points, day in enumerate(days):
+        add_lines(spark, lake, day, f'{{"IdPersona": "1", "Puntos": {points}}}')
     for number, at in enumerate([NOON, datetime(2024, 2, 1), datetime(2024, 1, 1), datetime.min]):
         zones.write_records(envelopes(spark, [record(number, at=at)]), lake.landing)
     stream = zones.read_record_stream(spark, lake.landing, buffer_mb=0)
 
-    enrichment.enrich_stream(stream, raw, lake, UNTIL_DRAINED).awaitTermination()
+    enrichment.enrich_stream(stream, lake, UNTIL_DRAINED).awaitTermination()
 
     enriched = read_dataset(spark, lake.dataset(enrichment.POINTS_CHANGES))
     matches = enriched.select("sequence_no", "previous_date", "points_change")
     assert_same_rows(matches, [(0, days[2], 8.0), (1, days[0], 10.0), (2, None, None), (3, None, None)])
 
 
+def test_running_enrichment_sees_new_raw_dates_without_reading_old_ones(spark, lake):
+    add_lines(spark, lake, "2025-06-01", '{"IdPersona": "1", "Puntos": 10}', '{"IdPersona": "2", "Puntos": 20}')
+    Path(lake.landing).mkdir(parents=True)
+    stream = zones.read_record_stream(spark, lake.landing)
+    query = enrichment.enrich_stream(stream, lake, {"processingTime": "100 milliseconds"})
+
+    def previous_points(number, player):
+        zones.write_records(envelopes(spark, [record(number, player, at=datetime(2025, 7, 15))]), lake.landing)
+        query.processAllAvailable()
+        enriched = read_dataset(spark, lake.dataset(enrichment.POINTS_CHANGES))
+        return enriched.where(f"sequence_no = {number}").first().previous_puntos
+
+    try:
+        assert previous_points(1, "1") == 10
+        # If the old date were read again, its checksums would no longer match.
+        for file, content in data_files(lake.raw).items():
+            file.write_bytes(content[::-1])
+        add_lines(spark, lake, "2025-07-05", '{"IdPersona": "1", "Puntos": 99}')
+        assert previous_points(2, "1") == 99
+        add_lines(spark, lake, "2025-07-05", '{"IdPersona": "1", "Puntos": 100}')
+        assert (previous_points(3, "1"), previous_points(4, "2")) == (100, 20)
+    finally:
+        query.stop()
+
+
+@pytest.mark.parametrize(
+    "job", [live_tables.keep_team_standings, live_tables.keep_leaderboard, tier_changes.keep_tier_changes]
+)
+def test_a_batch_of_one_record_touches_one_bucket_of_the_state(spark, lake, job):
+    def run(records):
+        zones.write_records(envelopes(spark, records).coalesce(1), lake.landing)
+        job(zones.read_record_stream(spark, lake.landing), lake, UNTIL_DRAINED, buckets=10).awaitTermination()
+        return {file for file in data_files(lake.root) if "/part=" in str(file) or "/bucket=" in str(file)}
+
+    state = run([record(number, str(number), str(number)) for number in range(2000)])
+    bucket = spark.range(1).select(F.pmod(F.xxhash64(F.lit("7")), 10)).first()[0]
+    others = [file for file in state if f"={bucket}/" not in str(file)]
+    assert len(others) == 0.9 * len(state)
+    # Reading any other bucket would now fail.
+    for file in others:
+        file.write_bytes(b"unreadable")
+
+    written = run([record(5000, "7", "99999", at=datetime(2025, 6, 1))]) - state
+    assert written and all(f"={bucket}/" in str(file) for file in written)
+
+
+def test_delivery_by_keys_survives_a_restart_and_feeds_the_batch_side(spark, awkward_dir, lake):
+    keys = ["processing_date", "EquipoVoleyPlaya"]
+    feed_in_pieces(spark, awkward_dir, lake, delivery.deliver_stream, keys=keys)
+
+    routed = rows_of(zones.read_routed_lines(spark, lake, keys).select("json_line", *keys))
+    _, expected = sql_result(awkward_dir, "deliver_by_partition_keys")
+    assert_same_rows([row[1:] for row in routed], [row[1:3] for row in expected if row[0] == "raw"])
+    assert len(routed) + zones.read_error_records(spark, lake.errors).count() == len(expected)
+    etl.require_success(etl.run_batch_etl(spark, lake))
+    assert spark.table(f"{lake.database}.points_category").count() == len(routed)
+    with pytest.raises(ValueError, match="laid out by"):
+        delivery.deliver_stream(zones.read_record_stream(spark, lake.landing), lake, job="another")
+
+
+def test_delivery_keeps_the_keys_that_a_transform_sets(spark, lake):
+    def by_region(arrived):
+        region = F.repeat(F.nullif("partition_key", F.lit("none")), 300)
+        return standard_transform(arrived).withColumn("partition_keys", F.create_map(F.lit("region"), region))
+
+    zones.write_records(envelopes(spark, [record(1, "n"), record(2, "none")]), lake.landing)
+    keys, stream = ["region", "processing_date"], zones.read_record_stream(spark, lake.landing)
+    delivery.deliver_stream(stream, lake, UNTIL_DRAINED, by_region, keys=keys).awaitTermination()
+
+    [routed] = zones.read_routed_lines(spark, lake, keys).collect()
+    assert (routed.region, routed.processing_date) == ("n" * 300, "2025-07-01")
+    assert json.loads(routed.json_line)["IdPersona"] == "n"
+    failed = zones.read_error_records(spark, lake.errors).select("error_type", "data_b64")
+    assert rows_of(failed) == [("missing_partition_key", record(2, "none")[-1])]
+
+
+@pytest.mark.parametrize("stream_first", [True, False])
+def test_the_streaming_and_the_batch_tier_job_never_share_a_table(spark, lake, stream_first):
+    zones.write_records(envelopes(spark, [record(1, "streamed")]), lake.landing)
+    add_lines(spark, lake, "2025-01-01", '{"IdPersona": "loaded"}')
+
+    def classify():
+        delivery.classify_stream(zones.read_record_stream(spark, lake.landing), lake, UNTIL_DRAINED).awaitTermination()
+
+    if stream_first:
+        classify()
+        assert "kept by the streaming job" in etl.run_batch_etl(spark, lake)[0].error
+    else:
+        etl.require_success(etl.run_batch_etl(spark, lake))
+        with pytest.raises(FileExistsError, match="kept by the batch job"):
+            classify()
+    stored = read_dataset(spark, lake.dataset("points_category")).select("idpersona")
+    assert rows_of(stored) == [("streamed" if stream_first else "loaded",)]
+
+
 def assert_one_whole_row_per_group(rows, data_dir):
     originals = [
         (row["partition_key"], row["arrival_ts"].date().isoformat(), row["data_b64"])
