@@ -8,17 +8,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ranklake.operators.tiers import cast_points
-from ranklake.plans import analysis, discovery, etl, incremental, maintenance, publishing, replay
+from ranklake.plans import analysis, discovery, erasure, etl, evolution, incremental, maintenance, publishing, replay
 from ranklake.plans.end_to_end import load_and_rank
 from ranklake.queries import all_queries
-from ranklake.schema import DATE, ENVELOPE_SCHEMA, PLAYER_KEYS
+from ranklake.schema import DATE, ENVELOPE_SCHEMA, PLAYER, PLAYER_KEYS
 from ranklake.session import build_session
 from ranklake.sources import zones
 from ranklake.sources.lake import TIER_TABLE, Lake
 from ranklake.sources.ranking_files import read_ranking_files, watch_ranking_files
 from ranklake.sources.snapshots import SnapshotTable
 from ranklake.sources.tables import BUFFER_MB
-from ranklake.streaming import deduplication, delivery, live_tables, monitoring, tier_changes
+from ranklake.streaming import deduplication, delivery, enrichment, live_tables, monitoring, tier_changes
 from ranklake.streaming.runner import UNTIL_DRAINED, Trigger
 
 Arguments = argparse.Namespace
@@ -30,6 +30,7 @@ _FOLLOWERS = {
     "team-standings": live_tables.keep_team_standings,
     "leaderboard": live_tables.keep_leaderboard,
     "tier-changes": tier_changes.keep_tier_changes,
+    "points-changes": enrichment.enrich_stream,
     "delivery-windows": monitoring.keep_delivery_windows,
     "load-sessions": monitoring.keep_load_sessions,
 }
@@ -61,7 +62,7 @@ def watch(spark: SparkSession, args: Arguments) -> None:
 
 def deliver(spark: SparkSession, args: Arguments) -> None:
     """Transform the landing zone's records into the raw and error zones."""
-    delivery.deliver_stream(_landed(spark, args), _lake(args), _trigger(args)).awaitTermination()
+    delivery.deliver_stream(_landed(spark, args), _lake(args), _trigger(args), keys=args.keys).awaitTermination()
 
 
 def follow(spark: SparkSession, args: Arguments) -> None:
@@ -114,6 +115,17 @@ def backfill(spark: SparkSession, args: Arguments) -> None:
     discovery.register_processed_tables(spark, lake)
 
 
+def append(spark: SparkSession, args: Arguments) -> None:
+    """Add a range of raw dates to a tier table whose fields may change, and list its columns."""
+    evolution.add_load(spark, _lake(args), args.since, args.before)
+    _present(evolution.describe_tier_table(spark, _lake(args)), args)
+
+
+def erase(spark: SparkSession, args: Arguments) -> None:
+    """Remove players from the raw zone and the processed tables, for good."""
+    erasure.erase_players(spark.read.parquet(args.ids).select(PLAYER), _lake(args))
+
+
 def dedup(spark: SparkSession, args: Arguments) -> None:
     """Write the raw table without repeats to processed/raw_unique, and list the days loaded twice."""
     lake = _lake(args)
@@ -192,7 +204,8 @@ def build_parser() -> argparse.ArgumentParser:
     command(resume, lake, load)
     command(send, lake, load)
     command(watch, lake, stream).add_argument("files", help="the folder to watch")
-    command(deliver, lake, stream)
+    routing = command(deliver, lake, stream)
+    routing.add_argument("--keys", nargs="+", default=[DATE], help="the fields that name the raw zone's folders")
     command(follow, lake, stream).add_argument("table", choices=_FOLLOWERS)
     command(retry, lake, result).add_argument("--date", default=today, help="the replay day")
     compaction = command(compact, lake, result)
@@ -205,6 +218,10 @@ def build_parser() -> argparse.ArgumentParser:
     layout.add_argument("--date-folders", action="store_true", help="divide each tier by date, for backfills")
     layout.add_argument("--no-team-folders", dest="team_folders", action="store_false", help="for very many teams")
     command(backfill, lake).add_argument("--dates", nargs=2, metavar=("FIRST", "LAST"), required=True)
+    appending = command(append, lake, result)
+    appending.add_argument("--since", help="the first date of the load")
+    appending.add_argument("--before", required=True, help="the first date after the load")
+    command(erase, lake).add_argument("ids", help=f"a Parquet table with the column {PLAYER}")
     command(dedup, lake, result)
     command(accumulate, lake, result).add_argument("--before", default=today, help="the first date still open")
     command(upsert, lake, result).add_argument("records", help="a Parquet folder of stream records")

@@ -1,18 +1,29 @@
 """Keeping stored tables current, and repairing them."""
 
+from functools import reduce
+from itertools import pairwise
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ranklake.plans import etl, incremental, maintenance
+from ranklake.functions.json_text import object_fields
+from ranklake.functions.points import read_decimal
+from ranklake.operators.columns import with_column_once
+from ranklake.operators.joins import lookup
+from ranklake.plans import analysis, erasure, etl, evolution, incremental, maintenance
 from ranklake.queries import inputs
-from ranklake.schema import DATE, POINTS, TEAM, TIER
+from ranklake.schema import DATE, PLAYER, POINTS, POINTS_KEY, TEAM, TIER
 from ranklake.sources.catalog import read_catalog_table
 from ranklake.sources.datasets import cluster_by_key, read_dataset, write_partitioned_parquet
-from ranklake.sources.lake import TIER_TABLE
+from ranklake.sources.lake import RAW_TABLE, TIER_TABLE, Lake
+from ranklake.sources.scratch import checkpoint
 from ranklake.sources.snapshots import SnapshotTable
+from ranklake.sources.zones import read_raw_lines
 
 # The first days of the second and the third load.
 LOAD_BOUNDARIES = ("2024-07-01", "2025-01-01")
+# The same for the raw zone's lines.
+LINE_LOAD_BOUNDARIES = ("2025-08-11", "2025-08-25")
 # The first and the last day to rebuild.
 BACKFILL_RANGE = ("2025-03-01", "2025-03-31")
 
@@ -72,3 +83,38 @@ def compact_raw_zone(spark: SparkSession, data_dir: str) -> DataFrame:
     Delivery leaves objects every minute, and listing and opening them soon costs more than reading.
     """
     return maintenance.compact_raw_zone(inputs.raw_lines(spark, data_dir), inputs.new_lake(spark).raw)
+
+
+def erase_players(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Records per date, tier and team before and after erasing every player whose licence has ever lapsed.
+
+    Everyone else's lines stay as they are, and both processed tables equal a rebuild from what remains.
+    """
+    lake = inputs.lake_with_raw_zone(spark, data_dir)
+    etl.require_success(etl.run_batch_etl(spark, lake))
+    groups = ["table_name", "group_value"]
+    before = checkpoint(_stored_records(spark, lake).groupBy(groups).agg(F.sum("records").alias("records_before")))
+    erasure.erase_players(inputs.raw_players(spark, data_dir).where(~F.col("licencia.vigente")).select(PLAYER), lake)
+    remaining = _stored_records(spark, lake).groupBy(groups)
+    after = remaining.agg(F.sum("records").alias("left"), F.sum(POINTS).alias("total_puntos"))
+    return lookup(before, after, groups, "left").select(
+        *before.columns, F.zeroifnull("left").alias("records_after"), "total_puntos"
+    )
+
+
+def evolve_processed_schema(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The tier table's columns, their types and how full they are, after each of three loads of raw lines.
+
+    Fields appear, vanish and change type between the loads, and all earlier rows stay readable.
+    """
+    lake, reports = inputs.lake_with_raw_zone(spark, data_dir), []
+    for run_no, (since, before) in enumerate(pairwise([None, *LINE_LOAD_BOUNDARIES, None]), start=1):
+        evolution.add_load(spark, lake, since, before)
+        reports.append(evolution.describe_tier_table(spark, lake).select(F.lit(run_no).alias("run_no"), "*"))
+    return reduce(DataFrame.union, reports)
+
+
+def _stored_records(spark: SparkSession, lake: Lake) -> DataFrame:
+    lines = with_column_once(read_raw_lines(spark, lake.raw), "written", object_fields("json_line")[POINTS_KEY])
+    raw = lines.select(F.lit(RAW_TABLE), DATE, F.lit(1), read_decimal(F.col("written")))
+    return analysis.processed_records(spark, lake.database).union(raw)
