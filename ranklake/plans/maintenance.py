@@ -12,7 +12,7 @@ from ranklake.schema import DATE, TIER_KEY
 from ranklake.sources.datasets import cluster_by_key, dataset_layout, read_dataset, write_partitioned_parquet
 from ranklake.sources.filesystem import StoragePath
 from ranklake.sources.tables import small_table
-from ranklake.sources.zones import read_raw_lines, write_raw_partitioned
+from ranklake.sources.zones import has_byte_order_mark, read_raw_lines
 
 OBJECT_BYTES = 64 * 2**20
 _COMPACTION_REPORT = (
@@ -74,7 +74,9 @@ def compact_raw_zone(lines: DataFrame, output_path: str, object_bytes: int = OBJ
         F.broadcast(small_table(spark, slots, f"{DATE} string, first_task int, tasks int")), DATE
     )
     task = (F.col("first_task") + F.pmod("position", "tasks")).cast("int")
-    write_raw_partitioned(dealt.repartitionById(max(tasks, 1), task), output_path, mode="errorifexists")
+    # Readers drop a byte-order mark that opens a file, so lines that begin with one go last.
+    by_object = dealt.repartitionById(max(tasks, 1), task).sortWithinPartitions(DATE, has_byte_order_mark())
+    by_object.select(DATE, "json_line").write.partitionBy(DATE).text(output_path)
 
     after = _folder_figures(read_raw_lines(spark, output_path), F.max("object_bytes"))
     report = []

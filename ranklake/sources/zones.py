@@ -79,23 +79,27 @@ def long_key_lines(keys: Sequence[str]) -> list[Column]:
     ]
 
 
-def write_raw_partitioned(lines: DataFrame, path: str, mode: str = "append") -> None:
-    """Write each `json_line` to the folder of its `processing_date`."""
-    lines, is_marked = lines.select(DATE, "json_line"), F.col("json_line").startswith(_BYTE_ORDER_MARK)
+def write_raw_partitioned(lines: DataFrame, path: str) -> None:
+    """Append each `json_line` to the folder of its `processing_date`."""
+    lines, is_marked = lines.select(DATE, "json_line"), has_byte_order_mark()
     marked = Observation()
     unmarked = lines.observe(marked, F.bool_or(is_marked).alias("any")).where(~is_marked)
-    unmarked.write.mode(mode).partitionBy(DATE).text(path)
+    unmarked.write.mode("append").partitionBy(DATE).text(path)
     if marked.get.get("any"):
         protect_opening_mark(lines.where(is_marked), DATE).write.mode("append").partitionBy(DATE).text(path)
 
 
+def has_byte_order_mark() -> Column:
+    return F.coalesce(F.col("json_line").startswith(_BYTE_ORDER_MARK), F.lit(False))
+
+
 def protect_opening_mark(lines: DataFrame, *file_keys: str) -> DataFrame:
     """Arrange lines so that none loses a byte-order mark when each value of `file_keys` is written as one file.
 
     Readers take a mark that opens a file for the file's own. Marked lines go last, and if a file has no others
     it is given a mark of its own.
     """
-    is_marked = F.col("json_line").startswith(_BYTE_ORDER_MARK)
+    is_marked = has_byte_order_mark()
     opens_file = F.row_number().over(Window.partitionBy(*file_keys).orderBy(is_marked)) == 1
     own_mark = F.when(opens_file & is_marked, _BYTE_ORDER_MARK).otherwise("")
     return lines.withColumn("json_line", F.concat(own_mark, "json_line"))
