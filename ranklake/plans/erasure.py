@@ -18,6 +18,7 @@ from ranklake.sources.datasets import BATCH_OWNER, dataset_owner, partition_keys
 from ranklake.sources.filesystem import StoragePath, has_data, in_parallel
 from ranklake.sources.lake import TEAM_TABLE, TIER_TABLE, Lake
 from ranklake.sources.scratch import checkpoint
+from ranklake.sources.tables import shared_writing
 from ranklake.sources.zones import protect_opening_mark, read_raw_lines
 
 _FILE, _COPY, _PLAYER = "_erasure_file", "erasure_copy", "_erasure_player"
@@ -34,7 +35,7 @@ def erase_players(ids: DataFrame, lake: Lake) -> None:
     listed = checkpoint(ids.toDF(_PLAYER).select(F.col(_PLAYER).cast("string")).dropna().distinct())
 
     def write_lines(rows: DataFrame, path: str, by: list[str]) -> None:
-        protect_opening_mark(rows, *by).write.partitionBy(*by).text(path)
+        (protect_opening_mark(rows, *by) if by else rows).write.partitionBy(*by).text(path)
 
     def write_rows(rows: DataFrame, path: str, by: list[str]) -> None:
         rows.write.parquet(path, partitionBy=by, compression="snappy")
@@ -64,7 +65,8 @@ def _clean_files(
 
     staging = StoragePath.of(spark, lake.progress("erasure")).new_folder("cleaned")
     remaining = identified.join(affected, _FILE).join(listed, _PLAYER, "anti").drop(_FILE, _PLAYER)
-    write(remaining.repartition(_COPY), str(staging / "files"), [_COPY])
+    with shared_writing(spark):
+        write(remaining.repartition(_COPY), str(staging / "files"), [_COPY])
     write(remaining.drop(_COPY).limit(0), str(staging / "empty"), [])
     without_rows = (staging / "empty" / next((staging / "empty").files())).read_bytes()
 

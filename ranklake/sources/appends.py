@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from ranklake.schema import DATE
 from ranklake.sources.filesystem import StoragePath, in_parallel
 from ranklake.sources.lake import Lake
+from ranklake.sources.tables import shared_writing
 
 # A staged write that is partitioned by this column goes to the folders that the column names.
 LAKE_FOLDER = "lake_folder"
@@ -88,4 +89,5 @@ def stage_lines(lines: DataFrame, staged: Lake, keys: Sequence[str] = (DATE,)) -
     """
     levels = (F.get("levels", number).alias(key) for number, key in enumerate(keys))
     gathered = lines.hint("rebalance", LAKE_FOLDER, "levels").select(LAKE_FOLDER, *levels, F.col("line").alias("_line"))
-    gathered.write.partitionBy(LAKE_FOLDER, *keys).text(staged.root)
+    with shared_writing(lines.sparkSession):
+        gathered.write.partitionBy(LAKE_FOLDER, *keys).text(staged.root)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ranklake.sources.filesystem import OwnFolder, StoragePath
-from ranklake.sources.tables import load_tree
+from ranklake.sources.tables import load_tree, shared_writing
 
 BUCKET = "bucket"
 
@@ -99,7 +99,9 @@ class BucketedTable:
     def replace(self, buckets: Collection[int], rows: DataFrame, summarize: Callable[[DataFrame], DataFrame]) -> None:
         """In one step, make `rows` the content of `buckets`, and what `summarize` makes of them their summary."""
         folder, schema = self._folder.new_folder("buckets"), rows.schema.jsonValue()
-        rows.withColumn("part", F.col(BUCKET)).hint("rebalance", "part").write.parquet(str(folder), partitionBy="part")
+        gathered = rows.withColumn("part", F.col(BUCKET)).hint("rebalance", "part")
+        with shared_writing(rows.sparkSession):
+            gathered.write.parquet(str(folder), partitionBy="part")
         written = {int(name.partition("=")[2]): folder.name for name in folder.folders()}
         folders = {b: name for b, name in self.summary.notes().get("folders", ()) if b not in buckets} | written
         summary = summarize(self._load(schema, written))

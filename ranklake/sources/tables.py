@@ -36,6 +36,11 @@ def shared_listing(spark: SparkSession) -> AbstractContextManager[None]:
     return default_settings(spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(tasks)})
 
 
+def shared_writing(spark: SparkSession) -> AbstractContextManager[None]:
+    """Within the block, many small folders are written by all slots. Spark weighs only bytes, and would use one."""
+    return default_settings(spark, {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"})
+
+
 def load_tree(
     spark: SparkSession, path: str | list[str], file_format: str, schema: StructType | str, **options: str
 ) -> DataFrame:

@@ -27,7 +27,7 @@ from ranklake.sources.filesystem import StoragePath
 from ranklake.sources.lake import Lake
 from ranklake.sources.scratch import checkpoint
 from ranklake.sources.snapshots import BUCKET, BucketedTable
-from ranklake.sources.tables import load_tree
+from ranklake.sources.tables import load_tree, shared_writing
 from ranklake.streaming.runner import EVERY_MINUTE, Trigger, default_buckets, start_job
 
 _RUN_STARTS = "tier_run_starts"
@@ -51,7 +51,8 @@ def keep_tier_changes(
         new = checkpoint(batch.distinct())
         filed = new.select("*", table.bucket_of(PLAYER), month_of(day_of(F.col("arrival_ts"))).alias(MONTH))
         writer = cluster_by_key(filed, BUCKET, MONTH).write.partitionBy(BUCKET, MONTH)
-        appender.append(number, lambda staged: writer.parquet(staged.path(_LOG)))
+        with shared_writing(batch.sparkSession):
+            appender.append(number, lambda staged: writer.parquet(staged.path(_LOG)))
         first_months = dict(filed.groupBy(BUCKET).agg(F.min(MONTH)).collect())
         if table.summary.exists():
             recent_log = load_tree(spark, _months_since(log, first_months), "parquet", new.schema)
