@@ -29,6 +29,7 @@ from ranklake.llm.warc_records import (
     unpack_record,
 )
 from ranklake.operators.joins import lookup
+from ranklake.session import task_slots
 from ranklake.sources.filesystem import StoragePath
 from ranklake.sources.scratch import scratch_folder, store
 
@@ -44,6 +45,7 @@ _INDEX = pa.schema([("file", pa.string()), ("offset", pa.int64()), ("length", pa
 _RECORDS = pa.schema([*_DESCRIPTION, ("payload", pa.binary())])
 _INDEX_ROWS_PER_BATCH = 10_000
 _PAYLOAD_BYTES_PER_BATCH = 8 * 2**20
+_BYTES_PER_TASK = 128 * 2**20
 
 
 def write_archive(
@@ -97,10 +99,12 @@ def read_records(selected: DataFrame, path: str, max_gap: int = 2**16, read_byte
     the files have them. Ranges up to `max_gap` apart share a read of about `read_bytes` at most. Files are
     dealt to tasks in stretches of that size, so one large file is read by many.
     """
-    folder = str(StoragePath.of(selected.sparkSession, path))
+    spark = selected.sparkSession
+    # Left to itself, Spark would size the tasks by the small index rows, and not by the bytes that they stand for.
+    tasks = max(task_slots(spark), (selected.agg(F.sum("length")).first()[0] or 0) // _BYTES_PER_TASK)
     stretch = F.floor(F.col("offset") / read_bytes)
-    wanted = selected.select("file", "offset", "length").repartition("file", stretch)
-    fetch = partial(_fetch, folder=folder, max_gap=max_gap, read_bytes=read_bytes)
+    wanted = selected.select("file", "offset", "length").repartition(tasks, "file", stretch)
+    fetch = partial(_fetch, folder=str(StoragePath.of(spark, path)), max_gap=max_gap, read_bytes=read_bytes)
     return map_batches(wanted.sortWithinPartitions("file", "offset"), fetch, from_arrow_schema(_RECORDS))
 
 
