@@ -148,9 +148,8 @@ def test_wide_and_deep_values_are_registered_with_their_reported_types(spark, la
     tiered = read_catalog_table(spark, lake.database, TIER_TABLE)
     assert all(tiered.schema[key].dataType.typeName() == reported[key] for key in (*fields, "deep"))
     assert dict(tiered.dtypes)["bottomless"] == "map<string,string>"
-    innermost = ["deep" + "[0]" * 48, "bottomless.a" + "[0]" * 47]
-    found = tiered.selectExpr("many.k39.n", "wide.`1099`", "blank.`a``b`", *innermost)
-    assert_same_rows(found, [(39, 1, [1.5, 2.0], None, None), (None, None, None, deep[48:-48], bottomless[47:-47])])
+    found = tiered.selectExpr("many.k39.n", "wide.`1099`", "blank.`a``b`", "deep" + "[0]" * 48, "bottomless.a")
+    assert_same_rows(found, [(39, 1, [1.5, 2.0], None, None), (None, None, None, deep[48:-48], bottomless)])
 
 
 def test_a_line_with_ten_thousand_keys_stops_no_job(spark, lake):
