@@ -101,6 +101,18 @@ def test_a_double_load_can_be_found_and_repaired(spark, lake, command, tmp_path,
     assert "updated" in capsys.readouterr().out
 
 
+def test_records_can_be_routed_by_team_appended_and_erased(spark, lake, command, ranking_file):
+    command("publish", ranking_file, "--load-id", "july")
+    command("deliver", "--drain", "--keys", "processing_date", "EquipoVoleyPlaya")
+    assert {folder.name for folder in Path(lake.raw).glob("*/*")} == {"EquipoVoleyPlaya=Costa", "EquipoVoleyPlaya=Duna"}
+
+    command("append", "--before", "9999-01-01")
+    small_table(spark, [("1",)], "idpersona string").write.parquet(lake.path("ids"))
+    command("erase", lake.path("ids"))
+    assert_same_rows(spark.table(f"{lake.database}.points_category").select("idpersona"), [("3",)])
+    assert spark.read.text(lake.raw).count() == 1
+
+
 def test_ready_made_queries_are_listed_and_run(spark, awkward_dir, capsys):
     with pytest.raises(SystemExit):
         main(["query", "--help"])
