@@ -7,6 +7,9 @@ Pairs never become rows. Documents meet in *tiles* of bounded size, which return
    tile. A large one is dealt twice, independently, into blocks, whose overlap joins most of it in linear time.
 3. A band's bucket that still spans several groups and several blocks is settled exactly: every block with
    stragglers meets each other block of that bucket. Blocks that lie wholly in one group never meet.
+
+Pages of one template crowd a bucket without being near duplicates. So before the last step, one pass over the
+shingles of crowded buckets bounds each member's overlap with all other groups, and spares those that fall short.
 """
 
 from collections.abc import Iterator
@@ -27,6 +30,8 @@ from ranklake.sources.scratch import scratch_folder, store
 
 _SKETCH = "doc_id long, n_shingles long, digest binary, keys array<long>"
 _SKETCH_AND_SET = f"{_SKETCH}, signature binary, shingles binary"
+# The camp of documents that can only be the larger of a linked pair, and so never link with each other.
+_LARGER = "larger"
 
 
 def find_near_duplicates(
@@ -55,8 +60,14 @@ def find_near_duplicates(
 
     dealt = store(_with_block(families, "family", block_shingles), str(folder / "dealt"))
     components = connected_components(_links(_family_tiles(dealt), sets, minhash))
-    tiles = _straggler_tiles(entries, _labelled(dealt, components), block_shingles, folder)
-    if tiles is not None:
+    placed = entries.select("bucket", "doc_id").join(_labelled(dealt, components), "doc_id")
+    unsettled = _in_open_buckets(placed.withColumn("only_larger", F.lit(False)), block_shingles)
+    unsettled = store(unsettled, str(folder / "unsettled"))
+    if not unsettled.where("is_crowded").isEmpty():
+        unsettled = _in_open_buckets(_thin_crowds(unsettled, sets, minhash.percent, folder), block_shingles)
+        unsettled = store(unsettled, str(folder / "thinned"))
+    if not unsettled.isEmpty():
+        tiles = _straggler_tiles(unsettled, block_shingles, folder)
         components = connected_components(components.union(_links(tiles, sets, minhash)))
 
     grouped = lookup(members, components.withColumnRenamed("node", "first_id"), ["first_id"], "left")
@@ -116,19 +127,48 @@ def _family_tiles(dealt: DataFrame) -> DataFrame:
     return dealt.select("doc_id", F.col("doc_id").alias("label"), F.lit(False).alias("first_side"), tile)
 
 
-def _straggler_tiles(entries: DataFrame, docs: DataFrame, block_shingles: int, folder: StoragePath) -> DataFrame | None:
-    """Tiles that cover every pair which shares a bucket, has not met, and is not yet in one group; if any."""
-    placed = entries.select("bucket", "doc_id").join(docs, "doc_id")
+def _in_open_buckets(placed: DataFrame, block_shingles: int) -> DataFrame:
+    """The rows of buckets that span several groups and blocks, with the bucket's `family` and if it `is_crowded`."""
     is_open = (F.min("label") < F.max("label")) & (F.min("block") < F.max("block"))
-    buckets = placed.groupBy("bucket").agg(F.when(is_open, F.min("family")).alias("family")).dropna()
-    unsettled = lookup(placed.select("bucket", "doc_id", "label", "load"), buckets, ["bucket"])
-    unsettled = store(unsettled, str(folder / "unsettled"))
-    if unsettled.isEmpty():
-        return None
+    is_crowded = (F.sum("load") > block_shingles).alias("is_crowded")
+    buckets = placed.groupBy("bucket").agg(F.when(is_open, F.min("family")).alias("family"), is_crowded).dropna()
+    return lookup(placed.select("bucket", "doc_id", "label", "load", "block", "only_larger"), buckets, ["bucket"])
+
+
+def _thin_crowds(unsettled: DataFrame, sets: DataFrame, percent: int, folder: StoragePath) -> DataFrame:
+    """Take out of crowded buckets whoever cannot gain a link there, and mark who can link `only_larger`.
+
+    A link at similarity t needs the share t of each set to occur in the other, and 2t / (1 + t) of the smaller.
+    No intersection exceeds the number of a document's shingles that occur in any other group.
+    """
+    members = unsettled.where("is_crowded").select("doc_id", "label").distinct().join(sets, "doc_id")
+    columns = ["doc_id", "label", "n_shingles"]
+    schema = "doc_id long, label long, n_shingles long, shingles array<long>"
+    listed = map_batches(members.select(*columns, "shingles"), _list_shingles, schema)
+    uses = listed.select(*columns, F.explode("shingles").alias("shingle"))
+    holders = uses.groupBy("shingle").agg((F.min("label") < F.max("label")).alias("are_several"))
+    shared = store(holders.where("are_several").select("shingle"), str(folder / "shared"))
+
+    overlap, size = F.count("*"), F.min("n_shingles")
+    bounds = uses.join(shared, "shingle", "semi").groupBy("doc_id").agg(
+        (100 * overlap >= percent * size).alias("may_link"),
+        ((100 + percent) * overlap < 2 * percent * size).alias("only_larger"),
+    )
+    bounded = unsettled.drop("only_larger").join(bounds, "doc_id", "left").fillna(False, ["may_link", "only_larger"])
+    return bounded.where(F.col("may_link") | ~F.col("is_crowded"))
+
+
+def _list_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        data, offsets = flat_bytes(batch["shingles"])
+        yield batch.drop_columns("shingles").append_column("shingles", list_column(data.view(np.int64), offsets // 8))
 
+
+def _straggler_tiles(unsettled: DataFrame, block_shingles: int, folder: StoragePath) -> DataFrame:
+    """Tiles that cover every pair which shares a bucket and could join two groups."""
     blocked = unsettled.select("bucket", "doc_id", "label").join(_new_blocks(unsettled, block_shingles), "doc_id")
     blocked = store(blocked, str(folder / "blocked"))
-    meetings = _meetings(blocked.select("bucket", "block", "sole_label", "n_blocks").distinct())
+    meetings = _meetings(blocked.select("bucket", "block", "camp", "n_blocks").distinct())
     block, other = F.col("block"), F.col("other")
     tile = F.xxhash64(F.least(block, other), F.greatest(block, other)).alias("tile")
     visits = blocked.join(meetings, ["bucket", "block"])
@@ -136,25 +176,28 @@ def _straggler_tiles(entries: DataFrame, docs: DataFrame, block_shingles: int, f
 
 
 def _new_blocks(unsettled: DataFrame, block_shingles: int) -> DataFrame:
-    """A group that could fill half a block gets blocks with that `sole_label`. Smaller ones share by family."""
-    members = unsettled.groupBy("doc_id", "label", "load").agg(F.min("family").alias("family"))
-    is_large = F.sum("load") > block_shingles / 2
-    groups = members.groupBy("label").agg(F.when(is_large, F.col("label")).alias("sole_label"))
-    cohort = F.struct(F.isnull("sole_label"), F.coalesce("sole_label", "family"))
-    blocks = _with_block(lookup(members, groups, ["label"]).withColumn("cohort", cohort), "cohort", block_shingles)
-    return blocks.select("doc_id", "block", "sole_label", "n_blocks")
+    """Deal documents into blocks by family and `camp`. Members of one camp need not meet; the rest have none.
+
+    A camp is a group that could fill half a block, or all other documents that can only be the larger of a pair.
+    """
+    members = unsettled.groupBy("doc_id", "label", "load", "only_larger").agg(F.min("family").alias("family"))
+    groups = members.groupBy("label").agg((F.sum("load") > block_shingles / 2).alias("is_large"))
+    camp = F.when(F.col("is_large"), F.col("label").cast("string")).when(F.col("only_larger"), _LARGER)
+    camped = lookup(members, groups, ["label"]).withColumn("camp", camp)
+    blocks = _with_block(camped.withColumn("cohort", F.struct("camp", "family")), "cohort", block_shingles)
+    return blocks.select("doc_id", "block", "camp", "n_blocks")
 
 
 def _meetings(present: DataFrame) -> DataFrame:
     """For each `bucket`, each `block` with each `other` that it must meet there, which may be itself."""
-    sole = F.col("sole_label")
-    largest = present.groupBy("bucket").agg(F.max(F.when(sole.isNotNull(), F.struct("n_blocks", sole))).alias("main"))
+    camp = F.col("camp")
+    largest = present.groupBy("bucket").agg(F.max(F.when(camp.isNotNull(), F.struct("n_blocks", camp))).alias("main"))
     stragglers = (
         lookup(present, largest, ["bucket"])
-        .where(sole.isNull() | (sole != F.col("main.sole_label")))
-        .select("bucket", F.col("block").alias("other"), sole.alias("other_label"))
+        .where(camp.isNull() | (camp != F.col("main.camp")))
+        .select("bucket", F.col("block").alias("other"), camp.alias("other_camp"))
     )
-    pairs = present.join(stragglers, "bucket").where(F.coalesce(sole != F.col("other_label"), F.lit(True)))
+    pairs = present.join(stragglers, "bucket").where(F.coalesce(camp != F.col("other_camp"), F.lit(True)))
     turned = F.struct(F.col("other").alias("block"), F.col("block").alias("other"))
     return pairs.select("bucket", F.inline(F.array(F.struct("block", "other"), turned))).distinct()
 

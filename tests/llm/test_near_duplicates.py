@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from ranklake.llm import queries
+from ranklake.llm import near_duplicates, queries
 from ranklake.llm.minhash import MinHash
 from ranklake.llm.near_duplicates import drop_near_duplicates, find_near_duplicates
 from tests import by_hand
@@ -68,6 +68,25 @@ def test_hot_groups_chains_and_odd_texts_lose_no_link_in_small_blocks(spark, man
     assert_same_rows(result, grouped_by_hand(dict(enumerate(texts)), 5))
 
 
+def test_pages_of_one_template_are_not_all_compared_and_keep_their_links(spark, monkeypatch):
+    def pages(template, own_words, first_word):
+        return [f"{template} {numbered(at, at + own_words)}" for at in range(first_word, first_word + 20_000, 100)]
+
+    # No two pages link. The bare third template links with each of its pages, and the second with none.
+    first, second, third = (numbered(at, at + 100) for at in (0, 100, 200))
+    texts = [*pages(first, 16, 10_000), *pages(second, 30, 40_000), *pages(third, 16, 70_000), second, third]
+    visits, links = [], near_duplicates._links
+
+    def counted_links(tiles, *others):
+        visits.append(tiles.count())
+        return links(tiles, *others)
+
+    monkeypatch.setattr(near_duplicates, "_links", counted_links)
+    result = find_near_duplicates(documents(spark, texts), block_docs=8, block_shingles=1000)
+    assert_same_rows(result, grouped_by_hand(dict(enumerate(texts)), 5))
+    assert sum(visits) < 4 * len(texts)
+
+
 @pytest.mark.parametrize("shared, similarity", [(0, 0.0), (60, 0.5), (80, 0.8)])
 def test_the_estimate_is_corrected_for_chance_and_bands_collide_as_often_as_they_should(shared, similarity):
     minhash = MinHash(shingle_words=1)
