@@ -8,11 +8,13 @@ histograms to 1 for disjoint ones. Everything here is a Spark SQL expression, an
 import math
 from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass
+from string import ascii_lowercase
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from ranklake.llm.expressions import constant, indices, let, runs, total, with_fields
+from ranklake.sources.scratch import cached
 
 _SPACE = r"\x20\x09-\x0D"
 # Plain letters are lower-case or caseless ones, and marks.
@@ -27,6 +29,9 @@ _CLASS_PATTERNS = {
 CHARACTER_CLASSES = (*_CLASS_PATTERNS, "other")
 _PLACE_BITS = 31
 _WINDOW_WORDS = 3
+# A common word makes up at least one in so many words of its language.
+_RAREST_COMMON_WORD = 2000
+_WORD_BUCKETS = 2**13
 _REFERENCE_TYPE = "struct<language:string, class_shares:array<double>, words:array<string>, word_shares:array<double>>"
 
 
@@ -57,21 +62,24 @@ def fit_references(docs: DataFrame, common_words: int = 16, languages: int = 50)
 
     The most frequent `languages` get their own; the others and null share one, whose language is null.
     Class shares are medians over documents, so that junk in the corpus does not pull them towards itself.
+    The `common_words` are the most used of those that make up one in 2,000 words or more; ties go by spelling.
     A corpus without words has no references.
     """
     label = F.col("lang").cast("string")
     frequent = docs.groupBy(label.alias("language")).count().dropna().orderBy(F.desc("count"), "language")
-    language = F.when(label.isin([row.language for row in frequent.take(languages)]), label).alias("language")
-    texts = docs.select(language, "text").where(F.col("text").rlike(f"[^{_SPACE}]"))
-    common = {row.language: row.words for row in _common_words(texts, common_words).collect()}
+    names = sorted(row.language for row in frequent.take(languages))
+    place = F.nullifzero(F.array_position(constant(names, "array<string>"), label))
+    number = F.coalesce(place - 1, F.lit(len(names))).alias("language")
+    texts = docs.select(number, "text").where(F.col("text").rlike(f"[^{_SPACE}]"))
+    common = _common_words(texts, common_words)
     return [
         LanguageReference(
-            row.language,
+            [*names, None][row.language],
             [(median + 0.01) / sum(other + 0.01 for other in row.medians) for median in row.medians],
-            [entry.word for entry in common[row.language]],
-            [entry.uses / row.n_words for entry in common[row.language]],
+            [entry.word for entry in common if entry.language == row.language],
+            [entry.share for entry in common if entry.language == row.language],
         )
-        for row in sorted(_class_medians(texts).collect(), key=lambda row: (row.language is None, row.language))
+        for row in sorted(_class_medians(texts).collect())
     ]
 
 
@@ -143,26 +151,37 @@ def _class_counts(text: Column) -> Column:
         return F.zip_with(in_rest, in_bulk, lambda few, many: few + F.coalesce(many, F.lit(0)))
 
     # Blanks and a to z are the bulk of most texts, and by far the cheapest to match, so they go first.
-    return let(F.regexp_replace(text, "[ a-z]+", ""), count)
+    # Listed one by one, they are looked up in a table, which a range is not.
+    return let(F.regexp_replace(text, f"[ {ascii_lowercase}]+", ""), count)
 
 
-def _common_words(texts: DataFrame, count: int) -> DataFrame:
-    uses = texts.select("language", F.explode(_words(F.col("text"))).alias("word")).groupBy("language", "word").count()
-    # Catalyst applies the rank limit in every task before the shuffle, so no task gets a language's vocabulary.
-    place = F.row_number().over(Window.partitionBy("language").orderBy(F.desc("count"), "word"))
-    entry = F.struct("place", "word", F.col("count").alias("uses"))
-    top = uses.withColumn("place", place).where(F.col("place") <= count)
-    return top.groupBy("language").agg(F.sort_array(F.collect_list(entry)).alias("words"))
+def _common_words(texts: DataFrame, count: int) -> list[Row]:
+    """Each numbered `language`'s common words in order, as rows with the `word` and its exact `share`.
+
+    The vocabulary is never shuffled. Uses are first counted by a hash of the word. A common word's bucket is at
+    least as common, so only the words of those buckets are then counted by spelling.
+    """
+    language, uses = F.col("language"), F.col("count")
+    bucket = (language * _WORD_BUCKETS + F.hash("word").bitwiseAND(_WORD_BUCKETS - 1)).alias("bucket")
+    words = texts.select(language, F.explode(_words(F.col("text"))).alias("word")).select("word", bucket)
+    totals = words.groupBy("bucket").count().withColumn("language", F.floor(F.col("bucket") / _WORD_BUCKETS))
+    totals = totals.withColumn("n_words", F.sum(uses).over(Window.partitionBy(language)))
+    is_common = uses * _RAREST_COMMON_WORD >= F.col("n_words")
+    place = F.row_number().over(Window.partitionBy(language).orderBy(uses.desc(), "word")).alias("place")
+    # No language can have more than `_RAREST_COMMON_WORD` such buckets, which bounds the broadcast.
+    with cached(totals.where(is_common).drop("count")) as buckets:
+        counted = words.join(F.broadcast(buckets), "bucket").groupBy(language, "n_words", "word").count()
+        ranked = counted.where(is_common).select(language, place, "word", (uses / F.col("n_words")).alias("share"))
+        return sorted(ranked.where(F.col("place") <= count).collect())
 
 
 def _class_medians(texts: DataFrame) -> DataFrame:
-    """Each language's number of words and median class shares. Whole thousandths keep a median's state small."""
+    """Each language's median class shares. Whole thousandths keep a median's state small."""
     text = F.col("text")
     shares = let(_class_counts(text), lambda counts: F.transform(counts, lambda n: F.rint(1000.0 * n / total(counts))))
-    n_words = F.size(_words(text)).alias("n_words")
-    measured = texts.select("language", F.inline(F.array(F.struct(shares.alias("shares"), n_words))))
+    measured = texts.select("language", F.explode(F.array(shares)).alias("shares"))
     medians = F.array(*(F.median(F.col("shares")[number]) for number in range(len(CHARACTER_CLASSES))))
-    return measured.groupBy("language").agg(medians.alias("medians"), F.sum("n_words").alias("n_words"))
+    return measured.groupBy("language").agg(medians.alias("medians"))
 
 
 def _measures(text: Column, vocabulary: list[str]) -> Column:

@@ -58,6 +58,18 @@ def test_references_are_not_pulled_towards_junk(references):
     assert english.class_shares == pytest.approx(spanish.class_shares, abs=0.02)
 
 
+def test_common_words_are_counted_exactly_and_rare_ones_are_never_common(spark):
+    texts = [*map(prose, range(40)), "tie " * 30 + "equal " * 30]
+    unspaced = documents(spark, [" ".join(f"字{number}" for number in range(3000))], lang="zh")
+    english, chinese = fit_references(documents(spark, texts).union(unspaced), common_words=40)
+
+    uses = Counter(WORD.findall(" ".join(texts)))
+    common = sorted((word for word in uses if 2000 * uses[word] >= uses.total()), key=lambda word: (-uses[word], word))
+    assert english.words == common[:40]
+    assert english.word_shares == [uses[word] / uses.total() for word in english.words]
+    assert chinese.words == [] and judge_documents(unspaced, [english, chinese]).first().kept
+
+
 def test_prose_of_any_known_language_stays_and_junk_goes(spark, references):
     rows = judged(spark, [prose(100), prose(100, lang="es"), *map(junk, range(100, 103))], references)
     assert [row.kept for row in rows] == [True, True, False, False, False]
