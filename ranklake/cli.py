@@ -16,7 +16,7 @@ from ranklake.session import build_session
 from ranklake.sources import zones
 from ranklake.sources.lake import TIER_TABLE, Lake
 from ranklake.sources.ranking_files import read_ranking_files, watch_ranking_files
-from ranklake.sources.snapshots import SnapshotTable
+from ranklake.sources.snapshots import BucketedTable, SnapshotTable
 from ranklake.sources.tables import BUFFER_MB
 from ranklake.streaming import deduplication, delivery, enrichment, live_tables, monitoring, tier_changes
 from ranklake.streaming.runner import UNTIL_DRAINED, Trigger
@@ -142,11 +142,11 @@ def accumulate(spark: SparkSession, args: Arguments) -> None:
 
 def upsert(spark: SparkSession, args: Arguments) -> None:
     """Merge stream records into tables/standings, which starts from the raw table."""
-    table = SnapshotTable(spark, _lake(args).table("standings"))
-    if not table.exists():
+    table = BucketedTable(spark, _lake(args).table("standings"))
+    if not table.summary.exists():
         incremental.create_standings(_raw_table(spark, _lake(args)), table)
-    incremental.upsert_standings(spark.read.schema(ENVELOPE_SCHEMA).parquet(args.records), table)
-    _present(table.read().groupBy("outcome").count(), args)
+    merged = incremental.upsert_standings(spark.read.schema(ENVELOPE_SCHEMA).parquet(args.records), table)
+    _present(merged.groupBy("outcome").count(), args)
 
 
 def rank(spark: SparkSession, args: Arguments) -> None:

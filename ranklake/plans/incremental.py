@@ -4,22 +4,30 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ranklake.operators.records import player_records
-from ranklake.operators.standings import current_standings, merge_standings
+from ranklake.operators.standings import current_standings, latest_records, merge_standings
 from ranklake.operators.teams import combine_team_sums, daily_team_sums
 from ranklake.operators.tiers import cast_points
-from ranklake.schema import DATE
-from ranklake.sources.scratch import checkpoint
-from ranklake.sources.snapshots import SnapshotTable
+from ranklake.schema import DATE, NAME, PLAYER, POINTS, TEAM
+from ranklake.sources.scratch import cached, checkpoint
+from ranklake.sources.snapshots import BUCKET, BucketedTable, SnapshotTable
 
 
-def create_standings(raw: DataFrame, table: SnapshotTable) -> None:
-    """Store one current row per player."""
-    table.publish(current_standings(cast_points(raw)))
+def create_standings(raw: DataFrame, table: BucketedTable) -> None:
+    """Store one current row per player in a new table."""
+    _store_standings(current_standings(cast_points(raw)), table, replaced=set())
 
 
-def upsert_standings(envelopes: DataFrame, table: SnapshotTable) -> None:
-    """Merge stream records into the stored standings. Merging them again changes no player's values."""
-    table.publish(merge_standings(table.read(), player_records(envelopes)))
+def upsert_standings(envelopes: DataFrame, table: BucketedTable) -> DataFrame:
+    """Merge stream records into the stored standings, and return all of those with this merge's `outcome`.
+
+    Only the buckets of the records' players are read and rewritten. Merging the same records again changes no
+    player's values.
+    """
+    with cached(latest_records(player_records(envelopes), NAME, POINTS, TEAM, DATE)) as changes:
+        touched = table.buckets_of(changes, PLAYER)
+        _store_standings(merge_standings(table.read(touched), changes), table, touched)
+    outcome = F.when(F.col(BUCKET).isin(touched), F.col("outcome")).otherwise("kept")
+    return table.read().withColumn("outcome", outcome).drop(BUCKET)
 
 
 def update_team_table(raw: DataFrame, table: SnapshotTable, before: str | None = None) -> list[str]:
@@ -40,3 +48,7 @@ def update_team_table(raw: DataFrame, table: SnapshotTable, before: str | None =
         stored = table.read().select(sums.columns)
         table.publish(combine_team_sums(sums.union(stored)), dates=sorted(done + added))
     return added
+
+
+def _store_standings(rows: DataFrame, table: BucketedTable, replaced: set[int]) -> None:
+    table.replace(replaced, rows.select("*", table.bucket_of(PLAYER)), lambda stored: stored.groupBy(BUCKET).count())

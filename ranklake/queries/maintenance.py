@@ -13,11 +13,12 @@ from ranklake.operators.joins import lookup
 from ranklake.plans import analysis, erasure, etl, evolution, incremental, maintenance
 from ranklake.queries import inputs
 from ranklake.schema import DATE, PLAYER, POINTS, POINTS_KEY, TEAM, TIER
+from ranklake.session import task_slots
 from ranklake.sources.catalog import read_catalog_table
 from ranklake.sources.datasets import cluster_by_key, read_dataset, write_partitioned_parquet
 from ranklake.sources.lake import RAW_TABLE, TIER_TABLE, Lake
 from ranklake.sources.scratch import checkpoint
-from ranklake.sources.snapshots import SnapshotTable
+from ranklake.sources.snapshots import BucketedTable, SnapshotTable
 from ranklake.sources.zones import read_raw_lines
 
 # The first days of the second and the third load.
@@ -33,10 +34,10 @@ def standings_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
     One row per player stays current without going through the whole history of loads again.
     """
-    table = SnapshotTable(spark, inputs.new_lake(spark).table("standings"))
+    # The whole stream touches every bucket, so more than one per slot would only make the files smaller.
+    table = BucketedTable(spark, inputs.new_lake(spark).table("standings"), task_slots(spark))
     incremental.create_standings(inputs.raw_players(spark, data_dir), table)
-    incremental.upsert_standings(inputs.stream_records(spark, data_dir), table)
-    return table.read()
+    return incremental.upsert_standings(inputs.stream_records(spark, data_dir), table)
 
 
 def incremental_team_aggregation(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,10 +9,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from ranklake.session import task_slots
 from ranklake.sources.filesystem import OwnFolder, StoragePath
 from ranklake.sources.tables import load_tree, shared_writing
 
 BUCKET = "bucket"
+# Enough for a small change to touch few buckets, and for a large one to keep every task slot busy.
+_BUCKETS_PER_SLOT = 8
 
 
 class SnapshotTable:
@@ -80,17 +83,21 @@ class BucketedTable:
     The number of `buckets` is fixed by the first version.
     """
 
-    def __init__(self, spark: SparkSession, path: str, buckets: int = 1, keep: int = 10) -> None:
+    def __init__(self, spark: SparkSession, path: str, buckets: int | None = None, keep: int = 10) -> None:
         self._spark = spark
         self._folder = StoragePath.of(spark, path)
         self._own: list[OwnFolder] = []
         self._in_use: deque[set[str]] = deque(maxlen=max(keep, 1))
         self.summary = SnapshotTable(spark, path, keep)
-        self._buckets = self.summary.notes().get("buckets", buckets)
+        self._buckets = self.summary.notes().get("buckets", buckets or _BUCKETS_PER_SLOT * task_slots(spark))
 
     def bucket_of(self, key: str) -> Column:
         return F.pmod(F.xxhash64(key), self._buckets).cast("int").alias(BUCKET)
 
+    def buckets_of(self, rows: DataFrame, key: str) -> set[int]:
+        """The buckets in which any of the rows belong."""
+        return {row[BUCKET] for row in rows.select(self.bucket_of(key)).distinct().collect()}
+
     def read(self, buckets: Collection[int] | None = None) -> DataFrame:
         """The rows of some buckets, or of all. No other folder is opened."""
         notes = self.summary.notes()

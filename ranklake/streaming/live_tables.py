@@ -22,7 +22,7 @@ from ranklake.schema import NAME, PLAYER, PLAYER_COLUMNS, POINTS, TEAM
 from ranklake.sources.lake import Lake
 from ranklake.sources.scratch import cached
 from ranklake.sources.snapshots import BUCKET, BucketedTable, SnapshotTable
-from ranklake.streaming.runner import EVERY_MINUTE, Trigger, default_buckets, keep_table, start_job
+from ranklake.streaming.runner import EVERY_MINUTE, Trigger, keep_table, start_job
 
 TEAM_TOTALS = "team_totals"
 TEAM_STANDINGS = "team_standings"
@@ -73,12 +73,12 @@ def _keep_latest(
 ) -> StreamingQuery:
     """Keep each player's latest `columns`, and publish `name` after every batch. A repeated batch changes nothing."""
     spark = envelopes.sparkSession
-    players = BucketedTable(spark, lake.table(f"{name}_players"), buckets or default_buckets(spark))
+    players = BucketedTable(spark, lake.table(f"{name}_players"), buckets)
     table = SnapshotTable(spark, lake.table(name))
 
     def handle(batch: DataFrame, _: int) -> None:
         with cached(latest_records(batch, *columns)) as new:
-            touched = {row[BUCKET] for row in new.select(players.bucket_of(PLAYER)).distinct().collect()}
+            touched = players.buckets_of(new, PLAYER)
             known = new.unionByName(players.read(touched).drop(BUCKET)) if players.summary.exists() else new
             players.replace(touched, latest_records(known, *columns).select("*", players.bucket_of(PLAYER)), summarize)
         table.publish(combine(players.summary.read()))

@@ -28,7 +28,7 @@ from ranklake.sources.lake import Lake
 from ranklake.sources.scratch import checkpoint
 from ranklake.sources.snapshots import BUCKET, BucketedTable
 from ranklake.sources.tables import load_tree, shared_writing
-from ranklake.streaming.runner import EVERY_MINUTE, Trigger, default_buckets, start_job
+from ranklake.streaming.runner import EVERY_MINUTE, Trigger, start_job
 
 _RUN_STARTS = "tier_run_starts"
 _LOG = "scored_log"
@@ -45,7 +45,7 @@ def keep_tier_changes(
     """Keep the events of `read_tier_changes` current. Handling a batch twice changes nothing."""
     spark = envelopes.sparkSession
     appender, log = Appender(spark, lake, _RUN_STARTS), StoragePath.of(spark, lake.path(_LOG))
-    table = BucketedTable(spark, lake.table(_RUN_STARTS), buckets or default_buckets(spark))
+    table = BucketedTable(spark, lake.table(_RUN_STARTS), buckets)
 
     def handle(batch: DataFrame, number: int) -> None:
         new = checkpoint(batch.distinct())

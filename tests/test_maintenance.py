@@ -11,7 +11,7 @@ from ranklake.plans import etl, incremental, maintenance, replay
 from ranklake.queries import ingest, inputs, quality
 from ranklake.sources import zones
 from ranklake.sources.datasets import read_dataset, write_partitioned_parquet
-from ranklake.sources.snapshots import SnapshotTable
+from ranklake.sources.snapshots import BucketedTable, SnapshotTable
 from ranklake.sources.tables import small_table
 from ranklake.streaming.delivery import deliver_stream
 from ranklake.streaming.runner import UNTIL_DRAINED
@@ -106,7 +106,7 @@ def test_an_incremental_run_reads_new_closed_dates_only(spark, lake):
 
 
 def test_merging_the_same_records_again_changes_no_values(spark, lake):
-    standings = SnapshotTable(spark, lake.table("standings"))
+    standings = BucketedTable(spark, lake.table("standings"))
     stored = [("1", "A", 1.0, "Old", "2025-07-01"), ("2", "B", 2.0, "Old", "2025-07-02")]
     incremental.create_standings(players(spark, stored), standings)
     changes = envelopes(spark, [record(2, "1", team=None), record(1, "1", "99"), record(3, "2"), record(4, "3")])
@@ -117,8 +117,22 @@ def test_merging_the_same_records_again_changes_no_values(spark, lake):
     ]
 
     for outcomes in (["updated", "kept", "inserted"], ["updated", "kept", "updated"]):
-        incremental.upsert_standings(changes, standings)
-        assert_same_rows(standings.read(), [(*row, outcome) for row, outcome in zip(merged, outcomes)])
+        result = incremental.upsert_standings(changes, standings)
+        assert_same_rows(result, [(*row, outcome) for row, outcome in zip(merged, outcomes)])
+
+
+def test_merging_one_record_rewrites_one_bucket_and_reports_only_its_own_change(spark, lake):
+    folder = Path(lake.table("standings"))
+    standings = BucketedTable(spark, str(folder), buckets=16)
+    stored = [(str(number), "A", 1.0, "Old", "2025-06-01") for number in range(200)]
+    incremental.create_standings(players(spark, stored), standings)
+
+    for player in ("1", "2", "3"):
+        before = set(folder.glob("buckets-*/part=*"))
+        result = rows_of(incremental.upsert_standings(envelopes(spark, [record(1, player)]), standings))
+        assert len(set(folder.glob("buckets-*/part=*")) - before) == 1
+        assert [(row[0], row[-1]) for row in result if row[-1] != "kept"] == [(player, "updated")]
+    assert Counter(row[3] for row in result) == {"Old": 197, "Costa": 3}
 
 
 def test_replay_outcomes_equal_the_rules_by_hand(spark, data_dir):
