@@ -18,7 +18,8 @@ from ranklake.sources.tables import read_table
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop texts that are null, short, repetitive, or unlike every language of `docs`. Repeated rows fare alike."""
-    return docs.where(quality_verdict(F.col("text"), fit_references(docs), QualityLimits())["kept"])
+    language = F.col("lang").cast("string")
+    return docs.where(quality_verdict(F.col("text"), language, fit_references(docs), QualityLimits())["kept"])
 
 
 def apply_quality_classifier(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

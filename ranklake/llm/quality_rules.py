@@ -47,7 +47,11 @@ class LanguageReference:
 
 @dataclass(frozen=True)
 class QualityLimits:
-    """What a document must meet. Below its minimum length a histogram says too little, and is not tested."""
+    """What a document must meet. Below its minimum length a histogram says too little, and is not tested.
+
+    A reference's word limit is `max_word_fraction` of the distance that a text without any of its common words
+    has, and at most `max_word_distance`. The two agree where the common words make up about a fifth of all words.
+    """
 
     min_words: int = 50
     max_repeat_percent: int = 50
@@ -55,6 +59,7 @@ class QualityLimits:
     max_word_distance: float = 0.28
     min_chars_for_classes: int = 200
     min_words_for_common_words: int = 60
+    max_word_fraction: float = 0.86
 
 
 def fit_references(docs: DataFrame, common_words: int = 16, languages: int = 50) -> list[LanguageReference]:
@@ -87,10 +92,12 @@ def judge_documents(
     docs: DataFrame, references: Sequence[LanguageReference], limits: QualityLimits = QualityLimits()
 ) -> DataFrame:
     """Add the fields of `quality_verdict` to every row, in place of any columns of the same names."""
-    return with_fields(docs, quality_verdict(F.col("text"), references, limits))
+    return with_fields(docs, quality_verdict(F.col("text"), _label(docs), references, limits))
 
 
-def quality_verdict(text: Column, references: Sequence[LanguageReference], limits: QualityLimits) -> Column:
+def quality_verdict(
+    text: Column, language: Column, references: Sequence[LanguageReference], limits: QualityLimits
+) -> Column:
     """A struct of a text's measures and its verdict. A null text counts as empty, and fails for its length.
 
     * `n_words`, `word_chars`: runs of anything but ASCII white space, and the code points in them.
@@ -100,13 +107,14 @@ def quality_verdict(text: Column, references: Sequence[LanguageReference], limit
     * `base_failed`: too few words, or too many of them repeated.
     * `kept`: not `base_failed`, and within both distance limits of some language, if there is any reference.
     * `nearest_language`, `class_distance`, `word_distance`: of the reference that fits best; ties go by name.
+
+    If its `language` has a reference, a text is held against neither the pooled one nor another without words.
     """
+    known = constant([asdict(reference) for reference in references], f"array<{_REFERENCE_TYPE}>")
+    own = F.get(F.filter(known, lambda reference: reference["language"] == language), 0)
 
     def judge(measures: Column) -> Column:
-        fits = F.transform(
-            constant([asdict(reference) for reference in references], f"array<{_REFERENCE_TYPE}>"),
-            lambda reference: _fit(measures, reference, limits),
-        )
+        fits = F.transform(_candidates(known, own), lambda reference: _fit(measures, reference, limits))
         return let(F.array_min(fits), lambda best: _verdict(measures, best, limits))
 
     vocabulary = sorted({word for reference in references for word in reference.words})
@@ -123,6 +131,21 @@ def jensen_shannon(first: Column, second: Column) -> Column:
     return F.sqrt(F.greatest(divergence, F.lit(0.0)))
 
 
+def _label(docs: DataFrame) -> Column:
+    """Each row's `lang` as text, or null if there is no such column."""
+    return (F.col("lang") if "lang" in map(str.lower, docs.columns) else F.lit(None)).cast("string")
+
+
+def _candidates(known: Column, own: Column) -> Column:
+    """The references that may acquit a text. Other languages count, because a label can be wrong."""
+
+    def counts(reference: Column) -> Column:
+        telling = reference["language"].isNotNull() & (F.size(reference["words"]) > 0)
+        return own.isNull() | telling | (reference["language"] == own["language"])
+
+    return F.filter(known, counts)
+
+
 def _words(text: Column) -> Column:
     # Splitting at one plain character needs no regular expression, and is much faster.
     for space in "\t\n\v\f\r":
@@ -244,10 +267,10 @@ def _fit(measures: Column, reference: Column, limits: QualityLimits) -> Column:
 
     def describe(found: Column) -> Column:
         by_class = found[0] / _widened(limits.max_class_distance, F.lit(len(CHARACTER_CLASSES) - 1), n_chars)
-        by_word = found[1] / _widened(limits.max_word_distance, F.size(reference["words"]), n_words)
+        by_word = found[1] / _widened(_word_limit(reference, limits), F.size(reference["words"]), n_words)
         strain = F.greatest(
             F.when(n_chars >= limits.min_chars_for_classes, by_class),
-            F.when(n_words >= limits.min_words_for_common_words, by_word),
+            F.when((n_words >= limits.min_words_for_common_words) & (F.size(reference["words"]) > 0), by_word),
             F.lit(0.0),
         )
         return F.struct(
@@ -264,7 +287,14 @@ def _with_rest(shares: Column) -> Column:
     return F.array_append(shares, F.greatest(1 - total(shares), F.lit(0.0)))
 
 
-def _widened(limit: float, free_bins: Column, draws: Column) -> Column:
+def _word_limit(reference: Column, limits: QualityLimits) -> Column:
+    """The fewer words its common ones cover, the nearer a reference is to any text, and the tighter its limit."""
+    covered = F.array(total(reference["word_shares"]))
+    without_any = jensen_shannon(F.lit([0.0, 1.0]), let(covered, _with_rest))
+    return F.least(limits.max_word_fraction * without_any, F.lit(limits.max_word_distance))
+
+
+def _widened(limit: float | Column, free_bins: Column, draws: Column) -> Column:
     """The limit plus the divergence that chance alone gives a histogram of so few draws."""
     return F.sqrt(limit**2 + free_bins / (8 * math.log(2) * draws))
 

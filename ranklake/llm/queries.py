@@ -33,7 +33,8 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure every document, and say whether it is long, varied and language-like enough to keep."""
     docs = read_table(spark, data_dir, "documents")
-    return quality_rules.judge_documents(docs.select("doc_id", "text"), quality_rules.fit_references(docs)).drop("text")
+    references = quality_rules.fit_references(docs)
+    return quality_rules.judge_documents(docs.select("doc_id", "text", "lang"), references).drop("text", "lang")
 
 
 def duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:

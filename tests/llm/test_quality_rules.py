@@ -1,6 +1,7 @@
 import math
 import re
 from collections import Counter
+from dataclasses import replace
 
 import pytest
 from pyspark.sql import functions as F
@@ -35,6 +36,11 @@ def judged(spark, texts, references, limits=QualityLimits()):
     return sorted(judge_documents(documents(spark, texts), references, limits).collect())
 
 
+def salad(seed, words=600):
+    """Made-up junk with the characters of prose but none of its common words."""
+    return " ".join(word for word in prose(seed, words).split() if word.lower().strip(".") not in COMMON_WORDS["en"])
+
+
 def test_the_sample_is_measured_exactly_and_sorted_like_its_labels(spark, sample_dir):
     result = {row.doc_id: row for row in queries.quality_verdicts(spark, sample_dir).collect()}
     for doc in table(sample_dir, "documents"):
@@ -77,6 +83,22 @@ def test_prose_of_any_known_language_stays_and_junk_goes(spark, references):
     assert not any(row.base_failed for row in rows)
 
 
+def test_a_few_rows_without_a_language_leave_junk_rejected(spark):
+    thin = [f"{prose(seed, 100)} {salad(seed + 10, 450)}" for seed in range(40, 44)]
+    found = fit_references(documents(spark, [*map(prose, range(30))]).union(documents(spark, thin, lang=None)))
+    assert found[-1].language is None and sum(found[-1].word_shares) < 0.14
+    for lang in ("en", None):
+        rows = sorted(judge_documents(documents(spark, [prose(100), salad(101)], lang=lang), found).collect())
+        assert [(row.base_failed, row.kept) for row in rows] == [(False, True), (False, False)]
+
+
+@pytest.mark.parametrize("lang", [None, "xx"])
+def test_a_pooled_or_wordless_reference_acquits_no_language_that_has_its_own(spark, references, lang):
+    lenient = replace(references[0], language=lang, words=[], word_shares=[])
+    docs = documents(spark, [salad(1)]).union(documents(spark, [salad(1)], ids=[1], lang=lang))
+    assert [row.kept for row in sorted(judge_documents(docs, [*references, lenient]).collect())] == [False, True]
+
+
 def test_a_histogram_below_its_minimum_length_is_not_tested(spark, references):
     guarded = QualityLimits(min_chars_for_classes=10_000, min_words_for_common_words=1000)
     assert judged(spark, [junk(0)], references, guarded)[0].kept
