@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from ranklake.llm.near_duplicates import drop_near_duplicates
 from ranklake.llm.quality_classifier import fit_quality_model, keep_good
-from ranklake.llm.quality_rules import QualityLimits, fit_references, quality_verdict
+from ranklake.llm.quality_rules import fit_reference_table, keep_passing
 from ranklake.llm.queries import packing_plan, training_labels
 from ranklake.sources.scratch import scratch_folder, store
 from ranklake.sources.tables import read_table
@@ -18,8 +18,7 @@ from ranklake.sources.tables import read_table
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop texts that are null, short, repetitive, or unlike every language of `docs`. Repeated rows fare alike."""
-    language = F.col("lang").cast("string")
-    return docs.where(quality_verdict(F.col("text"), language, fit_references(docs), QualityLimits())["kept"])
+    return keep_passing(docs, fit_reference_table(docs))
 
 
 def apply_quality_classifier(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -2,19 +2,21 @@
 
 A document is compared with each language's reference twice: by its shares of character classes, and by its
 shares of that language's most common words. Both measures are Jensen-Shannon distances, from 0 for equal
-histograms to 1 for disjoint ones. Everything here is a Spark SQL expression, and judging needs no shuffle.
+histograms to 1 for disjoint ones. Everything here is Spark SQL, and judging only joins the small table of references.
 """
 
 import math
+import uuid
 from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass
 from string import ascii_lowercase
 
-from pyspark.sql import Column, DataFrame, Row, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ranklake.llm.expressions import constant, indices, let, runs, total, with_fields
-from ranklake.sources.scratch import cached
+from ranklake.llm.expressions import constant, indices, let, total, with_fields
+from ranklake.sources.filesystem import OwnFolder
+from ranklake.sources.scratch import scratch_folder, store
 
 _SPACE = r"\x20\x09-\x0D"
 # Plain letters are lower-case or caseless ones, and marks.
@@ -45,6 +47,9 @@ class LanguageReference:
     word_shares: list[float]
 
 
+References = DataFrame | Sequence[LanguageReference]
+
+
 @dataclass(frozen=True)
 class QualityLimits:
     """What a document must meet. Below its minimum length a histogram says too little, and is not tested.
@@ -62,43 +67,41 @@ class QualityLimits:
     max_word_fraction: float = 0.86
 
 
-def fit_references(docs: DataFrame, common_words: int = 16, languages: int = 50) -> list[LanguageReference]:
-    """Learn a reference for each `lang` from all documents.
+def fit_reference_table(docs: DataFrame, common_words: int = 16, min_words: int = 1000) -> DataFrame:
+    """Learn a reference for each `lang` from all documents, as a stored table with the fields of `LanguageReference`.
 
-    The most frequent `languages` get their own; the others and null share one, whose language is null.
+    Every language with `min_words` words gets its own; the others and null share one, whose language is null.
     Class shares are medians over documents, so that junk in the corpus does not pull them towards itself.
     The `common_words` are the most used of those that make up one in 2,000 words or more; ties go by spelling.
     A corpus without words has no references.
     """
-    label = F.col("lang").cast("string")
-    frequent = docs.groupBy(label.alias("language")).count().dropna().orderBy(F.desc("count"), "language")
-    names = sorted(row.language for row in frequent.take(languages))
-    place = F.nullifzero(F.array_position(constant(names, "array<string>"), label))
-    number = F.coalesce(place - 1, F.lit(len(names))).alias("language")
-    texts = docs.select(number, "text").where(F.col("text").rlike(f"[^{_SPACE}]"))
-    common = _common_words(texts, common_words)
-    return [
-        LanguageReference(
-            [*names, None][row.language],
-            [(median + 0.01) / sum(other + 0.01 for other in row.medians) for median in row.medians],
-            [entry.word for entry in common if entry.language == row.language],
-            [entry.share for entry in common if entry.language == row.language],
-        )
-        for row in sorted(_class_medians(texts).collect())
-    ]
+    folder = scratch_folder(docs.sparkSession, "references")
+    texts = docs.select(_label(docs).alias("label"), "text").where(F.col("text").rlike(f"[^{_SPACE}]"))
+    sizes = texts.groupBy(F.col("label").alias("language")).agg(F.sum(F.size(_words(F.col("text")))).alias("n_words"))
+    named = store(sizes.where(F.col("n_words") >= min_words).select("language"), str(folder / "languages"))
+    texts = texts.join(named, F.col("label") == F.col("language"), "left").select("language", "text")
+
+    smoothed = F.transform("medians", lambda median: median + 0.01)
+    references = _class_medians(texts).unionByName(_common_words(texts, common_words, folder), allowMissingColumns=True)
+    # Unlike a join by name, grouping also brings together the two halves of the null language.
+    references = references.groupBy("language").agg(F.max("medians").alias("medians"), F.max("common").alias("common"))
+    references = references.select(
+        "language",
+        F.transform(smoothed, lambda median: median / total(smoothed)).alias("class_shares"),
+        F.coalesce("common.word", F.array()).alias("words"),
+        F.coalesce("common.share", F.array()).alias("word_shares"),
+    )
+    return store(references, str(folder / "references"))
 
 
-def judge_documents(
-    docs: DataFrame, references: Sequence[LanguageReference], limits: QualityLimits = QualityLimits()
-) -> DataFrame:
-    """Add the fields of `quality_verdict` to every row, in place of any columns of the same names."""
-    return with_fields(docs, quality_verdict(F.col("text"), _label(docs), references, limits))
+def fit_references(docs: DataFrame, common_words: int = 16, min_words: int = 1000) -> list[LanguageReference]:
+    """The rows of `fit_reference_table` as a list, to inspect or adjust: by language, and the pooled one last."""
+    ordered = fit_reference_table(docs, common_words, min_words).orderBy(F.asc_nulls_last("language"))
+    return [LanguageReference(*row) for row in ordered.collect()]
 
 
-def quality_verdict(
-    text: Column, language: Column, references: Sequence[LanguageReference], limits: QualityLimits
-) -> Column:
-    """A struct of a text's measures and its verdict. A null text counts as empty, and fails for its length.
+def judge_documents(docs: DataFrame, references: References, limits: QualityLimits = QualityLimits()) -> DataFrame:
+    """Add each text's measures and verdict, in place of any namesakes. A null text counts as empty, and fails.
 
     * `n_words`, `word_chars`: runs of anything but ASCII white space, and the code points in them.
     * `n_symbols`: characters among `#*$%&|<>`.
@@ -106,19 +109,21 @@ def quality_verdict(
     * `n_repeat_words`: words inside any three-word window that occurs more than once.
     * `base_failed`: too few words, or too many of them repeated.
     * `kept`: not `base_failed`, and within both distance limits of some language, if there is any reference.
-    * `nearest_language`, `class_distance`, `word_distance`: of the reference that fits best; ties go by name.
+    * `nearest_language`, `class_distance`, `word_distance`: of the row's own `lang` if the text clearly fits that,
+      and otherwise of the reference that fits best; ties go by name.
 
-    If its `language` has a reference, a text is held against neither the pooled one nor another without words.
+    If its `lang` has a reference, a text is held against neither the pooled one nor another without words.
+    If it names a language that has none, the pool's common words are not asked of it: they may be another's.
     """
-    known = constant([asdict(reference) for reference in references], f"array<{_REFERENCE_TYPE}>")
-    own = F.get(F.filter(known, lambda reference: reference["language"] == language), 0)
+    judged, verdict = _with_verdict(docs, references, limits)
+    return with_fields(judged, F.col(verdict)).drop(verdict)
 
-    def judge(measures: Column) -> Column:
-        fits = F.transform(_candidates(known, own), lambda reference: _fit(measures, reference, limits))
-        return let(F.array_min(fits), lambda best: _verdict(measures, best, limits))
 
-    vocabulary = sorted({word for reference in references for word in reference.words})
-    return let(_measures(F.coalesce(text, F.lit("")), vocabulary), judge)
+def keep_passing(docs: DataFrame, references: References, limits: QualityLimits = QualityLimits()) -> DataFrame:
+    """The rows that `judge_documents` would mark as kept, with every column unchanged."""
+    judged, verdict = _with_verdict(docs, references, limits)
+    # A generator keeps Catalyst from moving the costly filter into the join, or copying it.
+    return judged.withColumn(verdict, F.explode(F.array(verdict))).where(F.col(verdict)["kept"]).drop(verdict)
 
 
 def jensen_shannon(first: Column, second: Column) -> Column:
@@ -136,14 +141,42 @@ def _label(docs: DataFrame) -> Column:
     return (F.col("lang") if "lang" in map(str.lower, docs.columns) else F.lit(None)).cast("string")
 
 
-def _candidates(known: Column, own: Column) -> Column:
-    """The references that may acquit a text. Other languages count, because a label can be wrong."""
+def _with_verdict(docs: DataFrame, references: References, limits: QualityLimits) -> tuple[DataFrame, str]:
+    """The rows with one more column, a struct of their measures and verdict, and that column's name."""
+    own, known, verdict = (f"{role}_{uuid.uuid4().hex}" for role in ("own", "known", "verdict"))
+    label = _label(docs)
+    if isinstance(references, DataFrame):
+        packed = references.select(F.struct("language", "class_shares", "words", "word_shares").alias(own))
+        rows = docs.join(packed, label == F.col(own)["language"], "left")
+        # As a subquery that is used once, the array of all references is shared by the rows, not copied into each.
+        rows = rows.withColumn(known, packed.agg(F.collect_list(own)).scalar())
+    else:
+        listed = constant([asdict(reference) for reference in references], f"array<{_REFERENCE_TYPE}>")
+        rows = docs.withColumns({own: F.get(F.filter(listed, lambda one: one["language"] == label), 0), known: listed})
+
+    def judge(measures: Column) -> Column:
+        best_fit = _best_fit(measures, label, F.col(own), F.col(known), limits)
+        return let(best_fit, lambda best: _verdict(measures, best, limits))
+
+    return rows.withColumn(verdict, let(_measures(F.coalesce("text", F.lit(""))), judge)).drop(own, known), verdict
+
+
+def _best_fit(measures: Column, label: Column, own: Column, known: Column, limits: QualityLimits) -> Column:
+    """The fit to a text's `own` reference if that leaves no doubt. Otherwise all are tried, as labels can be wrong."""
 
     def counts(reference: Column) -> Column:
         telling = reference["language"].isNotNull() & (F.size(reference["words"]) > 0)
-        return own.isNull() | telling | (reference["language"] == own["language"])
+        return own.isNull() | telling | (reference["language"] == label)
+
+    def fit(reference: Column) -> Column:
+        by_words = (F.size(reference["words"]) > 0) & (reference["language"].isNotNull() | label.isNull())
+        return _fit(measures, reference, by_words, limits)
+
+    def settle(first: Column) -> Column:
+        clear = (first["strain"] <= 1) & (first["word_distance"] <= _word_limit(own, limits))
+        return F.when(clear, first).otherwise(F.array_min(F.transform(F.filter(known, counts), fit)))
 
-    return F.filter(known, counts)
+    return let(F.when(own.isNotNull(), fit(own)), settle)
 
 
 def _words(text: Column) -> Column:
@@ -178,24 +211,26 @@ def _class_counts(text: Column) -> Column:
     return let(F.regexp_replace(text, f"[ {ascii_lowercase}]+", ""), count)
 
 
-def _common_words(texts: DataFrame, count: int) -> list[Row]:
-    """Each numbered `language`'s common words in order, as rows with the `word` and its exact `share`.
+def _common_words(texts: DataFrame, count: int, folder: OwnFolder) -> DataFrame:
+    """Each `language`'s `common` words in order, as an array of structs with the `word` and its exact `share`.
 
     The vocabulary is never shuffled. Uses are first counted by a hash of the word. A common word's bucket is at
     least as common, so only the words of those buckets are then counted by spelling.
     """
     language, uses = F.col("language"), F.col("count")
-    bucket = (language * _WORD_BUCKETS + F.hash("word").bitwiseAND(_WORD_BUCKETS - 1)).alias("bucket")
-    words = texts.select(language, F.explode(_words(F.col("text"))).alias("word")).select("word", bucket)
-    totals = words.groupBy("bucket").count().withColumn("language", F.floor(F.col("bucket") / _WORD_BUCKETS))
-    totals = totals.withColumn("n_words", F.sum(uses).over(Window.partitionBy(language)))
+    words = texts.select(language, F.explode(_words(F.col("text"))).alias("word"))
+    bucket = F.hash("word").bitwiseAND(_WORD_BUCKETS - 1)
+    totals = words.groupBy(language.alias("owner"), bucket.alias("bucket")).count()
+    totals = totals.withColumn("n_words", F.sum(uses).over(Window.partitionBy("owner")))
     is_common = uses * _RAREST_COMMON_WORD >= F.col("n_words")
+    # No language can have more than `_RAREST_COMMON_WORD` such buckets. Stored, they are broadcast if they fit.
+    buckets = store(totals.where(is_common).drop("count"), str(folder / "buckets"))
+    counted = words.join(buckets, language.eqNullSafe(F.col("owner")) & (bucket == F.col("bucket")))
+    counted = counted.groupBy(language, "n_words", "word").count()
     place = F.row_number().over(Window.partitionBy(language).orderBy(uses.desc(), "word")).alias("place")
-    # No language can have more than `_RAREST_COMMON_WORD` such buckets, which bounds the broadcast.
-    with cached(totals.where(is_common).drop("count")) as buckets:
-        counted = words.join(F.broadcast(buckets), "bucket").groupBy(language, "n_words", "word").count()
-        ranked = counted.where(is_common).select(language, place, "word", (uses / F.col("n_words")).alias("share"))
-        return sorted(ranked.where(F.col("place") <= count).collect())
+    ranked = counted.where(is_common).select(language, place, "word", (uses / F.col("n_words")).alias("share"))
+    in_order = F.sort_array(F.collect_list(F.struct("place", "word", "share")))
+    return ranked.where(F.col("place") <= count).groupBy(language).agg(in_order.alias("common"))
 
 
 def _class_medians(texts: DataFrame) -> DataFrame:
@@ -207,16 +242,15 @@ def _class_medians(texts: DataFrame) -> DataFrame:
     return measured.groupBy("language").agg(medians.alias("medians"))
 
 
-def _measures(text: Column, vocabulary: list[str]) -> Column:
+def _measures(text: Column) -> Column:
     lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(f"[^{_SPACE}]"))
 
     def measure(words: Column) -> Column:
-        common = runs(F.sort_array(F.filter(words, lambda word: word.isin(vocabulary))))
         return F.struct(
             F.size(words).cast("long").alias("n_words"),
             F.length(text).cast("long").alias("n_chars"),
             _class_counts(text).alias("class_counts"),
-            F.map_from_entries(F.transform(common, lambda run: F.struct(run["key"], run["length"]))).alias("uses"),
+            words.alias("words"),
             let(lines, lambda found: F.size(found) - F.size(F.array_distinct(found))).cast("long").alias("n_dup_lines"),
             _repeated_words(words).cast("long").alias("n_repeat_words"),
         )
@@ -255,11 +289,11 @@ def _with_equals(values: Column, key: Callable[[Column], Column]) -> Column:
     return let(F.sort_array(values), select)
 
 
-def _fit(measures: Column, reference: Column, limits: QualityLimits) -> Column:
+def _fit(measures: Column, reference: Column, by_words: Column, limits: QualityLimits) -> Column:
     """The distances to one reference, led by the larger `strain`: a distance as a multiple of its limit."""
     n_chars, n_words = F.greatest(measures["n_chars"], F.lit(1)), F.greatest(measures["n_words"], F.lit(1))
     class_shares = F.transform(measures["class_counts"], lambda count: count / n_chars)
-    word_shares = F.transform(reference["words"], lambda word: F.coalesce(measures["uses"][word], F.lit(0)) / n_words)
+    word_shares = F.transform(_uses(measures["words"], reference["words"]), lambda count: count / n_words)
     distances = F.array(
         jensen_shannon(class_shares, reference["class_shares"]),
         jensen_shannon(let(word_shares, _with_rest), _with_rest(reference["word_shares"])),
@@ -270,7 +304,7 @@ def _fit(measures: Column, reference: Column, limits: QualityLimits) -> Column:
         by_word = found[1] / _widened(_word_limit(reference, limits), F.size(reference["words"]), n_words)
         strain = F.greatest(
             F.when(n_chars >= limits.min_chars_for_classes, by_class),
-            F.when((n_words >= limits.min_words_for_common_words) & (F.size(reference["words"]) > 0), by_word),
+            F.when((n_words >= limits.min_words_for_common_words) & by_words, by_word),
             F.lit(0.0),
         )
         return F.struct(
@@ -283,6 +317,17 @@ def _fit(measures: Column, reference: Column, limits: QualityLimits) -> Column:
     return let(distances, describe)
 
 
+def _uses(words: Column, wanted: Column) -> Column:
+    """How often each of the `wanted` words occurs."""
+
+    def count(found: Column) -> Column:
+        return F.transform(wanted, lambda word: F.size(found) - F.size(F.array_remove(found, word)))
+
+    # Copying unpacks the strings once, not at every comparison.
+    unpacked = F.array_remove(wanted, "")
+    return let(unpacked, lambda few: let(F.filter(words, lambda word: F.array_contains(few, word)), count))
+
+
 def _with_rest(shares: Column) -> Column:
     return F.array_append(shares, F.greatest(1 - total(shares), F.lit(0.0)))
 

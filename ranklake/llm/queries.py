@@ -33,7 +33,7 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure every document, and say whether it is long, varied and language-like enough to keep."""
     docs = read_table(spark, data_dir, "documents")
-    references = quality_rules.fit_references(docs)
+    references = quality_rules.fit_reference_table(docs)
     return quality_rules.judge_documents(docs.select("doc_id", "text", "lang"), references).drop("text", "lang")
 
 

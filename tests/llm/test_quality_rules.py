@@ -7,7 +7,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from ranklake.llm import queries
-from ranklake.llm.quality_rules import QualityLimits, fit_references, jensen_shannon, judge_documents
+from ranklake.llm.quality_rules import (
+    QualityLimits,
+    fit_reference_table,
+    fit_references,
+    jensen_shannon,
+    judge_documents,
+)
+from ranklake.sources.tables import small_table
 from tests.llm.corpus import COMMON_WORDS, ODD_TEXTS, documents, junk, prose, with_columns
 from tests.support import final_plan, table
 
@@ -41,6 +48,12 @@ def salad(seed, words=600):
     return " ".join(word for word in prose(seed, words).split() if word.lower().strip(".") not in COMMON_WORDS["en"])
 
 
+def dialect(seed, number, words=400):
+    """Prose of a made-up language, whose common words no other `number` shares."""
+    ending = chr(97 + number // 26) + chr(97 + number % 26)
+    return " ".join(word + ending * (word in COMMON_WORDS["en"]) for word in prose(seed, words).split())
+
+
 def test_the_sample_is_measured_exactly_and_sorted_like_its_labels(spark, sample_dir):
     result = {row.doc_id: row for row in queries.quality_verdicts(spark, sample_dir).collect()}
     for doc in table(sample_dir, "documents"):
@@ -112,10 +125,37 @@ def test_the_distance_is_that_of_the_definition(spark):
 
 def test_rare_and_missing_languages_share_a_reference(spark):
     docs = documents(spark, [prose(1), prose(2)]).union(documents(spark, [prose(3)], lang="es"))
-    found = fit_references(docs.union(documents(spark, [prose(4)], lang=None)), languages=1)
+    found = fit_references(docs.union(documents(spark, [prose(4)], lang=None)), min_words=400)
     assert [reference.language for reference in found] == ["en", None]
 
 
+def test_every_language_of_a_long_tail_gets_its_own_reference(spark, tmp_path, many_partitions):
+    texts = [(dialect(3 * number + copy, number), f"l{number:02}") for number in range(70) for copy in range(3)]
+    texts += [(prose(seed, 2000, "es"), None) for seed in range(40)]
+    docs = small_table(spark, [(n, *text) for n, text in enumerate(texts)], "doc_id long, text string, lang string")
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    rows = sorted(queries.quality_verdicts(spark, str(tmp_path)).collect())
+    assert sum(row.kept for row in rows) == len(texts)
+    assert [row.nearest_language for row in rows] == [lang for _, lang in texts]
+
+
+def test_a_language_with_too_few_words_is_not_held_to_the_words_of_the_pool(spark):
+    rare = documents(spark, [dialect(1, 1), junk(0)], lang="xx")
+    found = fit_references(rare.union(documents(spark, [prose(seed, 2000, "es") for seed in range(20)], lang=None)))
+    assert [reference.language for reference in found] == [None]
+    assert [row.kept for row in sorted(judge_documents(rare, found).collect())] == [True, False]
+
+
+def test_a_table_of_references_judges_like_the_list_and_leaves_the_documents_unshuffled(spark):
+    known = documents(spark, [prose(1, 3000)]).union(documents(spark, [prose(1, 3000, "es")], lang="es"))
+    texts = [prose(2), prose(2, lang="es"), salad(2), junk(0), None]
+    docs = documents(spark, texts).union(documents(spark, texts, ids=range(5, 10), lang=None))
+    joined = judge_documents(docs, fit_reference_table(known))
+    assert sorted(joined.collect()) == sorted(judge_documents(docs, fit_references(known)).collect())
+    assert [row.kept for row in sorted(joined.collect())] == [True, True, False, False, False] * 2
+    assert not re.search("Python|Arrow|hashpartitioning", final_plan(joined))
+
+
 def test_empty_tables_repeated_rows_and_clashing_columns(spark):
     nothing = documents(spark, [])
     assert fit_references(nothing) == [] and judge_documents(nothing, []).collect() == []
