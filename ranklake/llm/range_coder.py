@@ -20,7 +20,7 @@ import numpy as np
 from ranklake.llm.arrays import offsets_of
 
 _HEADER = struct.Struct("<4sIIII")
-_MAGIC = b"RLC1"
+_MAGIC = b"RLC2"
 _MAX_LANES = 4096
 _MIN_LANE_IDS = 256
 MAX_DISTINCT_IDS = 2**19
@@ -38,8 +38,8 @@ _SITUATIONS = 2 << (2 * _CONFIDENCE_BITS)
 _ORDER_2_SLOTS = 2**17
 _CONTEXT_SPREAD = 40503
 _MAX_STEPS_PER_REFRESH = 32
-# The few mixing weights are learned from this many of the lanes.
-_JUDGING_LANES = 256
+# How many lanes the mixing weights learn from, by format: all, except in the older one, which is only read.
+_JUDGING_LANES = {_MAGIC: _MAX_LANES, b"RLC1": 256}
 
 
 def encode_block(ids: np.ndarray) -> bytes:
@@ -50,7 +50,7 @@ def encode_block(ids: np.ndarray) -> bytes:
         raise ValueError(f"a block can hold {MAX_DISTINCT_IDS} distinct ids; use smaller blocks")
     lanes = int(np.clip(len(ids) // _MIN_LANE_IDS, 1, _MAX_LANES))
     by_step = np.pad(symbols.astype(np.int32, copy=False), (0, -len(ids) % lanes)).reshape(lanes, -1).T.copy()
-    words, word_counts = _encode_lanes(by_step, _Mixer(len(alphabet), lanes))
+    words, word_counts = _encode_lanes(by_step, _Mixer(len(alphabet), lanes, _JUDGING_LANES[_MAGIC]))
     directory = zlib.compress(np.concatenate([word_counts, np.diff(alphabet, prepend=0)]).astype("<u4"))
     body = _HEADER.pack(_MAGIC, len(ids), lanes, len(directory), zlib.crc32(ids)) + directory + words.tobytes()
     return body + zlib.crc32(body).to_bytes(4, "little")
@@ -59,14 +59,15 @@ def encode_block(ids: np.ndarray) -> bytes:
 def decode_block(block: bytes) -> np.ndarray:
     """The ids of a block. A damaged one raises `ValueError`."""
     body = memoryview(block)[:-4]
-    if not block.startswith(_MAGIC) or zlib.crc32(body) != int.from_bytes(block[-4:], "little"):
+    if not block.startswith(tuple(_JUDGING_LANES)) or zlib.crc32(body) != int.from_bytes(block[-4:], "little"):
         raise ValueError("the block is damaged, or is no block of token ids")
-    _, count, lanes, directory_bytes, checksum = _HEADER.unpack_from(body)
+    magic, count, lanes, directory_bytes, checksum = _HEADER.unpack_from(body)
     words_start = _HEADER.size + directory_bytes
     directory = np.frombuffer(zlib.decompress(body[_HEADER.size : words_start]), "<u4")
     alphabet = np.cumsum(directory[lanes:], dtype="<u4")
     words = np.frombuffer(body[words_start:], "<u4")
-    by_step = _decode_lanes(words, directory[:lanes], -(-count // lanes), _Mixer(len(alphabet), lanes))
+    mixer = _Mixer(len(alphabet), lanes, _JUDGING_LANES[magic])
+    by_step = _decode_lanes(words, directory[:lanes], -(-count // lanes), mixer)
     ids = alphabet[by_step.T.ravel()[:count]]
     if zlib.crc32(ids) != checksum:
         raise ValueError("the decoded ids do not match the block's checksum")
@@ -80,7 +81,8 @@ class _Mixer:
     have the weights of their orders on top.
     """
 
-    def __init__(self, alphabet_size: int, lanes: int) -> None:
+    def __init__(self, alphabet_size: int, lanes: int, judging_lanes: int) -> None:
+        self._judging_lanes = judging_lanes
         self._frequency_bits = min(max(16, alphabet_size.bit_length() + 3), _KEPT_BITS - _WEIGHT_BITS)
         self.bits = self._frequency_bits + _WEIGHT_BITS
         self._counts = np.ones(max(alphabet_size, 1), np.int64)
@@ -129,7 +131,7 @@ class _Mixer:
         self._slots[0] = places
 
         self._recent_symbols.append(symbols)
-        self._recent_outcomes.append([row[:_JUDGING_LANES] for row in (self._situation, size, *on)])
+        self._recent_outcomes.append([row[: self._judging_lanes] for row in (self._situation, size, *on)])
         self._steps += 1
         if len(self._recent_symbols) >= min(self._steps / 4, _MAX_STEPS_PER_REFRESH):
             self._take_stock()

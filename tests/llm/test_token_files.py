@@ -5,7 +5,7 @@ import zlib
 import numpy as np
 import pytest
 
-from ranklake.llm import queries, token_files
+from ranklake.llm import queries, range_coder, token_files
 from ranklake.llm.range_coder import decode_block, encode_block
 from ranklake.llm.tasks import attempt_file
 from ranklake.llm.tokenization import tokenizer_path
@@ -46,6 +46,21 @@ def test_each_order_of_context_is_learned():
     assert bits_per_id(by_two) < 4.2 < 5.5 < bits_per_id(random.permutation(by_two))
 
 
+def test_the_weights_are_learned_from_the_whole_block():
+    noise, pattern = np.random.default_rng(2).integers(0, 4, 2**16), np.arange(15 * 2**16) % 1001 + 4
+    noise_first, noise_last = bits_per_id(np.r_[noise, pattern]), bits_per_id(np.r_[pattern, noise])
+    assert noise_first == pytest.approx(noise_last, rel=0.05)
+
+
+def test_a_block_of_the_older_format_is_still_read(monkeypatch):
+    ids = np.arange(100_000) ** 2 // 7 % 97
+    with monkeypatch.context() as patch:
+        patch.setattr(range_coder, "_MAGIC", b"RLC1")
+        block = encode_block(ids)
+    assert zlib.crc32(block[:-4]) == 2992092771
+    assert np.array_equal(decode_block(block), ids)
+
+
 def test_damage_anywhere_in_a_block_is_noticed():
     block = encode_block(np.arange(50))
     for damaged in (block[:-1], *(block[:at] + bytes([block[at] ^ 1]) + block[at + 1 :] for at in range(len(block)))):
