@@ -6,25 +6,29 @@ and then move what they wrote into place. A retry that finds the receipt only fi
 """
 
 from collections.abc import Callable, Iterator, Sequence
+from typing import BinaryIO
 from urllib.parse import quote, unquote
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ranklake.schema import DATE
 from ranklake.sources.filesystem import StoragePath, in_parallel
 from ranklake.sources.lake import Lake
+from ranklake.sources.mounted import NO_VALUE, TASK_FOLDER, merge_task_folders, write_task_folders
 from ranklake.sources.tables import shared_writing
 
 # A staged write that is partitioned by this column goes to the folders that the column names.
 LAKE_FOLDER = "lake_folder"
-_UNUSED_LEVEL = "=__HIVE_DEFAULT_PARTITION__"
+_UNUSED_LEVEL = f"={NO_VALUE}"
 
 
 class Appender:
     """Adds the named batches of one job to a lake. Run one instance of a job at a time."""
 
     def __init__(self, spark: SparkSession, lake: Lake, job: str) -> None:
+        self._spark = spark
         self._root = StoragePath.of(spark, lake.root)
         progress = StoragePath.of(spark, lake.progress(job))
         self._staging = progress / "staging"
@@ -52,6 +56,7 @@ class Appender:
                 self._move_in(self._staging / attempt)
 
     def _move_in(self, attempt: StoragePath) -> None:
+        merge_task_folders(self._spark, attempt, self._root)
         in_parallel(lambda move: StoragePath.move_to(*move), _moves(attempt, self._root))
 
 
@@ -61,7 +66,7 @@ def _moves(staged: StoragePath, target: StoragePath) -> Iterator[tuple[StoragePa
             yield staged / name, target / name
         elif name.startswith(f"{LAKE_FOLDER}="):
             yield from _addressed_moves(staged / name, target / unquote(name.removeprefix(f"{LAKE_FOLDER}=")))
-        else:
+        elif not name.startswith(TASK_FOLDER):
             yield from _moves(staged / name, target / name)
 
 
@@ -85,9 +90,20 @@ def stage_lines(lines: DataFrame, staged: Lake, keys: Sequence[str] = (DATE,)) -
     """Within `Appender.append`, write the result of `select_lines` to all its zones. `keys` names the levels.
 
     Lines are gathered by folder first, and a large folder is split. The number of files, and so of moves,
-    then follows the bytes of the batch and not its tasks times its folders.
+    then follows the bytes of the batch and not its tasks times its folders. The calendar bounds the folders of
+    dates, but not those of other keys; on a mounted lake these are written and moved by tasks.
     """
-    levels = (F.get("levels", number).alias(key) for number, key in enumerate(keys))
-    gathered = lines.hint("rebalance", LAKE_FOLDER, "levels").select(LAKE_FOLDER, *levels, F.col("line").alias("_line"))
+
+    def write_text(file: BinaryIO, batches: Iterator[pa.RecordBatch]) -> None:
+        for batch in batches:
+            file.writelines(batch[0].to_pylist())
+
+    gathered, staging = lines.hint("rebalance", LAKE_FOLDER, "levels"), StoragePath.of(lines.sparkSession, staged.root)
     with shared_writing(lines.sparkSession):
-        gathered.write.partitionBy(LAKE_FOLDER, *keys).text(staged.root)
+        if set(keys) - {DATE} and staging.mounted_path:
+            ended = F.concat_ws("", "line", F.lit("\n")).cast("binary").alias("line")
+            write_task_folders(gathered.select(LAKE_FOLDER, "levels", ended), staging, keys, ".txt", write_text)
+        else:
+            levels = (F.get("levels", number).alias(key) for number, key in enumerate(keys))
+            columns = gathered.select(LAKE_FOLDER, *levels, F.col("line").alias("_line"))
+            columns.write.partitionBy(LAKE_FOLDER, *keys).text(staged.root)

@@ -8,13 +8,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ranklake.sources.filesystem import StoragePath, has_data
+from ranklake.sources.mounted import ESCAPED
 from ranklake.sources.tables import load_tree, shared_listing
 
 # The owner of datasets that are replaced as a whole.
 BATCH_OWNER = "batch"
 
-# The characters that Spark writes as %XX in a folder name.
-_ESCAPED = r"""[\x01-\x1F"#%'*/:=?\\\x7F{\[\]^]"""
 # NUL, Spark's folder name for null, and the ending by which it skips unfinished copies.
 _RESERVED = r"\x00|^__HIVE_DEFAULT_PARTITION__\z|\._COPYING_\z"
 _MAX_FOLDER_BYTES = 255
@@ -120,7 +119,7 @@ def protect_key(rows: DataFrame, key: str) -> DataFrame:
 
 def fits_folder(key: str, value: Column) -> Column:
     """Whether a folder named `<key>=<value>` can exist and be read back."""
-    folder_bytes = len(f"{key}=".encode()) + F.octet_length(value) + 2 * F.regexp_count(value, F.lit(_ESCAPED))
+    folder_bytes = len(f"{key}=".encode()) + F.octet_length(value) + 2 * F.regexp_count(value, F.lit(ESCAPED))
     return (folder_bytes <= _MAX_FOLDER_BYTES) & ~value.rlike(_RESERVED)
 
 

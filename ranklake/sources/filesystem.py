@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import uuid
 from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
@@ -43,6 +44,12 @@ class StoragePath:
         """The address with special characters escaped."""
         return self._path.toUri().toString()
 
+    @property
+    def mounted_path(self) -> str | None:
+        """The operating system's path if this lies on a local disk or a shared mount, and otherwise None."""
+        address = self._path.toUri()
+        return address.getPath() if address.getScheme() == "file" and os.name == "posix" else None
+
     @property
     def parent(self) -> StoragePath:
         return self._at(self._path.getParent())

@@ -10,8 +10,9 @@ from ranklake.functions.text import sql_name
 from ranklake.schema import DATE, ENVELOPE_COLUMNS, ENVELOPE_SCHEMA
 from ranklake.sources.appends import LAKE_FOLDER, addressed_line
 from ranklake.sources.datasets import fits_folder, folder_value, partition_keys, restore_key
-from ranklake.sources.filesystem import has_data
+from ranklake.sources.filesystem import StoragePath, has_data
 from ranklake.sources.lake import ERRORS, RAW, Lake
+from ranklake.sources.mounted import read_lines
 from ranklake.sources.tables import BUFFER_MB, buffered_reader, load_tree, small_table
 
 _MICROSECONDS = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
@@ -118,7 +119,7 @@ def read_routed_lines(spark: SparkSession, lake: Lake, keys: Sequence[str]) -> D
     """Every `json_line` of a raw zone that is routed by `keys`, with their exact values, however long."""
     if not has_data(spark, lake.raw):
         return small_table(spark, [], ", ".join(f"{sql_name(name)} string" for name in ["json_line", *keys]))
-    lines = read_raw_lines(spark, lake.raw).select("json_line", *map(sql_name, keys))
+    lines = _lines_with_folders(spark, lake.raw).select("json_line", *map(sql_name, keys))
     noted = read_folder(spark, lake.path(_LONG_KEYS), "value string", "json").distinct()
     for key in keys:
         exact = noted.select(folder_value(key, F.col("value")).alias(key), F.col("value").alias(f"{key}_exact"))
@@ -142,5 +143,14 @@ def read_error_records(spark: SparkSession, path: str) -> DataFrame:
     return read_folder(spark, path, f"{_RECORD_SCHEMA}, error_type string", "json", **_MICROSECONDS)
 
 
+def _lines_with_folders(spark: SparkSession, path: str) -> DataFrame:
+    """A whole raw zone. If it is mounted, no single process has to hold the list of its files."""
+    zone, layout = StoragePath.of(spark, path), raw_layout(spark, path)
+    if not zone.mounted_path:
+        return read_raw_lines(spark, path)
+    levels = (F.get("values", number).alias(key) for number, key in enumerate(layout))
+    return read_lines(spark, zone, len(layout)).select(F.col("line").alias("json_line"), *levels)
+
+
 def _envelope_json(*extra_columns: str) -> Column:
     return F.to_json(F.struct(*ENVELOPE_COLUMNS, *extra_columns), _MICROSECONDS)
