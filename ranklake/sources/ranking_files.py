@@ -4,17 +4,26 @@ A JSON array cannot be split, so the work spreads over files. Each becomes one r
 `ranklake.schema.RANKING_FILE_SCHEMA`.
 """
 
+import os
+import uuid
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from ranklake.functions.encoding import to_text
 from ranklake.session import task_slots
 from ranklake.sources.filesystem import StoragePath
+from ranklake.sources.mounted import BATCH_BYTES
 from ranklake.sources.scratch import checkpoint
 from ranklake.sources.tables import BUFFER_MB, buffered_reader, load_tree
 
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 _MANIFEST = "_manifest/files"
+# The column of a manifest that says where in the folder each file lies.
+_STORED_AS = "stored_as"
 _PART_NAME = r"/part-(\d+)-[^/]*[-.]c(\d+)\.txt$"
 _ROW_BITS = 33
 _FILES_PER_TASK = 10_000
@@ -26,14 +35,12 @@ def read_ranking_files(spark: SparkSession, path: str) -> DataFrame:
     A file's id is a hash of its path, and it was received when it was last changed. Files that
     `write_ranking_files` unpacked have the id, name and time that its manifest gives them.
     """
-    files = load_tree(spark, path, "binaryFile", _BINARY_FILE_SCHEMA, recursiveFileLookup="true")
-    manifest = StoragePath.of(spark, path) / _MANIFEST
-    if manifest.exists():
-        task, number = (F.regexp_extract("path", _PART_NAME, group).cast("bigint") for group in (1, 2))
-        without_line_end = to_text(F.substring("content", 1, F.length("content") - 1)).alias("file_text")
-        texts = files.select((F.shiftleft(task, _ROW_BITS) + number).alias("position"), without_line_end)
-        return spark.read.parquet(str(manifest)).join(texts, "position").drop("position")
+    folder = StoragePath.of(spark, path)
+    if (folder / _MANIFEST).exists():
+        without_line_end = to_text(F.substring("_content", 1, F.length("_content") - 1))
+        return _read_unpacked(spark, folder).withColumn("file_text", without_line_end).drop("_content")
 
+    files = _load_files(spark, path)
     # Spark lists files of no bytes but gives them no row, and they must be reported like any bad file.
     empty = _listed_uris(files).join(_with_uri(files), "uri", "left_anti").withColumn("content", F.lit(b""))
     return _describe(_with_uri(files).unionByName(empty, allowMissingColumns=True))
@@ -46,14 +53,90 @@ def watch_ranking_files(spark: SparkSession, path: str, buffer_mb: float = BUFFE
 
 
 def write_ranking_files(files: DataFrame, path: str) -> None:
-    """Unpack a table of files into real files in one new folder, with a manifest of their ids, names and times."""
-    tasks = max(task_slots(files.sparkSession), files.count() // _FILES_PER_TASK)
+    """Unpack a table of files into real files under one new folder, with a manifest of their ids, names and times."""
+    folder = StoragePath.of(files.sparkSession, path)
+    tasks = _tasks_for(files)
+    # Spark's writer refuses a folder that exists.
+    if folder.mounted_path and not folder.exists():
+        _write_in_tasks(files.repartition(tasks), folder.mounted_path).write.parquet(f"{path}/{_MANIFEST}")
+        return
+
     # Spark names each file for its task and its number there, which is also what this id is made of.
     numbered = checkpoint(files.repartition(tasks).withColumn("position", F.monotonically_increasing_id()))
     numbered.select("file_text").write.option("maxRecordsPerFile", 1).text(path)
     numbered.drop("file_text").write.parquet(f"{path}/{_MANIFEST}")
 
 
+def _tasks_for(files: DataFrame) -> int:
+    return max(task_slots(files.sparkSession), files.count() // _FILES_PER_TASK)
+
+
+def _write_in_tasks(files: DataFrame, root: str) -> DataFrame:
+    """The manifest, whose computation writes the files to a mounted folder; see `ranklake.sources.mounted`.
+
+    Each attempt of a task has a folder of its own, and only the rows of an accepted attempt reach the manifest.
+    """
+
+    def write_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        attempt, written = uuid.uuid4().hex, 0
+        for batch in batches:
+            os.makedirs(f"{root}/{attempt}".encode(), exist_ok=True)
+            names = [f"{attempt}/{written + number}.json" for number in range(len(batch))]
+            for name, text in zip(names, batch["file_text"]):
+                with open(f"{root}/{name}".encode(), "xb") as file:
+                    file.write(text.as_buffer())
+            written += len(batch)
+            yield batch.drop_columns("file_text").append_column(_STORED_AS, pa.array(names, pa.string()))
+
+    ended = files.withColumn("file_text", F.concat_ws("", "file_text", F.lit("\n")).cast("binary"))
+    schema = StructType(list(files.drop("file_text").schema)).add(_STORED_AS, "string")
+    return ended.mapInArrow(write_partition, schema)
+
+
+def _read_unpacked(spark: SparkSession, folder: StoragePath) -> DataFrame:
+    """The manifest's row and the `_content` of each unpacked file that is still there."""
+    manifest = spark.read.parquet(str(folder / _MANIFEST))
+    if _STORED_AS not in manifest.columns:
+        task, number = (F.regexp_extract("path", _PART_NAME, group).cast("bigint") for group in (1, 2))
+        key, value = "position", F.shiftleft(task, _ROW_BITS) + number
+    elif folder.mounted_path:
+        return _read_in_tasks(manifest.repartition(_tasks_for(manifest), _STORED_AS), folder.mounted_path)
+    else:
+        key, value = _STORED_AS, F.substring_index("path", "/", -2)
+    contents = _load_files(spark, str(folder)).select(value.alias(key), F.col("content").alias("_content"))
+    return manifest.join(contents, key).drop(key)
+
+
+def _read_in_tasks(manifest: DataFrame, root: str) -> DataFrame:
+    """Open the files that the manifest names, so that the folder need not be listed."""
+
+    def read_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def content_of(path: bytes) -> bytes | None:
+            try:
+                with open(path, "rb") as file:
+                    return file.read()
+            except FileNotFoundError:
+                if not os.path.isdir(os.path.dirname(path)):
+                    raise
+                return None
+
+        for batch in batches:
+            contents, size = [], 0
+            for end, name in enumerate(batch[_STORED_AS].to_pylist(), start=1):
+                contents.append(content_of(f"{root}/{name}".encode()))
+                size += len(contents[-1] or b"")
+                if size >= BATCH_BYTES or end == len(batch):
+                    yield batch[end - len(contents) : end].append_column("_content", pa.array(contents, pa.binary()))
+                    contents, size = [], 0
+
+    read = manifest.mapInArrow(read_partition, StructType(list(manifest.schema)).add("_content", "binary"))
+    return read.where(F.col("_content").isNotNull()).drop(_STORED_AS)
+
+
+def _load_files(spark: SparkSession, path: str) -> DataFrame:
+    return load_tree(spark, path, "binaryFile", _BINARY_FILE_SCHEMA, recursiveFileLookup="true")
+
+
 def _listed_uris(files: DataFrame) -> DataFrame:
     """Spark's own listing as a table. It stays in the JVM, which holds it anyway."""
     spark = files.sparkSession

@@ -11,6 +11,7 @@ from ranklake.plans import publishing as jobs
 from ranklake.queries import publishing
 from ranklake.schema import PLAYER_COLUMNS, PLAYER_KEYS
 from ranklake.sources import brokers, zones
+from ranklake.sources.filesystem import StoragePath
 from ranklake.sources.ranking_files import read_ranking_files, watch_ranking_files, write_ranking_files
 from ranklake.sources.tables import small_table
 from ranklake.streaming.deduplication import publish_new_files
@@ -149,3 +150,30 @@ def test_unpacked_files_keep_their_ids_names_and_times(spark, awkward_dir, tmp_p
     files = spark.read.parquet(f"{awkward_dir}/ranking_files.parquet")
     write_ranking_files(files, str(tmp_path / "unpacked"))
     assert_same_rows(read_ranking_files(spark, str(tmp_path / "unpacked")).select(files.columns), rows_of(files))
+
+
+def test_unpacked_files_are_real_and_are_read_without_listing_them(spark, tmp_path, monkeypatch):
+    texts = [TWO_PLAYERS, "", "\ufeff[]\n", f"[{' ' * 5_000_000}]", *(f'["ñ{number}"]' for number in range(40))]
+    folder = tmp_path / "un packed"
+    write_ranking_files(small_table(spark, list(enumerate(texts)), "file_id bigint, file_text string"), str(folder))
+
+    read = read_ranking_files(spark, str(folder))
+    assert all("/_manifest/" in file for file in read.inputFiles())
+    assert_same_rows(read, list(enumerate(texts)))
+    stored = {file.read_bytes().decode(): file for file in folder.glob("*/*.json")}
+    assert sorted(stored) == sorted(f"{text}\n" for text in texts)
+
+    stored[f"{TWO_PLAYERS}\n"].write_bytes(b"\xff\n")
+    stored["\n"].unlink()
+    changed = [(0, None), *list(enumerate(texts))[2:]]
+    assert_same_rows(read_ranking_files(spark, str(folder)), changed)
+    monkeypatch.setattr(StoragePath, "mounted_path", None)
+    assert_same_rows(read_ranking_files(spark, str(folder)), changed)
+
+
+def test_files_unpacked_on_another_file_system_can_be_read_from_a_mount(spark, awkward_dir, tmp_path, monkeypatch):
+    files = spark.read.parquet(f"{awkward_dir}/ranking_files.parquet")
+    with monkeypatch.context() as patch:
+        patch.setattr(StoragePath, "mounted_path", None)
+        write_ranking_files(files, str(tmp_path / "unpacked"))
+    assert_same_rows(read_ranking_files(spark, str(tmp_path / "unpacked")).select(files.columns), rows_of(files))
