@@ -14,6 +14,7 @@ from ranklake.operators.columns import with_column_once
 from ranklake.plans.discovery import register_processed_tables
 from ranklake.plans.etl import TEAM_JOB, team_aggregation_job
 from ranklake.schema import ID_KEY, PLAYER
+from ranklake.sources.catalog import register_dataset
 from ranklake.sources.datasets import BATCH_OWNER, dataset_owner, partition_keys, read_files, retired_versions
 from ranklake.sources.filesystem import StoragePath, has_data, in_parallel
 from ranklake.sources.lake import TEAM_TABLE, TIER_TABLE, Lake
@@ -47,10 +48,11 @@ def erase_players(ids: DataFrame, lake: Lake) -> None:
             rows = read_files(spark, path).withColumn(_FILE, F.col("_metadata.file_path"))
             _clean_files(rows, F.col(PLAYER).cast("string"), listed, lake, write_rows)
 
-    if TIER_TABLE in register_processed_tables(spark, lake) and dataset_owner(spark, team_path) == BATCH_OWNER:
+    if has_data(spark, tier_path) and dataset_owner(spark, team_path) == BATCH_OWNER:
+        register_dataset(spark, lake, TIER_TABLE, tier_path)
         team_folders = bool(partition_keys(spark, team_path))
         team_aggregation_job(spark, TEAM_JOB, lake.database, TIER_TABLE, team_path, team_folders)
-        register_processed_tables(spark, lake)
+    register_processed_tables(spark, lake)
 
 
 def _clean_files(

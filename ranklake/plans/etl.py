@@ -15,9 +15,8 @@ from ranklake.operators.teams import aggregate_teams
 from ranklake.operators.tiers import cast_points, classify_points
 from ranklake.plans.discovery import discover_raw_table, register_processed_tables
 from ranklake.schema import DATE, PLAYER_KEYS, POINTS_KEY, TEAM_KEY, TIER_KEY
-from ranklake.session import task_slots
 from ranklake.sources.catalog import read_catalog_table
-from ranklake.sources.datasets import cluster_by_key, protect_key, write_partitioned_parquet
+from ranklake.sources.datasets import cluster_by_key, protect_key, write_partitioned_parquet, write_small_folders
 from ranklake.sources.lake import RAW_TABLE, TEAM_TABLE, TIER_TABLE, Lake
 from ranklake.sources.tables import shared_listing
 
@@ -76,9 +75,9 @@ def team_aggregation_job(
         raw = read_catalog_table(spark, database, table_name)
         teams = protect_key(aggregate_teams(cast_points(raw), team=TEAM_KEY), TEAM_KEY)
         if team_folders:
-            # The cost is per file, which adaptive execution does not weigh: it would use a single task.
-            teams = teams.repartition(task_slots(spark), TEAM_KEY)
-        write_partitioned_parquet(teams, output_path, [TEAM_KEY] if team_folders else [])
+            write_small_folders(teams, output_path, TEAM_KEY)
+        else:
+            write_partitioned_parquet(teams, output_path, [])
 
 
 def read_team_table(spark: SparkSession, database: str) -> DataFrame:

@@ -3,12 +3,11 @@
 from functools import reduce
 from itertools import pairwise
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ranklake.functions.json_text import object_fields
 from ranklake.functions.points import read_decimal
-from ranklake.operators.columns import with_column_once
 from ranklake.operators.joins import lookup
 from ranklake.plans import analysis, erasure, etl, evolution, incremental, maintenance
 from ranklake.queries import inputs
@@ -19,6 +18,7 @@ from ranklake.sources.datasets import cluster_by_key, read_dataset, write_partit
 from ranklake.sources.lake import RAW_TABLE, TIER_TABLE, Lake
 from ranklake.sources.scratch import checkpoint
 from ranklake.sources.snapshots import BucketedTable, SnapshotTable
+from ranklake.sources.tables import shared_reading
 from ranklake.sources.zones import read_raw_lines
 
 # The first days of the second and the third load.
@@ -94,10 +94,14 @@ def erase_players(spark: SparkSession, data_dir: str) -> DataFrame:
     lake = inputs.lake_with_raw_zone(spark, data_dir)
     etl.require_success(etl.run_batch_etl(spark, lake))
     groups = ["table_name", "group_value"]
-    before = checkpoint(_stored_records(spark, lake).groupBy(groups).agg(F.sum("records").alias("records_before")))
+
+    def stored_figures(*figures: Column) -> DataFrame:
+        with shared_reading(spark):
+            return checkpoint(_stored_records(spark, lake).groupBy(groups).agg(*figures))
+
+    before = stored_figures(F.sum("records").alias("records_before"))
     erasure.erase_players(inputs.raw_players(spark, data_dir).where(~F.col("licencia.vigente")).select(PLAYER), lake)
-    remaining = _stored_records(spark, lake).groupBy(groups)
-    after = remaining.agg(F.sum("records").alias("left"), F.sum(POINTS).alias("total_puntos"))
+    after = stored_figures(F.sum("records").alias("left"), F.sum(POINTS).alias("total_puntos"))
     return lookup(before, after, groups, "left").select(
         *before.columns, F.zeroifnull("left").alias("records_after"), "total_puntos"
     )
@@ -116,6 +120,7 @@ def evolve_processed_schema(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _stored_records(spark: SparkSession, lake: Lake) -> DataFrame:
-    lines = with_column_once(read_raw_lines(spark, lake.raw), "written", object_fields("json_line")[POINTS_KEY])
-    raw = lines.select(F.lit(RAW_TABLE), DATE, F.lit(1), read_decimal(F.col("written")))
+    # As the argument of a lambda, a line is parsed once, and not at all where only records are counted.
+    points = F.transform(F.array(object_fields("json_line")[POINTS_KEY]), read_decimal)[0]
+    raw = read_raw_lines(spark, lake.raw).select(F.lit(RAW_TABLE), DATE, F.lit(1), points)
     return analysis.processed_records(spark, lake.database).union(raw)

@@ -1,14 +1,19 @@
 """Partitioned Parquet datasets."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from datetime import datetime, timezone
+from typing import BinaryIO
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from ranklake.session import task_slots
 from ranklake.sources.filesystem import StoragePath, has_data
-from ranklake.sources.mounted import ESCAPED
+from ranklake.sources.mounted import ESCAPED, merge_task_folders, write_task_folders
 from ranklake.sources.tables import load_tree, shared_listing
 
 # The owner of datasets that are replaced as a whole.
@@ -53,6 +58,44 @@ def write_partitioned_parquet(
             target.remove()
 
 
+def write_small_folders(rows: DataFrame, path: str, key: str) -> None:
+    """Replace a dataset as `write_partitioned_parquet` does, for a text key with very many values of few rows each."""
+    spark = rows.sparkSession
+    folder = StoragePath.of(spark, path)
+    # The cost is per file, which adaptive execution does not weigh: it would use a single task.
+    spread = rows.repartition(task_slots(spark), key)
+    if not folder.mounted_path:
+        write_partitioned_parquet(spread, path, [key])
+        return
+
+    schema = to_arrow_schema(rows.drop(key).schema.toNullable())
+
+    def write_file(file: BinaryIO, batches: Iterator[pa.RecordBatch]) -> None:
+        with pq.ParquetWriter(file, schema, compression="snappy", use_dictionary=False, store_schema=False) as writer:
+            for batch in batches:
+                writer.write_batch(pa.record_batch(batch.columns, schema=schema))
+
+    claim_dataset(spark, path, BATCH_OWNER)
+    drafts = _beside(folder, "drafts")
+    staging, draft = drafts.new_folder("tasks"), drafts.new_folder("draft")
+    addressed = spread.select(F.lit("").alias("_folder"), F.array(key).alias("_levels"), "*").drop(key)
+    try:
+        write_task_folders(addressed, staging, [key], ".snappy.parquet", write_file)
+        merge_task_folders(spark, staging, draft)
+        if draft.exists():
+            (draft / "_SUCCESS").create_text("")
+        else:
+            rows.limit(0).write.parquet(str(draft), compression="snappy")
+        if folder.exists():
+            _switch(draft, folder)
+        else:
+            draft.move_to(folder)
+        spark.catalog.refreshByPath(path)
+    finally:
+        staging.remove()
+        draft.remove()
+
+
 def retired_versions(spark: SparkSession, path: str) -> list[str]:
     """The folders of a dataset's earlier versions. They are there to go back to, until their owner expires them."""
     retired = _beside(StoragePath.of(spark, path), "retired")

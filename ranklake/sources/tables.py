@@ -36,6 +36,11 @@ def shared_listing(spark: SparkSession) -> AbstractContextManager[None]:
     return default_settings(spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(tasks)})
 
 
+def shared_reading(spark: SparkSession) -> AbstractContextManager[None]:
+    """Within the block, a task reads many tiny files. Spark counts each as 4 MB, and would give a task just 32."""
+    return default_settings(spark, {"spark.sql.files.openCostInBytes": "128k"})
+
+
 def shared_writing(spark: SparkSession) -> AbstractContextManager[None]:
     """Within the block, many small folders are written by all slots. Spark weighs only bytes, and would use one."""
     return default_settings(spark, {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"})

@@ -1,12 +1,15 @@
 """Erasing players. The damaged lines are made up for the tests."""
 
+from pathlib import Path
+
 import pytest
 
 from ranklake.plans import etl
 from ranklake.plans.erasure import erase_players
+from ranklake.sources import catalog
 from ranklake.sources.datasets import read_dataset, retired_versions
 from ranklake.sources.filesystem import StoragePath
-from ranklake.sources.lake import TIER_TABLE
+from ranklake.sources.lake import TEAM_TABLE, TIER_TABLE
 from ranklake.sources.tables import small_table
 from ranklake.sources.zones import read_raw_lines
 from tests.support import add_lines, assert_same_rows, data_files, rows_of
@@ -73,3 +76,20 @@ def test_an_interrupted_erasure_loses_nothing_and_can_be_finished(spark, lake, i
 
     erase_players(ids, lake)
     assert stored_lines(spark, lake) == sorted(KEPT * 3 + KEPT[:1])
+
+
+def test_team_folders_are_written_by_tasks_and_registered_once(spark, lake, ids, monkeypatch):
+    layout, inspected = catalog.dataset_layout, []
+
+    def noted_layout(session, path):
+        inspected.append(path)
+        return layout(session, path)
+
+    monkeypatch.setattr(catalog, "dataset_layout", noted_layout)
+    erase_players(ids, lake)
+
+    assert inspected.count(lake.dataset(TEAM_TABLE)) == 1
+    # Hadoop's writer would leave a checksum file beside it.
+    [file] = Path(lake.dataset(TEAM_TABLE)).glob("*/*")
+    assert file.parent.name == "EquipoVoleyPlaya=Costa"
+    assert rows_of(etl.read_team_table(spark, lake.database)) == [(6.0, 1.5, 7, "Costa")]

@@ -15,6 +15,7 @@ from ranklake.sources.datasets import (
     restore_key,
     retired_versions,
     write_partitioned_parquet,
+    write_small_folders,
 )
 from ranklake.sources.filesystem import StoragePath
 from ranklake.sources.scratch import scratch_folder
@@ -96,6 +97,30 @@ def test_any_text_survives_as_a_partition_value(spark, lake, team):
     assert rows_of(restore_key(read_dataset(spark, lake.path("teams")), "team")) == [(1, team)]
 
 
+def test_small_folders_are_those_of_sparks_writer(spark, lake):
+    rows = protect_key(small_table(spark, list(enumerate(TEAMS)), "id int, team string"), "team")
+    write_partitioned_parquet(rows, lake.path("expected"), ["team"])
+    write_small_folders(rows, lake.path("teams"), "team")
+
+    teams, expected = (StoragePath.of(spark, lake.path(name)).folders() for name in ("teams", "expected"))
+    assert teams == expected
+    assert sorted(rows_of(restore_key(read_dataset(spark, lake.path("teams")), "team"))) == list(enumerate(TEAMS))
+
+
+def test_small_folders_are_replaced_whole_or_not_at_all(spark, lake):
+    path, rows = lake.path("numbers"), small_table(spark, [(0, "a"), (1, "b")], "id int, team string")
+    write_small_folders(rows, path, "team")
+    with pytest.raises(PySparkException):
+        write_small_folders(failing_rows(spark).withColumn("team", F.lit("a")), path, "team")
+    assert stored_numbers(spark, lake) == [0, 1]
+
+    write_small_folders(rows.where("id = 1"), path, "team")
+    assert stored_numbers(spark, lake) == [1]
+    write_small_folders(rows.limit(0), path, "team")
+    assert stored_numbers(spark, lake) == []
+    assert len(retired_versions(spark, path)) == 2
+
+
 def test_a_dataset_never_replaces_foreign_files(spark, tmp_path):
     (tmp_path / "notes.txt").write_text("keep me")
     with pytest.raises(FileExistsError):
