@@ -22,7 +22,7 @@ from ranklake.schema import (
 )
 from ranklake.sources import catalog, datasets
 from ranklake.sources.lake import RAW_TABLE, TEAM_TABLE, TIER_TABLE, Lake
-from ranklake.sources.tables import shared_listing, small_table
+from ranklake.sources.tables import shared_listing, shared_reading, small_table
 
 # An analyst's question that needs all three tables: how much of each team's total is owed to its elite?
 ELITE_SHARE_QUESTION = """
@@ -158,7 +158,7 @@ def batch_etl_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     def output_rows(table: str) -> int:
         if not spark.catalog.tableExists(catalog.qualified(lake.database, table)):
             return 0
-        with shared_listing(spark):
+        with shared_listing(spark), shared_reading(spark):
             return catalog.read_catalog_table(spark, lake.database, table).count()
 
     report = [

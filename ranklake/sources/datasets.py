@@ -13,8 +13,8 @@ from pyspark.sql.types import StructType
 
 from ranklake.session import task_slots
 from ranklake.sources.filesystem import StoragePath, has_data
-from ranklake.sources.mounted import ESCAPED, merge_task_folders, write_task_folders
-from ranklake.sources.tables import load_tree, shared_listing
+from ranklake.sources.mounted import ESCAPED, file_per_schema, has_many_entries, merge_task_folders, write_task_folders
+from ranklake.sources.tables import literal_pattern, load_tree, shared_listing
 
 # The owner of datasets that are replaced as a whole.
 BATCH_OWNER = "batch"
@@ -138,7 +138,7 @@ def dataset_layout(spark: SparkSession, path: str) -> tuple[StructType, list[str
     if not has_data(spark, path):
         raise FileNotFoundError(f"no data files in {path}")
     keys = partition_keys(spark, path)
-    schema = StructType([field for field in read_files(spark, path).schema if field.name not in keys])
+    schema = StructType([field for field in _merged_schema(spark, path) if field.name not in keys])
     for key in keys:
         schema.add(key, "string")
     return schema, keys
@@ -176,6 +176,15 @@ def restore_key(rows: DataFrame, key: str) -> DataFrame:
     return rows.withColumn(key, F.coalesce(f"{key}_exact", key)).drop(f"{key}_exact")
 
 
+def _merged_schema(spark: SparkSession, path: str) -> StructType:
+    """The schema of `read_files`. Files of the same schema add nothing to it, so Spark need see only one of them."""
+    folder = StoragePath.of(spark, path)
+    if not (folder.mounted_path and has_many_entries(folder)):
+        return read_files(spark, path).schema
+    files = [f"file:{literal_pattern(file)}" for file in file_per_schema(spark, folder)]
+    return spark.read.options(mergeSchema=True, recursiveFileLookup=True).parquet(*files).schema
+
+
 def _beside(folder: StoragePath, purpose: str) -> StoragePath:
     """A path next to a dataset that readers of the zone skip."""
     return folder.parent / f"_{folder.name}.{purpose}"

@@ -11,6 +11,7 @@ import bz2
 import codecs
 import errno
 import gzip
+import hashlib
 import os
 import re
 import uuid
@@ -21,6 +22,7 @@ from typing import BinaryIO
 from urllib.parse import unquote
 
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -35,6 +37,8 @@ NO_VALUE = "__HIVE_DEFAULT_PARTITION__"
 BATCH_BYTES = 4 * 2**20
 # The beginning of the name of each folder that `write_task_folders` leaves.
 TASK_FOLDER = "task-output-"
+# Up to about this many folders, Spark's own listing is done before Python tasks have started.
+_FEW_ENTRIES = 500
 
 FileWriter = Callable[[BinaryIO, Iterator[pa.RecordBatch]], None]
 
@@ -158,6 +162,36 @@ def list_files(spark: SparkSession, folder: StoragePath, depth: int) -> DataFram
     return entries.mapInArrow(lister(True), schema)
 
 
+def has_many_entries(folder: StoragePath) -> bool:
+    """Whether it pays to have tasks list the folder."""
+    with os.scandir(folder.mounted_path.encode()) as entries:
+        return any(islice(entries, _FEW_ENTRIES, None))
+
+
+def file_per_schema(spark: SparkSession, folder: StoragePath) -> list[str]:
+    """Read the footer of every Parquet file under `folder`, and return the first path of each distinct schema."""
+
+    def describe_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def schema_of(path: str) -> str:
+            try:
+                with open(path.encode(), "rb") as file:
+                    footer = pq.read_metadata(file)
+            except (OSError, pa.ArrowException):
+                # Spark gets to see every file that Arrow cannot describe.
+                return path
+            # The first line of a printed schema is its address in memory.
+            columns = str(footer.schema).partition("\n")[2].encode()
+            spark_types = (footer.metadata or {}).get(b"org.apache.spark.sql.parquet.row.metadata", b"")
+            return hashlib.sha256(columns + spark_types).hexdigest()
+
+        for batch in batches:
+            yield batch.append_column("schema", pa.array(map(schema_of, batch["path"].to_pylist()), pa.string()))
+
+    files = list_files(spark, folder, 1).select("path")
+    schemas = files.mapInArrow(describe_partition, "path string, schema string").groupBy("schema").agg(F.min("path"))
+    return sorted(path for _, path in schemas.collect())
+
+
 def read_lines(spark: SparkSession, folder: StoragePath, depth: int, split_bytes: int = BUFFER_MB * 2**20) -> DataFrame:
     """Each `line` of the text files under `depth` levels of `<key>=<value>` folders, and those `values`.
 

@@ -22,8 +22,12 @@ def table_path(data_dir: str, name: str) -> str:
 
 def table_pattern(data_dir: str, name: str) -> str:
     """A pattern that matches just the table. Streams accept a single file only in this form."""
-    escaped = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", data_dir)
-    return table_path(escaped, f"{{{name}}}")
+    return table_path(literal_pattern(data_dir), f"{{{name}}}")
+
+
+def literal_pattern(path: str) -> str:
+    """A pattern that matches just this path. Spark's readers take every path for a pattern."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

@@ -3,13 +3,17 @@
 import gzip
 from pathlib import Path
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
+from pyspark.sql import DataFrameReader
 
 from ranklake.schema import DATE, TEAM_KEY
 from ranklake.session import task_slots
 from ranklake.sources import zones
 from ranklake.sources.appends import LAKE_FOLDER, Appender, stage_lines
+from ranklake.sources.datasets import dataset_layout, read_files
 from ranklake.sources.filesystem import StoragePath
 from ranklake.sources.mounted import read_lines
 from ranklake.sources.tables import small_table
@@ -81,3 +85,25 @@ def test_tasks_read_the_lines_that_spark_reads(spark, lake, split_bytes):
 
     read = read_lines(spark, StoragePath.of(spark, lake.raw), 1, split_bytes).selectExpr("line", "values[0]")
     assert_same_rows(read, rows_of(zones.read_raw_lines(spark, lake.raw).select("json_line", "team")))
+
+
+def test_a_schema_is_merged_from_one_file_of_each_kind(spark, lake, monkeypatch):
+    path = lake.dataset("teams")
+    tables = {str(number): {"total": [1.0]} for number in range(600)}
+    tables |= {"0 ñ%2F}": {"early": ["x"], "total": [1.0]}, "z": {"late": [1]}}
+    for team, columns in tables.items():
+        Path(path, f"team={team}").mkdir(parents=True)
+        pq.write_table(pa.table(columns), Path(path, f"team={team}", "part-0.parquet"))
+    expected = read_files(spark, path).schema.add("team", "string")
+    parquet, listed = DataFrameReader.parquet, []
+
+    def noted_parquet(reader, *paths):
+        rows = parquet(reader, *paths)
+        listed.extend(rows.inputFiles())
+        return rows
+
+    monkeypatch.setattr(DataFrameReader, "parquet", noted_parquet)
+
+    assert dataset_layout(spark, path) == (expected, ["team"])
+    assert sorted(expected.names) == ["early", "late", "team", "total"]
+    assert len(listed) == 3
