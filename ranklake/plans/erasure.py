@@ -5,8 +5,9 @@ interruption leaves every file either as it was or clean, and delivery can go on
 """
 
 from collections.abc import Callable
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from ranklake.functions.json_text import object_fields
@@ -17,20 +18,27 @@ from ranklake.schema import ID_KEY, PLAYER
 from ranklake.sources.catalog import register_dataset
 from ranklake.sources.datasets import BATCH_OWNER, dataset_owner, partition_keys, read_files, retired_versions
 from ranklake.sources.filesystem import StoragePath, has_data, in_parallel
-from ranklake.sources.lake import TEAM_TABLE, TIER_TABLE, Lake
+from ranklake.sources.lake import RAW_TABLE, TEAM_TABLE, TIER_TABLE, Lake
 from ranklake.sources.scratch import checkpoint
 from ranklake.sources.tables import shared_writing
 from ranklake.sources.zones import protect_opening_mark, read_raw_lines
 
+RETIRED_TIERS = f"{TIER_TABLE}.retired"
+
 _FILE, _COPY, _PLAYER = "_erasure_file", "erasure_copy", "_erasure_player"
+# Up to this many files are picked by name. More would swell the plan, and are picked by a join alone.
+_NAMED_FILES = 5_000
 
 
-def erase_players(ids: DataFrame, lake: Lake) -> None:
+def erase_players(ids: DataFrame, lake: Lake) -> DataFrame:
     """Remove the records whose id is in the one column of `ids`, which may be of any size. Null matches nothing.
 
     They go from the raw zone, the tier table and its retired versions, and the team table is recomputed. All
     other lines stay byte for byte, unreadable ones too. Running it again, or after a failure, is safe. The
     landing and error zones and the live tables are not covered.
+
+    Returns a row for each `file` that had any lines or rows: its `table_name`, how many `records` it held, and
+    how many of them were `erased`.
     """
     spark, tier_path, team_path = ids.sparkSession, lake.dataset(TIER_TABLE), lake.dataset(TEAM_TABLE)
     listed = checkpoint(ids.toDF(_PLAYER).select(F.col(_PLAYER).cast("string")).dropna().distinct())
@@ -42,42 +50,64 @@ def erase_players(ids: DataFrame, lake: Lake) -> None:
         rows.write.parquet(path, partitionBy=by, compression="snappy")
 
     lines = read_raw_lines(spark, lake.raw).select("json_line", F.col("object_id").alias(_FILE))
-    _clean_files(lines, object_fields("json_line")[ID_KEY], listed, lake, write_lines)
+    reports = [_clean_files(RAW_TABLE, lines, object_fields("json_line")[ID_KEY], listed, lake, write_lines)]
     for path in [tier_path, *retired_versions(spark, tier_path)]:
         if has_data(spark, path):
             rows = read_files(spark, path).withColumn(_FILE, F.col("_metadata.file_path"))
-            _clean_files(rows, F.col(PLAYER).cast("string"), listed, lake, write_rows)
+            table = TIER_TABLE if path == tier_path else RETIRED_TIERS
+            reports.append(_clean_files(table, rows, F.col(PLAYER).cast("string"), listed, lake, write_rows))
 
     if has_data(spark, tier_path) and dataset_owner(spark, team_path) == BATCH_OWNER:
         register_dataset(spark, lake, TIER_TABLE, tier_path)
         team_folders = bool(partition_keys(spark, team_path))
         team_aggregation_job(spark, TEAM_JOB, lake.database, TIER_TABLE, team_path, team_folders)
     register_processed_tables(spark, lake)
+    return reduce(DataFrame.union, reports)
+
+
+def _count_by_file(rows: DataFrame, player: Column, listed: DataFrame) -> DataFrame:
+    """How many `records` each file holds, and how many of them are to be `erased`."""
+    identified = with_column_once(rows, _PLAYER, player).select(_FILE, _PLAYER)
+    marked = identified.join(listed.withColumn("is_listed", F.lit(True)), _PLAYER, "left")
+    return marked.groupBy(_FILE).agg(F.count("*").alias("records"), F.count("is_listed").alias("erased"))
 
 
 def _clean_files(
-    rows: DataFrame, player: Column, listed: DataFrame, lake: Lake, write: Callable[[DataFrame, str, list[str]], None]
-) -> None:
+    table: str,
+    rows: DataFrame,
+    player: Column,
+    listed: DataFrame,
+    lake: Lake,
+    write: Callable[[DataFrame, str, list[str]], None],
+) -> DataFrame:
     spark = rows.sparkSession
-    identified = with_column_once(rows, _PLAYER, player)
-    affected = identified.join(listed, _PLAYER, "semi").select(_FILE).distinct()
-    affected = checkpoint(affected.withColumn(_COPY, F.sha2(_FILE, 256)))
-    if affected.isEmpty():
-        return
-
+    counts = checkpoint(_count_by_file(rows, player, listed))
+    report = counts.select(F.lit(table).alias("table_name"), F.col(_FILE).alias("file"), "records", "erased")
+    is_emptied = (counts.erased == counts.records).alias("is_emptied")
+    affected = counts.where(counts.erased > 0).select(_FILE, F.sha2(_FILE, 256).alias(_COPY), is_emptied)
+    names = [file[_FILE] for file in affected.take(_NAMED_FILES + 1)]
+    if not names:
+        return report
+
+    copies = affected.select(_FILE, _COPY)
+    if len(names) <= _NAMED_FILES:
+        # Spark applies this filter to its listing, and opens no other file.
+        rows, copies = rows.where(F.col(_FILE).isin(names)), F.broadcast(copies)
+    identified = with_column_once(rows.join(copies, _FILE), _PLAYER, player)
+    remaining = identified.join(listed, _PLAYER, "anti").drop(_FILE, _PLAYER)
     staging = StoragePath.of(spark, lake.progress("erasure")).new_folder("cleaned")
-    remaining = identified.join(affected, _FILE).join(listed, _PLAYER, "anti").drop(_FILE, _PLAYER)
     with shared_writing(spark):
         write(remaining.repartition(_COPY), str(staging / "files"), [_COPY])
     write(remaining.drop(_COPY).limit(0), str(staging / "empty"), [])
     without_rows = (staging / "empty" / next((staging / "empty").files())).read_bytes()
 
-    def replace(file: tuple[str, str]) -> None:
-        folder = staging / f"files/{_COPY}={file[1]}"
-        if not folder.exists():
+    def replace(file: Row) -> None:
+        folder = staging / f"files/{_COPY}={file[_COPY]}"
+        if file.is_emptied:
             (folder / "emptied").create_bytes(without_rows)
         [cleaned] = folder.files()
-        (folder / cleaned).replace(staging.at_uri(file[0]))
+        (folder / cleaned).replace(staging.at_uri(file[_FILE]))
 
     in_parallel(replace, affected.toLocalIterator())
     staging.remove()
+    return report

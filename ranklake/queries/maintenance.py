@@ -11,11 +11,11 @@ from ranklake.functions.points import read_decimal
 from ranklake.operators.joins import lookup
 from ranklake.plans import analysis, erasure, etl, evolution, incremental, maintenance
 from ranklake.queries import inputs
-from ranklake.schema import DATE, PLAYER, POINTS, POINTS_KEY, TEAM, TIER
+from ranklake.schema import DATE, PLAYER, POINTS, POINTS_KEY, TEAM, TIER, TIER_KEY
 from ranklake.session import task_slots
 from ranklake.sources.catalog import read_catalog_table
-from ranklake.sources.datasets import cluster_by_key, read_dataset, write_partitioned_parquet
-from ranklake.sources.lake import RAW_TABLE, TIER_TABLE, Lake
+from ranklake.sources.datasets import cluster_by_key, partition_value, read_dataset, write_partitioned_parquet
+from ranklake.sources.lake import RAW_TABLE, TEAM_TABLE, TIER_TABLE, Lake
 from ranklake.sources.scratch import checkpoint
 from ranklake.sources.snapshots import BucketedTable, SnapshotTable
 from ranklake.sources.tables import shared_reading
@@ -95,13 +95,22 @@ def erase_players(spark: SparkSession, data_dir: str) -> DataFrame:
     etl.require_success(etl.run_batch_etl(spark, lake))
     groups = ["table_name", "group_value"]
 
-    def stored_figures(*figures: Column) -> DataFrame:
+    def stored_figures(tables: list[str], *figures: Column) -> DataFrame:
         with shared_reading(spark):
-            return checkpoint(_stored_records(spark, lake).groupBy(groups).agg(*figures))
+            records = _stored_records(spark, lake).where(F.col("table_name").isin(tables))
+            return checkpoint(records.groupBy(groups).agg(*figures))
 
-    before = stored_figures(F.sum("records").alias("records_before"))
-    erasure.erase_players(inputs.raw_players(spark, data_dir).where(~F.col("licencia.vigente")).select(PLAYER), lake)
-    after = stored_figures(F.sum("records").alias("left"), F.sum(POINTS).alias("total_puntos"))
+    # The erasure counts the files of the raw zone and the tier table as it searches them.
+    teams = stored_figures([TEAM_TABLE], F.sum("records").alias("records"))
+    files = erasure.erase_players(
+        inputs.raw_players(spark, data_dir).where(~F.col("licencia.vigente")).select(PLAYER), lake
+    )
+    date, tier = (partition_value(key, F.col("file")) for key in (DATE, TIER_KEY))
+    folders = files.select("table_name", F.when(F.col("table_name") == RAW_TABLE, date).otherwise(tier), "records")
+    before = teams.union(folders).groupBy(groups).agg(F.sum("records").alias("records_before"))
+    after = stored_figures(
+        [RAW_TABLE, TIER_TABLE, TEAM_TABLE], F.sum("records").alias("left"), F.sum(POINTS).alias("total_puntos")
+    )
     return lookup(before, after, groups, "left").select(
         *before.columns, F.zeroifnull("left").alias("records_after"), "total_puntos"
     )

@@ -13,7 +13,14 @@ from pyspark.sql.types import StructType
 
 from ranklake.session import task_slots
 from ranklake.sources.filesystem import StoragePath, has_data
-from ranklake.sources.mounted import ESCAPED, file_per_schema, has_many_entries, merge_task_folders, write_task_folders
+from ranklake.sources.mounted import (
+    ESCAPED,
+    NO_VALUE,
+    file_per_schema,
+    has_many_entries,
+    merge_task_folders,
+    write_task_folders,
+)
 from ranklake.sources.tables import literal_pattern, load_tree, shared_listing
 
 # The owner of datasets that are replaced as a whole.
@@ -124,6 +131,17 @@ def partition_keys(spark: SparkSession, path: str) -> list[str]:
     return [part.partition("=")[0] for part in nested.split("/")[:-1]]
 
 
+def partition_value(key: str, address: Column) -> Column:
+    """The text that readers give as `key` to the rows of a file, from its address as in `_metadata.file_path`."""
+
+    def unescaped(text: Column) -> Column:
+        return F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
+
+    # The value was escaped once to name a folder, and that name once more for the address.
+    name = F.regexp_extract(unescaped(address), rf"(?s).*/\Q{key}\E=([^/]*)/", 1)
+    return unescaped(F.nullif(name, F.lit(NO_VALUE)))
+
+
 def read_files(spark: SparkSession, path: str) -> DataFrame:
     """The columns that any file of a dataset has, without those that only its folders give."""
     with shared_listing(spark):

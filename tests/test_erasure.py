@@ -3,16 +3,19 @@
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
-from ranklake.plans import etl
+from ranklake.plans import erasure, etl
 from ranklake.plans.erasure import erase_players
+from ranklake.queries import maintenance
+from ranklake.schema import DATE
 from ranklake.sources import catalog
-from ranklake.sources.datasets import read_dataset, retired_versions
+from ranklake.sources.datasets import partition_value, read_dataset, retired_versions
 from ranklake.sources.filesystem import StoragePath
-from ranklake.sources.lake import TEAM_TABLE, TIER_TABLE
+from ranklake.sources.lake import RAW_TABLE, TEAM_TABLE, TIER_TABLE
 from ranklake.sources.tables import small_table
 from ranklake.sources.zones import read_raw_lines
-from tests.support import add_lines, assert_same_rows, data_files, rows_of
+from tests.support import add_lines, assert_same_rows, data_files, final_plan, rows_of
 
 ERASED = [
     '{"IdPersona": "7", "Puntos": 20000, "EquipoVoleyPlaya": "Solo"}',
@@ -42,7 +45,14 @@ def stored_lines(spark, lake):
     return sorted(line for line, in rows_of(read_raw_lines(spark, lake.raw).select("json_line")))
 
 
-def test_records_go_from_every_copy_and_all_else_stays(spark, lake, ids):
+def bytes_read(spark):
+    return spark._jvm.org.apache.hadoop.fs.FileSystem.getGlobalStorageStatistics().get("file").getLong("bytesRead")
+
+
+@pytest.mark.parametrize("by_name", [True, False])
+def test_records_go_from_every_copy_and_all_else_stays(spark, lake, ids, by_name, monkeypatch):
+    if not by_name:
+        monkeypatch.setattr(erasure, "_NAMED_FILES", 0)
     etl.require_success(etl.run_jobs(spark, lake, "raw"))
     unaffected = data_files(f"{lake.raw}/processing_date=2025-01-03")
 
@@ -61,6 +71,54 @@ def test_records_go_from_every_copy_and_all_else_stays(spark, lake, ids):
     assert data_files(lake.raw) | data_files(lake.dataset(TIER_TABLE)) == before
 
 
+def test_a_file_without_listed_players_is_read_once(spark, lake):
+    add_lines(spark, lake, "2025-01-01", *ERASED, *KEPT)
+    add_lines(spark, lake, "2025-01-02", *KEPT[:2] * 20_000)
+    zone_bytes = sum(map(len, data_files(lake.raw).values()))
+
+    before = bytes_read(spark)
+    erase_players(small_table(spark, [("7",)], "id string"), lake)
+
+    assert zone_bytes <= bytes_read(spark) - before < 1.5 * zone_bytes
+    assert stored_lines(spark, lake) == sorted(KEPT + KEPT[:2] * 20_000)
+
+
+def test_the_report_counts_repeated_unreadable_and_nameless_records(spark, lake, ids, many_partitions):
+    etl.require_success(etl.run_jobs(spark, lake, "raw"))
+
+    def totals():
+        return erase_players(ids, lake).groupBy("table_name").sum("records", "erased")
+
+    assert_same_rows(totals(), [(RAW_TABLE, 29, 10), (TIER_TABLE, 17, 10), (erasure.RETIRED_TIERS, 17, 10)])
+    assert_same_rows(totals(), [(RAW_TABLE, 19, 0), (TIER_TABLE, 7, 0), (erasure.RETIRED_TIERS, 7, 0)])
+
+
+def test_folders_with_odd_names_are_cleaned_and_reported(spark, lake):
+    days = [None, "a+b c", "1/2=3", "100%", "%41", "Cádiz", "[x]*", "two\nlines"]
+    for day in days:
+        add_lines(spark, lake, day, ERASED[0], KEPT[0])
+
+    report = erase_players(small_table(spark, [("7",)], "id string"), lake)
+
+    per_day = report.groupBy(partition_value(DATE, F.col("file"))).sum("records", "erased")
+    assert_same_rows(per_day, [(day, 2, 1) for day in days])
+    assert_same_rows(read_raw_lines(spark, lake.raw).select(DATE, "json_line"), [(day, KEPT[0]) for day in days])
+
+
+def test_the_figures_scan_the_raw_zone_and_the_tier_table_only_afterwards(spark, awkward_dir, monkeypatch):
+    checkpoint, plans = maintenance.checkpoint, []
+
+    def noted_checkpoint(rows):
+        plans.append(final_plan(rows))
+        return checkpoint(rows)
+
+    monkeypatch.setattr(maintenance, "checkpoint", noted_checkpoint)
+    maintenance.erase_players(spark, awkward_dir)
+
+    assert ["FileScan text" in plan for plan in plans] == [False, True]
+    assert [f".{TIER_TABLE}[" in plan for plan in plans] == [False, True]
+
+
 def test_an_interrupted_erasure_loses_nothing_and_can_be_finished(spark, lake, ids, monkeypatch):
     replace = StoragePath.replace
 
