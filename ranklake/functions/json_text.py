@@ -70,7 +70,8 @@ def _unique_keys_sql(fields: str) -> str:
 
 
 def _has_surrogate_sql(text: str) -> str:
-    return rf"(contains({text}, r'\u') AND {text} RLIKE r'{_HIGH}|{_LOW}')"
+    """Escaped accents are common, so the costly pattern is tried only if an escape begins as a surrogate does."""
+    return rf"((contains({text}, r'\ud') OR contains({text}, r'\uD')) AND {text} RLIKE r'{_HIGH}|{_LOW}')"
 
 
 def _is_json_sql(text: str) -> str:

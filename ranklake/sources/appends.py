@@ -83,7 +83,9 @@ def addressed_line(folder: Column, line: Column, levels: Sequence[Column] = ())
 
 def select_lines(rows: DataFrame, *lines: Column) -> DataFrame:
     """One row for each of the addressed lines that is not null."""
-    return rows.select(F.inline(F.array(*lines))).where(F.col(LAKE_FOLDER).isNotNull())
+    # Unlike a generator, a projection computes what the lines share once, and a column only where a line uses it.
+    built = rows.select(F.array(*lines).alias("lines"))
+    return built.select(F.inline_outer("lines")).where(F.col(LAKE_FOLDER).isNotNull())
 
 
 def stage_lines(lines: DataFrame, staged: Lake, keys: Sequence[str] = (DATE,)) -> None:

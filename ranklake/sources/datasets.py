@@ -26,8 +26,6 @@ from ranklake.sources.tables import literal_pattern, load_tree, shared_listing
 # The owner of datasets that are replaced as a whole.
 BATCH_OWNER = "batch"
 
-# NUL, Spark's folder name for null, and the ending by which it skips unfinished copies.
-_RESERVED = r"\x00|^__HIVE_DEFAULT_PARTITION__\z|\._COPYING_\z"
 _MAX_FOLDER_BYTES = 255
 HASHED = "sha256-"
 
@@ -180,8 +178,12 @@ def protect_key(rows: DataFrame, key: str) -> DataFrame:
 
 def fits_folder(key: str, value: Column) -> Column:
     """Whether a folder named `<key>=<value>` can exist and be read back."""
-    folder_bytes = len(f"{key}=".encode()) + F.octet_length(value) + 2 * F.regexp_count(value, F.lit(ESCAPED))
-    return (folder_bytes <= _MAX_FOLDER_BYTES) & ~value.rlike(_RESERVED)
+    room, size = _MAX_FOLDER_BYTES - len(f"{key}=".encode()), F.octet_length(value)
+    # An escape takes three bytes for one, so a short value fits without counting them.
+    has_room = (size <= room // 3) | (size + 2 * F.regexp_count(value, F.lit(ESCAPED)) <= room)
+    # NUL, Spark's folder name for null, and the ending by which it skips unfinished copies.
+    is_reserved = value.contains("\0") | (value == NO_VALUE) | value.endswith("._COPYING_")
+    return has_room & ~is_reserved
 
 
 def folder_value(key: str, value: Column) -> Column:

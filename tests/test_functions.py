@@ -10,6 +10,8 @@ from ranklake import STANDARD_TIERS, Tiers
 from ranklake.functions import dates, encoding, json_text
 from ranklake.functions.points import read_decimal, read_points
 from ranklake.functions.text import fold, sql_name, sql_string
+from ranklake.sources.datasets import fits_folder
+from ranklake.sources.mounted import NO_VALUE
 from ranklake.sources.tables import small_table
 from tests import awkward, by_hand
 from tests.support import rows_of
@@ -92,6 +94,20 @@ def test_array_elements_agree_with_a_strict_parser(spark, documents):
         assert reread == (value if isinstance(value, list) else None), text
 
 
+def test_escaped_accents_are_not_searched_for_surrogates(spark, monkeypatch):
+    # With a pattern that matches any text, the answer tells whether it was tried.
+    monkeypatch.setattr(json_text, "_HIGH", "")
+    cases = {r'"Uni\u00f3n"': False, r'"\ud800"': True, r'"\uDC00"': True, "": False, None: None}
+    assert evaluate(spark, cases, F.expr(json_text._has_surrogate_sql("value"))) == list(cases.values())
+
+
+def test_a_value_fits_a_folder_up_to_the_last_byte_of_its_escaped_name(spark):
+    fitting = ["", "a" * 250, "ñ" * 125, "/" * 83, "/" * 83 + "a", f"{NO_VALUE}\n", "a._COPYING_\n"]
+    others = ["a" * 251, "ñ" * 126, "/" * 84, "/" * 83 + "aa", NO_VALUE, "a._COPYING_", "a\0b"]
+    cases = dict.fromkeys(fitting, True) | dict.fromkeys(others, False) | {None: None}
+    assert evaluate(spark, cases, fits_folder("team", F.col("value"))) == list(cases.values())
+
+
 def test_integers_are_those_written_as_64_bit_integers(spark):
     text = '{"a": 9223372036854775807, "b": 9223372036854775808, "c": 1.0, "d": 1e3, "e": "1", "f": -0, "g": 1e999}'
     [kinds] = evaluate(spark, [text], json_text.field_kinds("value"))

@@ -12,11 +12,12 @@ from ranklake.operators.joins import lookup
 from ranklake.operators.ordering import with_total_before
 from ranklake.operators.ranking import final_ranking
 from ranklake.queries import inputs, quality
+from ranklake.sources.appends import addressed_line, select_lines
 from ranklake.sources.datasets import cluster_by_key, write_partitioned_parquet
 from ranklake.sources.zones import read_record_stream, write_records
 from ranklake.streaming.deduplication import dedup_records
 from ranklake.streaming.runner import UNTIL_DRAINED, start_job
-from tests.support import envelopes, final_plan, players, record, settings
+from tests.support import assert_same_rows, envelopes, final_plan, players, record, settings
 
 
 @pytest.fixture
@@ -39,6 +40,14 @@ def test_the_transform_parses_once_without_python_or_a_shuffle(spark, sample_dir
     assert not re.search("Python|Arrow|Exchange", final_plan(records.transform_records(stream)))
 
 
+def test_a_column_is_computed_only_for_the_lines_that_use_it(spark):
+    failed = F.col("id") == 0
+    rows = spark.range(3).withColumn("payload", F.when(failed, "kept").otherwise(F.raise_error("not needed")))
+    error, sound = addressed_line(F.lit("errors"), F.col("payload")), addressed_line(F.lit("raw"), F.lit(""))
+    lines = select_lines(rows, F.when(F.col("id") > 0, sound).otherwise(error), F.when(F.col("id") > 1, sound))
+    assert_same_rows(lines, [("errors", [], "kept")] + [("raw", [], "")] * 3)
+
+
 def test_the_team_figures_read_two_columns_and_shuffle_once(spark, sample_dir):
     plan = final_plan(teams.aggregate_teams(inputs.raw_players(spark, sample_dir)))
     assert "ReadSchema: struct<puntos:double,equipovoleyplaya:string>" in plan
