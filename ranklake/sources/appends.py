@@ -96,15 +96,19 @@ def stage_lines(lines: DataFrame, staged: Lake, keys: Sequence[str] = (DATE,)) -
     dates, but not those of other keys; on a mounted lake these are written and moved by tasks.
     """
 
-    def write_text(file: BinaryIO, batches: Iterator[pa.RecordBatch]) -> None:
-        for batch in batches:
-            file.writelines(batch[0].to_pylist())
+    def as_bytes(batch: pa.RecordBatch) -> Sequence[bytes]:
+        return batch[0].to_numpy(zero_copy_only=False)
+
+    def write_text(file: BinaryIO, parts: Iterator[Sequence[bytes]]) -> None:
+        for part in parts:
+            file.writelines(part)
 
     gathered, staging = lines.hint("rebalance", LAKE_FOLDER, "levels"), StoragePath.of(lines.sparkSession, staged.root)
     with shared_writing(lines.sparkSession):
         if set(keys) - {DATE} and staging.mounted_path:
             ended = F.concat_ws("", "line", F.lit("\n")).cast("binary").alias("line")
-            write_task_folders(gathered.select(LAKE_FOLDER, "levels", ended), staging, keys, ".txt", write_text)
+            addressed = gathered.select(LAKE_FOLDER, "levels", ended)
+            write_task_folders(addressed, staging, keys, ".txt", write_text, as_bytes)
         else:
             levels = (F.get("levels", number).alias(key) for number, key in enumerate(keys))
             columns = gathered.select(LAKE_FOLDER, *levels, F.col("line").alias("_line"))

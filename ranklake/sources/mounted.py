@@ -16,6 +16,7 @@ import os
 import re
 import uuid
 from collections.abc import Callable, Iterator, Sequence
+from functools import partial
 from itertools import groupby, islice
 from operator import itemgetter
 from typing import BinaryIO
@@ -26,6 +27,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ranklake.functions.text import sql_name
 from ranklake.session import task_slots
 from ranklake.sources.filesystem import StoragePath
 from ranklake.sources.tables import BUFFER_MB, small_table
@@ -40,44 +42,52 @@ TASK_FOLDER = "task-output-"
 # Up to about this many folders, Spark's own listing is done before Python tasks have started.
 _FEW_ENTRIES = 500
 
-FileWriter = Callable[[BinaryIO, Iterator[pa.RecordBatch]], None]
+FileWriter = Callable[[BinaryIO, Iterator[Sequence]], None]
 
 
 def write_task_folders(
-    rows: DataFrame, staging: StoragePath, keys: Sequence[str], suffix: str, write: FileWriter
+    rows: DataFrame,
+    staging: StoragePath,
+    keys: Sequence[str],
+    suffix: str,
+    write: FileWriter,
+    convert: Callable[[pa.RecordBatch], Sequence] = lambda batch: batch,
 ) -> None:
     """Give each partition of `rows` a folder in `staging`, with one file under every `<folder>/<key>=<value>/...`.
 
-    The first column is that relative folder, and the second the array of values for the leading `keys`. `write`
-    gets the other columns. A task's folder stays hidden until Spark has accepted its attempt.
+    The first column is that relative folder, and the second the array of values for the leading `keys`. `convert`
+    gets the other columns of a whole batch, which is far cheaper than converting a few rows for each file, and
+    `write` gets a file's slices of the results. A task's folder stays hidden until Spark has accepted its attempt.
     """
-    root, keys = staging.mounted_path, list(keys)
+    root, keys, width = staging.mounted_path, list(keys), 1 + len(keys)
 
     def write_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         attempt, special = uuid.uuid4().hex, re.compile(ESCAPED)
+        escaped = partial(special.sub, lambda found: f"%{ord(found[0]):02X}")
 
-        def escaped(text: str) -> str:
-            return special.sub(lambda found: f"%{ord(found[0]):02X}", text)
-
-        def runs() -> Iterator[tuple[tuple, pa.RecordBatch]]:
+        def runs() -> Iterator[tuple[tuple, Sequence]]:
             for batch in batches:
-                content, start = batch.select(range(2, batch.num_columns)), 0
-                for address, run in groupby(zip(batch[0].to_pylist(), batch[1].to_pylist())):
-                    length = sum(1 for _ in run)
-                    yield address, content.slice(start, length)
-                    start += length
-
-        own = f"{root}/_{attempt}"
-        for (folder, values), parts in groupby(runs(), itemgetter(0)):
-            levels = (f"{escaped(key)}={escaped(value or NO_VALUE)}" for key, value in zip(keys, values))
-            path = os.path.join(own, folder, *levels)
+                content, start = convert(batch.select(range(width, batch.num_columns))), 0
+                addresses = zip(*(column.to_numpy(zero_copy_only=False) for column in batch.columns[:width]))
+                for address, run in groupby(addresses):
+                    end = start + len(list(run))
+                    yield address, content[start:end]
+                    start = end
+
+        own, names = f"{root}/_{attempt}", list(map(escaped, keys))
+        for number, ((folder, *values), parts) in enumerate(groupby(runs(), itemgetter(0))):
+            levels = [f"{name}={escaped(value or NO_VALUE)}" for name, value in zip(names, values) if value is not None]
+            path = "/".join([own, folder, *levels])
             os.makedirs(path.encode(), exist_ok=True)
-            with open(f"{path}/part-{uuid.uuid4().hex}{suffix}".encode(), "xb") as file:
+            with open(f"{path}/part-{attempt}-{number}{suffix}".encode(), "xb") as file:
                 write(file, map(itemgetter(1), parts))
         if os.path.exists(own.encode()):
             yield pa.record_batch({"attempt": [attempt]})
 
-    ordered = rows.sortWithinPartitions(*rows.columns[:2])
+    # Arrow converts a column of texts at once, but arrays row by row. In these columns, null is a level left out.
+    given = rows[1]
+    flat = (F.when(F.size(given) > n, F.ifnull(given[n], F.lit(""))).alias(f"_level_{n}") for n in range(len(keys)))
+    ordered = rows.sortWithinPartitions(*rows.columns[:2]).select(rows[0], *flat, *map(sql_name, rows.columns[2:]))
     for (attempt,) in ordered.mapInArrow(write_partition, "attempt string").collect():
         (staging / f"_{attempt}").move_to(staging / f"{TASK_FOLDER}{attempt}")
 

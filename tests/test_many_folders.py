@@ -15,11 +15,11 @@ from ranklake.sources import zones
 from ranklake.sources.appends import LAKE_FOLDER, Appender, stage_lines
 from ranklake.sources.datasets import dataset_layout, read_files
 from ranklake.sources.filesystem import StoragePath
-from ranklake.sources.mounted import read_lines
+from ranklake.sources.mounted import NO_VALUE, read_lines, write_task_folders
 from ranklake.sources.tables import small_table
 from ranklake.streaming.delivery import deliver_stream
 from ranklake.streaming.runner import UNTIL_DRAINED
-from tests.support import assert_same_rows, data_files, envelopes, record, rows_of
+from tests.support import assert_same_rows, data_files, envelopes, record, rows_of, settings
 
 KEYS = [DATE, TEAM_KEY]
 ODD_TEAMS = ["007", "Cádiz A/B", "a=b", "100%", "%41", " a+b ", "..", "_x", "tab\tand\nbreak", "🏐"]
@@ -58,6 +58,37 @@ def test_tasks_and_sparks_writer_fill_the_same_folders(spark, lake, monkeypatch)
     assert len({file.parent for file in data_files(lake.raw)}) == len(ODD_TEAMS)
 
 
+def staged_texts(lake):
+    """The folder and content of each file that tasks have written."""
+    files = data_files(lake.root).items()
+    return sorted(("/".join(file.relative_to(lake.root).parts[1:-1]), content.decode()) for file, content in files)
+
+
+def test_a_batch_is_converted_once_for_all_its_files(spark, lake):
+    def with_batch_size(batch):
+        return [f"{line}/{len(batch)} ".encode() for line in batch[0].to_pylist()]
+
+    rows = spark.range(6, numPartitions=1).selectExpr("'raw'", "array(string(id DIV 2))", "id DIV 2 AS line")
+    staging = StoragePath.of(spark, lake.root)
+    write_task_folders(rows, staging, ["k"], "", lambda file, parts: file.writelines(sum(parts, [])), with_batch_size)
+    assert staged_texts(lake) == [(f"raw/k={number}", f"{number}/6 " * 2) for number in range(3)]
+
+
+def test_null_empty_and_missing_levels_keep_their_folders_across_batches(spark, lake):
+    rows = [("errors", [], "a"), ("log", None, ""), ("raw", ["1"], "ñ"), ("raw", ["1", ""], None)]
+    rows += [("raw", [None, "2"], "b")] * 5
+    lines = small_table(spark, rows, f"{LAKE_FOLDER} string, levels array<string>, line string")
+    with settings(spark, {"spark.sql.execution.arrow.maxBytesPerBatch": "1"}):
+        stage_lines(lines, lake, ["x", "y"])
+    assert staged_texts(lake) == [
+        ("errors", "a\n"),
+        ("log", "\n"),
+        ("raw/x=1", "ñ\n"),
+        (f"raw/x=1/y={NO_VALUE}", "\n"),
+        (f"raw/x={NO_VALUE}/y=2", "b\n" * 5),
+    ]
+
+
 def test_routed_lines_whose_move_fails_are_completed_once(spark, lake):
     rows = [("raw", ["day", str(number)], f"line {number}") for number in range(50)]
     lines = small_table(spark, rows, f"{LAKE_FOLDER} string, levels array<string>, line string")
