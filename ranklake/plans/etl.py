batch_etl_restart: write the tier folders without a shuffle

Symptom: The batch runs shuffled about eight times the size of their input.
Evidence: On 0.05 GB (3,111,411 rows), 406 of 408 shuffled MB came from the tier job. It sent every whole row to one of four keys, only for Spark to split those keys over 23 tasks again.
Fix: For a few folders and an input of known size, cluster_by_key merges input splits by their bytes, and each task keeps one file open per tier instead of sorting. Date folders and inputs of unknown size, such as the raw zone, are still rebalanced.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 1062 -> 902 s, shuffle 3.98 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 1.29 -> 1.29 GB, longest task 10 -> 19 s, peak JVM execution memory of a task 268 -> 34 MB; at 6 GB of input CPU 3081 -> 2988 s, shuffle 24.47 -> 0.22 GB, spill 0.00 -> 0.00 GB, read 7.81 -> 7.81 GB, longest task 13 -> 27 s, peak JVM execution memory of a task 436 -> 35 MB; with hot keys, at 1 GB of input CPU 1028 -> 885 s, shuffle 3.89 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 1.28 -> 1.28 GB, longest task 11 -> 21 s, peak JVM execution memory of a task 268 -> 34 MB.

@@ -16,7 +16,13 @@ from ranklake.operators.tiers import cast_points, classify_points
 from ranklake.plans.discovery import discover_raw_table, register_processed_tables
 from ranklake.schema import DATE, PLAYER_KEYS, POINTS_KEY, TEAM_KEY, TIER_KEY
 from ranklake.sources.catalog import read_catalog_table
-from ranklake.sources.datasets import cluster_by_key, protect_key, write_partitioned_parquet, write_small_folders
+from ranklake.sources.datasets import (
+    cluster_by_key,
+    open_folders,
+    protect_key,
+    write_partitioned_parquet,
+    write_small_folders,
+)
 from ranklake.sources.lake import RAW_TABLE, TEAM_TABLE, TIER_TABLE, Lake
 from ranklake.sources.tables import shared_listing
 
@@ -58,10 +64,10 @@ def points_category_job(
 
     With `date_folders`, each tier's folder is divided by date, so that dates can be backfilled alone.
     """
-    keys = [TIER_KEY, DATE] if date_folders else [TIER_KEY]
-    with _described(spark, job_name):
+    keys, folders = ([TIER_KEY, DATE], None) if date_folders else ([TIER_KEY], len(tiers.labels))
+    with _described(spark, job_name), open_folders(spark, folders):
         tiered = tiered_rows(read_catalog_table(spark, database, table_name), tiers)
-        write_partitioned_parquet(cluster_by_key(tiered, *keys), output_path, keys)
+        write_partitioned_parquet(cluster_by_key(tiered, *keys, folders=folders), output_path, keys)
 
 
 def team_aggregation_job(

@@ -1,6 +1,7 @@
 """Partitioned Parquet datasets."""
 
 from collections.abc import Iterator, Sequence
+from contextlib import AbstractContextManager
 from datetime import datetime, timezone
 from typing import BinaryIO
 
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from ranklake.session import task_slots
+from ranklake.session import default_settings, task_slots
 from ranklake.sources.filesystem import StoragePath, has_data
 from ranklake.sources.mounted import (
     ESCAPED,
@@ -29,12 +30,32 @@ BATCH_OWNER = "batch"
 _MAX_FOLDER_BYTES = 255
 HASHED = "sha256-"
 
+_OPEN_FILES = "spark.sql.maxConcurrentOutputFileWriters"
+# Every open file has buffers of its own, so a task keeps only a few.
+_FEW_FOLDERS = 8
+# Spark takes a table that it has not measured for exabytes.
+_UNKNOWN_BYTES = 2**50
 
-def cluster_by_key(rows: DataFrame, *keys: str) -> DataFrame:
-    """Bring each key's rows together before a write. A large key is split over as many tasks as it needs."""
+
+def cluster_by_key(rows: DataFrame, *keys: str, folders: int | None = None) -> DataFrame:
+    """Bring each key's rows together before a write. A large key is split over as many tasks as it needs.
+
+    If the keys make only a few `folders`, a shuffle would move every row just to split each key again. Within
+    `open_folders`, an input of known size is instead merged into as many tasks as its bytes need, and each task
+    gathers its rows into one file per folder. Either way, the files follow the bytes and not the input's files.
+    """
+    spark = rows.sparkSession
+    if folders and folders < int(spark.conf.get(_OPEN_FILES)) and (tasks := _tasks_by_size(rows)):
+        return rows.coalesce(max(tasks, task_slots(spark)))
     return rows.hint("rebalance", *keys)
 
 
+def open_folders(spark: SparkSession, folders: int | None) -> AbstractContextManager[None]:
+    """Within the block, a task that writes only a few `folders` keeps a file open in each, and sorts nothing."""
+    # Spark falls back to sorting as soon as its limit is reached.
+    return default_settings(spark, {_OPEN_FILES: str(folders + 1)} if folders and folders <= _FEW_FOLDERS else {})
+
+
 def write_partitioned_parquet(
     rows: DataFrame, path: str, keys: Sequence[str], mode: str = "overwrite", only_given_keys: bool = False
 ) -> None:
@@ -196,6 +217,13 @@ def restore_key(rows: DataFrame, key: str) -> DataFrame:
     return rows.withColumn(key, F.coalesce(f"{key}_exact", key)).drop(f"{key}_exact")
 
 
+def _tasks_by_size(rows: DataFrame) -> int | None:
+    """How many full input splits the rows make by Spark's estimate; None if it has none. No data is read."""
+    size = int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    split = rows.sparkSession._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
+    return size // split + 1 if size < _UNKNOWN_BYTES else None
+
+
 def _merged_schema(spark: SparkSession, path: str) -> StructType:
     """The schema of `read_files`. Files of the same schema add nothing to it, so Spark need see only one of them."""
     folder = StoragePath.of(spark, path)

@@ -9,11 +9,13 @@ from pyspark.errors import AnalysisException
 
 from ranklake.plans import analysis, discovery, etl, maintenance
 from ranklake.schema import PLAYER_KEYS
+from ranklake.session import task_slots
 from ranklake.sources.catalog import qualified, read_catalog_table, register_dataset, register_view
+from ranklake.sources.datasets import read_dataset
 from ranklake.sources.lake import TEAM_TABLE, TIER_TABLE
 from ranklake.sources.tables import small_table
 from ranklake.sources.zones import read_raw_lines
-from tests.support import add_lines, assert_same_rows, final_plan, rows_of
+from tests.support import add_lines, assert_same_rows, data_files, final_plan, rows_of, settings
 
 # Points, team and expected tier.
 GOLDEN = [
@@ -191,14 +193,43 @@ def test_plain_sql_gives_exact_team_names_and_skips_other_teams(spark, lake):
     assert final_plan(names.where("EquipoVoleyPlaya = 'Costa'")).count("InMemoryFileIndex(1 paths)") == 1
 
 
+@pytest.mark.parametrize("table, date_folders, shuffles", [("flat", False, 0), ("flat", True, 1), ("raw", False, 1)])
+def test_tiers_are_shuffled_only_for_dates_or_an_unknown_size(spark, lake, table, date_folders, shuffles, monkeypatch):
+    add_lines(spark, lake, "2025-01-01", "{}", '{"Puntos": 100}')
+    discovery.open_raw_table(spark, lake).write.parquet(lake.path("flat"))
+    register_dataset(spark, lake, "flat", lake.path("flat"))
+    plans = []
+    monkeypatch.setattr(etl, "write_partitioned_parquet", lambda rows, *_: plans.append(final_plan(rows)))
+
+    etl.points_category_job(spark, "job", lake.database, table, lake.dataset(TIER_TABLE), date_folders=date_folders)
+
+    assert [plan.count("Exchange") for plan in plans] == [shuffles]
+
+
+@pytest.mark.parametrize("split, fills_more_tasks", [("128m", False), ("1k", True)])
+def test_tier_files_follow_the_bytes_and_keep_null_and_repeated_rows(spark, lake, split, fills_more_tasks):
+    rows, path = GOLDEN * 3 * task_slots(spark), lake.dataset(TIER_TABLE)
+    frame = small_table(spark, rows, "Puntos double, EquipoVoleyPlaya string, expected string").drop("expected")
+    frame.coalesce(1).write.option("maxRecordsPerFile", len(GOLDEN)).parquet(lake.path("pieces"))
+    register_dataset(spark, lake, "pieces", lake.path("pieces"))
+
+    # Every input file is a split of its own.
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": split, "spark.sql.files.openCostInBytes": split}):
+        etl.points_category_job(spark, "job", lake.database, "pieces", path)
+
+    assert_same_rows(read_dataset(spark, path), rows)
+    assert (len(data_files(f"{path}/Categoria=Oro")) > task_slots(spark)) == fills_more_tasks
+
+
 def test_a_rerun_that_fails_while_writing_leaves_the_last_table_readable(spark, lake, monkeypatch):
     register_golden(spark, lake)
     etl.require_success(etl.run_jobs(spark, lake, "golden"))
     register_view(spark, lake, "broken", f"SELECT double(raise_error('lost')) AS Puntos FROM {lake.database}.golden")
     # Without the shuffle, the failure happens in the tasks that write.
-    monkeypatch.setattr(etl, "cluster_by_key", lambda rows, *_: rows)
+    monkeypatch.setattr(etl, "cluster_by_key", lambda rows, *_, **__: rows)
 
-    assert [run.status for run in etl.run_jobs(spark, lake, "broken")] == ["FAILED", "SKIPPED"]
+    runs = etl.run_jobs(spark, lake, "broken")
+    assert [run.status for run in runs] == ["FAILED", "SKIPPED"] and "lost" in runs[0].error
     assert read_catalog_table(spark, lake.database, TIER_TABLE).count() == len(GOLDEN)
 
 
