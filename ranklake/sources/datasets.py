batch_etl_restart: keep a small tier table in one file per tier

Symptom: Without the shuffle, a table of a few rows was written as several files per tier.
Evidence: The tier job used up to one task per slot whatever the input's size, so 11 rows became 9 files instead of 4.
Fix: A task now takes at least 1 MB of input, or one split if that is smaller.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 1062 -> 902 s, shuffle 3.98 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 1.29 -> 1.29 GB, longest task 10 -> 19 s, peak JVM execution memory of a task 268 -> 34 MB; at 6 GB of input CPU 3081 -> 2988 s, shuffle 24.47 -> 0.22 GB, spill 0.00 -> 0.00 GB, read 7.81 -> 7.81 GB, longest task 13 -> 27 s, peak JVM execution memory of a task 436 -> 35 MB; with hot keys, at 1 GB of input CPU 1028 -> 885 s, shuffle 3.89 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 1.28 -> 1.28 GB, longest task 11 -> 21 s, peak JVM execution memory of a task 268 -> 34 MB.

@@ -35,6 +35,8 @@ _OPEN_FILES = "spark.sql.maxConcurrentOutputFileWriters"
 _FEW_FOLDERS = 8
 # Spark takes a table that it has not measured for exabytes.
 _UNKNOWN_BYTES = 2**50
+# As in adaptive execution, less than this is not worth a task and its files.
+_MIN_TASK_BYTES = 2**20
 
 
 def cluster_by_key(rows: DataFrame, *keys: str, folders: int | None = None) -> DataFrame:
@@ -46,7 +48,7 @@ def cluster_by_key(rows: DataFrame, *keys: str, folders: int | None = None) -> D
     """
     spark = rows.sparkSession
     if folders and folders < int(spark.conf.get(_OPEN_FILES)) and (tasks := _tasks_by_size(rows)):
-        return rows.coalesce(max(tasks, task_slots(spark)))
+        return rows.coalesce(tasks)
     return rows.hint("rebalance", *keys)
 
 
@@ -218,10 +220,11 @@ def restore_key(rows: DataFrame, key: str) -> DataFrame:
 
 
 def _tasks_by_size(rows: DataFrame) -> int | None:
-    """How many full input splits the rows make by Spark's estimate; None if it has none. No data is read."""
-    size = int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    split = rows.sparkSession._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
-    return size // split + 1 if size < _UNKNOWN_BYTES else None
+    """How many tasks the rows need by Spark's estimate of their size; None if it has none. No data is read."""
+    spark, size = rows.sparkSession, int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    split = spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
+    per_task = min(split, max(size // task_slots(spark) + 1, _MIN_TASK_BYTES))
+    return size // per_task + 1 if size < _UNKNOWN_BYTES else None
 
 
 def _merged_schema(spark: SparkSession, path: str) -> StructType:
